@@ -3,8 +3,10 @@
 import csv
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval import schemas
+from vendaval.sources.files import Folder
+from vendaval.sources.warehouse import Warehouse
 
 SCHEMAS = {**schemas.STORED_TABLES, "novas_vendas": schemas.FEED, "feed_files": schemas.UPLOADS}
 
@@ -49,11 +53,41 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+class Crash(Exception):
+    """Stands in for a lost process."""
+
+
+@contextmanager
+def crashing_at(step: str, *, committed: bool = False) -> Iterator[None]:
+    """Crash when the step whose name ends so has written its files, just before its commit or just after it."""
+    real_commit = Warehouse.commit
+
+    def commit(warehouse: Warehouse, name: str, *args, **kwargs) -> None:
+        if not name.endswith(step):
+            return real_commit(warehouse, name, *args, **kwargs)
+        with nullcontext() if committed else patch.object(Folder, "move_in", side_effect=Crash):
+            real_commit(warehouse, name, *args, **kwargs)
+        raise Crash
+
+    with patch.object(Warehouse, "commit", commit):
+        yield
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process would find it."""
+    return Warehouse(warehouse.spark, warehouse.root.path)
+
+
+def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    names = _arrow_schema(schema).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, _arrow_schema(schema)))
+
+
 def write_snapshot(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write a snapshot. Tables and columns that are not given are empty and null."""
     for name, schema in SCHEMAS.items():
-        fields = [(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(", "))]
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(fields)), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), _arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -70,9 +104,9 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     return list(result.columns), result.fetchall()
 
 
-def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = (tuple(row) for row in table.select(*columns or table.columns).collect())
+    rows = (tuple(row) for row in result.select(*columns or result.columns).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -109,3 +143,17 @@ def write_csv(file: Path, lines: Sequence[dict], encoding: str = "UTF-8", column
         writer.writeheader()
         writer.writerows(lines)
     return str(file)
+
+
+@cache
+def edit_distance(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for row, left in enumerate(one, 1):
+        above, costs = costs, [row]
+        for column, right in enumerate(other):
+            costs.append(min(above[column] + (left != right), above[column + 1] + 1, costs[column] + 1))
+    return costs[-1]
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    return pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(", ")))

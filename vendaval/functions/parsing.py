@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vendaval.functions.text import as_column, strip
+from vendaval.functions.text import as_column, strip, stripped_matches
 from vendaval.schemas import AMOUNT, CUSTOMER_FIELDS
 
 # What the source systems write in place of a missing value.
@@ -23,9 +23,8 @@ class DateFormat:
 
     def parse(self, text: Column | str) -> Column:
         """The day that the stripped text names in this format, or null."""
-        stripped, whole = strip(text), rf"\A{self.pattern}\z"
-        iso = F.regexp_replace(stripped, whole, self.as_iso) if self.as_iso else stripped
-        return F.when(stripped.rlike(whole), iso.try_cast("date"))
+        iso = F.regexp_replace(strip(text), self.pattern, self.as_iso) if self.as_iso else strip(text)
+        return F.when(stripped_matches(text, self.pattern), iso.try_cast("date"))
 
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -63,20 +62,18 @@ def date_format_name(text: Column | str, formats: Sequence[DateFormat]) -> Colum
 
 def parse_amount(text: Column | str) -> Column:
     """An amount written with an optional minus, up to 16 digits and up to two decimals after a point."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"), stripped.try_cast(AMOUNT))
+    return F.when(stripped_matches(text, r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"), strip(text).try_cast(AMOUNT))
 
 
 def parse_id(text: Column | str) -> Column:
     """An id of up to 18 digits. Spreadsheets export a column with gaps as floats, so ``12.0`` is 12."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(r"\A[0-9]{1,18}(?:\.0)?\z"), F.substring_index(stripped, ".", 1).try_cast("bigint"))
+    return parse_integer(text, "[0-9]{1,18}")
 
 
-def parse_integer(text: Column | str) -> Column:
-    """Any 64-bit integer, signed or not, optionally followed by ``.0``."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(r"\A-?[0-9]+(?:\.0)?\z"), F.substring_index(stripped, ".", 1).try_cast("bigint"))
+def parse_integer(text: Column | str, digits: str = "-?[0-9]+") -> Column:
+    """A 64-bit integer that matches ``digits``, optionally followed by ``.0``."""
+    whole_part = F.substring_index(strip(text), ".", 1)
+    return F.when(stripped_matches(text, digits + r"(?:\.0)?"), whole_part.try_cast("bigint"))
 
 
 def typed_fields(date_formats: Sequence[DateFormat] = (ISO,)) -> dict[str, Column]:

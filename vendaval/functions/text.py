@@ -22,7 +22,11 @@ def as_column(value: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a set of characters walks the whole text. Nearly all values have visible ASCII at both ends and skip it.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column | str) -> Column:
@@ -32,7 +36,12 @@ def fold(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """Whether there is anything but white space. Never null."""
-    return F.coalesce(strip(text) != "", F.lit(False))
+    return F.coalesce(as_column(text).rlike(r"\P{IsWhite_Space}"), F.lit(False))
+
+
+def stripped_matches(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text, apart from white space at its ends, matches the pattern; null for null."""
+    return as_column(text).rlike(rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z")
 
 
 def is_padded(text: Column | str) -> Column:

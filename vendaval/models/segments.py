@@ -51,12 +51,13 @@ def segment_customers(customers: DataFrame, sales: DataFrame, report_date: date,
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Fit to distinct weighted points, starting over in the rare case that a segment stays empty without need."""
+    # The block solver fails when it starts with fewer centres than segments.
+    search = KMeans(k=segments, weightCol="count", solver="row", maxIter=40, tol=0.01)
     points = points.persist()
     try:
         possible = min(segments, points.count())
         for attempt in range(_ATTEMPTS):
-            search = KMeans(k=segments, weightCol="count", seed=attempt, initSteps=2 + 2 * attempt, maxIter=40, tol=0.01)
-            model = search.fit(points)
+            model = search.setSeed(attempt).setInitSteps(2 + 2 * attempt).fit(points)
             if sum(size > 0 for size in model.summary.clusterSizes) == possible:
                 break
         return model

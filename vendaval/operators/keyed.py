@@ -47,7 +47,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     them only if both sides come straight from a shuffle, which an aggregate on the same key would spare itself. Hiding
     that side's key behind an expression keeps the shuffle, and with it the split.
     """
-    return rows.join(per_key.withColumn(key, F.coalesce(key, key)), key, how)
+    return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
 
 
 def rows_to_insert(stored: DataFrame, batch: DataFrame, key: str, order: Names) -> DataFrame:
@@ -56,21 +56,30 @@ def rows_to_insert(stored: DataFrame, batch: DataFrame, key: str, order: Names)
     return _absent(candidates, stored, key).select(*batch.columns)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert(stored: DataFrame, batch: DataFrame, key: str, *, primary_key: bool = False) -> DataFrame:
     """``stored`` after the rows of ``batch`` have overwritten or joined it, with each row's ``outcome``.
 
     ``batch`` has at most one row per key. That row overwrites the shared columns of every stored row with its key,
     even with nulls. Null keys match nothing. Columns that only ``batch`` has are filled on inserted rows.
+
+    One full join does the work if ``key`` is a ``primary_key``. Otherwise a key may dominate ``stored``, and since Spark
+    cannot split the hot partition of a full join, a left join and an anti join take its place.
     """
-    shared = [name for name in batch.columns if name in stored.columns and name != key]
-    paired = lookup(stored, batch.select(key, F.struct(*shared).alias("_incoming")), key)
-    incoming = F.col("_incoming")
-    values = {name: F.when(incoming.isNotNull(), incoming[name]).otherwise(F.col(name)) for name in shared}
-    outcome = F.when(incoming.isNotNull(), UPDATED).otherwise(UNTOUCHED)
-    return stack(
-        paired.withColumns(values).select(*stored.columns, outcome.alias("outcome")),
-        _absent(batch, stored, key).withColumn("outcome", F.lit(INSERTED)),
-    )
+    old = stored.select(key, F.struct(*stored.drop(key).columns).alias("old"))
+    new = batch.select(key, F.struct(*batch.drop(key).columns).alias("new"))
+    paired = old.join(new, key, "full") if primary_key else stack(lookup(old, new, key), _absent(new, stored, key))
+    inserted, untouched = F.col("old").isNull(), F.col("new").isNull()
+
+    def value(name: str) -> Column:
+        if name not in batch.columns:
+            return F.col("old")[name]
+        if name not in stored.columns:
+            return F.when(inserted, F.col("new")[name])
+        return F.when(untouched, F.col("old")[name]).otherwise(F.col("new")[name])
+
+    columns = (name if name == key else value(name).alias(name) for name in dict.fromkeys(stored.columns + batch.columns))
+    outcome = F.when(inserted, INSERTED).when(untouched, UNTOUCHED).otherwise(UPDATED)
+    return paired.select(*columns, outcome.alias("outcome"))
 
 
 def collapse_copies(rows: DataFrame, row_id: str) -> DataFrame:
@@ -92,9 +101,11 @@ def _pick(
     choose: Callable[[Column, Column], Column], rows: DataFrame, keys: list[str], order: Names, null_keys_apart: bool
 ) -> DataFrame:
     rank = sort_key(order)
-    apart = [F.when(F.col(key).isNull(), rank).alias(f"_{key}_apart") for key in keys] if null_keys_apart else []
+    if null_keys_apart:
+        apart = (F.when(F.col(key).isNull(), rank) for key in keys)
+        return rows.groupBy(*keys, *apart).agg(choose(F.struct(*rows.columns), rank).alias("_row")).select("_row.*")
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys, *apart).agg(choose(others, rank).alias("_row"))
+    picked = rows.groupBy(*keys).agg(choose(others, rank).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 

@@ -41,6 +41,7 @@ class Timeline:
     ordinary: DataFrame
     hot_keys: Sequence = ()
     sliced: DataFrame | None = None
+    slices_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Names, hot_keys: Sequence | None = None) -> Self:
@@ -139,7 +140,13 @@ class Timeline:
         # At most one row per hot key plus one per shuffle partition.
         carried = F.broadcast(summaries.select(*piece, across(by_key.orderBy("_slice")).alias("_carried")))
         value = combine(within(Window.partitionBy(*piece).orderBy(*self.order)), F.col("_carried"))
-        return replace(scanned, sliced=self.sliced.join(carried, piece).withColumn(name, value).drop("_carried"))
+        sliced = self._one_slice_per_task().join(carried, piece).withColumn(name, value).drop("_carried")
+        return replace(scanned, sliced=sliced, slices_placed=True)
+
+    def _one_slice_per_task(self) -> DataFrame:
+        """Hashing as many slices as there are tasks would pile several onto some tasks and leave others idle."""
+        tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.sliced if self.slices_placed else self.sliced.repartitionById(tasks, "_slice")
 
 
 def as_of_join(

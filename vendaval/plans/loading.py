@@ -22,7 +22,7 @@ def absent_sales(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def upsert_latest_sales(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The sales after each has been overwritten by, or inserted from, its last line with a known status."""
     latest = last_per_key(status_updates(feed).select("seq", *SALE_COLUMNS), "id_venda", "seq")
-    return upsert(stored, latest.drop("seq"), "id_venda")
+    return upsert(stored, latest.drop("seq"), "id_venda", primary_key=True)
 
 
 def customers_with_new_email(stored: DataFrame, cleaned: DataFrame) -> DataFrame:

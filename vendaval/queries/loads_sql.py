@@ -116,3 +116,7 @@ UNION ALL SELECT 'sales_valid', count(*) FROM cleaned_sales
 UNION ALL SELECT 'sales_rejected', count(*) FROM extracted ANTI JOIN cleaned_sales USING (id_venda_raw)
 UNION ALL SELECT 'customers_inserted', count(*) FROM all_customers WHERE origin = 'loaded'
 UNION ALL SELECT 'versions_opened', count(*) FROM opened"""
+
+REMOVE_APPEND_DUPLICATES = """
+SELECT min(id_venda) AS id_venda, id_cliente, data_venda, valor_venda, status_pedido, count(*) AS copies
+FROM vendas GROUP BY ALL"""

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Left at its default, the last of these options makes NUL an escape character.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark binds a declared schema by position. Not enforcing it makes Spark check each file's header against it.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 # Spark's writer trims padding unless told not to. Empty text is written like null, as an empty field.
 WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
+    **_DIALECT,
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

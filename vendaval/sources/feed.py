@@ -53,7 +53,11 @@ def read_feed(
 
 def as_delivered(lines: DataFrame, dated: bool = False) -> DataFrame:
     """The feed's columns from CSV lines read as text, with ``run_date`` if they are ``dated`` lines of an inbox."""
-    lines = lines.withColumn("seq", F.col("seq").cast("bigint")) if "seq" in lines.columns else _number(lines, dated)
+    if "seq" in lines.columns:
+        unplaced = F.raise_error("A feed line has no readable seq")
+        lines = lines.withColumn("seq", F.coalesce(F.col("seq").try_cast("bigint"), unplaced))
+    else:
+        lines = _number(lines, dated)
     ids = {
         name: parse_integer(name) if name in lines.columns else F.lit(None).cast("bigint") for name in schemas.SOURCE_IDS
     }

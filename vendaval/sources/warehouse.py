@@ -14,10 +14,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from vendaval.errors import ConcurrentWriteError
-from vendaval.operators.frames import empty_table
+from vendaval.errors import ConcurrentWriteError, JobError
+from vendaval.operators.frames import empty_table, stack
 from vendaval.schemas import STORED_TABLES
 from vendaval.session import in_parallel
 from vendaval.sources.files import Folder, path_of_uri
@@ -28,7 +27,7 @@ FileWriter = Callable[[Folder], None]
 
 @dataclass(frozen=True)
 class Part:
-    """Files that have been written. Parquet comes with its schema, unless the table has a declared one."""
+    """A folder that has been written, with its schema if it holds Parquet."""
 
     path: str
     schema: str | None = None
@@ -49,7 +48,7 @@ class Changes:
 
 
 class Warehouse:
-    """The tables under one root folder, as of the latest commit or an earlier ``version``. One job writes at a time."""
+    """The tables under one folder, as of the latest commit or an earlier ``version``. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
@@ -61,43 +60,37 @@ class Warehouse:
         self._tables: dict[str, dict] = latest.get("tables", {})
         self._steps: dict[str, dict] = latest.get("steps", {})
 
-    def attach(self, locations: Mapping[str, str]) -> None:
-        """Start tables from existing Parquet, which is read in place and never changed. Known tables are skipped."""
-        unknown = (name for name in locations if name not in self._tables)
-        new = {name: Part(Folder(self.spark, locations[name]).qualified()) for name in unknown}
-        if new:
-            self.commit("attach", Changes(replace=new))
-
     def tables(self) -> list[str]:
         """The names of all tables and exports."""
         return sorted(self._tables)
 
     def locations(self, name: str) -> list[str]:
         """The paths that make up a table or export."""
-        return self._tables[name]["paths"] if name in self._tables else []
+        return self._tables.get(name, {}).get("paths", [])
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table. One with a declared or given schema is empty until something is written to it."""
-        schema = schema or STORED_TABLES.get(name) or self._tables[name]["schema"]
-        return self._scan(self.locations(name), schema)
+        schema = self._schema(name, schema)
+        return stack(*self._scans(name, self.locations(name), schema) or [empty_table(self.spark, schema)])
 
     def read_part(self, part: Part) -> DataFrame:
         """Rows that were written, whether or not they are committed yet."""
-        return self._scan([part.path], part.schema)
+        return self.spark.read.schema(part.schema).parquet(part.path)
 
     def split(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
         """All rows of the table's files that hold a row which ``affected`` selects, and the paths of the rest.
 
         A step that changes a few rows of a large table rewrites the former and keeps the latter.
         """
-        table = self.read(name)
-        found = affected(table.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        touched = {path_of_uri(row["_file"]) for row in found.collect()}
-        locations = set(self.locations(name))
+        locations, schema = set(self.locations(name)), self._schema(name)
+        scans = self._scans(name, sorted(locations), schema)
+        table = stack(*(scan.withColumn("_file", F.col("_metadata.file_path")) for scan in scans))
+        touched = {path_of_uri(file) for (file,) in affected(table).select("_file").distinct().collect()}
         location_of = {file: _enclosing(file, locations) for file in map(path_of_uri, table.inputFiles())}
         broken_up = {location_of[file] for file in touched}
         spared = (file for file, location in location_of.items() if location in broken_up and file not in touched)
-        return self._scan(sorted(touched), table.schema), sorted([*(locations - broken_up), *spared])
+        rows = stack(*self._scans(name, sorted(touched), schema) or [empty_table(self.spark, schema)])
+        return rows, sorted([*(locations - broken_up), *spared])
 
     def finished(self, step: str) -> bool:
         """Whether a step has been committed."""
@@ -105,11 +98,11 @@ class Warehouse:
 
     def progress(self, step: str) -> int | None:
         """The number that a recurring step gave with its last commit."""
-        return self._steps[step]["progress"] if step in self._steps else None
+        return self._steps.get(step, {}).get("progress")
 
-    def after(self, step: str) -> "Warehouse":
+    def after(self, step: str) -> Self:
         """The tables as a finished step left them."""
-        return Warehouse(self.spark, self.root.path, self._steps[step]["version"])
+        return type(self)(self.spark, self.root.path, self._steps[step]["version"])
 
     def replaced_by(self, step: str, name: str) -> DataFrame:
         """The rows with which a finished step replaced a table, with any extra columns that it wrote."""
@@ -119,6 +112,18 @@ class Warehouse:
         """The rows that a finished step added to a table, with any extra columns that it wrote."""
         return self.read_part(Part(**self._steps[step]["append"][name]))
 
+    def attach(self, locations: Mapping[str, str]) -> None:
+        """Start tables from existing Parquet, which is read in place and never changed. Known tables are skipped."""
+        tables = dict(self._tables)
+        for name in locations.keys() - tables.keys():
+            source = Folder(self.spark, locations[name])
+            entries, path = source.names(), source.qualified()
+            if not entries:
+                raise JobError(f"Nothing to attach at {path}")
+            partitioned = any("=" in entry for entry in entries)
+            tables[name] = {"paths": [path], "schema": self._schema(name), "base_path": path if partitioned else None}
+        self._publish(tables, self._steps)
+
     def new_path(self, name: str) -> str:
         """An unused path for the next part of a table or export."""
         return self.root.child(f"{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:8]}")
@@ -148,8 +153,9 @@ class Warehouse:
         tables = dict(self._tables)
         record = {"version": self._version + 1, "progress": progress, "replace": {}, "append": {}}
         for (action, name), part in entries.items():
-            kept = tables[name]["paths"] if action == "append" and name in tables else changes.keep.get(name, [])
-            tables[name] = {"paths": [*kept, part.path], "schema": part.schema}
+            before = tables.get(name, {"paths": []})
+            kept = before["paths"] if action == "append" else changes.keep.get(name, [])
+            tables[name] = {**before, "paths": [*kept, part.path], "schema": part.schema}
             record[action][name] = asdict(part)
         self._publish(tables, {**self._steps, step: record})
 
@@ -162,10 +168,18 @@ class Warehouse:
             raise ConcurrentWriteError(f"{self.root.path} has changed since it was opened") from taken
         self._version, self._tables, self._steps = version, tables, steps
 
-    def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, schema)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+    def _schema(self, name: str, given: str | None = None) -> str:
+        schema = given or STORED_TABLES.get(name) or self._tables.get(name, {}).get("schema")
+        if not schema:
+            raise JobError(f"{self.root.path} knows no Parquet table named {name}")
+        return schema
+
+    def _scans(self, name: str, paths: Sequence[str], schema: str) -> list[DataFrame]:
+        """Spark cannot scan a partitioned folder together with other folders, so an attached one is scanned apart."""
+        base = self._tables.get(name, {}).get("base_path")
+        partitioned = {path for path in paths if base and f"{path}/".startswith(f"{base}/")}
+        groups = [({"basePath": base}, sorted(partitioned)), ({}, [path for path in paths if path not in partitioned])]
+        return [self.spark.read.schema(schema).options(**options).parquet(*group) for options, group in groups if group]
 
 
 def _commit_name(version: int) -> str:
