@@ -10,7 +10,7 @@ from vendaval.errors import MissingColumnsError
 from vendaval.operators import expectations, keyed, numbering
 from vendaval.operators.components import connected_components
 from vendaval.operators.similarity import pairs_within_one_edit
-from vendaval.operators.timeline import HOT_KEY_ROWS, Timeline, as_of_join, find_hot_keys
+from vendaval.operators.timeline import HOT_KEY_ROWS, Timeline, find_hot_keys
 
 
 @pytest.fixture(autouse=True)
@@ -71,7 +71,6 @@ def test_timeline_gives_the_same_whichever_keys_are_sliced(spark, hot_keys):
         .where(~F.col("seq").between(100, 299))
         .with_previous("previous", F.col("value"))
         .with_next("next", F.col("seq"))
-        .with_latest("latest", F.col("value"))
         .with_running_count("filled", F.col("value").isNotNull())
     )
     expected = []
@@ -81,7 +80,7 @@ def test_timeline_gives_the_same_whichever_keys_are_sliced(spark, hot_keys):
             filled = [each for each in values[: index + 1] if each]
             neighbours = (None, *values)[index], (*positions, None)[index + 1]
             note = {0: "zero", 3: "three"}.get(key)
-            expected.append((key, seq, value, note, *neighbours, [None, *filled][-1], len(filled)))
+            expected.append((key, seq, value, note, *neighbours, len(filled)))
     assert_same_rows(timeline.rows().collect(), expected)
 
 
@@ -93,14 +92,6 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(Counter(task for task, _ in placed).values()) < 20_000
 
 
-@pytest.mark.parametrize("hot_keys", [[], [1]])
-def test_as_of_join_never_looks_ahead(spark, hot_keys):
-    rows = table(spark, "id bigint, key bigint, at bigint", (1, 1, 4), (2, 1, 5), (3, 1, 8), (4, 1, 9), (5, 2, 9))
-    changes = table(spark, "key bigint, at bigint, city string", (1, 5, "Natal"), (1, 9, "Recife"))
-    joined = as_of_join(rows, changes, "key", "at", "id", "then", hot_keys)
-    assert rows_of(joined, "id", "then.city") == [(1, None), (2, "Natal"), (3, "Natal"), (4, "Recife"), (5, None)]
-
-
 def test_components_follow_long_chains_and_large_stars(spark):
     shuffle = random.Random(7)
     nodes = shuffle.sample(range(-500, 500), 700)

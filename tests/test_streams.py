@@ -56,5 +56,5 @@ def test_a_running_stream_picks_up_deliveries_without_positions(spark, warehouse
 def test_rejected_lines_keep_their_original_text(spark, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(data_venda="ontem", valor_venda="1,50")])
     ingest.route_lines(warehouse, Inbox(spark, str(tmp_path / "inbox"), columns=FEED_COLUMNS)).awaitTermination()
-    rejected = rows_of(warehouse.read("rejected_lines"), "data_venda", "valor_venda", "reasons")
+    rejected = rows_of(warehouse.read("rejected_lines"), "original.data_venda", "original.valor_venda", "reasons")
     assert rejected == [("ontem", "1,50", "bad_date,bad_amount")]

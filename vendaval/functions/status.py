@@ -25,9 +25,12 @@ SYNONYMS = {
 
 
 def map_status(status: Column | str = "status_pedido", synonyms: Mapping[str, str] = SYNONYMS) -> Column:
-    """The standard status, or null if the word is not listed. Case and padding do not matter; accents do."""
+    """The standard status, or null if the word is not listed.
+
+    Case and padding do not matter, but accents do. ``synonyms`` lists its words stripped and in lower case.
+    """
     listed = F.create_map(*(F.lit(word) for pair in synonyms.items() for word in pair))
-    return F.try_element_at(listed, fold(status))
+    return F.coalesce(F.try_element_at(listed, status), F.try_element_at(listed, fold(status)))
 
 
 def or_unknown(value: Column | str) -> Column:

@@ -57,7 +57,9 @@ def title_case(text: Column | str) -> Column:
         return F.when(run.rlike(r"\A\p{L}"), word).otherwise(run)
 
     runs = F.regexp_extract_all(strip(text), F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, capitalise), "")
+    # Most names are written that way already, and one match is much cheaper than rebuilding them.
+    already = as_column(text).rlike(r"\A(?:\p{Lu}\p{Ll}*+(?!\p{L})|\P{L}++)*+\z")
+    return F.when(already, strip(text)).otherwise(F.array_join(F.transform(runs, capitalise), ""))
 
 
 def state_code(state: Column | str) -> Column:

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +22,15 @@ def daily_moves(customers: DataFrame, history: DataFrame, today: date) -> DataFr
     in_order = Window.partitionBy("sale_key").orderBy("valid_from")
     following = F.when(F.lead("valid_from").over(in_order) == F.col("valid_to"), F.lead("status").over(in_order))
 
-    def entry(target: str, moves: Column, standing: Column) -> Column:
-        return F.struct(F.col(target).alias("to_status"), moves.alias("moves"), standing.cast("int").alias("standing"))
+    def entry(source: str, target: str, moves: Column | int, standing: Column | int) -> Column:
+        statuses = F.col(source).alias("from_status"), F.col(target).alias("to_status")
+        return F.struct(*statuses, F.lit(moves).alias("moves"), F.lit(standing).alias("standing"))
 
-    stay = entry("status", F.datediff("valid_to", "valid_from") - 1, F.col("valid_to") > today)
-    entries = periods.withColumn("following", following).select(
-        "id_cliente", F.col("status").alias("from_status"), F.inline(F.array(stay, entry("following", F.lit(1), F.lit(0))))
-    )
+    stays = entry("status", "status", F.datediff("valid_to", "valid_from") - 1, (F.col("valid_to") > today).cast("int"))
+    leaves = entry("status", "following", 1, 0)
+    # The next period may count towards another state, yet this state's chain needs a way to stay in its status.
+    arrives = entry("following", "following", 0, 0)
+    entries = periods.withColumn("following", following).select("id_cliente", F.inline(F.array(stays, leaves, arrives)))
     sums = F.sum("moves").alias("moves"), F.sum("standing").alias("standing")
     return (
         entries.where(F.col("to_status").isNotNull())
@@ -43,22 +43,38 @@ def daily_moves(customers: DataFrame, history: DataFrame, today: date) -> DataFr
 
 
 def status_outlook(customers: DataFrame, history: DataFrame, today: date, days: int = 14) -> DataFrame:
-    """Per state, the ``expected_sales`` in each status on each of the next ``days``."""
+    """Per state, the ``expected_sales`` in each status on each of the next ``days``.
+
+    A state's chain has one entry per pair of statuses, however many sales it has, so it fits in a row and all days are
+    worked out there instead of with one join per day.
+    """
+    moves_out = F.sum("moves").over(Window.partitionBy("estado", "from_status"))
+    chance = F.coalesce(F.try_divide("moves", moves_out), F.lit(1.0))
+    chains = (
+        daily_moves(customers, history, today)
+        .repartition("estado")
+        .withColumn("chance", chance)
+        .groupBy("estado", F.col("to_status").alias("status"))
+        .agg(
+            F.sum("standing").cast("double").alias("standing"),
+            F.sort_array(F.collect_list(F.struct("from_status", "chance"))).alias("inflows"),
+        )
+        .groupBy("estado")
+        .agg(F.collect_list(F.struct("status", "standing", "inflows")).alias("chain"))
+    )
 
-    def project(moves: pd.DataFrame) -> pd.DataFrame:
-        """Run one state's chain. Its rows are pairs of statuses, however many sales the state has."""
-        codes, statuses = pd.factorize(pd.concat([moves.from_status, moves.to_status]), sort=True)
-        source, target = np.split(codes, 2)
-        counts = np.zeros((len(statuses), len(statuses)))
-        counts[source, target] = moves.moves
-        counts += np.diag(counts.sum(axis=1) == 0)
-        chances = counts / counts.sum(axis=1, keepdims=True)
-        expected, rows = np.bincount(source, moves.standing, len(statuses)), []
-        for ahead in range(1, days + 1):
-            expected = expected @ chances
-            rows += [(moves.estado.iat[0], ahead, *pair) for pair in zip(statuses, expected, strict=True)]
-        return pd.DataFrame(rows)
+    def add_day(earlier: Column, _: Column) -> Column:
+        sales = F.element_at(earlier, -1)
 
-    schema = "estado string, days_ahead int, status_pedido string, expected_sales double"
-    outlook = daily_moves(customers, history, today).groupBy("estado").applyInPandas(project, schema)
-    return outlook.where(F.col("expected_sales") > 0)
+        def arriving(inflows: Column) -> Column:
+            return F.aggregate(inflows, F.lit(0.0), lambda total, flow: total + sales[flow.from_status] * flow.chance)
+
+        return F.array_append(earlier, F.map_from_arrays("chain.status", F.transform("chain.inflows", arriving)))
+
+    start = F.array(F.map_from_arrays("chain.status", "chain.standing"))
+    by_day = F.aggregate(F.array_repeat(F.lit(0), days), start, add_day)
+    return (
+        chains.select("estado", F.posexplode(by_day).alias("days_ahead", "sales"))
+        .select("estado", "days_ahead", F.explode("sales").alias("status_pedido", "expected_sales"))
+        .where((F.col("days_ahead") > 0) & (F.col("expected_sales") > 0))
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,3 +28,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row with the size of each table under its name, counted in a single Spark job."""
     labels = stack_labelled("table", {name: table.select() for name, table in tables.items()})
     return labels.agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly columns that are filtered on afterwards.
+
+    Spark pushes a filter below a projection by copying the expressions into it, so they would be computed twice or
+    more. It cannot do that below a generator, and this one yields exactly one row.
+    """
+    computed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return rows.select(*rows.drop(*columns).columns, computed).select(*dict.fromkeys([*rows.columns, *columns]))

@@ -40,14 +40,21 @@ def last_per_key(rows: DataFrame, key: Names, order: Names, *, null_keys_apart:
     return _pick(F.max_by, rows, as_names(key), order, null_keys_apart)
 
 
+def splittable(side: DataFrame, key: str) -> DataFrame:
+    """Prepare one side of a join in which one key may dominate.
+
+    Adaptive execution splits a join's hot partitions only if both sides come straight from a shuffle, and a side that
+    was just grouped or joined by the same key would skip its shuffle. Hiding the key behind an expression keeps it.
+    """
+    return side.withColumn(key, F.greatest(key, key))
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may dominate, to a table with at most one row per key.
 
-    Spark broadcasts ``per_key`` if it finds it small, and otherwise splits the hot partitions of ``rows``. It splits
-    them only if both sides come straight from a shuffle, which an aggregate on the same key would spare itself. Hiding
-    that side's key behind an expression keeps the shuffle, and with it the split.
+    Spark broadcasts ``per_key`` if it finds it small, and otherwise splits the hot partitions of ``rows``.
     """
-    return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
+    return rows.join(splittable(per_key, key), key, how)
 
 
 def rows_to_insert(stored: DataFrame, batch: DataFrame, key: str, order: Names) -> DataFrame:
@@ -110,4 +117,4 @@ def _pick(
 
 
 def _absent(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, stored.select(key).distinct(), key, "left_anti")
+    return rows.join(stored.select(key).distinct(), key, "left_anti")

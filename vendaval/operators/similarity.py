@@ -1,11 +1,11 @@
 """Finding texts that are at most one edit apart, without comparing all pairs of a group.
 
-Two different texts are one edit apart exactly if they agree on both sides of a hole, where the hole replaces one
-character of the first and either replaces one of the second or stands between two. So each distinct text is indexed
-under its holes, and only texts that share a hole meet. Apart from hash collisions, every pair that meets is a result.
+Two texts are one replacement apart if deleting the same position of both leaves the same rest, and one insertion apart
+if deleting a position of one leaves the other. So each distinct text is indexed under itself and under each such rest,
+and only texts that share an entry are compared. How many can share one depends on the alphabet, not on the group.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.operators.keyed import lookup
@@ -26,14 +26,21 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, group: str, text: str) -
     return _pair_rows(rows, spellings, _matching_spellings(spellings))
 
 
-def _holes(spellings: DataFrame, width: int, side: str) -> DataFrame:
+def _neighbours(spellings: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of spellings that are one edit apart, and the rare ones whose hashes collide."""
     text, at = F.col("text"), F.col("at")
-    holes = spellings.where(F.length(text) >= width).withColumn(
-        "at", F.explode(F.sequence(F.lit(0), F.length(text) - width))
+    entries = spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+        F.xxhash64("group", F.concat(F.left(text, at), F.substr(text, at + 2))).alias("rest"),
+        "spelling",
+        F.when(at < F.length(text), at).alias("deleted"),
     )
-    hole = F.xxhash64("group", F.left(text, at), F.substr(text, at + width + 1))
-    # Size estimates do not see an explode, so a broadcast is ruled out.
-    return holes.select(hole.alias("hole"), F.col("spelling").alias(side)).hint("merge")
+    rest = Window.partitionBy("rest")
+    shared = entries.withColumn("shared", F.min("spelling").over(rest) < F.max("spelling").over(rest)).where("shared")
+    shared = materialize(shared.drop("shared"), "shared-entries")
+    met = shared.toDF("rest", "a", "deleted_a").join(shared.toDF("rest", "b", "deleted_b"), "rest")
+    one_edit = (F.col("deleted_a") == F.col("deleted_b")) | F.col("deleted_b").isNull()
+    pairs = met.where(one_edit & (F.col("a") != F.col("b")))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _matching_spellings(spellings: DataFrame) -> DataFrame:
@@ -43,11 +50,8 @@ def _matching_spellings(spellings: DataFrame) -> DataFrame:
         details = (F.col(name).alias(f"{name}_{side}") for name in ("group", "text", "tiles"))
         return spellings.select(F.col("spelling").alias(side), *details)
 
-    either_hole = _holes(spellings, 1, "b").union(_holes(spellings, 0, "b"))
-    met = _holes(spellings, 1, "a").join(either_hole, "hole").where(F.col("a") != F.col("b"))
-    neighbours = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     repeated = spellings.where(F.col("size") > 1).select("spelling", "spelling")
-    pairs = neighbours.union(repeated).join(described("a"), "a").join(described("b"), "b")
+    pairs = _neighbours(spellings).union(repeated).join(described("a"), "a").join(described("b"), "b")
     measured = pairs.withColumn("distance", F.levenshtein("text_a", "text_b"))
     confirmed = measured.where((F.col("group_a") == F.col("group_b")) & (F.col("distance") <= 1))
     return confirmed.select("a", "b", "tiles_a", "tiles_b", "distance")

@@ -86,16 +86,6 @@ class Timeline:
         """Add ``value`` of the key's row after this one; null on the last."""
         return self._neighbour(name, value, F.lead, F.min_by)
 
-    def with_latest(self, name: str, value: Column) -> Self:
-        """Add the last non-null ``value`` up to and including this row."""
-        return self._scan(
-            name,
-            within=lambda window: F.last(value, ignorenulls=True).over(_up_to(window, 0)),
-            summary=F.max_by(value, F.when(value.isNotNull(), sort_key(self.order))),
-            across=lambda window: F.last("_summary", ignorenulls=True).over(_up_to(window, -1)),
-            combine=F.coalesce,
-        )
-
     def with_running_count(self, name: str, condition: Column) -> Self:
         """Add the number of rows that meet ``condition``, up to and including this one."""
         return self._scan(
@@ -149,22 +139,5 @@ class Timeline:
         return self.sliced if self.slices_placed else self.sliced.repartitionById(tasks, "_slice")
 
 
-def as_of_join(
-    rows: DataFrame, changes: DataFrame, key: str, on: str, row_id: str, name: str, hot_keys: Sequence | None = None
-) -> DataFrame:
-    """Give each row, as the struct ``name``, its key's latest change at or before the row's own ``on``.
-
-    ``changes`` has at most one row per key and ``on``. Both tables go into one timeline, so the work grows with the sum
-    of their sizes and not, as in a range join, with the product. Rows without a ``key`` or ``on`` are left out.
-    """
-    payload = F.struct(*(column for column in changes.columns if column not in (key, on)))
-    asking = rows.where(F.col(on).isNotNull()).withColumn("_asks", F.lit(True))
-    events = asking.unionByName(
-        changes.select(key, on, F.lit(False).alias("_asks"), payload.alias(name)), allowMissingColumns=True
-    )
-    timeline = Timeline.of(events, key, [on, "_asks", row_id], hot_keys).with_latest(name, F.col(name))
-    return timeline.rows().where("_asks").select(*rows.columns, name)
-
-
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)

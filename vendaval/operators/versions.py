@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.dates import days_between
 from vendaval.operators.frames import stack
-from vendaval.operators.keyed import Names, last_per_key, lookup, sort_key
+from vendaval.operators.keyed import Names, last_per_key, lookup, sort_key, splittable
 from vendaval.operators.timeline import Timeline
 
 NEW, CHANGED, UNCHANGED, REPLAYED = "new", "changed", "unchanged", "replayed"
 
 
-def valid_on(day: date) -> Column:
+def valid_on(day: Column | date) -> Column:
     """Whether a version's dates cover the day."""
     return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
 
@@ -32,6 +32,12 @@ def ever_valid() -> Column:
     return F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
 
 
+def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: Column) -> DataFrame:
+    """Give each row the version of its key that held on its own ``day``, if any. The versions must not overlap."""
+    versions = splittable(versions, key).withColumnRenamed(key, "_key")
+    return rows.join(versions, (F.col(key) == F.col("_key")) & valid_on(day), "left").drop("_key")
+
+
 def build_versions(observed: Timeline, tracked: Sequence[str]) -> Timeline:
     """Turn observations with a ``valid_from`` into versions: a key's first, and each that differs from the last."""
     state = F.struct(*tracked)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.parsing import ISO, DateFormat, date_format_name, parse_date, typed_fields
 from vendaval.functions.status import SYNONYMS, map_status, or_unknown
+from vendaval.operators.frames import with_columns_once
 
 
 def parse_feed(delivered: DataFrame, date_formats: Sequence[DateFormat] = (ISO,)) -> DataFrame:
@@ -26,7 +27,7 @@ def recover_dates(delivered: DataFrame, date_formats: Sequence[DateFormat]) -> D
 
 def status_updates(feed: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> DataFrame:
     """The lines that name a sale and a known status, with that status mapped."""
-    mapped = feed.withColumn("status_pedido", map_status(synonyms=synonyms))
+    mapped = with_columns_once(feed, {"status_pedido": map_status(synonyms=synonyms)})
     return mapped.where(F.col("id_venda").isNotNull() & F.col("status_pedido").isNotNull())
 
 

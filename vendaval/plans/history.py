@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.text import state_code, strip
-from vendaval.operators.keyed import first_per_key, last_per_key
-from vendaval.operators.numbering import highest_id, number_rows, offset_from_lowest
-from vendaval.operators.timeline import Timeline, as_of_join, find_hot_keys
-from vendaval.operators.versions import Versioning, build_versions
+from vendaval.operators.keyed import first_per_key, last_per_key, splittable
+from vendaval.operators.numbering import highest_id, offset_from_lowest
+from vendaval.operators.timeline import Timeline, find_hot_keys
+from vendaval.operators.versions import Versioning, build_versions, join_as_of
 from vendaval.plans.feed import status_updates
 from vendaval.plans.loading import with_customer_id
-from vendaval.schemas import SALE_FIELDS, VERSION_COLUMNS
+from vendaval.plans.staging import number_lines
+from vendaval.schemas import SALE_COLUMNS, VERSION_COLUMNS
 
 # A sale gets a new version when its status changes, and for nothing else.
 SALES_HISTORY = Versioning(key="sale_key", version_id="id_venda", tracked=("status_pedido",))
@@ -48,18 +49,13 @@ def versions_from_staging(history: DataFrame, valid_sales: DataFrame, customers:
 
 def versions_from_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The versions that any number of deliveries open, each dated by its delivery, with the opening line's ``seq``."""
-    changes = status_updates(feed).select(
-        "seq",
-        "id_cliente",
-        *SALE_FIELDS,
-        F.col("id_venda").cast("string").alias("sale_key"),
-        F.col("run_date").alias("valid_from"),
-    )
+    lines = number_lines(feed.select("seq", "run_date", *SALE_COLUMNS))
+    changes = status_updates(lines).withColumnsRenamed({"id_venda": "sale_key", "run_date": "valid_from"})
+    changes = changes.withColumn("sale_key", F.col("sale_key").cast("string"))
     hot_keys = [str(sale) for sale in find_hot_keys(feed, "id_venda")]
     opened = SALES_HISTORY.open_versions(history, Timeline.of(changes, "sale_key", _DELIVERY_ORDER, hot_keys))
-    numbered = number_rows(opened, _DELIVERY_ORDER, "number")
-    new_id = highest_id(history, "id_venda") + F.col("number")
-    return numbered.withColumn("id_venda", new_id).select(*VERSION_COLUMNS, "seq")
+    new_id = highest_id(history, "id_venda") + F.col("line_no")
+    return opened.withColumn("id_venda", new_id).select(*VERSION_COLUMNS, "seq")
 
 
 def status_changes_between(history: DataFrame, before: date, after: date) -> DataFrame:
@@ -96,18 +92,15 @@ def address_history(feed: DataFrame) -> DataFrame:
 
 
 def sales_with_address(feed: DataFrame, addresses: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each feed sale with the address on record on its sale date, or else with its customer's stored address."""
-    lines = feed.select("id_venda", "id_cliente", "data_venda", "seq").dropna()
-    sales = as_of_join(
-        first_per_key(lines, "id_venda", "seq").drop("seq"),
-        addresses.select("id_cliente", F.col("valid_from").alias("data_venda"), *_ADDRESS),
-        key="id_cliente",
-        on="data_venda",
-        row_id="id_venda",
-        name="on_record",
-        hot_keys=find_hot_keys(feed, "id_cliente"),
-    )
-    located = sales.join(customers.select("id_cliente", F.struct(*_ADDRESS).alias("stored")), "id_cliente", "left")
+    """Each feed sale with the address on record on its sale date, or else with its customer's stored address.
+
+    A sale is tested against its customer's `address_history`, which has at most one version per delivery.
+    """
+    sales = first_per_key(feed.select("id_venda", "id_cliente", "data_venda", "seq").dropna(), "id_venda", "seq")
+    address = F.struct(*_ADDRESS)
+    versions = addresses.select("id_cliente", "valid_from", "valid_to", address.alias("on_record"))
+    located = splittable(join_as_of(sales, versions, "id_cliente", F.col("data_venda")), "id_cliente")
+    located = located.join(customers.select("id_cliente", address.alias("stored")), "id_cliente", "left")
     source = F.when(F.col("on_record").isNotNull(), "history").when(F.col("stored").isNotNull(), "stored")
     return located.withColumn("address", F.coalesce("on_record", "stored")).select(
         "id_venda", "id_cliente", "data_venda", "address.*", source.otherwise("none").alias("address_source")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vendaval.functions.text import fold, has_text
 from vendaval.functions.validity import customer_checks, email_valid, passes
 from vendaval.operators.components import connected_components
+from vendaval.operators.frames import stack
 from vendaval.operators.keyed import lookup
 from vendaval.operators.similarity import pairs_within_one_edit
 from vendaval.session import materialize
@@ -45,14 +46,14 @@ def identity_clusters(delivered: DataFrame) -> DataFrame:
     The ids of one email are linked to the lowest of them and not to each other, so links grow with the data even if
     thousands of customers gave the same email.
     """
-    uses = delivered.where(F.col("id_cliente").isNotNull()).select(
-        "id_cliente", F.when(email_valid("email"), fold("email")).alias("email")
-    ).distinct()
+    written = delivered.where(F.col("id_cliente").isNotNull()).select("id_cliente", "email").distinct()
+    uses = materialize(written.withColumn("email", F.when(email_valid("email"), fold("email"))), "email-uses")
     owners = uses.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("id_cliente").alias("owner"))
-    links = materialize(lookup(uses, owners, "email").drop("email"), "email-links")
-    roots = connected_components(links, "id_cliente", "owner").withColumnRenamed("node", "id_cliente")
+    roots = connected_components(lookup(uses, owners, "email", "inner"), "id_cliente", "owner")
+    roots = roots.withColumnRenamed("node", "id_cliente")
 
-    ids = links.groupBy("id_cliente").agg(F.count_if(F.col("owner") == F.col("id_cliente")).alias("emails"))
+    owned = owners.select(F.col("owner").alias("id_cliente"), "email")
+    ids = stack(uses.select("id_cliente"), owned).groupBy("id_cliente").agg(F.count("email").alias("emails"))
     members = ids.join(roots, "id_cliente", "left").withColumn("cluster_id", F.coalesce("root", "id_cliente"))
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.sum("emails").alias("email_count")

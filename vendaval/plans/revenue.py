@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.dates import month_start, since_days_before
 from vendaval.functions.status import DELIVERED
-from vendaval.operators.keyed import last_per_key
+from vendaval.operators.keyed import lookup
 from vendaval.operators.ranking import top
 from vendaval.operators.versions import valid_on
+from vendaval.plans.history import SALES_HISTORY
 
 REVENUE_DAYS = 7
 TOP_SIZE = 10
@@ -60,15 +61,19 @@ def top_customers_as_known(
     days: int = REVENUE_DAYS,
     size: int = TOP_SIZE,
 ) -> DataFrame:
-    """`top_customers` for each past report date, from the versions that held on it, in one pass over the history."""
-    held_on = F.array_compact(F.array(*(F.when(valid_on(day), F.lit(day)) for day in set(report_dates))))
-    versions = history.select(
-        "id_venda", "sale_key", "id_cliente", "data_venda", "valor_venda", "status_pedido",
-        F.explode(held_on).alias("report_date"),
-    )
-    known = last_per_key(versions, ["sale_key", "report_date"], "id_venda", null_keys_apart=True)
-    recent = known.where(since_days_before("data_venda", F.col("report_date"), days))
-    totals = _revenue(recent, per=["report_date"]).join(customers, "id_cliente")
+    """`top_customers` for each past report date, from the versions that held on it.
+
+    A version is repeated only for the one or two reports whose window it falls in. Which version of a sale held on
+    each date is kept as one map per sale, so the history is never multiplied by the number of reports.
+    """
+    dates = sorted(set(report_dates))
+    counts_on = (F.when(valid_on(day) & since_days_before("data_venda", day, days), F.lit(day)) for day in dates)
+    candidates = history.withColumn("report_date", F.explode(F.array(*counts_on))).dropna(subset="report_date")
+    highest = F.array(*(F.max(F.when(valid_on(day), F.col("id_venda"))) for day in dates))
+    held = SALES_HISTORY.keyed(history).groupBy("sale_key").agg(F.map_from_arrays(F.lit(dates), highest).alias("held"))
+    wins = F.col("sale_key").isNull() | (F.col("held")[F.col("report_date")] == F.col("id_venda"))
+    known = lookup(candidates, held, "sale_key").where(wins)
+    totals = _revenue(known, per=["report_date"]).join(customers, "id_cliente")
     return top(totals, _best_first(), size, per=["report_date"]).select("report_date", "place", *RANKING_COLUMNS)
 
 

@@ -64,12 +64,6 @@ def as_delivered(lines: DataFrame, dated: bool = False) -> DataFrame:
     return lines.withColumns(ids).select("seq", *(["run_date"] if dated else []), *schemas.FEED_COLUMNS)
 
 
-def day_folders(folder: Folder) -> dict[date, str]:
-    """The ``run_date=yyyy-MM-dd`` folders in a folder by day, oldest first."""
-    dated = (name for name in folder.names() if name.startswith("run_date="))
-    return {date.fromisoformat(name.removeprefix("run_date=")): folder.child(name) for name in dated}
-
-
 @dataclass(frozen=True)
 class Inbox:
     """A folder that receives each delivery as a folder ``run_date=yyyy-MM-dd`` of CSV files.
@@ -85,7 +79,8 @@ class Inbox:
 
     def days(self) -> list[date]:
         """The days that have a delivery, oldest first."""
-        return list(day_folders(Folder(self.spark, self.path)))
+        names = Folder(self.spark, self.path).names()
+        return [date.fromisoformat(name.removeprefix("run_date=")) for name in names if name.startswith("run_date=")]
 
     def folder(self, day: date) -> str:
         """Where a day's delivery is, or would be."""

@@ -2,22 +2,24 @@
 
 Spark's CSV reader takes one encoding and one header for all files, so these are cut into records and fields with
 regular expressions instead. That is done on the Latin-1 view of the bytes, which has one character per byte and the
-same commas, quotes and line ends as UTF-8. Fields are decoded afterwards, each by its own file's encoding.
+same commas, quotes and line ends as UTF-8. Records are decoded afterwards, each by its own file's encoding.
 
 An uploads table has ``file_id``, ``file_encoding`` and ``file_bytes``. A retried upload may be listed twice.
 """
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.functions.parsing import parse_id, typed_fields
 from vendaval.functions.status import map_status
+from vendaval.operators.frames import with_columns_once
 from vendaval.schemas import CUSTOMER_FIELDS, FEED_COLUMNS, SOURCE_IDS, TEXT_FIELDS
 
 # Possessive quantifiers keep the matching linear, and off the stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
 
 
 def read_upload_folder(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
@@ -57,87 +59,79 @@ def refused_files(uploads: DataFrame) -> DataFrame:
 
 
 def split_records(uploads: DataFrame) -> DataFrame:
-    """One row per data record of the files with a usable header: its undecoded ``fields``, and how to bind them.
+    """One row per data record of the files with a usable header: the undecoded ``record``, and how to bind it.
 
     The one shuffle both drops the second listing of a file and spreads a large file's records over all tasks.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") for name in FEED_COLUMNS))
-    files = _with_header(uploads).select(
-        "file_id",
-        "file_encoding",
-        F.when(F.size(_missing(TEXT_FIELDS)) == 0, F.col("text")).alias("text"),
-        F.size("header").alias("width"),
-        positions.alias("positions"),
-    )
+    usable = _with_header(uploads).where(F.size(_missing(TEXT_FIELDS)) == 0)
+    files = usable.select("file_id", "file_encoding", "text", F.size("header").alias("width"), positions.alias("positions"))
     numbered = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 1)).alias("record_no", "record")
     records = files.select("*", numbered).drop("text").where(F.col("record_no") > 0).distinct()
-    split = {"record_no": F.col("record_no").cast("bigint"), "fields": _fields(F.col("record"))}
-    return records.withColumns(split).drop("record")
+    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """The records that have as many fields as their header, as typed feed rows."""
-    decoded = _bound(records).withColumns({name: _decoded(F.col(name)) for name in FEED_COLUMNS})
-    typed = decoded.withColumns(typed_fields() | {name: parse_id(name) for name in SOURCE_IDS})
+    whole = _with_fields(records).where(_is_whole()).select("file_id", "record_no", "positions", "fields")
+    bound = with_columns_once(whole, {name: _field("fields", name) for name in FEED_COLUMNS})
+    typed = bound.withColumns(typed_fields() | {name: parse_id(name) for name in SOURCE_IDS})
     return typed.select("file_id", "record_no", *FEED_COLUMNS)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records that have more or fewer fields than their header, with their decoded fields."""
-    return records.where(F.size("fields") != F.col("width")).select(
-        "file_id", "record_no", F.col("width").alias("expected_fields"), F.transform("fields", _decoded).alias("fields")
-    )
+    malformed = _with_fields(records).where(~_is_whole())
+    return malformed.select("file_id", "record_no", F.col("width").alias("expected_fields"), "fields")
 
 
 def latin1_damage(records: DataFrame) -> DataFrame:
     """Per file, how many records a reader that assumes Latin-1 would garble, and how many statuses it could map."""
-    garbled = F.lit(False)
-    for name in (*CUSTOMER_FIELDS, "status_pedido"):
-        garbled |= _decoded(F.col(name)) != F.col(name)
-    return (
-        _bound(records)
-        .groupBy("file_id", "file_encoding")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(garbled).alias("garbled_records"),
-            F.count(map_status(_decoded(F.col("status_pedido")))).alias("mapped_declared"),
-            F.count(map_status()).alias("mapped_latin1"),
-        )
+    both = with_columns_once(_with_fields(records).where(_is_whole()), {"latin1": _split(F.col("record"))})
+    differs = (_field("fields", name) != _field("latin1", name) for name in (*CUSTOMER_FIELDS, "status_pedido"))
+    statuses = (_field(view, "status_pedido").alias(f"status_in_{view}") for view in ("fields", "latin1"))
+    compared = both.select("file_id", "file_encoding", F.greatest(*differs).alias("garbled"), *statuses)
+    return compared.groupBy("file_id", "file_encoding").agg(
+        F.count("*").alias("record_count"),
+        F.count_if("garbled").alias("garbled_records"),
+        F.count(map_status("status_in_fields")).alias("mapped_declared"),
+        F.count(map_status("status_in_latin1")).alias("mapped_latin1"),
     )
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.decode("file_bytes", "ISO-8859-1"), _BYTE_ORDER_MARK, "")
-    first_record = F.col("first_record")
-    return (
-        uploads.select("file_id", "file_encoding", text.alias("text"))
-        .withColumn("first_record", F.regexp_extract("text", _RECORD, 1))
-        .withColumn("header", F.when(first_record != "", _fields(first_record)).otherwise(F.array()))
-    )
+    content, skipped = F.col("file_bytes"), len(BOM_UTF8)
+    start = F.when(F.substring(content, 1, skipped) == BOM_UTF8, skipped + 1).otherwise(1)
+    text = F.decode(F.substr(content, start), "ISO-8859-1")
+    files = with_columns_once(uploads, {"text": text}).select("file_id", "file_encoding", "text")
+    first = F.col("first_record")
+    files = with_columns_once(files, {"first_record": F.regexp_extract("text", _RECORD, 1)})
+    return files.withColumn("header", F.when(first != "", _split(first)).otherwise(F.array()))
 
 
 def _missing(required: tuple[str, ...]) -> Column:
     return F.array_except(F.lit(list(required)), "header")
 
 
-def _fields(record: Column) -> Column:
+def _with_fields(records: DataFrame) -> DataFrame:
+    as_utf8 = F.make_valid_utf8(F.encode("record", "ISO-8859-1").cast("string"))
+    decoded = F.when(F.col("file_encoding").isin("UTF-8", "utf-8", "UTF8", "utf8"), as_utf8).otherwise(F.col("record"))
+    return with_columns_once(records.withColumn("decoded", decoded), {"fields": _split(F.col("decoded"))})
+
+
+def _split(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _bound(records: DataFrame) -> DataFrame:
-    def field(index: int) -> Column:
-        position = F.col("positions")[index]
-        return F.when(position > 0, F.element_at("fields", position))
-
-    return records.where(F.size("fields") == F.col("width")).select(
-        "file_id", "file_encoding", "record_no", *(field(index).alias(name) for index, name in enumerate(FEED_COLUMNS))
-    )
+def _is_whole() -> Column:
+    return F.size("fields") == F.col("width")
 
 
-def _decoded(latin1: Column) -> Column:
-    as_utf8 = F.make_valid_utf8(F.encode(latin1, "ISO-8859-1").cast("string"))
-    return F.when(F.col("file_encoding").isin("UTF-8", "utf-8", "UTF8", "utf8"), as_utf8).otherwise(latin1)
+def _field(fields: str, name: str) -> Column:
+    """A feed column's field by its position in the header; null if the header lacks it."""
+    return F.get(fields, F.col("positions")[FEED_COLUMNS.index(name)] - 1)

@@ -124,19 +124,21 @@ class Warehouse:
             tables[name] = {"paths": [path], "schema": self._schema(name), "base_path": path if partitioned else None}
         self._publish(tables, self._steps)
 
-    def new_path(self, name: str) -> str:
-        """An unused path for the next part of a table or export."""
-        return self.root.child(f"{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:8]}")
-
     def write(self, name: str, rows: DataFrame | FileWriter) -> Part:
         """Write rows for a table without committing them, for a step that needs to read them back first."""
-        path = self.new_path(name)
+        path = self._new_path(name)
         if not isinstance(rows, DataFrame):
             rows(Folder(self.spark, path))
             return Part(path)
         rows.write.parquet(path)
         return Part.of(path, rows)
 
+    def write_by(self, name: str, rows: DataFrame, column: str) -> dict[str, Part]:
+        """Like `write`, but in one pass one part for each of a column's few values, by value as text and in order."""
+        folder = Folder(self.spark, self._new_path(name))
+        rows.write.partitionBy(column).parquet(folder.path)
+        return {entry.partition("=")[2]: Part.of(folder.child(entry), rows.drop(column)) for entry in folder.names()}
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return the rows as they were written. ``rows`` may be made from that same table."""
         part = self.write(name, rows)
@@ -159,6 +161,9 @@ class Warehouse:
             record[action][name] = asdict(part)
         self._publish(tables, {**self._steps, step: record})
 
+    def _new_path(self, name: str) -> str:
+        return self.root.child(f"{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:8]}")
+
     def _publish(self, tables: dict, steps: dict) -> None:
         version = self._version + 1
         text = json.dumps({"version": version, "tables": tables, "steps": steps}, indent=1)

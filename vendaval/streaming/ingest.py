@@ -1,5 +1,7 @@
 """Streams that take deliveries in: into the history, into the plain sales table, or through a row-by-row check."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +12,12 @@ from vendaval.functions.validity import customer_checks, reasons, sale_checks
 from vendaval.jobs.deliveries import apply_landed
 from vendaval.jobs.runs import Run
 from vendaval.jobs.stages import land_written_feed
+from vendaval.operators.frames import with_columns_once
 from vendaval.operators.keyed import rows_to_insert
 from vendaval.plans.feed import parse_feed
-from vendaval.schemas import SALE_COLUMNS
-from vendaval.sources.feed import Inbox, day_folders
-from vendaval.sources.files import Folder
-from vendaval.sources.warehouse import Changes, Part, Warehouse
+from vendaval.schemas import SALE_COLUMNS, TEXT_FIELDS
+from vendaval.sources.feed import Inbox
+from vendaval.sources.warehouse import Changes, Warehouse
 from vendaval.streaming.follow import follow, follow_and_commit
 
 ARRIVAL_ORDER = ("run_date", "seq")
@@ -29,11 +31,9 @@ def ingest_deliveries(warehouse: Warehouse, inbox: Inbox, every: str | None = No
     """
 
     def handle(delivered: DataFrame, _: int) -> None:
-        feed, path = parse_feed(delivered), warehouse.new_path("feed")
-        feed.write.partitionBy("run_date").parquet(path)
-        for day, folder in day_folders(Folder(warehouse.spark, path)).items():
-            run = Run(warehouse, run_time(day))
-            land_written_feed(run, Part.of(folder, feed.drop("run_date")))
+        for day, feed in warehouse.write_by("feed", parse_feed(delivered), "run_date").items():
+            run = Run(warehouse, run_time(date.fromisoformat(day)))
+            land_written_feed(run, feed)
             apply_landed(run)
 
     return follow(warehouse, inbox, "ingest_deliveries", handle, every)
@@ -53,18 +53,17 @@ def insert_first_seen(warehouse: Warehouse, inbox: Inbox, every: str | None = No
 
 
 def route_lines(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-    """Append each line to ``accepted_lines``, typed, or to ``rejected_lines``, as written and with its ``reasons``."""
+    """Append each typed line to ``accepted_lines``, or with its ``reasons`` and ``original`` to ``rejected_lines``."""
 
     def changes(delivered: DataFrame) -> Changes:
-        judged = (
-            delivered.withColumn("original", F.struct(*delivered.columns))
-            .withColumns(typed_fields())
-            .withColumn("reasons", reasons(customer_checks() | sale_checks()))
+        typed = with_columns_once(delivered.withColumn("original", F.struct(*TEXT_FIELDS)), typed_fields())
+        rejected = F.col("reasons").isNotNull()
+        judged = typed.withColumn("reasons", reasons(customer_checks() | sale_checks())).withColumns(
+            {
+                "original": F.when(rejected, F.col("original")),
+                "route": F.when(rejected, "rejected_lines").otherwise("accepted_lines"),
+            }
         )
-        routed = {
-            "accepted_lines": judged.where(F.col("reasons").isNull()).select(*delivered.columns),
-            "rejected_lines": judged.where(F.col("reasons").isNotNull()).select("original.*", "reasons"),
-        }
-        return Changes(append=routed)
+        return Changes(append=warehouse.write_by("routed_lines", judged, "route"))
 
     return follow_and_commit(warehouse, inbox, "route_lines", changes, every)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vendaval.functions.dates import arrived_in_time, week_start
+from vendaval.functions.parsing import parse_amount, parse_date
 from vendaval.functions.status import DELIVERED
 from vendaval.functions.validity import amount_valid
+from vendaval.operators.frames import with_columns_once
 from vendaval.operators.keyed import last_per_key, rows_to_insert
 from vendaval.operators.timeline import Timeline
-from vendaval.plans.feed import parse_feed, status_updates
+from vendaval.plans.feed import status_updates
 from vendaval.plans.lateness import is_late
 from vendaval.schemas import AMOUNT, TOTAL
 from vendaval.session import materialize
@@ -85,7 +87,8 @@ def total_weekly_revenue(warehouse: Warehouse, inbox: Inbox, every: str | None =
 
     def changes(delivered: DataFrame) -> Changes:
         counts = (F.col("status_pedido") == DELIVERED) & F.col("id_cliente").isNotNull() & amount_valid("valor_venda")
-        lines = _in_time(delivered).where(counts).select(
+        priced = with_columns_once(_in_time(delivered), {"valor_venda": parse_amount("valor_venda")})
+        lines = priced.where(counts).select(
             "id_venda", "id_cliente", week_start("data_venda").alias("week_start"), "valor_venda", *ARRIVAL_ORDER
         )
         new = rows_to_insert(warehouse.read("counted_sales", _COUNTED_SALES), lines, "id_venda", ARRIVAL_ORDER)
@@ -106,7 +109,8 @@ def named_weekly_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def _in_time(delivered: DataFrame) -> DataFrame:
-    return status_updates(parse_feed(delivered)).where(arrived_in_time("data_venda", "run_date"))
+    dated = with_columns_once(status_updates(delivered), {"data_venda": parse_date("data_venda")})
+    return dated.where(arrived_in_time("data_venda", "run_date"))
 
 
 def _add_up(totals: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
