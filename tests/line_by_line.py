@@ -61,15 +61,16 @@ def ids_after(rows, column):
 
 
 class Shop:
-    """A snapshot's tables after each of its deliveries has been applied in turn."""
+    """A snapshot's tables after each delivery of a typed feed, by default its own, has been applied in turn."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, feed=None):
         self.staged_customers = read_table(folder, "clientes_raw")
         self.staged_sales = sorted(read_table(folder, "vendas_raw"), key=lambda sale: sale["id_venda_raw"])
         self.customers = read_table(folder, "clientes")
         self.history = [row | {"origin": ("stored", row["id_venda"])} for row in read_table(folder, "vendas_hist")]
         self.ledger = []
-        feed = sorted(map(typed, read_table(folder, "novas_vendas")), key=lambda line: (line["run_date"], line["seq"]))
+        feed = feed or map(typed, read_table(folder, "novas_vendas"))
+        feed = sorted(feed, key=lambda line: (line["run_date"], line["seq"]))
         for day, lines in groupby(feed, lambda line: line["run_date"]):
             self.run(day, list(lines))
 

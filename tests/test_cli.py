@@ -28,6 +28,7 @@ def test_from_direct_loads_to_a_history(vendaval, warehouse, tmp_path):
 
     vendaval("rollback --date 2025-10-25")
     vendaval("compact")
+    vendaval("repair")
     assert reopened(warehouse).read("vendas_hist").count() == 1
     assert "Ana Lima" in vendaval("show clientes")
     assert vendaval("export").strip() in vendaval("show")
@@ -36,9 +37,9 @@ def test_from_direct_loads_to_a_history(vendaval, warehouse, tmp_path):
 def test_streams_and_uploads(vendaval, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(status_pedido="concluído")], "latin1")
     vendaval(f"stream status-changes --inbox {tmp_path}/inbox --encoding latin1 --header {','.join(FEED_COLUMNS)}")
-    vendaval(f"uploads --feed {tmp_path}/inbox")
+    vendaval(f"uploads --feed {tmp_path}/inbox --time 2025-10-26T12:00")
     assert rows_of(reopened(warehouse).read("status_events"), "new_status") == [("entregue",)]
-    assert rows_of(reopened(warehouse).read("uploaded_feed"), "status_pedido") == [("concluído",)]
+    assert rows_of(reopened(warehouse).read("vendas_hist"), "status_pedido") == [("entregue",)]
 
 
 def test_a_report_on_attached_tables_equals_the_query(spark, vendaval, warehouse, odd_snapshot, tmp_path):

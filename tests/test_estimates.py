@@ -53,13 +53,32 @@ def test_frequent_emails_are_all_found(spark, snapshot):
     assert_same_rows(feeds.approx_frequent_emails(spark, snapshot).collect(), expected)
 
 
-def test_near_duplicates_equal_comparing_all_namesakes(spark, snapshot):
+@pytest.fixture
+def near_duplicates(snapshot):
     namesakes = defaultdict(list)
     for customer in read_table(snapshot, "clientes"):
         if fold(customer["nome"]) and "@" in (customer["email"] or ""):
             namesakes[fold(customer["nome"])].append((customer["id_cliente"], fold(customer["email"])))
     pairs = (pair for people in namesakes.values() for pair in combinations(sorted(people), 2))
     measured = [(low, high, edit_distance(one, other)) for (low, one), (high, other) in pairs]
-    expected = [pair for pair in measured if pair[2] <= 1]
-    assert expected
-    assert_same_rows(audits.near_duplicate_customers(spark, snapshot).collect(), expected)
+    return [pair for pair in measured if pair[2] <= 1]
+
+
+def test_near_duplicates_equal_comparing_all_namesakes(spark, snapshot, near_duplicates):
+    assert near_duplicates
+    assert_same_rows(audits.near_duplicate_customers(spark, snapshot).collect(), near_duplicates)
+
+
+def test_revenue_by_person_adds_up_chains_of_near_duplicates(spark, snapshot, near_duplicates):
+    same_person = {}
+    for low, high, _ in near_duplicates:
+        together = same_person.get(low, {low}) | same_person.get(high, {high})
+        same_person |= dict.fromkeys(together, together)
+    merged = ", ".join(f"({account}, {min(accounts)})" for account, accounts in same_person.items())
+    _, expected = run_sql(
+        snapshot,
+        f"""SELECT c.id_cliente, nome, sum(valor_venda), count(*), count(DISTINCT v.id_cliente)
+        FROM vendas v LEFT JOIN (VALUES {merged}) merged (account, kept) ON account = v.id_cliente
+        JOIN clientes c ON c.id_cliente = coalesce(kept, v.id_cliente) WHERE status_pedido = 'entregue' GROUP BY ALL""",
+    )
+    assert_same_rows(reports.revenue_by_person(spark, snapshot).collect(), expected)

@@ -8,7 +8,7 @@ import pytest
 from tests.support import Crash, crashing_at, line, reopened, rows_of, table, write_csv
 from vendaval.errors import EmptyInputError, MissingColumnsError, MissingFeedError
 from vendaval.functions.parsing import KNOWN_DATE_FORMATS
-from vendaval.jobs import direct, history, intake, reporting, stages, suites
+from vendaval.jobs import direct, history, intake, reporting, suites
 from vendaval.jobs.runs import Run
 from vendaval.jobs.weekly import STAGES, Feed, run_lenient, run_staging, run_weekly
 from vendaval.operators.expectations import Suite, between
@@ -142,6 +142,12 @@ def test_a_bootstrapped_history_starts_on_its_day(spark, odd_snapshot):
     assert SALES_HISTORY.as_of(versions, date(2025, 8, 30)).isEmpty()
 
 
+def test_a_repaired_history_passes_its_audit(spark, odd_snapshot):
+    warehouse = Snapshot(spark, odd_snapshot).warehouse()
+    assert SALES_HISTORY.audit(history.repair_history(warehouse)).isEmpty()
+    assert history.repair_history(warehouse).where("repaired").isEmpty()
+
+
 def test_rolling_back_keeps_the_past_and_can_be_repeated(spark, odd_snapshot):
     warehouse, day = Snapshot(spark, odd_snapshot).warehouse(), date(2025, 8, 17)
     then = rows_of(SALES_HISTORY.as_of(warehouse.read("vendas_hist"), day), "id_venda")

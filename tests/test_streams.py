@@ -7,7 +7,7 @@ from tests.support import crashing_at, line, reopened, rows_of, write_csv
 from vendaval.queries.snapshot import Snapshot
 from vendaval.schemas import FEED_COLUMNS
 from vendaval.sources.feed import Inbox
-from vendaval.streaming import ingest, live_reports
+from vendaval.streaming import ingest, live_reports, settlement
 
 
 @pytest.mark.parametrize(
@@ -18,6 +18,7 @@ from vendaval.streaming import ingest, live_reports
         (live_reports.emit_status_changes, ["status_events"], False),
         (live_reports.count_late_by_day, ["daily_counts"], True),
         (live_reports.total_weekly_revenue, ["weekly_revenue"], False),
+        (settlement.settle_days, ["settled_days"], False),
     ],
 )
 def test_one_delivery_at_a_time_with_crashes_equals_all_at_once(spark, odd_snapshot, tmp_path, start, outputs, newest_first):

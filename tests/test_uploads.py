@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from tests.line_by_line import DETAILS, STATUSES, fold, strip, typed
+from tests.line_by_line import DETAILS, STATUSES, Shop, fold, strip, typed
 from tests.support import assert_same_rows, line, read_table, rows_of, write_csv
 from vendaval.jobs.intake import ingest_uploads
-from vendaval.queries import feeds
+from vendaval.queries import feeds, loads
+from vendaval.queries.snapshot import LAST_DELIVERY
 from vendaval.schemas import FEED_COLUMNS, SOURCE_IDS, TEXT_FIELDS
 from vendaval.sources.uploads import check_headers, read_upload_folder
 
@@ -39,6 +40,16 @@ def test_records(spark, snapshot, files):
     assert_same_rows(feeds.scan_feed_files(spark, snapshot).collect(), expected)
 
 
+def test_loading_uploads_equals_loading_their_records_line_by_line(spark, snapshot, files):
+    feed = [
+        record | {"run_date": LAST_DELIVERY, "seq": (file_id, record["record_no"])}
+        for file_id, upload in files.items()
+        for record in typed_records(upload)
+    ]
+    history = loads.load_branch_uploads(spark, snapshot).drop("id_venda", "id_cliente")
+    assert_same_rows(history.collect(), Shop(snapshot, feed).versions())
+
+
 def test_header_verdicts(spark, snapshot, files):
     expected = []
     for file_id, upload in files.items():

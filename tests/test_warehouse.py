@@ -40,6 +40,16 @@ def test_one_failed_write_leaves_every_table_intact(spark, warehouse):
         assert rows_of(view.read("one")) == rows_of(view.read("two")) == [(0,)]
 
 
+def test_replaced_parts_are_listed_as_unused_but_not_those_being_written(spark, warehouse):
+    warehouse.save("numbers", spark.range(1))
+    replaced = warehouse.locations("numbers")
+    parts = warehouse.write_by("numbers", spark.range(4).withColumn("large", F.col("id") > 1), "large")
+    warehouse.commit("split", Changes(replace={"numbers": parts["true"]}))
+    warehouse.write("numbers", spark.range(1))
+    assert warehouse.unused_paths() == replaced
+    assert rows_of(warehouse.read("numbers")) == [(2,), (3,)]
+
+
 def test_a_second_writer_is_refused(spark, warehouse):
     rival = reopened(warehouse)
     warehouse.save("numbers", spark.range(1))
@@ -97,6 +107,14 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_only_they_are_removed(sp
     assert [entry.name for entry in tmp_path.iterdir()] == ["other-job"]
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = session.materialize(spark.range(3), "outside")
+    with session.scratch_scope(spark):
+        [file] = session.materialize(spark.range(0, 3, 1, 1), "inside").inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_an_error():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

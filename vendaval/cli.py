@@ -16,7 +16,7 @@ from vendaval.session import build_session, remove_scratch
 from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
 from vendaval.sources.uploads import read_upload_folder
 from vendaval.sources.warehouse import Warehouse
-from vendaval.streaming import ingest, live_reports
+from vendaval.streaming import ingest, live_reports, settlement
 
 STREAMS = {
     "deliveries": ingest.ingest_deliveries,
@@ -25,6 +25,7 @@ STREAMS = {
     "status-changes": live_reports.emit_status_changes,
     "late-by-day": live_reports.count_late_by_day,
     "weekly-revenue": live_reports.total_weekly_revenue,
+    "settled-days": settlement.settle_days,
 }
 DATE_FORMATS = {date_format.name: date_format for date_format in KNOWN_DATE_FORMATS}
 
@@ -63,15 +64,17 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--header", default=",".join(NUMBERED_COLUMNS), help="the files' columns, in order")
     stream.add_argument("--every", help='keep running and look this often, as in "10 minutes"')
-    uploads = command("uploads", "read branch uploads with differing headers", "--warehouse", "--feed")
+    uploads = command("uploads", "load branch uploads with differing headers", "--warehouse", "--feed", "--time")
     uploads.add_argument("--encoding", help="detected per file unless given")
     command("report", "export the weekly report from the plain tables", "--warehouse", "--date", "--output")
     command("export", "export all sales as sorted CSV", "--warehouse")
     command("deduplicate", "remove copies from the plain sales table", "--warehouse")
     command("bootstrap", "start the history from the plain sales table", "--warehouse", "--date")
     command("compact", "shrink the history", "--warehouse")
+    command("repair", "close the history's gaps and overlaps", "--warehouse")
     command("rollback", "undo the history's loads after a day", "--warehouse", "--date")
     command("show", "list the tables and their paths, or print one", "--warehouse").add_argument("table", nargs="?")
+    command("unused", "list the folders that no table uses any more", "--warehouse")
     query = command("query", "run a query on a snapshot and print it or write it as Parquet", "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--snapshot", required=True, help="a folder that holds each table as <name>.parquet")
@@ -104,7 +107,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
             inbox = Inbox(spark, args.inbox, args.encoding, args.header.split(","))
             STREAMS[args.name](warehouse, inbox, args.every).awaitTermination()
         case "uploads":
-            intake.ingest_uploads(warehouse, read_upload_folder(spark, args.feed, args.encoding))
+            intake.load_uploads(warehouse, read_upload_folder(spark, args.feed, args.encoding), args.time)
         case "report":
             _print_paths(reporting.export_reports(warehouse, args.date, args.output))
         case "export":
@@ -115,8 +118,12 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
             history.bootstrap_history(warehouse, args.date)
         case "compact":
             history.compact_history(warehouse)
+        case "repair":
+            history.repair_history(warehouse)
         case "rollback":
             history.roll_back_history(warehouse, args.date)
+        case "unused":
+            print(*warehouse.unused_paths(), sep="\n")
         case "show" if args.table:
             warehouse.read(args.table).show(truncate=40)
         case "show":

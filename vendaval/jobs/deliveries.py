@@ -10,11 +10,6 @@ from vendaval.operators.frames import row_counts, stack
 from vendaval.sources.feed import Inbox
 from vendaval.sources.warehouse import Changes, Warehouse
 
-LEDGER = (
-    "run_date date, rows_staged bigint, rows_extracted bigint, sales_valid bigint, customers_inserted bigint, "
-    "versions_opened bigint, versions_closed bigint, history_rows bigint"
-)
-
 
 def backfill(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Apply the inbox's deliveries oldest first, skipping whatever has finished, and return the ``ledger`` of runs."""
@@ -23,7 +18,7 @@ def backfill(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
         stages.land_feed(run, inbox.folder(day), inbox.encoding)
         apply_landed(run)
         _add_to_ledger(run)
-    return warehouse.read("ledger", LEDGER)
+    return warehouse.read("ledger")
 
 
 def apply_landed(run: Run) -> None:

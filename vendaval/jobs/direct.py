@@ -15,23 +15,25 @@ from vendaval.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
-LOAD_STEP = "direct_load"
+_TABLES = ("clientes", "vendas")
 
 
-def load(warehouse: Warehouse, feed_path: str) -> None:
+def load(warehouse: Warehouse, feed_path: str) -> dict[str, DataFrame]:
     """Insert the customers and sales of a UTF-8 feed whose ids are absent, into both tables or neither.
 
-    The feed must have all nine columns. A missing feed changes nothing, and so does loading a feed twice.
+    Returns the inserted rows by table. The feed must have all nine columns. A missing feed changes nothing, and neither
+    does loading a feed twice.
     """
     if not is_delivered(warehouse.spark, feed_path):
         log.warning("No feed at %s; the tables stay as they are", feed_path)
-        return
+        return {table: warehouse.read(table).limit(0) for table in _TABLES}
     feed = parse_feed(read_feed(warehouse.spark, feed_path, required=FEED_COLUMNS))
     absent = {
         "clientes": loading.absent_customers(warehouse.read("clientes"), feed),
         "vendas": loading.absent_sales(warehouse.read("vendas"), feed),
     }
-    warehouse.commit(LOAD_STEP, Changes(append=absent))
+    warehouse.commit("direct_load", Changes(append=absent))
+    return {table: warehouse.appended_by("direct_load", table) for table in _TABLES}
 
 
 def load_and_report(warehouse: Warehouse, feed_path: str, report_date: date) -> dict[str, str]:

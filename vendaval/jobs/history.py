@@ -8,26 +8,18 @@ from vendaval.operators.versions import roll_back
 from vendaval.plans.history import SALES_HISTORY, address_history, amount_history, versions_from_feed
 from vendaval.sources.warehouse import Changes, Warehouse
 
-# Session setting: a history of at most this many files is rewritten whole, which also keeps small files from piling up.
-WHOLE_REWRITE_FILES = "spark.vendaval.wholeRewriteFiles"
-_DEFAULT_WHOLE_REWRITE_FILES = 64
-
 
 def adding_versions(warehouse: Warehouse, opened: DataFrame) -> Changes:
-    """Append ``opened`` to ``vendas_hist`` and close the stored versions that they follow.
-
-    A load touches recent sales, so of a large history only the files with a version to close are rewritten. Those are
-    laid out by version id, that is by age, so that old versions settle in files that later loads leave alone.
-    """
+    """The changes that append ``opened`` to ``vendas_hist`` and close the stored versions that they follow."""
     part = warehouse.write("vendas_hist", opened)
-    opened, history = warehouse.read_part(part), warehouse.read("vendas_hist")
-    few_files = int(warehouse.spark.conf.get(WHOLE_REWRITE_FILES, str(_DEFAULT_WHOLE_REWRITE_FILES)))
-    if len(history.inputFiles()) <= few_files:
-        closed, kept = SALES_HISTORY.close_versions(history, opened), []
-    else:
-        touched, kept = warehouse.split("vendas_hist", lambda rows: SALES_HISTORY.superseded(rows, opened))
-        closed = SALES_HISTORY.close_versions(touched, opened).repartitionByRange("id_venda")
-    return Changes(replace={"vendas_hist": closed}, keep={"vendas_hist": kept}, append={"vendas_hist": part})
+    opened = warehouse.read_part(part)
+    closing = warehouse.rewriting(
+        "vendas_hist",
+        affected=lambda stored: SALES_HISTORY.superseded(stored, opened),
+        change=lambda stored: SALES_HISTORY.close_versions(stored, opened),
+        age=["id_venda"],
+    )
+    return Changes(closing.replace, closing.keep, append={"vendas_hist": part})
 
 
 def merge_deliveries(warehouse: Warehouse, feed: DataFrame, batch_name: str) -> DataFrame:
@@ -48,6 +40,11 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.save("vendas_hist", SALES_HISTORY.compact(warehouse.read("vendas_hist"), latest=["raw_sale_id"]))
 
 
+def repair_history(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the ends and flags of ``vendas_hist``, so that its audit finds nothing."""
+    return warehouse.save("vendas_hist", SALES_HISTORY.repair(warehouse.read("vendas_hist")))
+
+
 def roll_back_history(warehouse: Warehouse, day: date) -> DataFrame:
     """Undo every load of ``vendas_hist`` after ``day``."""
     return warehouse.save("vendas_hist", roll_back(warehouse.read("vendas_hist"), day))

@@ -1,9 +1,14 @@
 """Gates in front of the loads, which sort incoming files and deliveries into usable and refused."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.parsing import parse_date_strict
+from vendaval.jobs.deliveries import apply_landed
+from vendaval.jobs.runs import Run, stage
+from vendaval.operators.numbering import number_rows
 from vendaval.plans.feed_audits import date_verdicts
 from vendaval.session import materialize
 from vendaval.sources.uploads import malformed_records, refused_files, split_records, typed_records
@@ -26,6 +31,14 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     return warehouse.read("uploaded_feed")
 
 
+def load_uploads(warehouse: Warehouse, uploads: DataFrame, time: datetime) -> Run:
+    """`ingest_uploads`, then stage, validate and version their records as one delivery, in order of file id."""
+    run = Run(warehouse, time, kind="uploads")
+    _land_uploads(run, uploads)
+    apply_landed(run)
+    return run
+
+
 def gate_on_dates(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Save the deliveries without an unreadable sale date as ``accepted_deliveries``, and return each one's verdict."""
     part = warehouse.write("date_verdicts", date_verdicts(delivered))
@@ -36,3 +49,9 @@ def gate_on_dates(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     typed = accepted.withColumn("data_venda", parse_date_strict("data_venda"))
     warehouse.commit("gate_on_dates", Changes(replace={"date_verdicts": part, "accepted_deliveries": typed}))
     return verdicts
+
+
+@stage("land")
+def _land_uploads(run: Run, uploads: DataFrame) -> Changes:
+    records = ingest_uploads(run.warehouse, uploads)
+    return Changes(replace={"feed": number_rows(records, ["file_id", "record_no"], "seq")})

@@ -9,6 +9,7 @@ from functools import wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.session import scratch_scope
 from vendaval.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,8 @@ def stage(name: str) -> Callable[[Callable[..., Changes]], Callable[..., None]]:
             if run.finished(name):
                 log.info("Skipping %s, which has finished before", run.step(name))
                 return
-            run.warehouse.commit(run.step(name), work(run, *args, **kwargs))
+            with scratch_scope(run.warehouse.spark):
+                run.warehouse.commit(run.step(name), work(run, *args, **kwargs))
             log.info("Finished %s", run.step(name))
 
         return once

@@ -13,7 +13,7 @@ from vendaval.jobs import reporting, suites
 from vendaval.jobs.history import adding_versions
 from vendaval.jobs.runs import Run, stage
 from vendaval.operators.guards import require_rows, require_values
-from vendaval.plans import cleaning, loading, quality, staging
+from vendaval.plans import cleaning, loading, staging
 from vendaval.plans.feed import parse_feed
 from vendaval.plans.history import SALES_HISTORY, versions_from_staging
 from vendaval.plans.lateness import LATE_DAYS
@@ -92,13 +92,8 @@ def cleaned_tables(run: Run) -> cleaning.Cleaned:
 
 @stage("check")
 def check_suites(run: Run) -> Changes:
-    """Add the rule suites' verdict on the cleaned tables to ``expectation_results``. A failed rule stops nothing.
-
-    Suites saved in the warehouse take the place of the built-in ones, which are saved on first use.
-    """
-    active = [suites.saved_or(run.warehouse, default) for default in (quality.CUSTOMER_SUITE, quality.SALES_SUITE)]
-    results = quality.verdict(zip(active, cleaned_tables(run), strict=True))
-    return Changes(replace=suites.as_files(*active), append={"expectation_results": run.dated(results)})
+    """Record the rule suites' verdict on the cleaned tables. A failed rule stops nothing."""
+    return suites.checking(run.warehouse, cleaned_tables(run), run.day)
 
 
 @stage("customers")
@@ -137,8 +132,8 @@ def report_on_history(run: Run) -> Changes:
     """Build and export the weekly report from the current versions, so that each sale counts once and as it is now."""
     warehouse = run.warehouse
     recent = since_days_before("data_venda", run.day, max(LATE_DAYS, REVENUE_DAYS))
-    current = SALES_HISTORY.current(warehouse.read("vendas_hist"))
-    reported = materialize(current.where(recent & F.col("status_pedido").isin(DELIVERED, LATE)), "reported")
+    wanted = recent & F.col("status_pedido").isin(DELIVERED, LATE)
+    reported = materialize(SALES_HISTORY.current_where(warehouse.read("vendas_hist"), wanted), "reported")
     return reporting.weekly_report(warehouse, warehouse.read("clientes"), reported, run.day)
 
 

@@ -1,15 +1,31 @@
 """Rule suites saved in the warehouse by name, as JSON."""
 
+from datetime import date
+
+from pyspark.sql import functions as F
+
 from vendaval.operators.expectations import Suite
+from vendaval.plans import quality
+from vendaval.plans.cleaning import Cleaned
 from vendaval.sources.files import Folder
 from vendaval.sources.warehouse import Changes, FileWriter, Warehouse
 
 _FILE = "suite.json"
 
 
+def checking(warehouse: Warehouse, cleaned: Cleaned, run_date: date) -> Changes:
+    """Add the suites' verdict on the cleaned customers and sales to ``expectation_results``.
+
+    Suites saved in the warehouse take the place of the built-in ones, which are saved on first use.
+    """
+    active = [saved_or(warehouse, default) for default in (quality.CUSTOMER_SUITE, quality.SALES_SUITE)]
+    results = quality.verdict(zip(active, cleaned, strict=True)).select(F.lit(run_date).alias("run_date"), "*")
+    return Changes(replace=_as_files(*active), append={"expectation_results": results})
+
+
 def save_suite(warehouse: Warehouse, suite: Suite) -> None:
     """Make ``suite`` the one that later runs use under its name."""
-    warehouse.commit("save_suite", Changes(replace=as_files(suite)))
+    warehouse.commit("save_suite", Changes(replace=_as_files(suite)))
 
 
 def saved_or(warehouse: Warehouse, default: Suite) -> Suite:
@@ -18,9 +34,7 @@ def saved_or(warehouse: Warehouse, default: Suite) -> Suite:
     return Suite.from_json(Folder(warehouse.spark, saved[0]).read_text(_FILE)) if saved else default
 
 
-def as_files(*suites: Suite) -> dict[str, FileWriter]:
-    """The suites as entries for a commit."""
-
+def _as_files(*suites: Suite) -> dict[str, FileWriter]:
     def writer(suite: Suite) -> FileWriter:
         return lambda folder: folder.create_text(_FILE, suite.to_json())
 
@@ -28,4 +42,4 @@ def as_files(*suites: Suite) -> dict[str, FileWriter]:
 
 
 def _entry(suite: Suite) -> str:
-    return f"suites/{suite.name}"
+    return f"suite.{suite.name}"

@@ -19,7 +19,7 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def stack_labelled(label: str, tables: Mapping[str | bool, DataFrame]) -> DataFrame:
     """Like `stack`, with a first column ``label`` that names the table each row came from."""
     return stack(*(table.select(F.lit(name).alias(label), "*") for name, table in tables.items()))
 

@@ -40,13 +40,13 @@ def last_per_key(rows: DataFrame, key: Names, order: Names, *, null_keys_apart:
     return _pick(F.max_by, rows, as_names(key), order, null_keys_apart)
 
 
-def splittable(side: DataFrame, key: str) -> DataFrame:
-    """Prepare one side of a join in which one key may dominate.
+def splittable(rows: DataFrame, key: str) -> DataFrame:
+    """Let Spark split the hot partitions of a join on ``key`` that these rows go into or come out of.
 
-    Adaptive execution splits a join's hot partitions only if both sides come straight from a shuffle, and a side that
-    was just grouped or joined by the same key would skip its shuffle. Hiding the key behind an expression keeps it.
+    Adaptive execution does so only if both sides come straight from a shuffle and the next step does not count on the
+    join's partitioning. Neither holds next to an aggregate on the same key, unless an expression hides the key.
     """
-    return side.withColumn(key, F.greatest(key, key))
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -16,14 +16,34 @@ _TILE_ROWS = 256
 
 
 def pairs_within_one_edit(rows: DataFrame, row_id: str, group: str, text: str) -> DataFrame:
-    """Each pair of rows with an equal ``group`` whose texts are equal or one inserted, deleted or replaced code point
-    apart, as ``id_low``, ``id_high`` and ``distance``."""
-    rows = rows.select(F.col(row_id).alias("id"), F.col(group).alias("group"), F.col(text).alias("text")).dropna()
+    """Each pair of rows of one ``group`` with texts at most one edit apart: ``id_low``, ``id_high`` and ``distance``.
+
+    An edit inserts, deletes or replaces one code point.
+    """
+    rows, spellings = _spellings(rows.select(row_id, group, text))
+    return _pair_rows(_members(rows, spellings), _matching_spellings(spellings))
+
+
+def links_within_one_edit(rows: DataFrame, row_id: str, group: str, text: str) -> DataFrame:
+    """Just enough of `pairs_within_one_edit` to connect the same rows: n rows with one text give n - 1 links."""
+    rows, spellings = _spellings(rows.select(row_id, group, text))
+    links = _members(rows, spellings).select("spelling", "id").union(_matching_spellings(spellings).select("a", "b"))
+    return links.toDF("id_low", "id_high").where(F.col("id_low") < F.col("id_high"))
+
+
+def _spellings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that share their group, and each group's distinct texts, identified by their lowest row id."""
+    rows = rows.toDF("id", "group", "text").dropna()
     shared_groups = rows.groupBy("group").count().where(F.col("count") > 1).select("group")
     rows = materialize(lookup(rows, shared_groups, "group", "left_semi"), "texts")
     spellings = rows.groupBy("group", "text").agg(F.min("id").alias("spelling"), F.count("*").alias("size"))
-    spellings = materialize(spellings.withColumn("tiles", F.ceil(F.col("size") / _TILE_ROWS)), "spellings")
-    return _pair_rows(rows, spellings, _matching_spellings(spellings))
+    return rows, materialize(spellings.withColumn("tiles", F.ceil(F.col("size") / _TILE_ROWS)), "spellings")
+
+
+def _members(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    written = F.struct("group", "text").alias("written")
+    members = lookup(rows.select("id", written), spellings.select(written, "spelling", "tiles"), "written", "inner")
+    return members.select("spelling", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id")
 
 
 def _neighbours(spellings: DataFrame) -> DataFrame:
@@ -57,11 +77,9 @@ def _matching_spellings(spellings: DataFrame) -> DataFrame:
     return confirmed.select("a", "b", "tiles_a", "tiles_b", "distance")
 
 
-def _pair_rows(rows: DataFrame, spellings: DataFrame, matches: DataFrame) -> DataFrame:
-    written = F.struct("group", "text").alias("written")
-    members = lookup(rows.select("id", written), spellings.select(written, "spelling", "tiles"), "written", "inner")
-    members = members.select("spelling", F.pmod(F.xxhash64("id"), "tiles"), "id")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+def _pair_rows(members: DataFrame, matches: DataFrame) -> DataFrame:
+    # Tiles are small going in and large coming out, so their number of tasks is fixed against being coalesced.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = matches
     for side in ("a", "b"):
         tiles = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))

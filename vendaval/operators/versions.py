@@ -88,6 +88,18 @@ class Versioning:
         """The active version of each key, by flag."""
         return self._winners(history.where("is_current"))
 
+    def current_where(self, history: DataFrame, wanted: Column) -> DataFrame:
+        """`current`, filtered by ``wanted``, for when few and recent versions are wanted.
+
+        Filtering first would let a version through that an unwanted one outranks. Only a higher id can do that, so
+        older versions are never shuffled, and of the newer ones only the key and id are.
+        """
+        flagged, version_id = history.where("is_current"), F.col(self.version_id)
+        candidates = flagged.where(wanted)
+        rivals = self.keyed(flagged).where(version_id >= candidates.agg(F.min(version_id)).scalar())
+        ranked = lookup(candidates, rivals.groupBy(self.key).agg(F.max(version_id).alias("_winner")), self.key)
+        return ranked.where(F.col(self.key).isNull() | (version_id == F.col("_winner"))).select(*history.columns)
+
     def as_of(self, history: DataFrame, day: date) -> DataFrame:
         """The version of each key that held on ``day``, by dates."""
         return self._winners(history.where(valid_on(day)))
@@ -185,6 +197,17 @@ class Versioning:
         listed = stack(in_order.rows(), alone).select(self.version_id, found.alias("problem"), self.key)
         return listed.where(F.col("problem").isNotNull())
 
+    def repair(self, history: DataFrame) -> DataFrame:
+        """End each version where its key's next one starts and make the last current; ``repaired`` marks a change.
+
+        Starts are trusted because they are written once, while ends and flags are what later loads and people edit.
+        """
+        ending = F.struct("valid_to", "is_current")
+        versions = history.withColumn("_stored", ending)
+        alone = versions.where(F.col(self.key).isNull()).drop("valid_to").withColumn("is_current", F.lit(True))
+        chained = stack(_chain(self.timeline(versions)).rows(), alone)
+        return chained.select(*history.columns, (ending != F.col("_stored")).alias("repaired"))
+
     def periods(self, history: DataFrame, last_day: date, columns: Names) -> DataFrame:
         """`as_of` for every day up to ``last_day`` at once: per key, periods with an end that never overlap.
 

@@ -94,6 +94,17 @@ def rejects(extract: DataFrame, undated: DataFrame | None = None, synonyms: Mapp
     )
 
 
+def reason_summary(rejected: DataFrame) -> DataFrame:
+    """Per reason among `rejects`, how many rows have it, and the rows and money that fixing it alone would let in."""
+    alone = F.col("reason") == F.col("reasons")
+    listed = rejected.withColumn("reason", F.explode(F.split("reasons", ",")))
+    return listed.groupBy("entity", "reason").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(alone).alias("only_reason_rows"),
+        F.sum(F.when(alone, F.col("valor_venda"))).alias("only_reason_amount"),
+    )
+
+
 def _customers(extract: DataFrame) -> DataFrame:
     return extract.groupBy("id_cliente_raw", *CUSTOMER_FIELDS).agg(F.min("id_venda_raw").alias("first_sale"))
 

@@ -8,7 +8,7 @@ from vendaval.functions.validity import customer_checks, email_valid, passes
 from vendaval.operators.components import connected_components
 from vendaval.operators.frames import stack
 from vendaval.operators.keyed import lookup
-from vendaval.operators.similarity import pairs_within_one_edit
+from vendaval.operators.similarity import links_within_one_edit, pairs_within_one_edit
 from vendaval.session import materialize
 
 
@@ -36,8 +36,13 @@ def match_staged_sales(staged_sales: DataFrame, staged_customers: DataFrame, cus
 
 def near_duplicates(customers: DataFrame) -> DataFrame:
     """The pairs of customers with the same name whose emails are at most one typing error apart."""
-    people = customers.where(passes(customer_checks())).withColumns({"nome": fold("nome"), "email": fold("email")})
-    return pairs_within_one_edit(people, "id_cliente", group="nome", text="email")
+    return pairs_within_one_edit(_comparable(customers), "id_cliente", group="nome", text="email")
+
+
+def survivors(customers: DataFrame) -> DataFrame:
+    """Each ``id_cliente`` that a chain of `near_duplicates` connects to a lower one, with the lowest as ``kept_id``."""
+    links = links_within_one_edit(_comparable(customers), "id_cliente", group="nome", text="email")
+    return connected_components(links, "id_low", "id_high").toDF("id_cliente", "kept_id")
 
 
 def identity_clusters(delivered: DataFrame) -> DataFrame:
@@ -59,3 +64,7 @@ def identity_clusters(delivered: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"), F.sum("emails").alias("email_count")
     )
     return lookup(members, clusters, "cluster_id").select("id_cliente", "cluster_id", "cluster_size", "email_count")
+
+
+def _comparable(customers: DataFrame) -> DataFrame:
+    return customers.where(passes(customer_checks())).withColumns({"nome": fold("nome"), "email": fold("email")})

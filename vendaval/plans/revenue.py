@@ -15,6 +15,7 @@ from vendaval.operators.keyed import lookup
 from vendaval.operators.ranking import top
 from vendaval.operators.versions import valid_on
 from vendaval.plans.history import SALES_HISTORY
+from vendaval.schemas import TOTAL
 
 REVENUE_DAYS = 7
 TOP_SIZE = 10
@@ -28,6 +29,17 @@ def revenue_by_customer(customers: DataFrame, sales: DataFrame) -> DataFrame:
     return totals.select(*RANKING_COLUMNS, "first_sale", "last_sale")
 
 
+def revenue_by_person(customers: DataFrame, sales: DataFrame, merged: DataFrame) -> DataFrame:
+    """Revenue per customer once each ``id_cliente`` in ``merged`` counts towards its ``kept_id``."""
+    accounts = _revenue(sales).join(merged, "id_cliente", "left")
+    people = accounts.groupBy(F.coalesce("kept_id", "id_cliente").alias("id_cliente")).agg(
+        F.sum("total_vendas").cast(TOTAL).alias("total_vendas"),
+        F.sum("qtd_compras").alias("qtd_compras"),
+        F.count("*").alias("account_count"),
+    )
+    return people.join(customers, "id_cliente").select(*RANKING_COLUMNS, "account_count")
+
+
 def top_customers(
     customers: DataFrame, sales: DataFrame, report_date: date, days: int = REVENUE_DAYS, size: int = TOP_SIZE
 ) -> DataFrame:

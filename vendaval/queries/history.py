@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.jobs import history as jobs
-from vendaval.plans import cleaning, history, staging, status_flow
+from vendaval.plans import cleaning, history, status_flow
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries.snapshot import REPORT_DATE, Snapshot
 from vendaval.schemas import STORED_TABLES, VERSION_COLUMNS
+from vendaval.session import materialize
 
 MONTH_BEFORE = date(2025, 7, 31)
 ROLLBACK_DAY = date(2025, 8, 17)
@@ -22,8 +23,8 @@ def scd2_bootstrap(spark: SparkSession, folder: str, day: date = REPORT_DATE) ->
 def scd2_classify(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the history load: whether each valid staged sale is new, changed, unchanged or loaded already."""
     tables = Snapshot(spark, folder)
-    valid = cleaning.clean_strict(staging.extract(tables["vendas_raw"], tables["clientes_raw"]))
-    return history.classify_sales(tables["vendas_hist"], valid.sales)
+    valid = cleaning.clean_strict(tables.staged()).sales.select("id_venda_raw", "sale_key", "status_pedido")
+    return history.classify_sales(tables["vendas_hist"], materialize(valid, "valid-sales"))
 
 
 def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +65,11 @@ def scd2_compact(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.compact_history(Snapshot(spark, folder).warehouse()).drop("raw_sale_id")
 
 
+def scd2_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The history with the gaps, overlaps and wrong current flags that hand edits left put right."""
+    return jobs.repair_history(Snapshot(spark, folder).warehouse()).drop("raw_sale_id")
+
+
 def scd2_rollback(spark: SparkSession, folder: str, day: date = ROLLBACK_DAY) -> DataFrame:
     """The history with every load after a day undone, as after a bad delivery."""
     return jobs.roll_back_history(Snapshot(spark, folder).warehouse(), day).drop("raw_sale_id")

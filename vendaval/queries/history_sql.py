@@ -84,6 +84,11 @@ WINDOW whole AS (
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 QUALIFY starts"""
 
+SCD2_REPAIR = f"""
+SELECT {_VERSION}, next_from AS valid_to, next_from IS NULL AS is_current,
+    h.valid_to IS DISTINCT FROM next_from OR h.is_current <> (next_from IS NULL) AS repaired
+FROM (SELECT *, if(sale_key IS NULL, NULL, lead(valid_from) OVER {_IN_ORDER}) AS next_from FROM vendas_hist) h"""
+
 SCD2_ROLLBACK = f"""
 SELECT {_VERSION}, CASE WHEN NOT reopened THEN valid_to END AS valid_to, is_current OR reopened AS is_current, reopened
 FROM (SELECT *, (valid_to > DATE '2025-08-17') IS TRUE AS reopened FROM vendas_hist)

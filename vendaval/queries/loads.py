@@ -6,29 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.functions.dates import run_time
-from vendaval.jobs import deliveries, direct, reporting, stages, weekly
+from vendaval.jobs import deliveries, direct, intake, reporting, stages, weekly
 from vendaval.operators.frames import stack_labelled
-from vendaval.plans import feed_audits
+from vendaval.operators.keyed import first_per_key
+from vendaval.plans import cleaning, feed_audits, loading, staging
 from vendaval.queries.snapshot import LAST_DELIVERY, STAGED_RUN_DATE, Snapshot
 from vendaval.queries.staging import reprocessing
 from vendaval.schemas import CUSTOMER_COLUMNS, SALE_FIELDS, STORED_TABLES
-from vendaval.sources.warehouse import Warehouse
+from vendaval.sources.warehouse import Changes, Warehouse
 from vendaval.streaming.ingest import ingest_deliveries
 
 
 def direct_load(spark: SparkSession, folder: str) -> DataFrame:
     """The customers and sales after the feed's absent ones have been inserted under the source's ids."""
     tables = Snapshot(spark, folder)
-    warehouse = tables.warehouse()
-    direct.load(warehouse, tables.inbox().path)
+    inserted = direct.load(tables.warehouse(), tables.inbox().path)
 
     def afterwards(table: str, key: str) -> DataFrame:
-        before = tables[table].select(key, F.lit(False).alias("is_new"))
-        return warehouse.read(table).join(before, key, "left").select(F.col(key).alias("id"), "*")
+        return stack_labelled("is_new", {False: tables[table], True: inserted[table]}).withColumn("id", F.col(key))
 
     both = {"cliente": afterwards("clientes", "id_cliente"), "venda": afterwards("vendas", "id_venda")}
-    rows = stack_labelled("entity", both).fillna({"is_new": True})
-    return rows.select("entity", "id", *CUSTOMER_COLUMNS, *SALE_FIELDS, "is_new")
+    return stack_labelled("entity", both).select("entity", "id", *CUSTOMER_COLUMNS, *SALE_FIELDS, "is_new")
 
 
 def direct_load_and_report(spark: SparkSession, folder: str, report_date: date = LAST_DELIVERY) -> DataFrame:
@@ -59,10 +57,11 @@ def remove_append_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """The curated customers after the valid staged ones with a new email have been added."""
     tables = Snapshot(spark, folder)
-    run = reprocessing(tables)
-    stages.clean_strictly(run, allow_empty=True)
-    stages.load_customers(run)
-    customers = run.warehouse.read("clientes", f"{STORED_TABLES['clientes']}, id_cliente_raw bigint")
+    warehouse, first_sales = tables.warehouse(), first_per_key(tables["vendas_raw"], "id_cliente_raw", "id_venda_raw")
+    valid = cleaning.clean_strict(staging.extract(first_sales, tables["clientes_raw"])).customers
+    new = loading.customers_with_new_email(warehouse.read("clientes"), valid)
+    warehouse.commit("insert_new_by_email", Changes(append={"clientes": new}))
+    customers = warehouse.read("clientes", f"{STORED_TABLES['clientes']}, id_cliente_raw bigint")
     return customers.select(*tables.origin("clientes", "id_cliente", "id_cliente_raw"), *CUSTOMER_COLUMNS)
 
 
@@ -103,7 +102,7 @@ def weekly_run(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY)
 def run_metrics(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """What the main job logs about the rows that it read, staged, rejected and loaded."""
     tables = Snapshot(spark, folder)
-    run = weekly.run_weekly(tables.warehouse(), weekly.Feed(tables.inbox().path), run_time(run_date))
+    run = weekly.run_weekly(tables.warehouse(), weekly.Feed(tables.inbox().path), run_time(run_date), "metrics")
     return run.warehouse.read("run_log").drop("run_date")
 
 
@@ -114,7 +113,7 @@ def weekly_run_restart(spark: SparkSession, folder: str, run_date: date = LAST_D
     """
     tables = Snapshot(spark, folder)
     root, feed = tables.warehouse().root.path, weekly.Feed(tables.inbox().path)
-    for last_stage in ("stage", "customers", "metrics", "metrics"):
+    for last_stage in ("stage", "customers", "reports", "reports"):
         weekly.run_weekly(Warehouse(spark, root), feed, run_time(run_date), stop_after=last_stage)
     return _history_afterwards(tables, Warehouse(spark, root))
 
@@ -131,6 +130,13 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _history_afterwards(tables, tables.replay(ingest_deliveries))
 
 
+def load_branch_uploads(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
+    """The sales history after the branches' uploads have gone through staging and validation as one delivery."""
+    tables = Snapshot(spark, folder)
+    run = intake.load_uploads(tables.warehouse(), tables["feed_files"], run_time(run_date))
+    return _history_afterwards(tables, run.warehouse)
+
+
 def _sales_afterwards(tables: Snapshot, warehouse: Warehouse) -> DataFrame:
     sales = warehouse.read("vendas", f"{STORED_TABLES['vendas']}, id_venda_raw bigint")
     return sales.join(warehouse.read("clientes"), "id_cliente", "left").select(

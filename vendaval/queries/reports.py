@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.functions.dates import weekly
 from vendaval.jobs import reporting
-from vendaval.plans import lateness, revenue
+from vendaval.plans import identity, lateness, revenue
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries.snapshot import REPORT_DATE, Snapshot
 from vendaval.sources.database import Database
@@ -31,6 +31,12 @@ def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_by_customer(tables["clientes"], tables["vendas"])
 
 
+def revenue_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered revenue with near-duplicate customers counted as one, so a mistyped email does not split a client."""
+    tables = Snapshot(spark, folder)
+    return revenue.revenue_by_person(tables["clientes"], tables["vendas"], identity.survivors(tables["clientes"]))
+
+
 def top_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best customers of each state and month, for regional account managers."""
     tables = Snapshot(spark, folder)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vendaval import schemas
 from vendaval.plans.feed import parse_feed
+from vendaval.plans.staging import extract
 from vendaval.session import scratch_path
 from vendaval.sources.feed import Inbox
 from vendaval.sources.warehouse import Warehouse
@@ -38,6 +39,10 @@ class Snapshot:
         """The archived feed, typed."""
         return parse_feed(self["novas_vendas"])
 
+    def staged(self) -> DataFrame:
+        """Every staged sale with its customer's details."""
+        return extract(self["vendas_raw"], self["clientes_raw"])
+
     def warehouse(self) -> Warehouse:
         """A new scratch warehouse whose tables start as the snapshot's, without copying them."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.functions.dates import run_time
-from vendaval.jobs import stages, weekly
+from vendaval.jobs import stages, suites, weekly
 from vendaval.jobs.runs import Run
 from vendaval.operators.frames import stack_labelled
 from vendaval.plans import cleaning, staging
@@ -59,16 +59,21 @@ def quarantine_rejects(spark: SparkSession, folder: str, run_date: date = STAGED
     """The staged customers and sales that strict validation discards, with all their reasons."""
     tables = Snapshot(spark, folder)
     run = Run(tables.warehouse(), run_time(run_date))
-    rejects = cleaning.rejects(staging.extract(tables["vendas_raw"], tables["clientes_raw"]))
+    rejects = cleaning.rejects(tables.staged())
     return run.warehouse.save("quarantine", run.dated(rejects)).select("entity", "id", "reasons")
 
 
-def expectation_suite(spark: SparkSession, folder: str) -> DataFrame:
+def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows and how much money each reason for rejection keeps out, to decide what to fix first."""
+    return cleaning.reason_summary(cleaning.rejects(Snapshot(spark, folder).staged()))
+
+
+def expectation_suite(spark: SparkSession, folder: str, run_date: date = STAGED_RUN_DATE) -> DataFrame:
     """Each rule's result on the leniently cleaned customers and sales, and the overall verdict."""
-    run = reprocessing(Snapshot(spark, folder))
-    stages.clean_leniently(run)
-    stages.check_suites(run)
-    return run.warehouse.read("expectation_results").drop("run_date")
+    tables = Snapshot(spark, folder)
+    warehouse = tables.warehouse()
+    warehouse.commit("expectation_suite", suites.checking(warehouse, cleaning.clean_lenient(tables.staged()), run_date))
+    return warehouse.read("expectation_results").drop("run_date")
 
 
 def reprocessing(tables: Snapshot, run_date: date = STAGED_RUN_DATE) -> Run:

@@ -99,6 +99,13 @@ SELECT 'venda', id_venda_raw, concat_ws(',',
     CASE WHEN first_sale IS NULL THEN 'bad_customer' END)
 FROM vendas_raw LEFT JOIN cleaned_customers USING (id_cliente_raw) ANTI JOIN cleaned_sales USING (id_venda_raw)"""
 
+REJECT_REASON_SUMMARY = f"""
+SELECT entity, reason, count(*) AS row_count, count(*) FILTER (reason = reasons) AS only_reason_rows,
+    (sum(valor_venda) FILTER (reason = reasons))::DECIMAL(28, 2) AS only_reason_amount
+FROM (SELECT *, unnest(string_split(reasons, ',')) AS reason FROM ({QUARANTINE_REJECTS}))
+LEFT JOIN (SELECT 'venda' AS entity, id_venda_raw AS id, valor_venda FROM vendas_raw) USING (entity, id)
+GROUP BY entity, reason"""
+
 EXPECTATION_SUITE = f"""
 WITH {WHOLE_EXTRACT}, {LENIENTLY_CLEANED},
 results (suite, rule_name, column_name, total_rows, unexpected_rows) AS (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vendaval.operators.frames import stack_labelled
 from vendaval.queries.snapshot import Snapshot
 from vendaval.schemas import SALE_FIELDS, STORED_TABLES
-from vendaval.streaming import ingest, live_reports
+from vendaval.streaming import ingest, live_reports, settlement
 
 
 def stream_first_seen_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,13 +19,13 @@ def stream_first_seen_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """One event for each change of a sale's status, for those who notify customers."""
     warehouse = Snapshot(spark, folder).replay(live_reports.emit_status_changes)
-    return warehouse.read("status_events", live_reports.STATUS_EVENTS)
+    return warehouse.read("status_events")
 
 
 def stream_late_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per sale date, the number of sales and of those that are late by their latest line."""
     warehouse = Snapshot(spark, folder).replay(live_reports.count_late_by_day)
-    return warehouse.read("daily_counts", live_reports.DAILY_COUNTS)
+    return warehouse.read("daily_counts")
 
 
 def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +33,11 @@ def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return live_reports.named_weekly_revenue(Snapshot(spark, folder).replay(live_reports.total_weekly_revenue))
 
 
+def stream_settled_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The final sales and money per status of each sale date that is too old for any delivery to change it."""
+    return Snapshot(spark, folder).replay(settlement.settle_days).read("settled_days")
+
+
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Where each feed line was routed, accepted or quarantined, and for what reasons."""
     warehouse = Snapshot(spark, folder).replay(ingest.route_lines)

@@ -36,3 +36,18 @@ STORED_TABLES = {
         "valid_from date, valid_to date, is_current boolean, raw_sale_id bigint"
     ),
 }
+
+# Tables that jobs read before they have written to them.
+DERIVED_TABLES = {
+    "ledger": (
+        "run_date date, rows_staged bigint, rows_extracted bigint, sales_valid bigint, customers_inserted bigint, "
+        "versions_opened bigint, versions_closed bigint, history_rows bigint"
+    ),
+    "status_events": "seq bigint, id_venda bigint, run_date date, old_status string, new_status string, change_no int",
+    "sale_states": "id_venda bigint, seq bigint, state struct<data_venda: date, late: boolean>",
+    "daily_counts": "data_venda date, sale_count bigint, qtd_atrasos bigint",
+    "counted_sales": f"id_venda bigint, id_cliente bigint, week_start date, valor_venda {AMOUNT}",
+    "weekly_revenue": f"week_start date, id_cliente bigint, total_vendas {TOTAL}, qtd_compras bigint",
+    "settled_days": f"data_venda date, status_pedido string, sale_count bigint, total_vendas {TOTAL}",
+}
+DECLARED_TABLES = STORED_TABLES | DERIVED_TABLES

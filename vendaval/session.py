@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 
@@ -31,6 +33,7 @@ SETTINGS = {
 
 _SCRATCH_NAME = f"vendaval-{uuid.uuid4().hex}"
 _scratch_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,7 +44,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_checkpoint_root(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex[:12]}"
+    name = f"{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex[:12]}"
+    _made_in_scope.get([]).append(name)
+    return f"{_checkpoint_root(spark)}/{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the scratch tables that were made inside, so that a long job does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for name in made:
+            Folder(spark, _checkpoint_root(spark)).remove(name)
 
 
 def remove_scratch(spark: SparkSession) -> None:

@@ -6,6 +6,7 @@ write. The commit also names the steps that have finished, which is what lets a
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -17,13 +18,19 @@ from pyspark.sql import functions as F
 
 from vendaval.errors import ConcurrentWriteError, JobError
 from vendaval.operators.frames import empty_table, stack
-from vendaval.schemas import STORED_TABLES
+from vendaval.schemas import DECLARED_TABLES
 from vendaval.session import in_parallel
 from vendaval.sources.files import Folder, path_of_uri
 
+Transform = Callable[[DataFrame], DataFrame]
 # Writes files that are not a Parquet table, such as an export, to the new folder that it is given.
 FileWriter = Callable[[Folder], None]
 
+# Session setting: a table of at most this many files is rewritten whole, which also keeps small files from piling up.
+WHOLE_REWRITE_FILES = "spark.vendaval.wholeRewriteFiles"
+_DEFAULT_WHOLE_REWRITE_FILES = 64
+_PART_NAME = re.compile(r"(?P<version>[0-9]{8})-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Part:
@@ -77,20 +84,16 @@ class Warehouse:
         """Rows that were written, whether or not they are committed yet."""
         return self.spark.read.schema(part.schema).parquet(part.path)
 
-    def split(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
-        """All rows of the table's files that hold a row which ``affected`` selects, and the paths of the rest.
+    def unused_paths(self) -> list[str]:
+        """The parts that later commits have replaced or that were never committed.
 
-        A step that changes a few rows of a large table rewrites the former and keeps the latter.
+        Nothing here deletes them: they serve earlier versions and unfinished runs, so when to drop them is a policy.
         """
-        locations, schema = set(self.locations(name)), self._schema(name)
-        scans = self._scans(name, sorted(locations), schema)
-        table = stack(*(scan.withColumn("_file", F.col("_metadata.file_path")) for scan in scans))
-        touched = {path_of_uri(file) for (file,) in affected(table).select("_file").distinct().collect()}
-        location_of = {file: _enclosing(file, locations) for file in map(path_of_uri, table.inputFiles())}
-        broken_up = {location_of[file] for file in touched}
-        spared = (file for file, location in location_of.items() if location in broken_up and file not in touched)
-        rows = stack(*self._scans(name, sorted(touched), schema) or [empty_table(self.spark, schema)])
-        return rows, sorted([*(locations - broken_up), *spared])
+        used = {_part_folder(path, self.root.path) for name in self._tables for path in self.locations(name)}
+        folders = [Folder(self.spark, self.root.child(name)) for name in self.root.names()]
+        parts = ((folder, _PART_NAME.fullmatch(entry)) for folder in folders for entry in folder.names())
+        settled = (folder.child(part[0]) for folder, part in parts if part and int(part["version"]) <= self._version)
+        return [path for path in settled if path not in used]
 
     def finished(self, step: str) -> bool:
         """Whether a step has been committed."""
@@ -145,6 +148,18 @@ class Warehouse:
         self.commit(f"save/{name}", Changes(replace={name: part}))
         return self.read_part(part)
 
+    def rewriting(self, name: str, affected: Transform, change: Transform, age: Sequence[str]) -> Changes:
+        """The changes that apply ``change`` to a table, given that it alters only rows which ``affected`` selects.
+
+        Of a large table, only the files with such a row are read and rewritten. They are laid out by the ``age``
+        columns, so that old rows settle in files that later steps leave alone.
+        """
+        table = self.read(name)
+        if len(table.inputFiles()) <= int(self.spark.conf.get(WHOLE_REWRITE_FILES, str(_DEFAULT_WHOLE_REWRITE_FILES))):
+            return Changes(replace={name: change(table)})
+        touched, kept = self._split(name, affected)
+        return Changes(replace={name: change(touched).repartitionByRange(*age)}, keep={name: kept})
+
     def commit(self, step: str, changes: Changes, progress: int | None = None) -> None:
         """Write whatever is not written yet, then publish all changes and mark the step finished, in one move."""
         entries = {("replace", name): rows for name, rows in changes.replace.items()}
@@ -174,11 +189,23 @@ class Warehouse:
         self._version, self._tables, self._steps = version, tables, steps
 
     def _schema(self, name: str, given: str | None = None) -> str:
-        schema = given or STORED_TABLES.get(name) or self._tables.get(name, {}).get("schema")
+        schema = given or DECLARED_TABLES.get(name) or self._tables.get(name, {}).get("schema")
         if not schema:
             raise JobError(f"{self.root.path} knows no Parquet table named {name}")
         return schema
 
+    def _split(self, name: str, affected: Transform) -> tuple[DataFrame, list[str]]:
+        """All rows of the files that hold an affected row, and the paths of the rest of the table."""
+        locations, schema = set(self.locations(name)), self._schema(name)
+        scans = self._scans(name, sorted(locations), schema)
+        table = stack(*(scan.withColumn("_file", F.col("_metadata.file_path")) for scan in scans))
+        touched = {path_of_uri(file) for (file,) in affected(table).select("_file").distinct().collect()}
+        location_of = {file: _enclosing(file, locations) for file in map(path_of_uri, table.inputFiles())}
+        broken_up = {location_of[file] for file in touched}
+        spared = (file for file, location in location_of.items() if location in broken_up and file not in touched)
+        rows = stack(*self._scans(name, sorted(touched), schema) or [empty_table(self.spark, schema)])
+        return rows, sorted([*(locations - broken_up), *spared])
+
     def _scans(self, name: str, paths: Sequence[str], schema: str) -> list[DataFrame]:
         """Spark cannot scan a partitioned folder together with other folders, so an attached one is scanned apart."""
         base = self._tables.get(name, {}).get("base_path")
@@ -191,6 +218,10 @@ def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _part_folder(path: str, root: str) -> str:
+    return "/".join(path.split("/")[: root.count("/") + 3])
+
+
 def _enclosing(file: str, locations: set[str]) -> str:
     path = file
     while path not in locations:

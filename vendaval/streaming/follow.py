@@ -10,31 +10,58 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vendaval.errors import JobError
+from vendaval.operators.keyed import lookup, splittable
+from vendaval.session import scratch_scope
 from vendaval.sources.feed import Inbox, as_delivered
 from vendaval.sources.warehouse import Changes, Warehouse
 
+Handler = Callable[[DataFrame, int], None]
 
-def follow(
-    warehouse: Warehouse, inbox: Inbox, name: str, handle: Callable[[DataFrame, int], None], every: str | None = None
-) -> StreamingQuery:
-    """Start handing each micro-batch of delivered lines, and its number, to ``handle``.
+
+def start(warehouse: Warehouse, stream: DataFrame, name: str, handle: Handler, every: str | None) -> StreamingQuery:
+    """Start handing each micro-batch of a stream, and its number, to ``handle``.
 
     The stream stops when it has caught up, unless it is told to look for more ``every`` so often, as in "10 minutes".
     """
-    writer = inbox.stream().writeStream.option("checkpointLocation", warehouse.root.child(f"streams/{name}"))
+
+    def handle_and_tidy(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(rows, number)
+
+    writer = stream.writeStream.option("checkpointLocation", warehouse.root.child(f"streams/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda lines, number: handle(as_delivered(lines, dated=True), number)).start()
+    return writer.foreachBatch(handle_and_tidy).start()
 
 
-def follow_and_commit(
-    warehouse: Warehouse, inbox: Inbox, name: str, changes: Callable[[DataFrame], Changes], every: str | None = None
-) -> StreamingQuery:
-    """Like `follow`, committing the ``changes`` that each micro-batch makes once."""
+def committing_once(warehouse: Warehouse, name: str, changes: Callable[[DataFrame], Changes]) -> Handler:
+    """A handler that commits the ``changes`` of each micro-batch that it has not committed before."""
     step = f"streams/{name}"
 
-    def handle(delivered: DataFrame, number: int) -> None:
+    def handle(rows: DataFrame, number: int) -> None:
         committed = warehouse.progress(step)
         if committed is None or number > committed:
-            warehouse.commit(step, changes(delivered), progress=number)
+            warehouse.commit(step, changes(rows), progress=number)
+        elif number == committed:
+            # A stateful stream saves its state only while its rows are being read.
+            rows.count()
+        else:
+            raise JobError(f"The checkpoint of {name} is older than its tables; restore it before going on")
+
+    return handle
 
-    return follow(warehouse, inbox, name, handle, every)
+
+def follow(
+    warehouse: Warehouse, inbox: Inbox, name: str, changes: Callable[[DataFrame], Changes], every: str | None
+) -> StreamingQuery:
+    """`start` a stream that commits the ``changes`` of each micro-batch of delivered lines once."""
+    handle = committing_once(warehouse, name, lambda lines: changes(as_delivered(lines, dated=True)))
+    return start(warehouse, inbox.stream(), name, handle, every)
+
+
+def recall(memory: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a large table about the sales of a materialized micro-batch.
+
+    Spark knows the size of such a batch. If it is small it is broadcast, and the table is scanned but not shuffled.
+    """
+    return splittable(lookup(memory, batch.select("id_venda").distinct(), "id_venda", "left_semi"), "id_venda")

@@ -16,9 +16,10 @@ from vendaval.operators.frames import with_columns_once
 from vendaval.operators.keyed import rows_to_insert
 from vendaval.plans.feed import parse_feed
 from vendaval.schemas import SALE_COLUMNS, TEXT_FIELDS
-from vendaval.sources.feed import Inbox
+from vendaval.session import materialize
+from vendaval.sources.feed import Inbox, as_delivered
 from vendaval.sources.warehouse import Changes, Warehouse
-from vendaval.streaming.follow import follow, follow_and_commit
+from vendaval.streaming.follow import follow, recall, start
 
 ARRIVAL_ORDER = ("run_date", "seq")
 
@@ -30,13 +31,13 @@ def ingest_deliveries(warehouse: Warehouse, inbox: Inbox, every: str | None = No
     again is applied twice, and this stream can take over from a backfill.
     """
 
-    def handle(delivered: DataFrame, _: int) -> None:
-        for day, feed in warehouse.write_by("feed", parse_feed(delivered), "run_date").items():
+    def handle(lines: DataFrame, _: int) -> None:
+        for day, feed in warehouse.write_by("feed", parse_feed(as_delivered(lines, dated=True)), "run_date").items():
             run = Run(warehouse, run_time(date.fromisoformat(day)))
             land_written_feed(run, feed)
             apply_landed(run)
 
-    return follow(warehouse, inbox, "ingest_deliveries", handle, every)
+    return start(warehouse, inbox.stream(), "ingest_deliveries", handle, every)
 
 
 def insert_first_seen(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
@@ -46,10 +47,11 @@ def insert_first_seen(warehouse: Warehouse, inbox: Inbox, every: str | None = No
     """
 
     def changes(delivered: DataFrame) -> Changes:
-        lines = parse_feed(delivered).select(*SALE_COLUMNS, *ARRIVAL_ORDER)
-        return Changes(append={"vendas": rows_to_insert(warehouse.read("vendas"), lines, "id_venda", ARRIVAL_ORDER)})
+        lines = materialize(parse_feed(delivered).select(*SALE_COLUMNS, *ARRIVAL_ORDER), "sale-lines")
+        stored = recall(warehouse.read("vendas"), lines)
+        return Changes(append={"vendas": rows_to_insert(stored, lines, "id_venda", ARRIVAL_ORDER)})
 
-    return follow_and_commit(warehouse, inbox, "insert_first_seen", changes, every)
+    return follow(warehouse, inbox, "insert_first_seen", changes, every)
 
 
 def route_lines(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
@@ -66,4 +68,4 @@ def route_lines(warehouse: Warehouse, inbox: Inbox, every: str | None = None) ->
         )
         return Changes(append=warehouse.write_by("routed_lines", judged, "route"))
 
-    return follow_and_commit(warehouse, inbox, "route_lines", changes, every)
+    return follow(warehouse, inbox, "route_lines", changes, every)

@@ -20,31 +20,24 @@ from vendaval.operators.keyed import last_per_key, rows_to_insert
 from vendaval.operators.timeline import Timeline
 from vendaval.plans.feed import status_updates
 from vendaval.plans.lateness import is_late
-from vendaval.schemas import AMOUNT, TOTAL
 from vendaval.session import materialize
 from vendaval.sources.feed import Inbox
 from vendaval.sources.warehouse import Changes, Warehouse
-from vendaval.streaming.follow import follow_and_commit
+from vendaval.streaming.follow import follow, recall
 from vendaval.streaming.ingest import ARRIVAL_ORDER
 
-STATUS_EVENTS = "seq bigint, id_venda bigint, run_date date, old_status string, new_status string, change_no int"
-DAILY_COUNTS = "data_venda date, sale_count bigint, qtd_atrasos bigint"
-WEEKLY_REVENUE = f"week_start date, id_cliente bigint, total_vendas {TOTAL}, qtd_compras bigint"
-
-_SALE_STATES = "id_venda bigint, seq bigint, state struct<data_venda: date, late: boolean>"
-_COUNTED_SALES = f"id_venda bigint, id_cliente bigint, week_start date, valor_venda {AMOUNT}"
-
 
 def emit_status_changes(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Append to ``status_events`` each line that is its sale's first or changes its mapped status."""
 
     def changes(delivered: DataFrame) -> Changes:
-        updates = status_updates(delivered).select("id_venda", *ARRIVAL_ORDER, F.col("status_pedido").alias("new_status"))
-        remembered = warehouse.read("status_events", STATUS_EVENTS).groupBy("id_venda").agg(
+        updates = status_updates(delivered).withColumnRenamed("status_pedido", "new_status")
+        updates = materialize(updates.select("id_venda", *ARRIVAL_ORDER, "new_status"), "status-updates")
+        remembered = recall(warehouse.read("status_events"), updates).groupBy("id_venda").agg(
             F.max_by("new_status", "change_no").alias("last_status"), F.max("change_no").alias("earlier_changes")
         )
         events = (
-            Timeline.of(materialize(updates, "status-updates"), "id_venda", ARRIVAL_ORDER)
+            Timeline.of(updates, "id_venda", ARRIVAL_ORDER)
             .join(remembered)
             .with_previous("old_status", F.col("new_status"))
             .with_column("old_status", F.coalesce("old_status", "last_status"))
@@ -55,7 +48,7 @@ def emit_status_changes(warehouse: Warehouse, inbox: Inbox, every: str | None =
         columns = ("seq", "id_venda", "run_date", "old_status", "new_status", "change_no")
         return Changes(append={"status_events": events.rows().select(*columns)})
 
-    return follow_and_commit(warehouse, inbox, "emit_status_changes", changes, every)
+    return follow(warehouse, inbox, "emit_status_changes", changes, every)
 
 
 def count_late_by_day(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
@@ -70,16 +63,18 @@ def count_late_by_day(warehouse: Warehouse, inbox: Inbox, every: str | None = No
         return F.struct(f"{state}.data_venda", F.lit(sign).alias("sale_count"), late.alias("qtd_atrasos"))
 
     def changes(delivered: DataFrame) -> Changes:
-        states = _in_time(delivered).select("id_venda", "seq", F.struct("data_venda", is_late().alias("late")).alias("state"))
-        known = last_per_key(warehouse.read("sale_states", _SALE_STATES), "id_venda", "seq")
-        paired = last_per_key(states, "id_venda", "seq").join(known.toDF("id_venda", "known_seq", "left"), "id_venda", "left")
+        state = F.struct("data_venda", is_late().alias("late"))
+        states = _in_time(delivered).select("id_venda", "seq", state.alias("state"))
+        latest = materialize(last_per_key(states, "id_venda", "seq"), "sale-states")
+        known = last_per_key(recall(warehouse.read("sale_states"), latest), "id_venda", "seq")
+        paired = latest.join(known.toDF("id_venda", "known_seq", "previous"), "id_venda", "left")
         newer = F.col("known_seq").isNull() | (F.col("seq") > F.col("known_seq"))
         moved = warehouse.write("sale_states", paired.where(newer).drop("known_seq"))
-        entries = warehouse.read_part(moved).select(F.inline(F.array(entry("state", 1), entry("left", -1))))
-        counts = _add_up(warehouse.read("daily_counts", DAILY_COUNTS), entries.dropna(), ["data_venda"])
+        entries = warehouse.read_part(moved).select(F.inline(F.array(entry("state", 1), entry("previous", -1))))
+        counts = _add_up(warehouse.read("daily_counts"), entries.dropna(), ["data_venda"])
         return Changes(replace={"daily_counts": counts.where(F.col("sale_count") > 0)}, append={"sale_states": moved})
 
-    return follow_and_commit(warehouse, inbox, "count_late_by_day", changes, every)
+    return follow(warehouse, inbox, "count_late_by_day", changes, every)
 
 
 def total_weekly_revenue(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
@@ -91,20 +86,28 @@ def total_weekly_revenue(warehouse: Warehouse, inbox: Inbox, every: str | None =
         lines = priced.where(counts).select(
             "id_venda", "id_cliente", week_start("data_venda").alias("week_start"), "valor_venda", *ARRIVAL_ORDER
         )
-        new = rows_to_insert(warehouse.read("counted_sales", _COUNTED_SALES), lines, "id_venda", ARRIVAL_ORDER)
+        lines = materialize(lines, "delivered-lines")
+        known = recall(warehouse.read("counted_sales"), lines)
+        new = rows_to_insert(known, lines, "id_venda", ARRIVAL_ORDER)
         counted = warehouse.write("counted_sales", new.drop(*ARRIVAL_ORDER))
         entries = warehouse.read_part(counted).select(
             "week_start", "id_cliente", F.col("valor_venda").alias("total_vendas"), F.lit(1).alias("qtd_compras")
         )
-        totals = _add_up(warehouse.read("weekly_revenue", WEEKLY_REVENUE), entries, ["week_start", "id_cliente"])
-        return Changes(replace={"weekly_revenue": totals}, append={"counted_sales": counted})
+        keys = ["week_start", "id_cliente"]
+        totals = warehouse.rewriting(
+            "weekly_revenue",
+            affected=lambda stored: stored.join(entries.select(*keys).distinct(), keys, "left_semi"),
+            change=lambda stored: _add_up(stored, entries, keys),
+            age=keys,
+        )
+        return Changes(totals.replace, totals.keep, append={"counted_sales": counted})
 
-    return follow_and_commit(warehouse, inbox, "total_weekly_revenue", changes, every)
+    return follow(warehouse, inbox, "total_weekly_revenue", changes, every)
 
 
 def named_weekly_revenue(warehouse: Warehouse) -> DataFrame:
     """``weekly_revenue`` with the customers' present names, null for those who are not stored."""
-    totals = warehouse.read("weekly_revenue", WEEKLY_REVENUE).join(warehouse.read("clientes"), "id_cliente", "left")
+    totals = warehouse.read("weekly_revenue").join(warehouse.read("clientes"), "id_cliente", "left")
     return totals.select("week_start", "id_cliente", "nome", "total_vendas", "qtd_compras")
 
 
