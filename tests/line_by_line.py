@@ -9,7 +9,7 @@ from itertools import count, groupby
 from tests.support import read_table
 
 # Python counts four separator controls as space that Unicode does not.
-SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace() and character not in "\x1c\x1d\x1e\x1f")
+SPACE = "".join(sorted(set(filter(str.isspace, map(chr, range(0x3001)))) - set("\x1c\x1d\x1e\x1f")))
 STATUSES = {
     "concluído": "entregue",
     "finalizado": "entregue",
@@ -41,7 +41,8 @@ def state_code(text):
 
 def to_date(text):
     try:
-        return date.fromisoformat(strip(text)) if re.fullmatch(r"\d{4}-\d\d-\d\d", strip(text or ""), re.ASCII) else None
+        shaped = re.fullmatch(r"\d{4}-\d\d-\d\d", strip(text or ""), re.ASCII)
+        return shaped and date.fromisoformat(shaped[0])
     except ValueError:
         return None
 

@@ -27,7 +27,9 @@ SOURCE_STATUSES = [
     "concluído", " FINALIZADO\t", "finalizado", "pendente", "Em Trânsito\xa0", "encaminhado", "atrasado", "atrasado",
     "Atrasado", "entregue", "concluido", "concluÃ\xaddo", "N/A", None,
 ]
-STATUSES = ["entregue"] * 4 + ["atrasado"] * 4 + ["em transporte"] * 2 + ["ATRASADO", " entregue", "desconhecido", "", None]
+STATUSES = [
+    *["entregue"] * 4, *["atrasado"] * 4, *["em transporte"] * 2, "ATRASADO", " entregue", "desconhecido", "", None,
+]
 BAD_DATES = [
     "2025-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "2026-10-20", "20/10/2025", "31/02/2025", "2025-10-2",
     "2025-10-20 23:59:59", "2025-10-20 24:00:00", "2025-10-20T10:00:00", "２０２５-10-20", "ontem", "None", " ", None,
@@ -36,7 +38,7 @@ AMOUNT_TEXTS = [
     *["10.00", "10", "12.5", "12.50", "\t99.99\xa0", "0", "100000", "100000.01"] * 3,
     "9999999999999999.99", "10000000000000000", "-0.01", "1.234", "12,50", "1e3", "+5", "5.", "NaN", "", None,
 ]
-AMOUNTS = [*map(Decimal, ["10.00", "10.00", "12.50", "20.00", "0.00", "-5.00", "100000.01", "9999999999999999.99"]), None]
+AMOUNTS = [*map(Decimal, ["10", "10", "12.50", "20", "0", "-5", "100000.01", "9999999999999999.99"]), None]
 DELIVERY_DAYS = [date(2025, 9, 14), date(2025, 10, 1), date(2025, 10, 26)]
 
 
@@ -99,12 +101,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "feed_files": uploads + uploads[:10],
         "clientes_raw": [{"id_cliente_raw": key, **person(), "flag_valid": pick([True, False])} for key in ids(30)],
         "vendas_raw": [
-            {"id_venda_raw": key, "id_cliente_raw": skewed(34), "flag_valid": pick([True, False]), "sale_key": sale_key()}
+            {"id_venda_raw": key, "id_cliente_raw": skewed(34), "flag_valid": pick([True, False])}
+            | {"sale_key": sale_key()}
             | sale(pick([date(2025, 9, 7), date(2025, 10, 26)]), SOURCE_STATUSES)
             for key in ids(300)
         ],
         "clientes": [{"id_cliente": key, **person()} for key in ids(30)],
-        "vendas": [{"id_venda": key, "id_cliente": skewed(34), **sale(date(2025, 8, 31), STATUSES)} for key in ids(220)],
+        "vendas": [
+            {"id_venda": key, "id_cliente": skewed(34), **sale(date(2025, 8, 31), STATUSES)} for key in ids(220)
+        ],
         "vendas_hist": [
             {"id_venda": key, "id_cliente": skewed(34), "sale_key": sale_key()}
             | sale(date(2025, 8, 31), STATUSES)

@@ -6,7 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.line_by_line import Shop
-from tests.support import AS_IF_LARGE, Crash, assert_same_rows, configured, crashing_at, line, reopened, rows_of, write_csv
+from tests.support import (
+    AS_IF_LARGE,
+    Crash,
+    assert_same_rows,
+    configured,
+    crashing_at,
+    line,
+    reopened,
+    rows_of,
+    write_csv,
+)
 from vendaval.jobs.deliveries import backfill
 from vendaval.queries import loads
 from vendaval.schemas import FEED_COLUMNS
@@ -46,13 +56,15 @@ def assert_applied_once(warehouse):
         ("1", "atrasado", SECOND),
         ("2", "em transporte", SECOND),
     ]
-    assert rows_of(warehouse.read("quarantine"), "run_date", "reasons") == [(FIRST, "bad_customer"), (FIRST, "bad_name")]
+    quarantined = rows_of(warehouse.read("quarantine"), "run_date", "reasons")
+    assert quarantined == [(FIRST, "bad_customer"), (FIRST, "bad_name")]
 
 
 def test_backfill_goes_on_with_the_first_unfinished_delivery(warehouse, inbox):
     with crashing_at(f"{SECOND}T12:00:00/history"), pytest.raises(Crash):
         backfill(warehouse, inbox)
-    assert rows_of(backfill(reopened(warehouse), inbox)) == [(FIRST, 1, 1, 0, 0, 0, 0, 0), (SECOND, 2, 2, 2, 1, 2, 0, 2)]
+    ledger = backfill(reopened(warehouse), inbox)
+    assert rows_of(ledger) == [(FIRST, 1, 1, 0, 0, 0, 0, 0), (SECOND, 2, 2, 2, 1, 2, 0, 2)]
     assert_applied_once(reopened(warehouse))
 
 

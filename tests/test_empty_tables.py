@@ -7,10 +7,11 @@ from vendaval.errors import EmptyInputError, MissingFeedError
 from vendaval.queries.catalog import all_queries
 
 REFUSALS = {
-    **dict.fromkeys(["clean_lenient", "clean_strict", "expectation_suite", "load_append", "load_history"], EmptyInputError),
+    **dict.fromkeys(["clean_lenient", "clean_strict", "load_append", "load_history"], EmptyInputError),
     **dict.fromkeys(["lenient_run", "weekly_run", "weekly_run_restart", "run_metrics"], MissingFeedError),
 }
-SCHEDULED_DELIVERIES = 7
+# These have a row for each scheduled delivery and for each rule.
+FIXED_ROWS = {"scan_optional_deliveries": 7, "expectation_suite": 5}
 
 
 @pytest.mark.parametrize("name", all_queries())
@@ -20,4 +21,4 @@ def test_empty_tables(spark, tmp_path, name):
         with pytest.raises(REFUSALS[name]):
             query(spark, folder)
     else:
-        assert len(query(spark, folder).collect()) == (SCHEDULED_DELIVERIES if name == "scan_optional_deliveries" else 0)
+        assert len(query(spark, folder).collect()) == FIXED_ROWS.get(name, 0)

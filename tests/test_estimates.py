@@ -48,8 +48,10 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, snapshot):
 
 
 def test_frequent_emails_are_all_found(spark, snapshot):
-    counts = Counter(fold(line["email"]) for line in read_table(snapshot, "novas_vendas") if "@" in (line["email"] or ""))
-    expected = [(email, count, counts.total()) for email, count in counts.most_common(200) if count * 200 >= counts.total()]
+    emails = (line["email"] or "" for line in read_table(snapshot, "novas_vendas"))
+    counts = Counter(fold(email) for email in emails if "@" in email)
+    total = counts.total()
+    expected = [(email, count, total) for email, count in counts.items() if count * 200 >= total]
     assert_same_rows(feeds.approx_frequent_emails(spark, snapshot).collect(), expected)
 
 

@@ -46,8 +46,10 @@ def test_report_files_are_in_report_order(spark, odd_snapshot, tmp_path):
 def test_empty_exports_keep_their_headers(warehouse):
     paths = reporting.export_reports(warehouse, REPORT_DATE)
     assert read_files(paths["top_10_clientes"]) == ({"id_cliente,nome,total_vendas,qtd_compras"}, [])
-    assert read_files(paths["pedidos_atrasados"])[0] == {"id_cliente,nome,id_venda,data_venda,email,estado,status_pedido"}
-    assert read_files(reporting.export_sales(warehouse))[0] == {",".join(reporting.read_sales_export(warehouse).columns)}
+    late_header = "id_cliente,nome,id_venda,data_venda,email,estado,status_pedido"
+    assert read_files(paths["pedidos_atrasados"]) == ({late_header}, [])
+    sales_header = "id_venda,id_cliente,nome,email,cidade,estado,data_venda,valor_venda,status_pedido"
+    assert read_files(reporting.export_sales(warehouse)) == ({sales_header}, [])
 
 
 def test_sales_export_is_sorted_across_files_and_replaces_the_last_one(spark, odd_snapshot):

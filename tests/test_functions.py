@@ -85,9 +85,11 @@ def test_strict_dates_fail_on_bad_text_but_not_on_missing(spark):
 
 
 def test_status_mapping(spark):
-    cases = {" FINALIZADO\xa0": "entregue", "Em Trânsito": "em transporte", "concluido": None, "entregue": None, None: None}
+    unmapped = dict.fromkeys(["concluido", "entregue", None])
+    cases = {" FINALIZADO\xa0": "entregue", "Em Trânsito": "em transporte"} | unmapped
     assert_gives(spark, status.map_status, cases)
-    assert_gives(spark, lambda value: status.map_status(value, {"ok": "entregue"}), {"OK": "entregue", "pendente": None})
+    own_words = {"ok": "entregue"}
+    assert_gives(spark, lambda value: status.map_status(value, own_words), {"OK": "entregue", "pendente": None})
 
 
 def test_checks_are_never_null(spark):

@@ -63,7 +63,8 @@ def test_a_late_sale_leaves_the_report_once_it_is_delivered(warehouse, feed):
     run_weekly(warehouse, feed(line(status_pedido="atrasado", email=" ANA@loja.example ")), SUNDAY)
     assert rows_of(warehouse.read("late_orders"), "sale_key", "email") == [("1", "ana@loja.example")]
 
-    run_weekly(warehouse, feed(line(status_pedido="concluído"), line(status_pedido="finalizado", valor_venda="99")), MONDAY)
+    delivered_twice = feed(line(status_pedido="concluído"), line(status_pedido="finalizado", valor_venda="99"))
+    run_weekly(warehouse, delivered_twice, MONDAY)
     assert rows_of(reporting.latest_report(warehouse)) == [("top_customers", "1", "Ana Lima", Decimal(10), 1)]
 
     run_weekly(warehouse, feed(line(id_venda=2, data_venda="ontem")), TUESDAY)
@@ -71,7 +72,8 @@ def test_a_late_sale_leaves_the_report_once_it_is_delivered(warehouse, feed):
         (1, "atrasado", SUNDAY.date(), MONDAY.date()),
         (1, "entregue", MONDAY.date(), None),
     ]
-    assert rows_of(warehouse.read("quarantine"), "run_date", "sale_key", "reasons") == [(TUESDAY.date(), "2", "bad_date")]
+    quarantined = rows_of(warehouse.read("quarantine"), "run_date", "sale_key", "reasons")
+    assert quarantined == [(TUESDAY.date(), "2", "bad_date")]
     assert warehouse.read("run_log").count() == 3 * 11
 
 
@@ -91,7 +93,8 @@ def test_the_weekly_job_survives_a_crash_in_every_stage(warehouse, feed):
 
 def test_a_source_may_have_its_own_encoding_dates_and_words(warehouse, tmp_path):
     path = write_csv(tmp_path / "feed.csv", [line(data_venda="20/10/2025", status_pedido="Já foi")], "latin1")
-    run_weekly(warehouse, Feed(path, "latin1", KNOWN_DATE_FORMATS, {"já foi": "entregue"}), SUNDAY, stop_after="history")
+    source = Feed(path, "latin1", KNOWN_DATE_FORMATS, {"já foi": "entregue"})
+    run_weekly(warehouse, source, SUNDAY, stop_after="history")
     assert rows_of(warehouse.read("vendas_hist"), "data_venda", "status_pedido") == [(date(2025, 10, 20), "entregue")]
 
 
@@ -161,4 +164,5 @@ def test_compaction_does_not_make_the_next_run_load_old_changes_again(warehouse,
     run_weekly(warehouse, feed(line(status_pedido="atrasado"), line()), MONDAY, stop_after="history")
     assert rows_of(history.compact_history(warehouse), "merged_versions") == [(2,)]
     run_weekly(warehouse, feed(line(id_venda=2)), TUESDAY, stop_after="history")
-    assert rows_of(warehouse.read("vendas_hist"), "sale_key", "valid_from") == [("1", SUNDAY.date()), ("2", TUESDAY.date())]
+    versions = rows_of(warehouse.read("vendas_hist"), "sale_key", "valid_from")
+    assert versions == [("1", SUNDAY.date()), ("2", TUESDAY.date())]

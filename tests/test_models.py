@@ -69,7 +69,8 @@ def test_amount_estimates_cover_every_sale_and_ignore_the_holdout(spark, odd_sna
 
     tables, amount = Snapshot(spark, odd_snapshot), F.col("valor_venda")
     halved = F.when(F.col("data_venda") >= FIRST_HOLDOUT_DAY, amount / 2).otherwise(amount)
-    again = amounts.fill_and_test(tables["clientes"], tables["vendas"].withColumn("valor_venda", halved), FIRST_HOLDOUT_DAY)
+    altered = tables["vendas"].withColumn("valor_venda", halved)
+    again = amounts.fill_and_test(tables["clientes"], altered, FIRST_HOLDOUT_DAY)
     assert_same_rows(rows_of(again, "id_venda", "estimated_amount"), [(row[0], row[3]) for row in estimated])
 
 
@@ -93,7 +94,8 @@ def test_forecast_covers_every_state_and_ignores_later_sales(spark, odd_snapshot
     assert all(0 <= row[3] < math.inf for row in days)
 
     tables = Snapshot(spark, odd_snapshot)
-    blind = forecast.forecast_late_orders(tables["clientes"], tables["vendas"].where(F.col("data_venda") <= FORECAST_DAY), FORECAST_DAY)
+    earlier = tables["vendas"].where(F.col("data_venda") <= FORECAST_DAY)
+    blind = forecast.forecast_late_orders(tables["clientes"], earlier, FORECAST_DAY)
     assert [row[3] for row in rows_of(blind)] == [row[3] for row in days]
 
 
@@ -101,10 +103,12 @@ def test_outlook_equals_a_day_by_day_count(spark, snapshot):
     states = {row["id_cliente"]: row["estado"] for row in read_table(snapshot, "clientes")}
     standing = {}
     for version in sorted(read_table(snapshot, "vendas_hist"), key=lambda row: row["id_venda"]):
-        place = ["desconhecido" if value is None else value for value in (states.get(version["id_cliente"]), version["status_pedido"])]
+        stored = states.get(version["id_cliente"]), version["status_pedido"]
+        place = tuple("desconhecido" if value is None else value for value in stored)
         end = min(version["valid_to"] or date.max, REPORT_DATE + timedelta(1))
         if version["sale_key"] is not None:
-            standing |= {(version["sale_key"], day): tuple(place) for day in range(version["valid_from"].toordinal(), end.toordinal())}
+            days = range(version["valid_from"].toordinal(), end.toordinal())
+            standing |= {(version["sale_key"], day): place for day in days}
     moves = defaultdict(Counter)
     for (sale, day), place in standing.items():
         if (sale, day + 1) in standing:
@@ -146,6 +150,8 @@ def test_segments_ignore_partitioning(spark, snapshot):
 @pytest.mark.parametrize("totals", [["5"], ["5", "5", "6"], ["5"] * 50 + ["1000.00", "1000.01", "1000.02"]])
 def test_segments_are_all_used_if_there_are_enough_distinct_customers(spark, tmp_path, totals):
     sale = {"data_venda": REPORT_DATE, "status_pedido": "entregue"}
-    rows = [sale | {"id_venda": key, "id_cliente": key, "valor_venda": Decimal(total)} for key, total in enumerate(totals)]
+    rows = [
+        sale | {"id_venda": key, "id_cliente": key, "valor_venda": Decimal(total)} for key, total in enumerate(totals)
+    ]
     segmented = predictions.customer_segments(spark, write_snapshot(tmp_path, {"clientes": rows, "vendas": rows}))
     assert {row.segment for row in segmented.collect()} == set(range(len(set(totals))))

@@ -20,14 +20,16 @@ def many_partitions(spark):
 
 
 def test_first_and_last_rows_are_taken_whole(spark):
-    rows = table(spark, "key bigint, seq bigint, value string", (1, 2, "b"), (1, 1, None), (None, 3, "c"), (None, 4, "d"))
+    values = [(1, 2, "b"), (1, 1, None), (None, 3, "c"), (None, 4, "d")]
+    rows = table(spark, "key bigint, seq bigint, value string", *values)
     assert rows_of(keyed.first_per_key(rows, "key", "seq")) == [(None, 3, "c"), (1, 1, None)]
     assert rows_of(keyed.last_per_key(rows, "key", "seq", null_keys_apart=True), "seq") == [(2,), (3,), (4,)]
 
 
 @pytest.mark.parametrize("primary_key", [True, False])
 def test_upsert_overwrites_with_nulls_and_matches_no_null_keys(spark, primary_key):
-    stored = table(spark, "id bigint, key string, city string", (1, "a", "Natal"), (2, "b", "Natal"), (3, None, "Natal"))
+    before = [(1, "a", "Natal"), (2, "b", "Natal"), (3, None, "Natal")]
+    stored = table(spark, "id bigint, key string, city string", *before)
     batch = table(spark, "key string, city string, seq bigint", ("a", None, 7), ("c", "Recife", 8), (None, "Recife", 9))
     assert rows_of(keyed.upsert(stored, batch, "key", primary_key=primary_key)) == [
         (None, None, "Recife", 9, "inserted"),

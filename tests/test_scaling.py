@@ -15,7 +15,8 @@ from vendaval.queries import audits, history, reports
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed, configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}):
+    in_full = configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": "999"})
+    with redirect_stdout(io.StringIO()) as printed, in_full:
         result.explain()
     return printed.getvalue()
 

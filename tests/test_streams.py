@@ -21,7 +21,7 @@ from vendaval.streaming import ingest, live_reports, settlement
         (settlement.settle_days, ["settled_days"], False),
     ],
 )
-def test_one_delivery_at_a_time_with_crashes_equals_all_at_once(spark, odd_snapshot, tmp_path, start, outputs, newest_first):
+def test_one_at_a_time_with_crashes_equals_all_at_once(spark, odd_snapshot, start, outputs, newest_first):
     tables = Snapshot(spark, odd_snapshot)
     archive, smooth, troubled = tables.inbox(), tables.warehouse(), tables.warehouse()
     start(smooth, archive).awaitTermination()

@@ -23,7 +23,7 @@ def as_column(value: Column | str) -> Column:
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends."""
     text = as_column(text)
-    # Trimming by a set of characters walks the whole text. Nearly all values have visible ASCII at both ends and skip it.
+    # Trimming by a set of characters walks the whole text, so values with visible ASCII at both ends skip it.
     last_byte = F.substring(text.cast("binary"), -1, 1)
     unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))

@@ -50,7 +50,7 @@ class Run:
 
 
 def stage(name: str) -> Callable[[Callable[..., Changes]], Callable[..., None]]:
-    """Make a function from a run to its `Changes` into a stage, which commits them once per run and then does nothing."""
+    """Turn a function from a run to `Changes` into a stage, which commits them once per run."""
 
     def decorate(work: Callable[..., Changes]) -> Callable[..., None]:
         @wraps(work)

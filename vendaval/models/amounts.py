@@ -40,7 +40,7 @@ def estimate_amounts(customers: DataFrame, training: DataFrame, sales: DataFrame
 
 
 def fill_and_test(customers: DataFrame, sales: DataFrame, first_holdout_day: date) -> DataFrame:
-    """Learn from the sales before a day, then estimate every ``missing`` amount and, as a test, the later ``holdout``."""
+    """Learn from the sales before a day; estimate every ``missing`` amount and, as a test, the ``holdout``."""
     amount, day = F.col("valor_venda"), F.col("data_venda")
     group = F.when(amount.isNull(), "missing").when((amount > 0) & (day >= first_holdout_day), "holdout")
     wanted = sales.withColumn("sale_group", group).where(F.col("sale_group").isNotNull())

@@ -17,7 +17,7 @@ _RECENT_WEEKS = 13
 
 
 def forecast_late_orders(customers: DataFrame, sales: DataFrame, last_known_day: date, days: int = 14) -> DataFrame:
-    """For each state with a late order up to ``last_known_day``, the forecast and actual count of each following day."""
+    """For each state with a late order up to ``last_known_day``, each following day's forecast and actual count."""
     day, orders = F.col("sale_date"), F.col("orders")
     daily = late_customer_days(customers, sales).groupBy("estado", F.col("data_venda").alias("sale_date"))
     daily = materialize(daily.agg(F.sum(orders).alias("orders")), "late-by-state-and-day")

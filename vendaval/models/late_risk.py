@@ -56,7 +56,10 @@ def train(sales: DataFrame) -> PipelineModel:
     try:
         total = cells.agg(F.sum("count")).first()[0]
         hasher = FeatureHasher(
-            inputCols=_FEATURES, categoricalCols=["state", "weekday"], numFeatures=_HASHED_FEATURES, outputCol="features"
+            inputCols=_FEATURES,
+            categoricalCols=["state", "weekday"],
+            numFeatures=_HASHED_FEATURES,
+            outputCol="features",
         )
         regression = LogisticRegression(
             weightCol="count", regParam=_PRIOR_SALES / total, standardization=False, maxIter=30, tol=1e-5
@@ -74,7 +77,7 @@ def score(sales: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_and_score(customers: DataFrame, history: DataFrame, first_scored_day: date, model_path: str) -> DataFrame:
-    """Learn from the sales before a day, save the model to a new path, and score the later sales with what was saved."""
+    """Learn from the sales before a day, save the model to a new path, and score the later sales with it."""
     sales = materialize(labelled_sales(customers, history), "labelled-sales")
     train(sales.where(F.col("data_venda") < first_scored_day)).save(model_path)
     return score(sales.where(F.col("data_venda") >= first_scored_day), model_path)

@@ -20,7 +20,8 @@ def purchase_profiles(customers: DataFrame, sales: DataFrame, report_date: date)
     """Recency, frequency and total of each stored customer's paid, delivered sales up to the report date."""
     paid = sales.where((F.col("valor_venda") > 0) & (F.col("data_venda") <= report_date))
     totals = revenue_by_customer(customers, paid)
-    return totals.withColumn("recency_days", F.datediff(F.lit(report_date), "last_sale")).select("id_cliente", *_MEASURES)
+    recency = F.datediff(F.lit(report_date), "last_sale")
+    return totals.withColumn("recency_days", recency).select("id_cliente", *_MEASURES)
 
 
 def segment_customers(customers: DataFrame, sales: DataFrame, report_date: date, segments: int = 4) -> DataFrame:

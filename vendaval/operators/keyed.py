@@ -69,7 +69,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, *, primary_key: bool =
     ``batch`` has at most one row per key. That row overwrites the shared columns of every stored row with its key,
     even with nulls. Null keys match nothing. Columns that only ``batch`` has are filled on inserted rows.
 
-    One full join does the work if ``key`` is a ``primary_key``. Otherwise a key may dominate ``stored``, and since Spark
+    One full join does the work if ``key`` is a ``primary_key``. Otherwise a key may dominate ``stored``, and as Spark
     cannot split the hot partition of a full join, a left join and an anti join take its place.
     """
     old = stored.select(key, F.struct(*stored.drop(key).columns).alias("old"))
@@ -84,7 +84,8 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, *, primary_key: bool =
             return F.when(inserted, F.col("new")[name])
         return F.when(untouched, F.col("old")[name]).otherwise(F.col("new")[name])
 
-    columns = (name if name == key else value(name).alias(name) for name in dict.fromkeys(stored.columns + batch.columns))
+    names = dict.fromkeys(stored.columns + batch.columns)
+    columns = (name if name == key else value(name).alias(name) for name in names)
     outcome = F.when(inserted, INSERTED).when(untouched, UNTOUCHED).otherwise(UPDATED)
     return paired.select(*columns, outcome.alias("outcome"))
 

@@ -70,7 +70,7 @@ class Versioning:
         return ["valid_from", self.version_id]
 
     def bootstrap(self, table: DataFrame, day: date) -> DataFrame:
-        """A plain table as a history in which every row is current from ``day``. Without a key column, keys are null."""
+        """A plain table as a history in which every row is current from ``day``. Absent keys become null."""
         if self.key not in table.columns:
             table = table.withColumn(self.key, F.lit(None).cast("string"))
         validity = {"valid_from": F.lit(day), "valid_to": F.lit(None).cast("date"), "is_current": F.lit(True)}
@@ -145,7 +145,7 @@ class Versioning:
         return lookup(history.where("is_current"), opened.select(self.key).distinct(), self.key, "left_semi")
 
     def close_versions(self, history: DataFrame, opened: DataFrame) -> DataFrame:
-        """The stored versions, with the current ones closed where ``opened`` follows them and marked ``just_closed``."""
+        """The stored versions. Current ones that ``opened`` follows are closed and marked ``just_closed``."""
         successors = opened.groupBy(self.key).agg(F.min("valid_from").alias("_closed_on"))
         closes = F.col("is_current") & F.col("_closed_on").isNotNull()
         closed = lookup(history, successors, self.key).withColumns(

@@ -82,7 +82,8 @@ def rejects(extract: DataFrame, undated: DataFrame | None = None, synonyms: Mapp
 
     def failing(rows: DataFrame, row_id: str, checks: Checks, *fields: str) -> DataFrame:
         original = ("id_cliente_raw", *CUSTOMER_FIELDS, *fields)
-        return rows.where(~passes(checks)).select(F.col(row_id).alias("id"), reasons(checks).alias("reasons"), *original)
+        failed = rows.where(~passes(checks))
+        return failed.select(F.col(row_id).alias("id"), reasons(checks).alias("reasons"), *original)
 
     sales = extract if undated is None else extract.unionByName(undated)
     return stack_labelled(

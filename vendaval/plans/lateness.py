@@ -82,8 +82,9 @@ def late_rate_rollup(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """
     per_customer = sales.groupBy("id_cliente").agg(F.count("*").alias("orders"), F.count_if(is_late()).alias("late"))
     places = customers.select("id_cliente", or_unknown("estado").alias("estado"), or_unknown("cidade").alias("cidade"))
+    grain = F.when(F.grouping("cidade") == 0, "city").when(F.grouping("estado") == 0, "state").otherwise("all")
     totals = per_customer.join(places, "id_cliente").rollup("estado", "cidade").agg(
-        F.when(F.grouping("cidade") == 0, "city").when(F.grouping("estado") == 0, "state").otherwise("all").alias("grain"),
+        grain.alias("grain"),
         F.sum("orders").alias("order_count"),
         F.sum("late").alias("late_count"),
         F.count_if(F.col("late") > 0).alias("late_customers"),

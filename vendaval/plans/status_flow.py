@@ -77,7 +77,10 @@ def daily_backlog(history: DataFrame, report_date: date) -> DataFrame:
         }
     )
     return levels.where(F.col("version_count") > 0).select(
-        F.explode(days_between("day", "last_day")).alias("status_date"), "status_pedido", "version_count", "total_amount"
+        F.explode(days_between("day", "last_day")).alias("status_date"),
+        "status_pedido",
+        "version_count",
+        "total_amount",
     )
 
 

@@ -68,7 +68,8 @@ WITH RECURSIVE uses AS (
     FROM novas_vendas WHERE id_cliente IS NOT NULL),
 reach (id_cliente, other) AS (
     SELECT id_cliente, id_cliente FROM uses
-    UNION SELECT reach.id_cliente, b.id_cliente FROM reach JOIN uses a ON a.id_cliente = other JOIN uses b USING (address))
+    UNION SELECT reach.id_cliente, b.id_cliente
+    FROM reach JOIN uses a ON a.id_cliente = other JOIN uses b USING (address))
 SELECT reach.id_cliente, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size,
     count(DISTINCT address) AS email_count
 FROM reach JOIN uses ON uses.id_cliente = other GROUP BY reach.id_cliente"""

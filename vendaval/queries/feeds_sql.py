@@ -47,7 +47,8 @@ FROM judged GROUP BY run_date, rule_name"""
 
 FEED_COLUMN_PROFILE = f"""
 SELECT run_date, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-    count(*) FILTER (cell IN {MISSING_TOKENS}) AS token_count, count(*) FILTER (cell <> {strip("cell")}) AS padded_count,
+    count(*) FILTER (cell IN {MISSING_TOKENS}) AS token_count,
+    count(*) FILTER (cell <> {strip("cell")}) AS padded_count,
     count(DISTINCT cell) AS distinct_count, max(length(cell))::INT AS max_length
 FROM novas_vendas UNPIVOT INCLUDE NULLS (
     cell FOR column_name IN (nome, email, cidade, estado, data_venda, valor_venda, status_pedido))

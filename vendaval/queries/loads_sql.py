@@ -3,7 +3,13 @@
 from vendaval.queries.history_sql import CLASSIFIED_SALES, STORED_VERSIONS_CLOSED
 from vendaval.queries.reports_sql import bundled, report_datasets
 from vendaval.queries.shared_sql import STATUS_UPDATES, TYPED_FEED, winning
-from vendaval.queries.staging_sql import LENIENTLY_CLEANED, STRICTLY_CLEANED, WEEKLY_EXTRACT, WHOLE_EXTRACT, staged_extract
+from vendaval.queries.staging_sql import (
+    LENIENTLY_CLEANED,
+    STRICTLY_CLEANED,
+    WEEKLY_EXTRACT,
+    WHOLE_EXTRACT,
+    staged_extract,
+)
 
 _DIRECTLY_LOADED = f"""
     feed AS ({TYPED_FEED}),

@@ -6,7 +6,8 @@ from vendaval.queries.shared_sql import EMAIL_PATTERN, SALE_KEY, TYPED_FEED, fol
 def _new_sales(customers: str) -> str:
     return f"""
     new_sales AS (
-        SELECT (SELECT coalesce(max(id_venda_raw), 0) FROM vendas_raw) + row_number() OVER (ORDER BY seq) AS id_venda_raw,
+        SELECT
+            (SELECT coalesce(max(id_venda_raw), 0) FROM vendas_raw) + row_number() OVER (ORDER BY seq) AS id_venda_raw,
             id_cliente_raw, data_venda, valor_venda, status_pedido, id_cliente_raw IS NOT NULL AS flag_valid,
             id_venda::VARCHAR AS sale_key
         FROM feed LEFT JOIN (
@@ -44,7 +45,8 @@ def staged_extract(sales: str) -> str:
 
 
 WEEKLY_EXTRACT = staged_extract("FROM vendas_raw UNION ALL FROM new_sales")
-WHOLE_EXTRACT = f"extracted AS (SELECT {_EXTRACT_COLUMNS} FROM vendas_raw LEFT JOIN clientes_raw USING (id_cliente_raw))"
+WHOLE_EXTRACT = f"""
+    extracted AS (SELECT {_EXTRACT_COLUMNS} FROM vendas_raw LEFT JOIN clientes_raw USING (id_cliente_raw))"""
 
 LENIENTLY_CLEANED = f"""
     cleaned_customers AS (

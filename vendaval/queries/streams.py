@@ -42,5 +42,8 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Where each feed line was routed, accepted or quarantined, and for what reasons."""
     warehouse = Snapshot(spark, folder).replay(ingest.route_lines)
     schema = "seq bigint, run_date date, id_venda bigint, reasons string"
-    routes = {"accepted": warehouse.read("accepted_lines", schema), "quarantine": warehouse.read("rejected_lines", schema)}
+    routes = {
+        "accepted": warehouse.read("accepted_lines", schema),
+        "quarantine": warehouse.read("rejected_lines", schema),
+    }
     return stack_labelled("route", routes).select("seq", "run_date", "id_venda", "route", "reasons")

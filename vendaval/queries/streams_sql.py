@@ -11,7 +11,8 @@ STREAM_STATUS_CHANGES = f"""
 SELECT *, row_number() OVER (PARTITION BY id_venda ORDER BY run_date, seq)::INT AS change_no
 FROM (
     SELECT seq, id_venda, run_date,
-        lag(status_pedido) OVER (PARTITION BY id_venda ORDER BY run_date, seq) AS old_status, status_pedido AS new_status
+        lag(status_pedido) OVER (PARTITION BY id_venda ORDER BY run_date, seq) AS old_status,
+        status_pedido AS new_status
     FROM ({STATUS_UPDATES}))
 WHERE old_status IS DISTINCT FROM new_status"""
 

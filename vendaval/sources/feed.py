@@ -59,7 +59,8 @@ def as_delivered(lines: DataFrame, dated: bool = False) -> DataFrame:
     else:
         lines = _number(lines, dated)
     ids = {
-        name: parse_integer(name) if name in lines.columns else F.lit(None).cast("bigint") for name in schemas.SOURCE_IDS
+        name: parse_integer(name) if name in lines.columns else F.lit(None).cast("bigint")
+        for name in schemas.SOURCE_IDS
     }
     return lines.withColumns(ids).select("seq", *(["run_date"] if dated else []), *schemas.FEED_COLUMNS)
 

@@ -65,7 +65,8 @@ def split_records(uploads: DataFrame) -> DataFrame:
     """
     positions = F.array(*(F.array_position("header", name).cast("int") for name in FEED_COLUMNS))
     usable = _with_header(uploads).where(F.size(_missing(TEXT_FIELDS)) == 0)
-    files = usable.select("file_id", "file_encoding", "text", F.size("header").alias("width"), positions.alias("positions"))
+    layout = F.size("header").alias("width"), positions.alias("positions")
+    files = usable.select("file_id", "file_encoding", "text", *layout)
     numbered = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 1)).alias("record_no", "record")
     records = files.select("*", numbered).drop("text").where(F.col("record_no") > 0).distinct()
     return records.withColumn("record_no", F.col("record_no").cast("bigint"))
