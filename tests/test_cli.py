@@ -4,7 +4,9 @@ import pytest
 
 from tests.support import line, reopened, rows_of, write_csv
 from vendaval import cli
+from vendaval.jobs.reporting import read_published_sales
 from vendaval.schemas import FEED_COLUMNS
+from vendaval.sources.database import Database
 
 
 @pytest.fixture
@@ -34,6 +36,13 @@ def test_from_direct_loads_to_a_history(vendaval, warehouse, tmp_path):
     assert vendaval("export").strip() in vendaval("show")
 
 
+def test_publishing_to_a_database(spark, vendaval, tmp_path):
+    database = Database.embedded(spark)
+    vendaval(f"direct --feed {write_csv(tmp_path / 'feed.csv', [line()])} --date 2025-10-20")
+    vendaval(f"publish --url '{database.url}'")
+    assert rows_of(read_published_sales(database), "id_venda", "nome") == [(1, "Ana Lima")]
+
+
 def test_streams_and_uploads(vendaval, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(status_pedido="concluído")], "latin1")
     vendaval(f"stream status-changes --inbox {tmp_path}/inbox --encoding latin1 --header {','.join(FEED_COLUMNS)}")

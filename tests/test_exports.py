@@ -1,5 +1,6 @@
 import csv
 import random
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -114,6 +115,11 @@ def test_repeated_keys_from_elsewhere_are_left_alone(spark, sales):
     assert rows_of(database.read("vendas", "id_venda"), "id_venda") == [(1,), (1,), (2,)]
 
 
+def test_rows_that_repeat_their_key_are_refused(spark, sales):
+    with pytest.raises(JobError, match="unique"):
+        replace(Database.embedded(spark), connections=1).append(sales.union(sales), "vendas", "id_venda")
+
+
 def test_credentials_stay_out_of_messages(spark):
     # The password is made up for the test.
     assert "senha-falsa" not in repr(Database(spark, "jdbc:postgresql://db.example/loja", {"password": "senha-falsa"}))

@@ -4,7 +4,9 @@ import pytest
 
 from tests.odd_shop import odd_tables
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, run_sql, write_snapshot
+from vendaval.operators.timeline import find_hot_keys
 from vendaval.queries.catalog import all_queries, sql_of
+from vendaval.queries.snapshot import Snapshot
 
 each_query = pytest.mark.parametrize(
     "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
@@ -24,7 +26,16 @@ def test_matches_sql(spark, query, snapshot):
     assert_matches_sql(spark, query, snapshot)
 
 
+@pytest.fixture(scope="module")
+def skewed_snapshot(spark, tmp_path_factory):
+    tables = Snapshot(spark, write_snapshot(tmp_path_factory.mktemp("skewed"), odd_tables(seed=2)))
+    with configured(spark, AS_IF_LARGE):
+        assert find_hot_keys(tables["vendas_hist"], "sale_key") == ["1"]
+        assert find_hot_keys(tables["novas_vendas"], "id_venda") == [1]
+    return tables.folder
+
+
 @each_query
-def test_matches_sql_with_the_plans_of_large_tables(spark, query, tmp_path):
+def test_matches_sql_with_the_plans_of_large_tables(spark, query, skewed_snapshot):
     with configured(spark, AS_IF_LARGE):
-        assert_matches_sql(spark, query, write_snapshot(tmp_path, odd_tables(seed=2)))
+        assert_matches_sql(spark, query, skewed_snapshot)

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -13,6 +14,7 @@ from vendaval.functions.parsing import KNOWN_DATE_FORMATS
 from vendaval.jobs import deliveries, direct, history, intake, reporting, weekly
 from vendaval.queries.catalog import all_queries
 from vendaval.session import build_session, remove_scratch
+from vendaval.sources.database import Database
 from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
 from vendaval.sources.uploads import read_upload_folder
 from vendaval.sources.warehouse import Warehouse
@@ -68,6 +70,10 @@ def build_parser() -> argparse.ArgumentParser:
     uploads.add_argument("--encoding", help="detected per file unless given")
     command("report", "export the weekly report from the plain tables", "--warehouse", "--date", "--output")
     command("export", "export all sales as sorted CSV", "--warehouse")
+    publish = command("publish", "append the curated customers and sales to a SQL database", "--warehouse")
+    publish.add_argument("--url", required=True, help="a JDBC address")
+    publish.add_argument("--user")
+    publish.add_argument("--password-variable", metavar="NAME", help="the environment variable with the password")
     command("deduplicate", "remove copies from the plain sales table", "--warehouse")
     command("bootstrap", "start the history from the plain sales table", "--warehouse", "--date")
     command("compact", "shrink the history", "--warehouse")
@@ -112,6 +118,8 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
             _print_paths(reporting.export_reports(warehouse, args.date, args.output))
         case "export":
             print(reporting.export_sales(warehouse))
+        case "publish":
+            reporting.publish_tables(warehouse, _database(spark, args))
         case "deduplicate":
             direct.remove_duplicate_sales(warehouse)
         case "bootstrap":
@@ -151,6 +159,11 @@ def _feed(args: argparse.Namespace) -> weekly.Feed:
     return weekly.Feed(args.feed, args.encoding, [DATE_FORMATS[name] for name in args.date_formats])
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    given = {"user": args.user, "password": args.password_variable and os.environ[args.password_variable]}
+    return Database(spark, args.url, {name: value for name, value in given.items() if value})
+
+
 def _named_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if not path:

@@ -24,8 +24,9 @@ def strip(text: Column | str) -> Column:
     """Remove white space from both ends."""
     text = as_column(text)
     # Trimming by a set of characters walks the whole text, so values with visible ASCII at both ends skip it.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    encoded = text.cast("binary")
+    ends = F.substring(encoded, 1, 1), F.substring(encoded, -1, 1)
+    unpadded = (F.least(*ends) >= b"!") & (F.greatest(*ends) <= b"~")
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

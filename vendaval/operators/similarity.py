@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.operators.keyed import lookup
-from vendaval.session import materialize
+from vendaval.session import materialize, shuffle_tasks
 
 # Rows with the very same text are paired in tiles of about this many rows a side, which spread over all tasks.
 _TILE_ROWS = 256
@@ -79,7 +79,7 @@ def _matching_spellings(spellings: DataFrame) -> DataFrame:
 
 def _pair_rows(members: DataFrame, matches: DataFrame) -> DataFrame:
     # Tiles are small going in and large coming out, so their number of tasks is fixed against being coalesced.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(members.sparkSession)
     pairs = matches
     for side in ("a", "b"):
         tiles = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))

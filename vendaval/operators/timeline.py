@@ -13,23 +13,27 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vendaval.operators.keyed import Names, as_names, sort_key
-from vendaval.session import materialize
+from vendaval.session import materialize, shuffle_tasks
 
-# Session setting: a key with about this many rows or more is sliced.
+# Session setting: a key with fewer rows than about this is never sliced.
 HOT_KEY_ROWS = "spark.vendaval.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-# Only the heaviest keys are sliced. Any other holds under a ten-thousandth of the rows, and the window is exact for it.
-_MAX_HOT_KEYS = 10_000
-_SIGHTINGS = 100
+_DEFAULT_HOT_KEY_ROWS = 20_000
+# How often a key of that size should turn up among the rows that are looked at.
+_SIGHTINGS = 50
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task. An estimate is enough, as it decides only how work is spread."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS / threshold)
-    seen = rows.select(key).where(F.col(key).isNotNull()).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(_MAX_HOT_KEYS)]
+    """The keys that alone have more than half of an average task's rows, so at most two per shuffle partition.
+
+    Sizes are estimated, which is enough: they decide how work is spread and never what comes out.
+    """
+    spark = rows.sparkSession
+    fewest_rows, most_keys = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), 2 * shuffle_tasks(spark)
+    fraction = min(1.0, _SIGHTINGS / fewest_rows)
+    seen = rows.select(key).where(F.col(key).isNotNull()).sample(fraction, seed=0).rollup(key).count()
+    large = dict(seen.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count")).take(most_keys + 1))
+    total = large.pop(None, 0)
+    return [value for value, count in large.items() if count * most_keys > total]
 
 
 @dataclass(frozen=True)
@@ -135,7 +139,7 @@ class Timeline:
 
     def _one_slice_per_task(self) -> DataFrame:
         """Hashing as many slices as there are tasks would pile several onto some tasks and leave others idle."""
-        tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.sliced.sparkSession)
         return self.sliced if self.slices_placed else self.sliced.repartitionById(tasks, "_slice")
 
 

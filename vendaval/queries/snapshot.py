@@ -13,6 +13,7 @@ from vendaval.plans.feed import parse_feed
 from vendaval.plans.staging import extract
 from vendaval.session import scratch_path
 from vendaval.sources.feed import Inbox
+from vendaval.sources.files import Folder
 from vendaval.sources.warehouse import Warehouse
 
 # The days that the queries assume unless they are given others: when the curated tables were last loaded, the run after
@@ -46,7 +47,8 @@ class Snapshot:
     def warehouse(self) -> Warehouse:
         """A new scratch warehouse whose tables start as the snapshot's, without copying them."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
-        warehouse.attach({table: self._path(table) for table in schemas.STORED_TABLES})
+        present = Folder(self.spark, str(self.folder)).names()
+        warehouse.attach({table: self._path(table) for table in schemas.STORED_TABLES if f"{table}.parquet" in present})
         return warehouse
 
     def inbox(self) -> Inbox:
