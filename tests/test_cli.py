@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import line, reopened, rows_of, write_csv
 from vendaval import cli
-from vendaval.jobs.reporting import read_published_sales
+from vendaval.jobs.transfer import read_published_sales
 from vendaval.schemas import FEED_COLUMNS
 from vendaval.sources.database import Database
 
@@ -43,6 +43,13 @@ def test_publishing_to_a_database(spark, vendaval, tmp_path):
     assert rows_of(read_published_sales(database), "id_venda", "nome") == [(1, "Ana Lima")]
 
 
+def test_importing_from_a_database_with_narrower_tables(spark, vendaval, warehouse):
+    database = Database.embedded(spark)
+    spark.sql("SELECT 7 AS id_cliente, 'Ana Lima' AS nome, 'x' AS obs").write.jdbc(database.url, "clientes")
+    vendaval(f"import --url '{database.url}' --tables clientes")
+    assert rows_of(reopened(warehouse).read("clientes")) == [(7, "Ana Lima", None, None, None)]
+
+
 def test_streams_and_uploads(vendaval, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(status_pedido="concluído")], "latin1")
     vendaval(f"stream status-changes --inbox {tmp_path}/inbox --encoding latin1 --header {','.join(FEED_COLUMNS)}")

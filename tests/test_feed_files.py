@@ -1,13 +1,13 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support import configured, line, rows_of, write_csv
 from vendaval.errors import MissingColumnsError
 from vendaval.schemas import FEED_COLUMNS, TEXT_FIELDS
-from vendaval.sources.feed import Inbox, read_feed
+from vendaval.sources.feed import QUOTED_LINE_BREAKS, Inbox, read_feed
 
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -40,6 +40,14 @@ def test_arrival_order_follows_file_names_and_lines(spark, tmp_path, partitions)
         assert rows_of(feed, "seq", "id_venda") == [(number, number) for number in range(1, 320)]
 
 
+def test_one_large_file_is_read_by_many_tasks_if_it_has_no_quoted_line_breaks(spark, tmp_path):
+    path = write_csv(tmp_path / "feed.csv", [line(id_venda=sale, nome="Sá, Inês") for sale in range(1, 501)], "latin1")
+    with configured(spark, {QUOTED_LINE_BREAKS: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+        feed = read_feed(spark, path, "latin1")
+    assert len(feed.inputFiles()) > 5
+    assert rows_of(feed, "seq", "id_venda", "nome") == [(number, number, "Sá, Inês") for number in range(1, 501)]
+
+
 def test_a_file_with_another_header_fails_instead_of_shifting_columns(spark, tmp_path):
     write_csv(tmp_path / "feed" / "a.csv", [line()])
     write_csv(tmp_path / "feed" / "b.csv", [line()], columns=sorted(FEED_COLUMNS))

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from vendaval.errors import JobError
 from vendaval.functions.parsing import KNOWN_DATE_FORMATS
-from vendaval.jobs import deliveries, direct, history, intake, reporting, weekly
+from vendaval.jobs import deliveries, direct, history, intake, reporting, transfer, weekly
 from vendaval.queries.catalog import all_queries
+from vendaval.schemas import STORED_TABLES
 from vendaval.session import build_session, remove_scratch
 from vendaval.sources.database import Database
 from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
@@ -39,6 +40,9 @@ _OPTIONS = {
     "--date-formats": {"nargs": "+", "choices": DATE_FORMATS, "default": ["iso"]},
     "--time": {"required": True, "type": datetime.fromisoformat, "help": "identifies the run; repeat it to resume"},
     "--date": {"required": True, "type": date.fromisoformat},
+    "--url": {"required": True, "help": "the database's JDBC address"},
+    "--user": {},
+    "--password-variable": {"metavar": "NAME", "help": "the environment variable that holds the password"},
     "--output": {"help": "a folder for the result"},
 }
 
@@ -70,10 +74,10 @@ def build_parser() -> argparse.ArgumentParser:
     uploads.add_argument("--encoding", help="detected per file unless given")
     command("report", "export the weekly report from the plain tables", "--warehouse", "--date", "--output")
     command("export", "export all sales as sorted CSV", "--warehouse")
-    publish = command("publish", "append the curated customers and sales to a SQL database", "--warehouse")
-    publish.add_argument("--url", required=True, help="a JDBC address")
-    publish.add_argument("--user")
-    publish.add_argument("--password-variable", metavar="NAME", help="the environment variable with the password")
+    database = ("--warehouse", "--url", "--user", "--password-variable")
+    command("publish", "append the curated customers and sales to a SQL database", *database)
+    take_over = command("import", "replace tables with those of a SQL database", *database)
+    take_over.add_argument("--tables", nargs="+", choices=STORED_TABLES, default=transfer.CURATED)
     command("deduplicate", "remove copies from the plain sales table", "--warehouse")
     command("bootstrap", "start the history from the plain sales table", "--warehouse", "--date")
     command("compact", "shrink the history", "--warehouse")
@@ -119,7 +123,9 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
         case "export":
             print(reporting.export_sales(warehouse))
         case "publish":
-            reporting.publish_tables(warehouse, _database(spark, args))
+            transfer.publish_tables(warehouse, _database(spark, args))
+        case "import":
+            transfer.import_tables(warehouse, _database(spark, args), args.tables)
         case "deduplicate":
             direct.remove_duplicate_sales(warehouse)
         case "bootstrap":

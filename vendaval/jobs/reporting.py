@@ -1,4 +1,4 @@
-"""What leaves the warehouse: the weekly report, the full CSV export and the copy in a SQL database.
+"""What leaves the warehouse: the weekly report and the full CSV export.
 
 An export is written to a new folder and replaces the earlier one only when it is complete. `Warehouse.locations` tells
 where the latest is.
@@ -15,14 +15,12 @@ from vendaval.plans.weekly_report import DATASETS, bundle
 from vendaval.schemas import AMOUNT, CUSTOMER_FIELDS, SALE_FIELDS
 from vendaval.session import in_parallel
 from vendaval.sources.csv_files import read_exported_csv, write_sorted_csv
-from vendaval.sources.database import Database
 from vendaval.sources.warehouse import Changes, FileWriter, Warehouse
 
 _EXPORT_SCHEMA = (
     "id_venda bigint, id_cliente bigint, nome string, email string, cidade string, estado string, "
     f"data_venda date, valor_venda {AMOUNT}, status_pedido string"
 )
-_DATABASE_KEYS = {"clientes": "id_cliente", "vendas": "id_venda"}
 
 
 def weekly_report(output: Warehouse, customers: DataFrame, sales: DataFrame, report_date: date) -> Changes:
@@ -73,18 +71,5 @@ def read_sales_export(warehouse: Warehouse) -> DataFrame:
     return read_exported_csv(warehouse.spark, warehouse.locations("sales_export"), _EXPORT_SCHEMA)
 
 
-def publish_tables(warehouse: Warehouse, database: Database) -> None:
-    """Append the curated customers and sales that the database does not have yet."""
-    for table, key in _DATABASE_KEYS.items():
-        database.append(warehouse.read(table), table, key)
-
-
-def read_published_sales(database: Database) -> DataFrame:
-    """The database's sales with their customers. Spark does the join, so the database only streams ranges of ids."""
-    customers, sales = (database.read(table, key) for table, key in _DATABASE_KEYS.items())
-    joined = sales.join(customers, "id_cliente", "left")
-    return joined.select("id_venda", "id_cliente", "nome", "email", "estado", *SALE_FIELDS)
-
-
 def _csv(rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str]) -> FileWriter:
     return lambda folder: write_sorted_csv(rows, folder.path, order, columns)

@@ -73,7 +73,8 @@ def clean_leniently(run: Run, synonyms: Mapping[str, str] = SYNONYMS) -> Changes
 def clean_strictly(run: Run, synonyms: Mapping[str, str] = SYNONYMS, allow_empty: bool = False) -> Changes:
     """Save the valid rows as ``cleaned_customers`` and ``cleaned_sales``, and add the others to the ``quarantine``.
 
-    The undated sales that this run staged go there too, as no extract would ever show them.
+    The undated sales that this run staged go there too, as no extract would ever show them. The quarantine is a log by
+    run date, so a row appears in it for every run that had to reject it.
     """
     extracted = run.saved("extract", "extract")
     if not allow_empty:

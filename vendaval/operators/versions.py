@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.dates import days_between
 from vendaval.operators.frames import stack
-from vendaval.operators.keyed import Names, last_per_key, lookup, sort_key, splittable
+from vendaval.operators.keyed import last_per_key, lookup, sort_key, splittable
 from vendaval.operators.timeline import Timeline
 
 NEW, CHANGED, UNCHANGED, REPLAYED = "new", "changed", "unchanged", "replayed"
@@ -208,7 +208,7 @@ class Versioning:
         chained = stack(_chain(self.timeline(versions)).rows(), alone)
         return chained.select(*history.columns, (ending != F.col("_stored")).alias("repaired"))
 
-    def periods(self, history: DataFrame, last_day: date, columns: Names) -> DataFrame:
+    def periods(self, history: DataFrame, last_day: date, columns: Sequence[str]) -> DataFrame:
         """`as_of` for every day up to ``last_day`` at once: per key, periods with an end that never overlap.
 
         Only versions that overlap another are taken apart into days. Versions with equal dates are reduced to one

@@ -14,6 +14,7 @@ from vendaval.functions.status import SYNONYMS, map_status, or_unknown
 from vendaval.functions.text import fold, has_text, state_code, strip, title_case
 from vendaval.functions.validity import Checks, customer_checks, passes, reasons, sale_checks
 from vendaval.operators.frames import stack_labelled
+from vendaval.operators.keyed import splittable
 from vendaval.schemas import CUSTOMER_FIELDS, SALE_FIELDS
 
 # What stands in for a missing name, email and city.
@@ -107,7 +108,8 @@ def reason_summary(rejected: DataFrame) -> DataFrame:
 
 
 def _customers(extract: DataFrame) -> DataFrame:
-    return extract.groupBy("id_cliente_raw", *CUSTOMER_FIELDS).agg(F.min("id_venda_raw").alias("first_sale"))
+    by_customer = splittable(extract, "id_cliente_raw").groupBy("id_cliente_raw", *CUSTOMER_FIELDS)
+    return by_customer.agg(F.min("id_venda_raw").alias("first_sale"))
 
 
 def _staged_sale_checks(synonyms: Mapping[str, str]) -> Checks:

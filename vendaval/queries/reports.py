@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.functions.dates import weekly
-from vendaval.jobs import reporting
+from vendaval.jobs import reporting, transfer
 from vendaval.plans import identity, lateness, revenue
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries.snapshot import REPORT_DATE, Snapshot
@@ -120,8 +120,8 @@ def database_round_trip(spark: SparkSession, folder: str, database: Database | N
     Without a ``database`` an embedded one is used, which only a local session can reach.
     """
     database = database or Database.embedded(spark)
-    reporting.publish_tables(Snapshot(spark, folder).warehouse(), database)
-    return reporting.read_published_sales(database)
+    transfer.publish_tables(Snapshot(spark, folder).warehouse(), database)
+    return transfer.read_published_sales(database)
 
 
 def _late_orders(spark: SparkSession, folder: str, report_date: date) -> DataFrame:

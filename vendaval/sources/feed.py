@@ -4,7 +4,8 @@ The readers give the feed as delivered: ``seq`` and the two ids as numbers and e
 line's arrival position and decides "first" and "last". Files may carry it as a column; otherwise it follows from the
 order of the file names and of the lines in each file.
 
-A quoted line break keeps Spark from splitting a file, so a large feed should come as many files.
+Spark cannot split a file that may have quoted line breaks. So a large feed should come as many files, or else the
+session should promise, through `QUOTED_LINE_BREAKS`, that its source never writes any.
 """
 
 from collections.abc import Iterable, Sequence
@@ -26,6 +27,9 @@ from vendaval.sources.files import Folder
 
 NUMBERED_COLUMNS = ("seq", *schemas.FEED_COLUMNS)
 
+# Session setting: "false" lets many tasks read one feed file.
+QUOTED_LINE_BREAKS = "spark.vendaval.quotedLineBreaks"
+
 _LINES_PER_FILE = 1_000_000
 # The room that each day has in a derived seq, so that later deliveries sort after earlier ones.
 _POSITIONS_PER_DAY = 10**12
@@ -45,10 +49,10 @@ def read_feed(
     """
     if not is_delivered(spark, path):
         return empty_table(spark, schemas.FEED).select(*NUMBERED_COLUMNS)
-    reader = spark.read.options(**READ_OPTIONS, encoding=charset(encoding), recursiveFileLookup=True)
+    reader = spark.read.options(**_read_options(spark, encoding), recursiveFileLookup=True)
     header = reader.csv(path).columns
     require_columns(header, required, f"the feed at {path}")
-    return as_delivered(_with_file(reader.schema(_all_text(header)).csv(path)))
+    return as_delivered(_with_split(reader.schema(_all_text(header)).csv(path)))
 
 
 def as_delivered(lines: DataFrame, dated: bool = False) -> DataFrame:
@@ -94,8 +98,8 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The lines of present and future deliveries. Pass each micro-batch through `as_delivered`."""
-        reader = self.spark.readStream.options(**READ_OPTIONS, encoding=charset(self.encoding))
-        return _with_file(reader.schema(_all_text(self.columns).add("run_date", "date")).csv(self.path))
+        reader = self.spark.readStream.options(**_read_options(self.spark, self.encoding))
+        return _with_split(reader.schema(_all_text(self.columns).add("run_date", "date")).csv(self.path))
 
     def fill(self, feed: DataFrame) -> None:
         """Create the inbox from an archived feed, one delivery per ``run_date``."""
@@ -108,21 +112,26 @@ class Inbox:
             Folder(self.spark, self.path).move_in(sender.folder(day), f"run_date={day}")
 
 
+def _read_options(spark: SparkSession, encoding: str) -> dict:
+    return {**READ_OPTIONS, "encoding": charset(encoding), "multiLine": spark.conf.get(QUOTED_LINE_BREAKS, "true")}
+
+
 def _all_text(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in header])
 
 
-def _with_file(lines: DataFrame) -> DataFrame:
-    return lines if "seq" in lines.columns else lines.withColumn("_file", F.col("_metadata.file_path"))
+def _with_split(lines: DataFrame) -> DataFrame:
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return lines if "seq" in lines.columns else lines.withColumn("_split", split)
 
 
 def _number(lines: DataFrame, dated: bool) -> DataFrame:
-    """Derive ``seq``. One task reads a file from top to bottom, so its row counter follows the file's lines."""
+    """Derive ``seq``. One task reads a split of a file from top to bottom, so its row counter follows the lines."""
     lines = materialize(lines.withColumn("_place", F.monotonically_increasing_id()), "feed-lines")
     per = ["run_date"] if dated else []
-    files = lines.groupBy(*per, "_file").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    last_seq = F.sum("size").over(Window.partitionBy(*per).orderBy("_file"))
+    splits = lines.groupBy(*per, "_split").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    last_seq = F.sum("size").over(Window.partitionBy(*per).orderBy("_split"))
     if dated:
         last_seq += F.unix_date("run_date") * _POSITIONS_PER_DAY
-    offsets = materialize(files.select("_file", (last_seq - F.col("last_place")).alias("_offset")), "feed-files")
-    return lookup(lines, offsets, "_file").withColumn("seq", F.col("_place") + F.col("_offset"))
+    offsets = materialize(splits.select("_split", (last_seq - F.col("last_place")).alias("_offset")), "feed-splits")
+    return lookup(lines, offsets, "_split").withColumn("seq", F.col("_place") + F.col("_offset"))
