@@ -79,3 +79,13 @@ def test_stream_survives_a_crash_and_a_repeated_upload(warehouse, inbox, tmp_pat
 def test_an_empty_extract_loads_nothing(spark, warehouse, tmp_path):
     write_csv(tmp_path / "old" / f"run_date={FIRST}" / "a.csv", [line(data_venda="2025-01-01")])
     assert rows_of(backfill(warehouse, Inbox(spark, str(tmp_path / "old")))) == [(FIRST, 1, 0, 0, 0, 0, 0, 0)]
+
+
+def test_a_delivery_that_turns_up_after_a_later_one_is_set_aside(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "mixed"))
+    for day, status in [(SECOND, "concluído"), (FIRST, "atrasado")]:
+        write_csv(tmp_path / "mixed" / f"run_date={day}" / "a.csv", [line(status_pedido=status)])
+        assert rows_of(backfill(warehouse, inbox), "run_date") == [(SECOND,)]
+    backfill(warehouse, inbox)
+    assert rows_of(warehouse.read("vendas_hist"), "status_pedido", "is_current") == [("entregue", True)]
+    assert rows_of(warehouse.read("overtaken_lines"), "run_date", "status_pedido") == [(FIRST, "atrasado")]

@@ -21,5 +21,9 @@ class MissingValuesError(JobError):
     """A column that must be filled holds nulls."""
 
 
+class OvertakenRunError(JobError):
+    """A later run has staged its feed already, so this one would put stale statuses on top of newer ones."""
+
+
 class ConcurrentWriteError(JobError):
     """Another job committed to the same warehouse first."""

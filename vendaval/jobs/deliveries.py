@@ -1,8 +1,14 @@
 """Applying deliveries one at a time, each as a run of its own on the tables that the one before left."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.errors import OvertakenRunError
 from vendaval.functions.dates import run_time
 from vendaval.jobs import stages
 from vendaval.jobs.runs import Run, stage
@@ -10,17 +16,30 @@ from vendaval.operators.frames import row_counts, stack
 from vendaval.sources.feed import Inbox
 from vendaval.sources.warehouse import Changes, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def backfill(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Apply the inbox's deliveries oldest first, skipping whatever has finished, and return the ``ledger`` of runs."""
     for day in inbox.days():
-        run = Run(warehouse, run_time(day))
-        stages.land_feed(run, inbox.folder(day), inbox.encoding)
-        apply_landed(run)
-        _add_to_ledger(run)
+        with delivery_run(warehouse, day) as run:
+            stages.land_feed(run, inbox.folder(day), inbox.encoding)
+            apply_landed(run)
+            _add_to_ledger(run)
     return warehouse.read("ledger")
 
 
+@contextmanager
+def delivery_run(warehouse: Warehouse, day: date) -> Iterator[Run]:
+    """The run of a day's delivery. One that turns up after a later one goes to ``overtaken_lines``."""
+    run = Run(warehouse, run_time(day))
+    try:
+        yield run
+    except OvertakenRunError as refusal:
+        log.warning("%s", refusal)
+        _set_aside(run)
+
+
 def apply_landed(run: Run) -> None:
     """Take a landed delivery through staging and validation into the history. An empty extract loads nothing."""
     stages.stage_feed(run)
@@ -30,6 +49,11 @@ def apply_landed(run: Run) -> None:
     stages.load_history(run)
 
 
+@stage("set_aside")
+def _set_aside(run: Run) -> Changes:
+    return Changes(append={"overtaken_lines": run.dated(run.saved("land", "feed"))})
+
+
 @stage("ledger")
 def _add_to_ledger(run: Run) -> Changes:
     opened, stored = run.appended("history", "vendas_hist"), run.saved("history", "vendas_hist")

@@ -36,6 +36,11 @@ class Run:
         """Whether this run has completed a stage."""
         return self.warehouse.finished(self.step(stage_name))
 
+    def overtaken_at(self, stage_name: str) -> bool:
+        """Whether a later run of this kind has completed a stage."""
+        prefix, suffix, own = f"{self.kind}/", f"/{stage_name}", self.step(stage_name)
+        return any(step.startswith(prefix) and step.endswith(suffix) and step > own for step in self.warehouse.steps())
+
     def saved(self, stage_name: str, table: str) -> DataFrame:
         """The table that a stage of this run saved, even if later runs have saved theirs since."""
         return self.warehouse.replaced_by(self.step(stage_name), table)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.errors import MissingFeedError
+from vendaval.errors import MissingFeedError, OvertakenRunError
 from vendaval.functions.dates import EXTRACT_DAYS, since_days_before, since_instant_before
 from vendaval.functions.parsing import ISO, DateFormat
 from vendaval.functions.status import DELIVERED, LATE, SYNONYMS
@@ -41,6 +41,8 @@ def land_written_feed(run: Run, feed: Part) -> Changes:
 @stage("stage")
 def stage_feed(run: Run) -> Changes:
     """Upsert the feed's customers into ``clientes_raw`` and append each of its lines to ``vendas_raw``."""
+    if run.overtaken_at("stage"):
+        raise OvertakenRunError(f"The feed of {run.time} came after a later one; give it a new time to load it")
     warehouse = run.warehouse
     lines = staging.number_lines(run.saved("land", "feed"))
     customers = warehouse.write("clientes_raw", staging.upsert_customers(warehouse.read("clientes_raw"), lines))

@@ -95,6 +95,10 @@ class Warehouse:
         settled = (folder.child(part[0]) for folder, part in parts if part and int(part["version"]) <= self._version)
         return [path for path in settled if path not in used]
 
+    def steps(self) -> list[str]:
+        """The names of the steps that have been committed."""
+        return list(self._steps)
+
     def finished(self, step: str) -> bool:
         """Whether a step has been committed."""
         return step in self._steps

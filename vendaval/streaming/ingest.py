@@ -1,16 +1,15 @@
 """Streams that take deliveries in: into the history, into the plain sales table, or through a row-by-row check."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vendaval.functions.dates import run_time
 from vendaval.functions.parsing import typed_fields
 from vendaval.functions.validity import customer_checks, reasons, sale_checks
-from vendaval.jobs.deliveries import apply_landed
-from vendaval.jobs.runs import Run
+from vendaval.jobs.deliveries import apply_landed, delivery_run
 from vendaval.jobs.stages import land_written_feed
 from vendaval.operators.frames import with_columns_once
 from vendaval.operators.keyed import rows_to_insert
@@ -21,6 +20,8 @@ from vendaval.sources.feed import Inbox, as_delivered
 from vendaval.sources.warehouse import Changes, Warehouse
 from vendaval.streaming.follow import follow, recall, start
 
+log = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("run_date", "seq")
 
 
@@ -33,9 +34,11 @@ def ingest_deliveries(warehouse: Warehouse, inbox: Inbox, every: str | None = No
 
     def handle(lines: DataFrame, _: int) -> None:
         for day, feed in warehouse.write_by("feed", parse_feed(as_delivered(lines, dated=True)), "run_date").items():
-            run = Run(warehouse, run_time(date.fromisoformat(day)))
-            land_written_feed(run, feed)
-            apply_landed(run)
+            with delivery_run(warehouse, date.fromisoformat(day)) as run:
+                if run.finished("land"):
+                    log.warning("The delivery of %s was received before; its repeat stays in %s", day, feed.path)
+                land_written_feed(run, feed)
+                apply_landed(run)
 
     return start(warehouse, inbox.stream(), "ingest_deliveries", handle, every)
 
