@@ -14,7 +14,7 @@ from vendaval.functions.status import or_unknown
 from vendaval.operators.keyed import lookup
 from vendaval.session import materialize
 
-# How many of its own sales the mean above a customer, a state or the whole shop is worth.
+# A state's mean counts as this many of a customer's sales, and the overall mean as this many of a state's customers.
 _CUSTOMER_PRIOR_SALES = 0.3
 _STATE_PRIOR_CUSTOMERS = 30.0
 # Decimals add up exactly, so the estimates do not depend on the order of the rows.

@@ -52,6 +52,7 @@ def train(sales: DataFrame) -> PipelineModel:
     counts = sales.groupBy(*_FEATURES, F.col("was_late").cast("double").alias("label")).count()
     # One imaginary sale of each outcome keeps the fit defined when the history has only one kind, or none.
     imaginary = sales.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0) for _ in _FEATURES), "id", F.lit(1))
+    # At most state buckets x weekdays x amount steps x outcomes rows. One partition fixes the order of the float sums.
     cells = counts.union(imaginary).repartition(1).sortWithinPartitions(*counts.columns).persist()
     try:
         total = cells.agg(F.sum("count")).first()[0]

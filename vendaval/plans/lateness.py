@@ -48,7 +48,7 @@ def top_late_customers(orders: DataFrame, size: int = TOP_SIZE, per: str = "nome
 
 
 def late_by_state(orders: DataFrame) -> DataFrame:
-    """`late_orders` per state, with the states' places."""
+    """`late_orders` per state, with the states' places. The window sees only one row per state."""
     most_first = Window.orderBy(F.desc("qtd_atrasos"), "estado")
     return late_counts(orders, "estado").withColumn("place", F.row_number().over(most_first))
 

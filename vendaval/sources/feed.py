@@ -130,6 +130,7 @@ def _number(lines: DataFrame, dated: bool) -> DataFrame:
     lines = materialize(lines.withColumn("_place", F.monotonically_increasing_id()), "feed-lines")
     per = ["run_date"] if dated else []
     splits = lines.groupBy(*per, "_split").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    # One row per split, which is no more than the list of tasks that Spark itself keeps in one place.
     last_seq = F.sum("size").over(Window.partitionBy(*per).orderBy("_split"))
     if dated:
         last_seq += F.unix_date("run_date") * _POSITIONS_PER_DAY
