@@ -82,6 +82,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` the result of several steps, and delete the scratch tables that they made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions at once, so that the last tasks of one do not leave the cluster idle."""
     if len(actions) < 2:
@@ -96,7 +105,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     with _scratch_lock:
         return _single_machine_root().name
