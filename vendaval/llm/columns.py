@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.session import materialize
+
 BLANK = r"\x20\x09-\x0D"
 WORD = rf"[^{BLANK}]+"
 
@@ -43,3 +45,10 @@ def broadcast_if_few(side: DataFrame, keys: int) -> DataFrame:
     Beyond ``spark.vendaval.broadcastKeys`` (a million) the join shuffles both sides, with the same result.
     """
     return F.broadcast(side) if keys <= int(side.sparkSession.conf.get(BROADCAST_KEYS, "1000000")) else side
+
+
+def without_ids(docs: DataFrame, doc_id: str, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not among the distinct ``ids``, a table of one column. Null is an id like any other."""
+    name = working_name("id")
+    unwanted = materialize(ids.toDF(name), "unwanted")
+    return docs.join(broadcast_if_few(unwanted, unwanted.count()), F.col(doc_id).eqNullSafe(F.col(name)), "left_anti")

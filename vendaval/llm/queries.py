@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendaval.llm import mixing, sharding
+from vendaval.llm import decontamination, mixing, sharding, token_files
 from vendaval.llm.columns import or_empty, word_count
+from vendaval.llm.jaccard_join import jaccard_components
+from vendaval.llm.line_dedup import drop_repeated_lines
 from vendaval.llm.pseudonyms import pseudonymize
-from vendaval.session import materialize
+from vendaval.llm.quality import fit_quality_model
+from vendaval.llm.tokenizer import Vocabulary
+from vendaval.session import materialize, scratch_path
 
 SHARDS = 16
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (5, 2, 1), 1.5, 2
@@ -21,6 +25,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies and its number of links, at 0.85 over four-word shingles."""
+    return jaccard_components(read_table(spark, folder, "documents"), width=4, similarity=0.85)
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and return each one's place, length and checksum as read back from them."""
+    path, vocabulary = scratch_path(spark, "tokens"), Vocabulary.load(spark, special_as_text=False)
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary, token_files.Layout(end_id=2))
+    return token_files.read_documents(spark, path)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among sixteen shards, and the shard it would have if a seventeenth were added."""
     content = or_empty("text").cast("binary")
@@ -39,8 +55,27 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonymize(read_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and whether to keep it, from a classifier that is fitted without labels."""
+    docs = read_table(spark, folder, "documents")
+    return fit_quality_model(docs).score(docs).select("doc_id", "keep", "quality_score")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains a benchmark item, copied or paraphrased, and the closest such item."""
+    docs = read_table(spark, folder, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return decontamination.contamination_report(docs, leaks)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document, in at most two epochs."""
     sized = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
     planned = mixing.plan_mix(materialize(sized, "sizes"), mixing.cycled_weights(MIX_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that stand earlier in the corpus in the same or nearly the same words."""
+    cleaned = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
