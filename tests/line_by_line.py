@@ -69,7 +69,7 @@ class Shop:
         self.staged_sales = sorted(read_table(folder, "vendas_raw"), key=lambda sale: sale["id_venda_raw"])
         self.customers = read_table(folder, "clientes")
         self.history = [row | {"origin": ("stored", row["id_venda"])} for row in read_table(folder, "vendas_hist")]
-        self.ledger = []
+        self.ledger, self.decisions = [], defaultdict(list)
         feed = feed or map(typed, read_table(folder, "novas_vendas"))
         feed = sorted(feed, key=lambda line: (line["run_date"], line["seq"]))
         for day, lines in groupby(feed, lambda line: line["run_date"]):
@@ -81,6 +81,10 @@ class Shop:
         people, sales = self.validate(extract)
         customers_before, history_before = len(self.customers), len(self.history)
         closed = self.version(day, sales, self.insert(people))
+        outcomes = {"rejected": extract, "no_change": sales, "versioned": self.history[history_before:]}
+        for fate, rows in outcomes.items():
+            for row in rows:
+                self.decisions[row["id_venda_raw"], fate].append(day)
         inserted, opened = len(self.customers) - customers_before, len(self.history) - history_before
         self.ledger.append((day, len(lines), len(extract), len(sales), inserted, opened, closed, len(self.history)))
 
@@ -153,3 +157,15 @@ class Shop:
             (*row["origin"], *people.get(row["id_cliente"], (None, None)), *(row[name] for name in values))
             for row in self.history
         ]
+
+    def fates(self):
+        """Each feed line with its staging id, what became of it, and when."""
+
+        def fate(sale):
+            for name, which in (("versioned", 0), ("no_change", 0), ("rejected", -1)):
+                if days := self.decisions[sale["id_venda_raw"], name]:
+                    return name, days[which]
+            return "too_old" if sale["data_venda"] else "undated", sale["run_date"]
+
+        lines = (sale for sale in self.staged_sales if "seq" in sale)
+        return [(sale["seq"], sale["run_date"], sale["id_venda"], sale["id_venda_raw"], *fate(sale)) for sale in lines]

@@ -19,13 +19,12 @@ from vendaval.sources.warehouse import Warehouse
 
 SCHEMAS = {**schemas.STORED_TABLES, "novas_vendas": schemas.FEED, "feed_files": schemas.UPLOADS}
 
-# Makes small tables behave like large ones: many partitions, no broadcasts, hot keys and partial rewrites.
+# Makes small tables behave like large ones: many partitions, no broadcasts and hot keys.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.vendaval.hotKeyRows": "12",
-    "spark.vendaval.wholeRewriteFiles": "0",
 }
 
 _ARROW_TYPES = {

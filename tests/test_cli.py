@@ -5,7 +5,6 @@ import pytest
 from tests.support import line, reopened, rows_of, write_csv
 from vendaval import cli
 from vendaval.jobs.transfer import read_published_sales
-from vendaval.schemas import FEED_COLUMNS
 from vendaval.sources.database import Database
 
 
@@ -33,7 +32,8 @@ def test_from_direct_loads_to_a_history(vendaval, warehouse, tmp_path):
     vendaval("repair")
     assert reopened(warehouse).read("vendas_hist").count() == 1
     assert "Ana Lima" in vendaval("show clientes")
-    assert vendaval("export").strip() in vendaval("show")
+    assert "vendas_hist\tfile:" in vendaval("show")
+    assert vendaval("export").split() == warehouse.child("exports/sales").locations("sales_export")
 
 
 def test_publishing_to_a_database(spark, vendaval, tmp_path):
@@ -52,9 +52,10 @@ def test_importing_from_a_database_with_narrower_tables(spark, vendaval, warehou
 
 def test_streams_and_uploads(vendaval, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(status_pedido="concluído")], "latin1")
-    vendaval(f"stream status-changes --inbox {tmp_path}/inbox --encoding latin1 --header {','.join(FEED_COLUMNS)}")
-    vendaval(f"uploads --feed {tmp_path}/inbox --time 2025-10-26T12:00")
-    assert rows_of(reopened(warehouse).read("status_events"), "new_status") == [("entregue",)]
+    vendaval(f"stream status-changes --inbox {tmp_path}/inbox --encoding latin1")
+    vendaval(f"uploads --feed {tmp_path}/inbox --date 2025-10-26")
+    events = warehouse.child("streams/emit_status_changes").read("status_events")
+    assert rows_of(events, "new_status") == [("entregue",)]
     assert rows_of(reopened(warehouse).read("vendas_hist"), "status_pedido") == [("entregue",)]
 
 
@@ -62,4 +63,5 @@ def test_a_report_on_attached_tables_equals_the_query(spark, vendaval, warehouse
     vendaval(f"attach clientes={odd_snapshot}/clientes.parquet vendas={odd_snapshot}/vendas.parquet")
     vendaval("report --date 2025-08-31")
     vendaval(f"query late_by_day --snapshot {odd_snapshot} --output {tmp_path}/result")
-    assert rows_of(reopened(warehouse).read("late_by_day")) == rows_of(spark.read.parquet(f"{tmp_path}/result"))
+    reported = warehouse.child("exports/report").read("late_by_day")
+    assert rows_of(reported) == rows_of(spark.read.parquet(f"{tmp_path}/result"))

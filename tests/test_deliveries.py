@@ -17,9 +17,10 @@ from tests.support import (
     rows_of,
     write_csv,
 )
+from vendaval.errors import AnotherFeedError
 from vendaval.jobs.deliveries import backfill
+from vendaval.jobs.tracing import trace_lines
 from vendaval.queries import loads
-from vendaval.schemas import FEED_COLUMNS
 from vendaval.sources.feed import Inbox
 from vendaval.streaming.ingest import ingest_deliveries
 
@@ -42,12 +43,18 @@ def test_ledger_equals_loading_line_by_line_with_the_plans_of_large_tables(spark
         assert rows_of(loads.backfill_deliveries(spark, odd_snapshot)) == Shop(odd_snapshot).ledger
 
 
+def test_trace_equals_loading_line_by_line(spark, odd_snapshot):
+    trace = loads.trace_feed_lines(spark, odd_snapshot).collect()
+    assert_same_rows([row[:-1] for row in trace], Shop(odd_snapshot).fates())
+    assert all((row.reasons is None) == (row.fate != "rejected") for row in trace)
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     """Sale 1 comes first with a nameless customer, whom the second delivery repairs."""
     write_csv(tmp_path / "inbox" / f"run_date={FIRST}" / "a.csv", [line(nome="", status_pedido="atrasado")])
     write_csv(tmp_path / "inbox" / f"run_date={SECOND}" / "a.csv", [line(id_venda=2), line(data_venda="2025-09-26")])
-    return Inbox(spark, str(tmp_path / "inbox"), columns=FEED_COLUMNS)
+    return Inbox(spark, str(tmp_path / "inbox"))
 
 
 def assert_applied_once(warehouse):
@@ -64,8 +71,10 @@ def test_backfill_goes_on_with_the_first_unfinished_delivery(warehouse, inbox):
     with crashing_at(f"{SECOND}T12:00:00/history"), pytest.raises(Crash):
         backfill(warehouse, inbox)
     ledger = backfill(reopened(warehouse), inbox)
-    assert rows_of(ledger) == [(FIRST, 1, 1, 0, 0, 0, 0, 0), (SECOND, 2, 2, 2, 1, 2, 0, 2)]
+    assert rows_of(ledger) == [(FIRST, 1, 1, 0, 0, 0, 0, 0, 0), (SECOND, 2, 2, 2, 1, 2, 0, 2, 0)]
     assert_applied_once(reopened(warehouse))
+    fates = rows_of(trace_lines(reopened(warehouse)), "id_venda_raw", "fate", "decided_on", "reasons")
+    assert fates == [(1, "versioned", SECOND, None), (2, "versioned", SECOND, None), (3, "too_old", SECOND, None)]
 
 
 def test_stream_survives_a_crash_and_a_repeated_upload(warehouse, inbox, tmp_path):
@@ -78,14 +87,20 @@ def test_stream_survives_a_crash_and_a_repeated_upload(warehouse, inbox, tmp_pat
 
 def test_an_empty_extract_loads_nothing(spark, warehouse, tmp_path):
     write_csv(tmp_path / "old" / f"run_date={FIRST}" / "a.csv", [line(data_venda="2025-01-01")])
-    assert rows_of(backfill(warehouse, Inbox(spark, str(tmp_path / "old")))) == [(FIRST, 1, 0, 0, 0, 0, 0, 0)]
-
-
-def test_a_delivery_that_turns_up_after_a_later_one_is_set_aside(spark, warehouse, tmp_path):
-    inbox = Inbox(spark, str(tmp_path / "mixed"))
-    for day, status in [(SECOND, "concluído"), (FIRST, "atrasado")]:
-        write_csv(tmp_path / "mixed" / f"run_date={day}" / "a.csv", [line(status_pedido=status)])
-        assert rows_of(backfill(warehouse, inbox), "run_date") == [(SECOND,)]
-    backfill(warehouse, inbox)
-    assert rows_of(warehouse.read("vendas_hist"), "status_pedido", "is_current") == [("entregue", True)]
-    assert rows_of(warehouse.read("overtaken_lines"), "run_date", "status_pedido") == [(FIRST, "atrasado")]
+    assert rows_of(backfill(warehouse, Inbox(spark, str(tmp_path / "old")))) == [(FIRST, 1, 0, 0, 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("job", [backfill, lambda *where: ingest_deliveries(*where).awaitTermination()])
+def test_a_further_file_for_a_day_is_staged_and_a_retry_is_not(spark, warehouse, tmp_path, job):
+    inbox, folder = Inbox(spark, str(tmp_path / "inbox")), tmp_path / "inbox" / f"run_date={SECOND}"
+    for files in ({"a.csv": 1, "a_again.csv": 1}, {"b.csv": 2, "a_once_more.csv": 1}):
+        for name, sale in files.items():
+            write_csv(folder / name, [line(id_venda=sale)])
+        job(warehouse, inbox)
+    assert rows_of(warehouse.read("vendas_raw"), "id_venda_raw", "sale_key") == [(1, "1"), (2, "2")]
+    assert rows_of(warehouse.read("vendas_hist"), "sale_key", "valid_from") == [("1", SECOND), ("2", SECOND)]
+    assert rows_of(warehouse.read("ledger"), "run_date", "rows_staged") == [(SECOND, 1)] * 2
+
+    write_csv(folder / "b.csv", [line(id_venda=2, valor_venda="20")])
+    with pytest.raises(AnotherFeedError):
+        backfill(warehouse, inbox)

@@ -9,6 +9,7 @@ from vendaval.queries.catalog import all_queries
 REFUSALS = {
     **dict.fromkeys(["clean_lenient", "clean_strict", "load_append", "load_history"], EmptyInputError),
     **dict.fromkeys(["lenient_run", "weekly_run", "weekly_run_restart", "run_metrics"], MissingFeedError),
+    **dict.fromkeys(["load_run_log", "publish_run_to_database"], MissingFeedError),
 }
 # These have a row for each scheduled delivery and for each rule.
 FIXED_ROWS = {"scan_optional_deliveries": 7, "expectation_suite": 5}

@@ -7,11 +7,13 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, configured, rows_of, table
 from vendaval.errors import JobError
-from vendaval.jobs import reporting
+from vendaval.jobs import reporting, transfer
+from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries import reports
 from vendaval.queries.snapshot import REPORT_DATE, Snapshot
 from vendaval.schemas import STORED_TABLES
@@ -120,6 +122,35 @@ def test_rows_that_repeat_their_key_are_refused(spark, sales):
         replace(Database.embedded(spark), connections=1).append(sales.union(sales), "vendas", "id_venda")
 
 
+def test_synchronizing_writes_only_differences_and_all_or_none(spark):
+    database, schema = Database.embedded(spark), "id bigint, nome string, is_current boolean"
+    before = [(1, "Ana", True), (2, "Rui", True), (3, None, True), (4, "Eva", True), (5, "Only there", True)]
+    after = [(1, "Ana ", True), (2, "Rui", False), (3, None, True), (4, None, True), (6, "Nova", True)]
+    assert database.synchronize({"people": table(spark, schema, *before)}) == {"people": 5}
+
+    database.execute('ALTER TABLE people ADD CONSTRAINT few CHECK ("id" < 6)')
+    with pytest.raises(Py4JJavaError, match="FEW"):
+        database.synchronize({"people": table(spark, schema, *after)})
+    assert rows_of(database.read("people", "id")) == before
+
+    database.execute("ALTER TABLE people DROP CONSTRAINT few")
+    assert [database.synchronize({"people": table(spark, schema, *after)})["people"] for _ in range(2)] == [4, 0]
+    assert rows_of(database.read("people", "id")) == [*after[:4], before[4], after[4]]
+    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
+def test_a_versioned_sales_table_is_imported_as_the_history(spark, warehouse):
+    database = Database.embedded(spark)
+    sales = table(spark, "id_venda bigint, id_venda_raw string", (1, " 7"), (2, " 7"), (3, None))
+    database.append(SALES_HISTORY.bootstrap(sales, REPORT_DATE).drop("sale_key"), "vendas", "id_venda")
+    transfer.import_tables(warehouse, database, ["vendas"])
+    assert warehouse.tables() == ["vendas_hist"]
+    versions = rows_of(SALES_HISTORY.numbered(warehouse.read("vendas_hist")), "id_venda", "sale_key", "version_no")
+    assert versions == [(1, " 7", 1), (2, " 7", 2), (3, None, 1)]
+    with pytest.raises(JobError, match="history already"):
+        transfer.import_tables(warehouse, database, ["vendas"])
+
+
 def test_credentials_stay_out_of_messages(spark):
     # The password is made up for the test.
     assert "senha-falsa" not in repr(Database(spark, "jdbc:postgresql://db.example/loja", {"password": "senha-falsa"}))

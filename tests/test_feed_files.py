@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 
 from tests.support import configured, line, rows_of, write_csv
 from vendaval.errors import MissingColumnsError
+from vendaval.jobs import direct
 from vendaval.schemas import FEED_COLUMNS, TEXT_FIELDS
-from vendaval.sources.feed import QUOTED_LINE_BREAKS, Inbox, read_feed
+from vendaval.sources.feed import Inbox, read_feed
+from vendaval.streaming.ingest import insert_first_seen
 
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -42,17 +44,39 @@ def test_arrival_order_follows_file_names_and_lines(spark, tmp_path, partitions)
 
 def test_one_large_file_is_read_by_many_tasks_if_it_has_no_quoted_line_breaks(spark, tmp_path):
     path = write_csv(tmp_path / "feed.csv", [line(id_venda=sale, nome="Sá, Inês") for sale in range(1, 501)], "latin1")
-    with configured(spark, {QUOTED_LINE_BREAKS: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         feed = read_feed(spark, path, "latin1")
-    assert len(feed.inputFiles()) > 5
+    assert spark.read.parquet(*feed.inputFiles()).select("_split").distinct().count() > 5
     assert rows_of(feed, "seq", "id_venda", "nome") == [(number, number, "Sá, Inês") for number in range(1, 501)]
 
 
-def test_a_file_with_another_header_fails_instead_of_shifting_columns(spark, tmp_path):
-    write_csv(tmp_path / "feed" / "a.csv", [line()])
-    write_csv(tmp_path / "feed" / "b.csv", [line()], columns=sorted(FEED_COLUMNS))
+def test_files_with_different_headers_load_together(spark, tmp_path):
+    headers = {"a": FEED_COLUMNS, "b c": sorted(FEED_COLUMNS), "d": FEED_COLUMNS, "e": ("obs", *FEED_COLUMNS, "nome")}
+    for name, columns in headers.items():
+        write_csv(tmp_path / "feed" / f"{name}.csv", [line(cidade=name)], columns=columns)
+    rows = [row.asDict() for row in read_feed(spark, str(tmp_path / "feed")).orderBy("seq").collect()]
+    assert rows == [{"seq": seq, **line(cidade=name)} for seq, name in enumerate(headers, 1)]
+
+
+# Deliberately broken lines, made up for the test: a comma in a name, a decimal comma, and a line that was cut off.
+@pytest.mark.parametrize(
+    "ragged",
+    [
+        "1,Lima, Ana,ana@x.example,Natal,RN,2,2025-10-20,10.00,pendente",
+        '1,"Ana\nLima",ana@x.example,Natal,RN,2,2025-10-20,80,50,pendente',
+        "1,Ana,ana@x.example,Natal,RN,2",
+    ],
+)
+def test_a_line_with_the_wrong_field_count_stops_batch_and_stream(spark, warehouse, tmp_path, ragged):
+    file = tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv"
+    write_csv(file, [line()])
+    with file.open("a", newline="") as stream:
+        stream.write(f"{ragged}\r\n")
     with pytest.raises(READ_ERRORS, match="FAILED_READ_FILE"):
-        read_feed(spark, str(tmp_path / "feed")).collect()
+        direct.load(warehouse, str(file))
+    with pytest.raises(READ_ERRORS, match="FAILED_READ_FILE"):
+        insert_first_seen(warehouse, Inbox(spark, str(tmp_path / "inbox"))).awaitTermination()
+    assert warehouse.tables() == []
 
 
 def test_a_line_without_its_position_fails(spark, tmp_path):

@@ -6,12 +6,14 @@ from decimal import Decimal
 import pytest
 
 from tests.support import Crash, crashing_at, line, reopened, rows_of, table, write_csv
-from vendaval.errors import EmptyInputError, MissingColumnsError, MissingFeedError
+from vendaval.errors import EmptyInputError, JobError, MissingColumnsError, MissingFeedError, OvertakenRunError
 from vendaval.functions.parsing import KNOWN_DATE_FORMATS
 from vendaval.jobs import direct, history, intake, reporting, suites
+from vendaval.jobs.landing import Feed
 from vendaval.jobs.runs import Run
-from vendaval.jobs.weekly import STAGES, Feed, run_lenient, run_staging, run_weekly
+from vendaval.jobs.weekly import STAGES, run_lenient, run_staging, run_weekly
 from vendaval.operators.expectations import Suite, between
+from vendaval.plans import cleaning
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries.snapshot import REPORT_DATE, Snapshot
 from vendaval.schemas import TEXT_FIELDS
@@ -30,6 +32,10 @@ def test_direct_load_keeps_the_first_line_and_can_be_repeated(warehouse, feed):
         direct.load(warehouse, path)
         assert rows_of(warehouse.read("clientes"), "id_cliente", "nome") == [(1, "Ana Lima")]
         assert rows_of(warehouse.read("vendas"), "id_venda", "status_pedido") == [(1, "atrasado"), (2, "pendente")]
+    assert rows_of(warehouse.read("run_log"), "run_no", "metric", "row_count") == [
+        *[(1, "customers_inserted", 1), (1, "feed_rows", 3), (1, "sales_inserted", 2), (1, "sales_not_loaded", 1)],
+        *[(2, "customers_inserted", 0), (2, "feed_rows", 3), (2, "sales_inserted", 0), (2, "sales_not_loaded", 3)],
+    ]
 
 
 def test_direct_load_checks_the_header_before_any_write(warehouse, tmp_path):
@@ -41,7 +47,8 @@ def test_direct_load_checks_the_header_before_any_write(warehouse, tmp_path):
 def test_direct_job_reports_on_the_stored_tables_without_a_feed(warehouse, feed, tmp_path):
     direct.load(warehouse, feed(line(status_pedido="entregue")).path)
     direct.load_and_report(warehouse, str(tmp_path / "absent.csv"), SUNDAY.date())
-    assert rows_of(reporting.latest_report(warehouse)) == [("top_customers", "1", "Ana Lima", Decimal(10), 1)]
+    report = reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
+    assert rows_of(report) == [("top_customers", "1", "Ana Lima", Decimal(10), 1)]
 
 
 def test_a_missing_feed_is_empty_for_staging_and_an_error_for_the_weekly_job(warehouse, tmp_path):
@@ -76,6 +83,36 @@ def test_a_late_sale_leaves_the_report_once_it_is_delivered(warehouse, feed):
     assert quarantined == [(TUESDAY.date(), "2", "bad_date")]
     assert warehouse.read("run_log").count() == 3 * 11
 
+    reporting.export_reports(warehouse, TUESDAY.date())
+    on_demand = reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
+    assert rows_of(on_demand) == rows_of(reporting.latest_report(warehouse)) != []
+    reporting.export_sales(warehouse)
+    assert rows_of(reporting.read_sales_export(warehouse), "status_pedido") == [("entregue",)]
+
+
+def test_no_run_puts_its_statuses_on_top_of_a_later_one(warehouse, feed):
+    paused = feed(line(status_pedido="atrasado"))
+    run_weekly(warehouse, paused, MONDAY, stop_after="customers")
+    run_weekly(warehouse, feed(line(status_pedido="concluído")), TUESDAY, stop_after="history")
+    with pytest.raises(OvertakenRunError):
+        run_weekly(warehouse, paused, MONDAY)
+    with pytest.raises(OvertakenRunError):
+        run_lenient(warehouse, paused, SUNDAY)
+
+
+def test_every_reject_reason_shows_the_money_that_it_keeps_out(warehouse, feed):
+    lines = (
+        line(nome="", valor_venda="100"),
+        line(nome="", valor_venda="20", status_pedido="cancelado"),
+        line(email="rui@loja.example", valor_venda="-3", status_pedido="cancelado"),
+    )
+    assert rows_of(cleaning.reason_summary(cleaning.rejects(run_staging(warehouse, feed(*lines), SUNDAY)))) == [
+        ("cliente", "bad_name", 1, 2, 120, 1, 100),
+        ("venda", "bad_amount", 1, 1, -3, 0, None),
+        ("venda", "bad_customer", 2, 2, 120, 1, 100),
+        ("venda", "bad_status", 2, 2, 17, 0, None),
+    ]
+
 
 def test_the_weekly_job_survives_a_crash_in_every_stage(warehouse, feed):
     delivery = feed(line(), line(status_pedido="atrasado"), line(id_venda=2, valor_venda="-1"))
@@ -107,6 +144,17 @@ def test_lenient_runs_append_only_their_own_sales_and_go_on_after_a_failed_rule(
     assert rows_of(warehouse.read("vendas"), "id_venda", "status_pedido") == [(1, "em transporte"), (2, "desconhecido")]
     verdicts = rows_of(warehouse.read("expectation_results"), "run_date", "all_success")
     assert verdicts == [(SUNDAY.date(), True)] * 5 + [(MONDAY.date(), False)] * 3
+    assert dict(rows_of(warehouse.read("run_log").where("run_no = 2"), "metric", "row_count")) == {
+        "feed_rows": 2,
+        "raw_customers_inserted": 1,
+        "raw_customers_updated": 1,
+        "sales_unlinked": 1,
+        "extract_rows": 3,
+        "rules_failed": 1,
+        "customers_inserted": 0,
+        "sales_inserted": 1,
+        "sales_not_loaded": 1,
+    }
 
 
 def test_the_date_gate_writes_nothing_of_a_refused_delivery(spark, warehouse):
@@ -140,7 +188,9 @@ def test_merged_versions_get_unused_ids_and_a_batch_is_merged_once(spark, odd_sn
 
 def test_a_bootstrapped_history_starts_on_its_day(spark, odd_snapshot):
     tables = Snapshot(spark, odd_snapshot)
-    versions = history.bootstrap_history(tables.warehouse(), REPORT_DATE)
+    with pytest.raises(JobError, match="history already"):
+        history.bootstrap_history(tables.warehouse(), REPORT_DATE)
+    versions = history.bootstrap_history(tables.warehouse(["vendas"]), REPORT_DATE)
     assert rows_of(SALES_HISTORY.as_of(versions, REPORT_DATE), *tables["vendas"].columns) == rows_of(tables["vendas"])
     assert SALES_HISTORY.as_of(versions, date(2025, 8, 30)).isEmpty()
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, read_table, rows_of, run_sql, write_snapshot
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, read_table, rows_of, run_sql, table, write_snapshot
 from vendaval.models import amounts, forecast, late_risk
 from vendaval.queries import predictions
 from vendaval.queries.predictions import FIRST_HOLDOUT_DAY, FORECAST_DAY
@@ -99,6 +99,16 @@ def test_forecast_covers_every_state_and_ignores_later_sales(spark, odd_snapshot
     assert [row[3] for row in rows_of(blind)] == [row[3] for row in days]
 
 
+def test_forecast_gives_weight_to_late_orders_of_any_age(spark):
+    customers = table(spark, "id_cliente bigint, estado string", (1, "RN"), (2, "PE"))
+    late = [(1, FORECAST_DAY - timedelta(age), "atrasado") for age in range(300)]
+    schema = "id_cliente bigint, data_venda date, status_pedido string"
+    sales = table(spark, schema, *late, (2, FORECAST_DAY - timedelta(200), "atrasado"))
+    days = forecast.forecast_late_orders(customers, sales, FORECAST_DAY)
+    totals = dict(days.groupBy("estado").sum("forecast_count").collect())
+    assert totals["RN"] == pytest.approx(14, rel=0.05) and 0 < totals["PE"] < 0.1
+
+
 def test_outlook_equals_a_day_by_day_count(spark, snapshot):
     states = {row["id_cliente"]: row["estado"] for row in read_table(snapshot, "clientes")}
     standing = {}

@@ -3,15 +3,24 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE, configured, line, write_csv
+from vendaval.jobs import reporting, stages
+from vendaval.jobs.landing import Feed
+from vendaval.jobs.runs import Run
+from vendaval.jobs.weekly import run_weekly
 from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_by_position
+from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries import audits, history, reports
+from vendaval.queries.snapshot import Snapshot
+from vendaval.sources.warehouse import Warehouse
+from vendaval.streaming.memory import recall
 
 
 def plan_of(result: DataFrame) -> str:
@@ -29,6 +38,45 @@ def test_report_filters_and_columns_reach_the_scan(spark, odd_snapshot):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_the_extract_and_the_reports_skip_the_months_before_their_windows(spark, odd_snapshot, warehouse):
+    for name in ("vendas_raw", *reporting.SALES_TABLES):
+        warehouse.save(name, Snapshot(spark, odd_snapshot)[name])
+    run = Run(warehouse, datetime(2025, 10, 26, 12))
+    reported = (reporting.reported_sales(warehouse, name, run.day) for name in reporting.SALES_TABLES)
+    for window in (stages.recently_staged(run), *reported):
+        assert re.search(r"PartitionFilters: \[[^]]*sale_month#\d+ >= 202509", plan_of(window))
+
+
+def test_reports_on_the_history_filter_before_they_shuffle(spark, odd_snapshot):
+    as_known = plan_of(reports.weekly_top_customers_as_known(spark, odd_snapshot))
+    assert "GreaterThanOrEqual(data_venda,2025-06-22)" in as_known and "GreaterThan(valid_to,2025-06-29)" in as_known
+    assert "LessThan(data_venda,2025-08-01)" in plan_of(reports.open_order_aging(spark, odd_snapshot))
+
+
+def test_a_stream_reads_only_the_ids_of_its_batch_from_its_memory(spark, odd_snapshot):
+    plan = plan_of(recall(Snapshot(spark, odd_snapshot)["vendas"], spark.range(40, 50).toDF("id_venda")))
+    assert "GreaterThanOrEqual(id_venda,40), LessThanOrEqual(id_venda,49)" in plan
+
+
+def test_a_history_load_shuffles_as_much_whatever_the_size_of_the_history(spark, tmp_path):
+    def shuffled_so_far() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary(context.env().executorId()).totalShuffleWrite()
+
+    def shuffled_by_a_load(versions: int) -> int:
+        warehouse = Warehouse(spark, str(tmp_path / str(versions)))
+        stored = spark.range(versions).selectExpr("id AS id_venda", "string(id) AS sale_key", "DATE '2025-10-20' data_venda")
+        warehouse.save("vendas_hist", SALES_HISTORY.bootstrap(stored, date(2025, 10, 21)))
+        feed = Feed(write_csv(tmp_path / "feed.csv", [line(id_venda=sale) for sale in range(50)]))
+        run = run_weekly(warehouse, feed, datetime(2025, 10, 26, 12), stop_after="customers")
+        before = shuffled_so_far()
+        stages.load_history(run)
+        return shuffled_so_far() - before
+
+    assert 0 < shuffled_by_a_load(200_000) < 1.2 * shuffled_by_a_load(10_000)
+
+
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, odd_snapshot):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.top_customers_by_state(spark, odd_snapshot)))
 

@@ -1,13 +1,17 @@
 """Streams lose and repeat nothing, wherever they are interrupted and however deliveries are batched."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import crashing_at, line, reopened, rows_of, write_csv
 from vendaval.queries.snapshot import Snapshot
-from vendaval.schemas import FEED_COLUMNS
 from vendaval.sources.feed import Inbox
 from vendaval.streaming import ingest, live_reports, settlement
+from vendaval.streaming.follow import output_of
+from vendaval.streaming.memory import compact_memories
 
 
 @pytest.mark.parametrize(
@@ -18,7 +22,7 @@ from vendaval.streaming import ingest, live_reports, settlement
         (live_reports.emit_status_changes, ["status_events"], False),
         (live_reports.count_late_by_day, ["daily_counts"], True),
         (live_reports.total_weekly_revenue, ["weekly_revenue"], False),
-        (settlement.settle_days, ["settled_days"], False),
+        (settlement.settle_days, ["settled_days", "late_corrections"], False),
     ],
 )
 def test_one_at_a_time_with_crashes_equals_all_at_once(spark, odd_snapshot, start, outputs, newest_first):
@@ -26,12 +30,14 @@ def test_one_at_a_time_with_crashes_equals_all_at_once(spark, odd_snapshot, star
     archive, smooth, troubled = tables.inbox(), tables.warehouse(), tables.warehouse()
     start(smooth, archive).awaitTermination()
 
-    inbox = Inbox(spark, f"{archive.path}-again")
+    inbox = replace(archive, path=f"{archive.path}-again")
     for number, day in enumerate(sorted(archive.days(), reverse=newest_first)):
         inbox.receive(archive, [day])
         with crashing_at(start.__name__, committed=number % 2 == 0), pytest.raises(StreamingQueryException):
             start(reopened(troubled), inbox).awaitTermination()
         start(reopened(troubled), inbox).awaitTermination()
+    if start is not ingest.insert_first_seen:
+        smooth, troubled = output_of(smooth, start), output_of(troubled, start)
     for name in outputs:
         assert rows_of(reopened(troubled).read(name)) == rows_of(smooth.read(name))
 
@@ -41,21 +47,60 @@ def test_a_running_stream_picks_up_deliveries_without_positions(spark, warehouse
     for day, sent in statuses.items():
         write_csv(tmp_path / "sender" / f"run_date={day}" / "feed.csv", [line(status_pedido=each) for each in sent])
     (tmp_path / "inbox").mkdir()
-    sender, inbox = Inbox(spark, str(tmp_path / "sender")), Inbox(spark, str(tmp_path / "inbox"), columns=FEED_COLUMNS)
+    sender, inbox = Inbox(spark, str(tmp_path / "sender")), Inbox(spark, str(tmp_path / "inbox"))
 
     stream, seen = live_reports.count_late_by_day(warehouse, inbox, every="200 milliseconds"), []
     try:
         for day in sender.days():
             inbox.receive(sender, [day])
             stream.processAllAvailable()
-            seen += rows_of(reopened(warehouse).read("daily_counts"), "sale_count", "qtd_atrasos")
+            output = output_of(warehouse, live_reports.count_late_by_day)
+            seen += rows_of(output.read("daily_counts"), "sale_count", "qtd_atrasos")
     finally:
         stream.stop()
     assert seen == [(1, 1), (1, 0)]
+    assert output.read("sale_states").count() == 2
+    compact_memories(output)
+    assert rows_of(output.read("sale_states"), "id_venda", "state.late") == [(1, False)]
+
+
+def test_streams_run_side_by_side_on_one_warehouse(spark, warehouse, tmp_path):
+    write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(status_pedido="atrasado")])
+    starts = (live_reports.emit_status_changes, live_reports.count_late_by_day, ingest.insert_first_seen)
+    for stream in [start(reopened(warehouse), Inbox(spark, str(tmp_path / "inbox"))) for start in starts]:
+        stream.awaitTermination()
+    assert output_of(warehouse, starts[0]).read("status_events").count() == 1
+    assert output_of(warehouse, starts[1]).read("daily_counts").count() == 1
+    assert reopened(warehouse).read("vendas").count() == 1
+
+
+def test_a_sale_settles_once_however_its_date_changes(spark, warehouse, tmp_path):
+    def sale(number, day, status="atrasado"):
+        return line(id_venda=number, data_venda=f"2025-{day}", status_pedido=status, valor_venda="100")
+
+    deliveries = {
+        "09-14": [sale(1, "09-10"), sale(2, "09-15"), sale(3, "09-12")],
+        "09-21": [sale(1, "09-11", "concluído")],
+        "10-26": [sale(3, "10-20", "concluído")],
+        "09-28": [sale(4, "09-13"), sale(5, "09-27")],
+    }
+    for days in (["09-14"], ["09-21", "10-26"], ["09-28"]):
+        for day in days:
+            write_csv(tmp_path / "inbox" / f"run_date=2025-{day}" / "feed.csv", deliveries[day])
+        settlement.settle_days(warehouse, Inbox(spark, str(tmp_path / "inbox"))).awaitTermination()
+    books = output_of(warehouse, settlement.settle_days)
+    assert rows_of(books.read("settled_days")) == [
+        (date(2025, 9, 11), "entregue", 1, 100),
+        (date(2025, 9, 12), "atrasado", 1, 100),
+        (date(2025, 9, 15), "atrasado", 1, 100),
+    ]
+    assert rows_of(books.read("open_days"), "data_venda", "sale_count") == [(date(2025, 9, 27), 1)]
+    assert rows_of(books.read("late_corrections"), "id_venda") == [(3,), (4,)]
 
 
 def test_rejected_lines_keep_their_original_text(spark, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "run_date=2025-10-26" / "feed.csv", [line(data_venda="ontem", valor_venda="1,50")])
-    ingest.route_lines(warehouse, Inbox(spark, str(tmp_path / "inbox"), columns=FEED_COLUMNS)).awaitTermination()
-    rejected = rows_of(warehouse.read("rejected_lines"), "original.data_venda", "original.valor_venda", "reasons")
+    ingest.route_lines(warehouse, Inbox(spark, str(tmp_path / "inbox"))).awaitTermination()
+    output = output_of(warehouse, ingest.route_lines)
+    rejected = rows_of(output.read("rejected_lines"), "original.data_venda", "original.valor_venda", "reasons")
     assert rejected == [("ontem", "1,50", "bad_date,bad_amount")]

@@ -10,7 +10,6 @@ from tests.line_by_line import DETAILS, STATUSES, Shop, fold, strip, typed
 from tests.support import assert_same_rows, line, read_table, rows_of, write_csv
 from vendaval.jobs.intake import ingest_uploads
 from vendaval.queries import feeds, loads
-from vendaval.queries.snapshot import LAST_DELIVERY
 from vendaval.schemas import FEED_COLUMNS, SOURCE_IDS, TEXT_FIELDS
 from vendaval.sources.uploads import check_headers, read_upload_folder
 
@@ -42,7 +41,7 @@ def test_records(spark, snapshot, files):
 
 def test_loading_uploads_equals_loading_their_records_line_by_line(spark, snapshot, files):
     feed = [
-        record | {"run_date": LAST_DELIVERY, "seq": (file_id, record["record_no"])}
+        record | {"run_date": upload["run_date"], "seq": (file_id, record["record_no"])}
         for file_id, upload in files.items()
         for record in typed_records(upload)
     ]

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, configured, reopened, rows_of, table
+from tests.support import reopened, rows_of, table
 from vendaval import session
 from vendaval.errors import ConcurrentWriteError
-from vendaval.jobs.history import adding_versions
+from vendaval.jobs.history import adding_versions, known_versions
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.sources.warehouse import Changes, Warehouse
 
@@ -46,7 +46,7 @@ def test_replaced_parts_are_listed_as_unused_but_not_those_being_written(spark,
     parts = warehouse.write_by("numbers", spark.range(4).withColumn("large", F.col("id") > 1), "large")
     warehouse.commit("split", Changes(replace={"numbers": parts["true"]}))
     warehouse.write("numbers", spark.range(1))
-    assert warehouse.unused_paths() == replaced
+    assert warehouse.unused_paths() == [*replaced, parts["false"].path]
     assert rows_of(warehouse.read("numbers")) == [(2,), (3,)]
 
 
@@ -77,25 +77,34 @@ def test_a_partitioned_table_can_be_attached_and_appended_to(spark, warehouse, t
     assert rows_of(warehouse.read("clientes"), "id_cliente", "estado") == [(1, "RN"), (2, "PE"), (3, "BA")]
 
 
-def test_a_load_rewrites_only_the_files_with_a_version_to_close(spark, tmp_path):
+def test_a_load_swaps_only_the_months_with_a_version_to_close(spark, tmp_path):
     def versions(first_id: int, keys: range, day: int):
-        rows = spark.range(keys.start, keys.stop, 1, 4).select(
-            (F.col("id") + first_id).alias("id_venda"), F.col("id").cast("string").alias("sale_key")
+        rows = spark.range(keys.start, keys.stop, 1, 8).select(
+            (F.col("id") + first_id).alias("id_venda"),
+            F.col("id").cast("string").alias("sale_key"),
+            F.when(F.col("id") > 0, F.date_add(F.lit(date(2024, 10, 1)), F.col("id").cast("int"))).alias("data_venda"),
         )
         return SALES_HISTORY.bootstrap(rows, date(2025, 1, day))
 
     warehouse = Warehouse(spark, str(tmp_path / "depósito 100% novo"))
-    warehouse.commit("old", Changes(append={"vendas_hist": versions(0, range(40), 1)}))
-    warehouse.commit("recent", Changes(append={"vendas_hist": versions(0, range(40, 80), 2)}))
-    before = set(warehouse.read("vendas_hist").inputFiles())
-    with configured(spark, AS_IF_LARGE):
-        for day in (3, 4):
-            warehouse.commit("load", adding_versions(warehouse, versions(day * 100, range(78, 82), day)))
+    warehouse.save("vendas_hist", versions(0, range(80), 1))
+    (stored,) = warehouse.locations("vendas_hist")
+    for day in (3, 4):
+        opened = versions(day * 100, range(78, 82), day)
+        warehouse.commit("load", adding_versions(warehouse, known_versions(warehouse, opened), opened))
 
     history = reopened(warehouse).read("vendas_hist")
-    assert len(before - set(history.inputFiles())) == 1
-    assert history.count() == 88
-    assert SALES_HISTORY.audit(history).isEmpty()
+    assert history.count() == 88 and SALES_HISTORY.audit(history).isEmpty()
+    *kept, closed, added = warehouse.locations("vendas_hist")
+    assert kept == [f"{stored}/sale_month={month}" for month in (0, 202410, 202411)]
+    assert f"{stored}/sale_month=202412" in warehouse.unused_paths() and not {closed, added} & {*warehouse.unused_paths()}
+
+
+def test_a_commit_file_grows_neither_with_files_nor_with_earlier_steps(spark, warehouse):
+    for files in (1, 40):
+        warehouse.save("numbers", spark.range(0, 40, 1, files))
+    commits = Path(warehouse.root.child("commits").removeprefix("file:")).glob("*.json")
+    assert len({file.stat().st_size for file in commits}) == 1
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder_and_only_they_are_removed(spark, tmp_path, monkeypatch):

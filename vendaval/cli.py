@@ -8,15 +8,17 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from vendaval.errors import JobError
 from vendaval.functions.parsing import KNOWN_DATE_FORMATS
-from vendaval.jobs import deliveries, direct, history, intake, reporting, transfer, weekly
+from vendaval.jobs import customers, deliveries, direct, history, intake, recovery, reporting, tracing, transfer, weekly
+from vendaval.jobs.landing import Feed
 from vendaval.queries.catalog import all_queries
-from vendaval.schemas import STORED_TABLES
+from vendaval.schemas import FEED_COLUMNS, STORED_TABLES
 from vendaval.session import build_session, remove_scratch
 from vendaval.sources.database import Database
-from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
+from vendaval.sources.feed import Inbox
 from vendaval.sources.uploads import read_upload_folder
 from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming import ingest, live_reports, settlement
@@ -44,6 +46,7 @@ _OPTIONS = {
     "--user": {},
     "--password-variable": {"metavar": "NAME", "help": "the environment variable that holds the password"},
     "--output": {"help": "a folder for the result"},
+    "--sales-table": {"choices": reporting.SALES_TABLES, "help": "the one that was written last unless given"},
 }
 
 
@@ -66,19 +69,24 @@ def build_parser() -> argparse.ArgumentParser:
     main_job = command("weekly", "stage, validate, version and report", *run)
     main_job.add_argument("--stop-after", choices=weekly.STAGES, default=weekly.STAGES[-1])
     command("backfill", "apply every unfinished delivery, oldest first", "--warehouse", "--inbox", "--encoding")
+    command("redo", "replace a day's delivery by a corrected one", *run[:-1], "--date")
+    command("admit", "apply the deliveries that were set aside, in their place in time", "--warehouse")
+    command("trace", "record what became of every delivered line", "--warehouse")
     stream = command("stream", "follow an inbox", "--warehouse", "--inbox", "--encoding")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--header", default=",".join(NUMBERED_COLUMNS), help="the files' columns, in order")
+    stream.add_argument("--header", default=",".join(FEED_COLUMNS), help="the files' columns, in order")
     stream.add_argument("--every", help='keep running and look this often, as in "10 minutes"')
-    uploads = command("uploads", "load branch uploads with differing headers", "--warehouse", "--feed", "--time")
+    uploads = command("uploads", "load branch uploads with differing headers", "--warehouse", "--feed", "--date")
     uploads.add_argument("--encoding", help="detected per file unless given")
-    command("report", "export the weekly report from the plain tables", "--warehouse", "--date", "--output")
-    command("export", "export all sales as sorted CSV", "--warehouse")
+    command("report", "export the weekly report without loading", "--warehouse", "--date", "--output", "--sales-table")
+    command("export", "export all current sales as sorted CSV", "--warehouse", "--output", "--sales-table")
     database = ("--warehouse", "--url", "--user", "--password-variable")
-    command("publish", "append the curated customers and sales to a SQL database", *database)
+    publish = command("publish", "bring a SQL database up to date with the stored tables", *database)
+    publish.add_argument("--tables", nargs="+", choices=STORED_TABLES, default=())
     take_over = command("import", "replace tables with those of a SQL database", *database)
     take_over.add_argument("--tables", nargs="+", choices=STORED_TABLES, default=transfer.CURATED)
     command("deduplicate", "remove copies from the plain sales table", "--warehouse")
+    command("merge-customers", "file near-duplicate customers under one id", "--warehouse")
     command("bootstrap", "start the history from the plain sales table", "--warehouse", "--date")
     command("compact", "shrink the history", "--warehouse")
     command("repair", "close the history's gaps and overlaps", "--warehouse")
@@ -113,21 +121,30 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
             weekly.run_weekly(warehouse, _feed(args), args.time, args.stop_after)
         case "backfill":
             deliveries.backfill(warehouse, Inbox(spark, args.inbox, args.encoding)).orderBy("run_date").show(1000)
+        case "redo":
+            recovery.redo_delivery(warehouse, args.date, _feed(args))
+        case "admit":
+            recovery.admit_overtaken(warehouse)
+        case "trace":
+            tracing.trace_lines(warehouse).groupBy("fate").count().show()
         case "stream":
             inbox = Inbox(spark, args.inbox, args.encoding, args.header.split(","))
             STREAMS[args.name](warehouse, inbox, args.every).awaitTermination()
         case "uploads":
-            intake.load_uploads(warehouse, read_upload_folder(spark, args.feed, args.encoding), args.time)
+            files = read_upload_folder(spark, args.feed, args.encoding)
+            intake.load_uploads(warehouse, files.withColumn("run_date", F.lit(args.date)))
         case "report":
-            _print_paths(reporting.export_reports(warehouse, args.date, args.output))
+            _print_paths(reporting.export_reports(warehouse, args.date, args.output, args.sales_table))
         case "export":
-            print(reporting.export_sales(warehouse))
+            print(reporting.export_sales(warehouse, args.output, args.sales_table))
         case "publish":
-            transfer.publish_tables(warehouse, _database(spark, args))
+            transfer.publish_tables(warehouse, _database(spark, args), args.tables)
         case "import":
             transfer.import_tables(warehouse, _database(spark, args), args.tables)
         case "deduplicate":
             direct.remove_duplicate_sales(warehouse)
+        case "merge-customers":
+            customers.merge_duplicates(warehouse)
         case "bootstrap":
             history.bootstrap_history(warehouse, args.date)
         case "compact":
@@ -161,8 +178,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _feed(args: argparse.Namespace) -> weekly.Feed:
-    return weekly.Feed(args.feed, args.encoding, [DATE_FORMATS[name] for name in args.date_formats])
+def _feed(args: argparse.Namespace) -> Feed:
+    return Feed(args.feed, args.encoding, [DATE_FORMATS[name] for name in args.date_formats])
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:

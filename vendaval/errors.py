@@ -25,5 +25,9 @@ class OvertakenRunError(JobError):
     """A later run has staged its feed already, so this one would put stale statuses on top of newer ones."""
 
 
+class AnotherFeedError(JobError):
+    """A run that has its feed was given another one, which only a redo may put in its place."""
+
+
 class ConcurrentWriteError(JobError):
     """Another job committed to the same warehouse first."""

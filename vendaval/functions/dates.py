@@ -26,14 +26,18 @@ def since_days_before(day: Column | str, report_date: Column | date, days: int)
     return as_column(day) >= F.date_sub(F.lit(report_date), days)
 
 
+def first_day_within(now: datetime, days: int = EXTRACT_DAYS) -> date:
+    """The first day that begins no earlier than ``days`` before ``now``."""
+    start = now - timedelta(days)
+    return start.date() if start.time() == time.min else start.date() + timedelta(1)
+
+
 def since_instant_before(day: Column | str, now: datetime, days: int = EXTRACT_DAYS) -> Column:
-    """The extract's window: days that begin no earlier than ``days`` before ``now``, with no upper bound.
+    """The extract's window: from `first_day_within` on, with no upper bound.
 
     The bound is worked out as a date, so the filter reaches the Parquet scan and no time zone is involved.
     """
-    start = now - timedelta(days)
-    first_day = start.date() if start.time() == time.min else start.date() + timedelta(1)
-    return as_column(day) >= F.lit(first_day)
+    return as_column(day) >= F.lit(first_day_within(now, days))
 
 
 def arrived_in_time(day: Column | str, run_date: Column | str, days: int = EXTRACT_DAYS) -> Column:
@@ -51,6 +55,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """The day's year and month as one number such as 202510, or 0 if there is no day."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def days_between(first: Column | str, last: Column | str) -> Column:
     """The array of days from ``first`` to ``last``, both included; null if ``last`` comes before ``first``."""
     span = F.datediff(last, first)

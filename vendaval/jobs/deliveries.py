@@ -1,57 +1,117 @@
-"""Applying deliveries one at a time, each as a run of its own on the tables that the one before left."""
+"""Applying deliveries one at a time, each as a run of its own on the tables that the one before left.
+
+A file is recognised by its content. One that its day has had before is a retry and is ignored. Any other file is
+applied, as a further run if its day has had one, or is set aside if a later day has been applied meanwhile.
+"""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.errors import OvertakenRunError
+from vendaval.errors import AnotherFeedError
 from vendaval.functions.dates import run_time
 from vendaval.jobs import stages
-from vendaval.jobs.runs import Run, stage
-from vendaval.operators.frames import row_counts, stack
-from vendaval.sources.feed import Inbox
-from vendaval.sources.warehouse import Changes, Warehouse
+from vendaval.jobs.landing import Feed, land_written_feed, synonyms_of
+from vendaval.jobs.runs import FinishedStage, Run, finished_stages, stage
+from vendaval.operators.frames import empty_table, row_counts, stack
+from vendaval.session import scratch_scope
+from vendaval.sources.feed import Inbox, file_digests
+from vendaval.sources.files import Folder
+from vendaval.sources.warehouse import Changes, Part, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The kinds of run that take a landed feed into the history.
+DELIVERY_KINDS = ("weekly", "uploads")
+
+_LAST_STAGES = ("ledger", "set_aside", "metrics")
+
 
 def backfill(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
-    """Apply the inbox's deliveries oldest first, skipping whatever has finished, and return the ``ledger`` of runs."""
+    """Apply the inbox's deliveries oldest first, and return the ``ledger`` of runs.
+
+    A folder that has not changed since it was applied is not read again. One whose files were replaced is refused.
+    """
+    apply_pending(warehouse)
     for day in inbox.days():
-        with delivery_run(warehouse, day) as run:
-            stages.land_feed(run, inbox.folder(day), inbox.encoding)
-            apply_landed(run)
-            _add_to_ledger(run)
+        step, stamp = f"inbox/{day}", Folder(warehouse.spark, inbox.folder(day)).stamp()
+        if warehouse.note(step) != stamp:
+            with scratch_scope(warehouse.spark):
+                lines = warehouse.write("feed", Feed(inbox.folder(day), inbox.encoding).lines(warehouse.spark))
+            deliver(warehouse, day, lines, whole_day=True)
+            warehouse.commit(step, Changes(note=stamp))
     return warehouse.read("ledger")
 
 
-@contextmanager
-def delivery_run(warehouse: Warehouse, day: date) -> Iterator[Run]:
-    """The run of a day's delivery. One that turns up after a later one goes to ``overtaken_lines``."""
-    run = Run(warehouse, run_time(day))
-    try:
-        yield run
-    except OvertakenRunError as refusal:
-        log.warning("%s", refusal)
-        _set_aside(run)
+def deliver(warehouse: Warehouse, day: date, lines: Part, kind: str = "weekly", *, whole_day: bool = False) -> None:
+    """Apply those files of a written, traced feed that are new to ``day``.
+
+    If the feed is the ``whole_day``, it has to extend what the day has had and may not take its place.
+    """
+    earlier = landings(warehouse, day, kind, withdrawn_too=True)
+    if new := _new_files(warehouse, lines, [landed.step.replace["feed"] for landed in earlier], whole_day):
+        time = max([run_time(day), *(landed.run.time + timedelta(seconds=1) for landed in earlier)])
+        land_written_feed(Run(warehouse, time, kind), new)
+    else:
+        log.info("The delivery of %s holds nothing that was not received before", day)
+    apply_pending(warehouse)
+
 
+def landings(warehouse: Warehouse, day: date, kind: str, *, withdrawn_too: bool = False) -> list[FinishedStage]:
+    """The feeds of one kind that have been landed for a day."""
+    stages_done = finished_stages(warehouse, withdrawn_too=withdrawn_too)
+    return [done for done in stages_done if (done.stage, done.run.day, done.run.kind) == ("land", day, kind)]
 
-def apply_landed(run: Run) -> None:
-    """Take a landed delivery through staging and validation into the history. An empty extract loads nothing."""
-    stages.stage_feed(run)
-    stages.extract(run)
-    stages.clean_strictly(run, allow_empty=True)
-    stages.load_customers(run)
-    stages.load_history(run)
+
+def apply_pending(warehouse: Warehouse) -> None:
+    """Take every landed, unfinished delivery through staging and validation into the history, oldest day first."""
+    done = finished_stages(warehouse)
+    over = {each.run for each in done if each.stage in _LAST_STAGES}
+    landed = (each.run for each in done if each.stage == "land" and each.run.kind in DELIVERY_KINDS)
+    for run in sorted((run for run in landed if run not in over), key=lambda run: run.time):
+        if not run.finished("stage") and run.overtaken_at("stage"):
+            log.warning("The delivery of %s came after a later one and is set aside", run.day)
+            _set_aside(run)
+        elif run.finished("history") or not run.overtaken_at("history"):
+            stages.stage_feed(run)
+            stages.extract(run)
+            stages.clean_strictly(run, synonyms_of(run), allow_empty=True)
+            stages.load_customers(run)
+            stages.load_history(run)
+            _add_to_ledger(run)
+
+
+def _new_files(warehouse: Warehouse, part: Part, earlier: list[Part], whole_day: bool) -> Part | None:
+    lines = warehouse.read_part(part)
+    received = stack(
+        empty_table(warehouse.spark, "source_file string, digest string"),
+        *(file_digests(warehouse.read_part(each)) for each in earlier),
+    )
+    files = file_digests(lines)
+    for column, flag in (("digest", "known_content"), ("source_file", "known_name")):
+        files = files.join(received.select(column, F.lit(True).alias(flag)).distinct(), column, "left")
+    is_new = F.col("known_content").isNull()
+    total, new, known, overwritten = files.agg(
+        F.count("*"),
+        F.count_distinct(F.when(is_new, F.col("digest"))),
+        F.count("known_content"),
+        F.count_if(is_new & F.col("known_name")),
+    ).first()
+    if overwritten or (whole_day and earlier and new and not known):
+        raise AnotherFeedError("Files that were applied have been replaced by others; redo their day to load these")
+    if new == total:
+        return part if new or not earlier else None
+    first_copies = files.where(is_new).groupBy("digest").agg(F.min("source_file").alias("source_file"))
+    return warehouse.write("feed", lines.join(first_copies, "source_file", "left_semi")) if new else None
 
 
 @stage("set_aside")
 def _set_aside(run: Run) -> Changes:
-    return Changes(append={"overtaken_lines": run.dated(run.saved("land", "feed"))})
+    lines = run.saved("land", "feed")
+    counts = row_counts({"lines_set_aside": lines, "history_rows": run.warehouse.read("vendas_hist")})
+    return Changes(append={"overtaken_lines": run.dated(lines), "ledger": _ledger_row(run, counts)})
 
 
 @stage("ledger")
@@ -68,4 +128,8 @@ def _add_to_ledger(run: Run) -> Changes:
             "history_rows": run.warehouse.after(run.step("history")).read("vendas_hist"),
         }
     )
-    return Changes(append={"ledger": run.dated(counts)})
+    return Changes(append={"ledger": _ledger_row(run, counts)})
+
+
+def _ledger_row(run: Run, counts: DataFrame) -> DataFrame:
+    return stack(run.warehouse.read("ledger").limit(0), run.dated(counts)).fillna(0)

@@ -2,49 +2,60 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from vendaval.jobs.reporting import export_reports
+from vendaval.jobs.run_log import log_entries
 from vendaval.operators.keyed import collapse_copies, removed_copies
 from vendaval.plans import loading
 from vendaval.plans.feed import parse_feed
 from vendaval.schemas import FEED_COLUMNS
+from vendaval.session import in_parallel, materialize, scratch_scope
 from vendaval.sources.feed import is_delivered, read_feed
 from vendaval.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
-_TABLES = ("clientes", "vendas")
+_ABSENT_ROWS = {"clientes": loading.absent_customers, "vendas": loading.absent_sales}
 
 
-def load(warehouse: Warehouse, feed_path: str) -> dict[str, DataFrame]:
+def load(warehouse: Warehouse, feed_path: str, run_date: date | None = None) -> dict[str, DataFrame]:
     """Insert the customers and sales of a UTF-8 feed whose ids are absent, into both tables or neither.
 
-    Returns the inserted rows by table. The feed must have all nine columns. A missing feed changes nothing, and neither
-    does loading a feed twice.
+    Returns the inserted rows by table, and logs their counts under ``run_date``. The feed must have all nine columns.
+    A missing feed changes nothing, and loading a feed twice inserts nothing.
     """
-    if not is_delivered(warehouse.spark, feed_path):
+    spark = warehouse.spark
+    if not is_delivered(spark, feed_path):
         log.warning("No feed at %s; the tables stay as they are", feed_path)
-        return {table: warehouse.read(table).limit(0) for table in _TABLES}
-    feed = parse_feed(read_feed(warehouse.spark, feed_path, required=FEED_COLUMNS))
-    absent = {
-        "clientes": loading.absent_customers(warehouse.read("clientes"), feed),
-        "vendas": loading.absent_sales(warehouse.read("vendas"), feed),
-    }
-    warehouse.commit("direct_load", Changes(append=absent))
-    return {table: warehouse.appended_by("direct_load", table) for table in _TABLES}
+        return {table: warehouse.read(table).limit(0) for table in _ABSENT_ROWS}
+    with scratch_scope(spark):
+        feed = materialize(parse_feed(read_feed(spark, feed_path, required=FEED_COLUMNS)), "typed-feed")
+        lines = loading.under_surviving_ids(feed, warehouse.read("customer_aliases"))
+        writes = {
+            table: partial(warehouse.write, table, absent(warehouse.read(table), lines), gather=True)
+            for table, absent in _ABSENT_ROWS.items()
+        }
+        parts = in_parallel(spark, writes)
+        inserted = {table: warehouse.read_part(part) for table, part in parts.items()}
+        metrics = {"feed_rows": feed, "customers_inserted": inserted["clientes"], "sales_inserted": inserted["vendas"]}
+        logged = log_entries(warehouse, "direct_load", run_date, metrics)
+        warehouse.commit("direct_load", Changes(append={**parts, "run_log": logged}))
+    return inserted
 
 
 def load_and_report(warehouse: Warehouse, feed_path: str, report_date: date) -> dict[str, str]:
     """`load` the feed if there is one, then export the weekly report from the stored tables and return its paths."""
-    load(warehouse, feed_path)
-    return export_reports(warehouse, report_date)
+    load(warehouse, feed_path, report_date)
+    return export_reports(warehouse, report_date, sales_table="vendas")
 
 
 def update_sales(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Bring ``vendas`` up to each sale's latest line of a typed feed, and return it with each row's ``outcome``."""
-    return warehouse.save("vendas", loading.upsert_latest_sales(warehouse.read("vendas"), feed))
+    lines = loading.under_surviving_ids(feed, warehouse.read("customer_aliases"))
+    return warehouse.save("vendas", loading.upsert_latest_sales(warehouse.read("vendas"), lines))
 
 
 def remove_duplicate_sales(warehouse: Warehouse) -> DataFrame:

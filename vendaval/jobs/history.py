@@ -2,42 +2,71 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vendaval.errors import JobError
+from vendaval.operators.numbering import highest_id
 from vendaval.operators.versions import roll_back
 from vendaval.plans.history import SALES_HISTORY, address_history, amount_history, versions_from_feed
+from vendaval.plans.loading import under_surviving_ids
+from vendaval.session import materialize, scratch_scope
 from vendaval.sources.warehouse import Changes, Warehouse
 
 
-def adding_versions(warehouse: Warehouse, opened: DataFrame) -> Changes:
-    """The changes that append ``opened`` to ``vendas_hist`` and close the stored versions that they follow."""
-    part = warehouse.write("vendas_hist", opened)
+def known_versions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """What a load needs to know of the stored versions of a batch's sale keys. All its further work is on these."""
+    needed = ("sale_key", "id_venda", "data_venda", "status_pedido", "is_current", "raw_sale_id")
+    return materialize(SALES_HISTORY.about(warehouse.read("vendas_hist").select(*needed), batch), "known-versions")
+
+
+def last_version_id(warehouse: Warehouse) -> Column:
+    """The highest id in ``vendas_hist``."""
+    return highest_id(warehouse.read("vendas_hist"), "id_venda")
+
+
+def adding_versions(warehouse: Warehouse, known: DataFrame, opened: DataFrame) -> Changes:
+    """The changes that append ``opened`` to ``vendas_hist`` and close the ``known`` versions that they follow.
+
+    Only the sale months that hold such a version are written again.
+    """
+    part = warehouse.write("vendas_hist", opened, gather=True)
     opened = warehouse.read_part(part)
-    closing = warehouse.rewriting(
-        "vendas_hist",
-        affected=lambda stored: SALES_HISTORY.superseded(stored, opened),
-        change=lambda stored: SALES_HISTORY.close_versions(stored, opened),
-        age=["id_venda"],
+    months, others = warehouse.split("vendas_hist", SALES_HISTORY.superseded(known, opened))
+    return Changes(
+        replace={"vendas_hist": SALES_HISTORY.close_versions(months, opened)},
+        keep={"vendas_hist": others},
+        append={"vendas_hist": part},
     )
-    return Changes(closing.replace, closing.keep, append={"vendas_hist": part})
 
 
 def merge_deliveries(warehouse: Warehouse, feed: DataFrame, batch_name: str) -> DataFrame:
     """Merge the status changes of any number of typed deliveries into ``vendas_hist``, once per ``batch_name``."""
     step = f"merge_deliveries/{batch_name}"
     if not warehouse.finished(step):
-        warehouse.commit(step, adding_versions(warehouse, versions_from_feed(warehouse.read("vendas_hist"), feed)))
+        with scratch_scope(warehouse.spark):
+            known = known_versions(warehouse, feed.select(F.col("id_venda").cast("string").alias("sale_key")))
+            lines = under_surviving_ids(feed, warehouse.read("customer_aliases"))
+            opened = versions_from_feed(known, lines, last_version_id(warehouse))
+            warehouse.commit(step, adding_versions(warehouse, known, opened))
     return warehouse.read("vendas_hist")
 
 
+def require_no_history(warehouse: Warehouse) -> None:
+    """Refuse to go on if ``vendas_hist`` has rows that would be lost."""
+    if not warehouse.read("vendas_hist").isEmpty():
+        raise JobError(f"{warehouse.root.path} has a sales history already, which is never replaced")
+
+
 def bootstrap_history(warehouse: Warehouse, day: date) -> DataFrame:
-    """Start ``vendas_hist`` afresh from ``vendas``, with every sale current from ``day``."""
+    """Start an empty ``vendas_hist`` from ``vendas``, with every sale current from ``day``."""
+    require_no_history(warehouse)
     return warehouse.save("vendas_hist", SALES_HISTORY.bootstrap(warehouse.read("vendas"), day))
 
 
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Drop the versions of ``vendas_hist`` that never held, and merge touching ones with the same status."""
-    return warehouse.save("vendas_hist", SALES_HISTORY.compact(warehouse.read("vendas_hist"), latest=["raw_sale_id"]))
+    return warehouse.save("vendas_hist", SALES_HISTORY.compact(warehouse.read("vendas_hist"), "raw_sale_id"))
 
 
 def repair_history(warehouse: Warehouse) -> DataFrame:
@@ -46,7 +75,10 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
 
 
 def roll_back_history(warehouse: Warehouse, day: date) -> DataFrame:
-    """Undo every load of ``vendas_hist`` after ``day``."""
+    """Undo every load of ``vendas_hist`` after ``day``.
+
+    Staging keeps their lines, so the next run loads the recent ones again. To be rid of a bad delivery, redo it.
+    """
     return warehouse.save("vendas_hist", roll_back(warehouse.read("vendas_hist"), day))
 
 

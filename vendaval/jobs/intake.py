@@ -1,16 +1,17 @@
 """Gates in front of the loads, which sort incoming files and deliveries into usable and refused."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.parsing import parse_date_strict
-from vendaval.jobs.deliveries import apply_landed
-from vendaval.jobs.runs import Run, stage
+from vendaval.jobs.deliveries import deliver
+from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_rows
 from vendaval.plans.feed_audits import date_verdicts
-from vendaval.session import materialize
+from vendaval.schemas import FEED_COLUMNS
+from vendaval.session import materialize, scratch_scope
 from vendaval.sources.uploads import malformed_records, refused_files, split_records, typed_records
 from vendaval.sources.warehouse import Changes, Warehouse
 
@@ -31,12 +32,24 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     return warehouse.read("uploaded_feed")
 
 
-def load_uploads(warehouse: Warehouse, uploads: DataFrame, time: datetime) -> Run:
-    """`ingest_uploads`, then stage, validate and version their records as one delivery, in order of file id."""
-    run = Run(warehouse, time, kind="uploads")
-    _land_uploads(run, uploads)
-    apply_landed(run)
-    return run
+def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
+    """`ingest_uploads`, then stage, validate and version them: one run per ``run_date``, oldest first.
+
+    Within a day the records are in order of file id. A file that its day has had before is not loaded again.
+    """
+    with scratch_scope(warehouse.spark):
+        days = uploads.groupBy("file_id").agg(F.min("run_date").alias("run_date"))
+        records = lookup(ingest_uploads(warehouse, uploads), days, "file_id")
+        lines = number_rows(records, ["run_date", "file_id", "record_no"], "seq").select(
+            "seq",
+            "run_date",
+            *FEED_COLUMNS,
+            F.col("file_id").cast("string").alias("source_file"),
+            F.xxhash64("file_id", *FEED_COLUMNS).alias("line_hash"),
+        )
+        deliveries = warehouse.write_by("feed", lines, "run_date")
+    for day, part in deliveries.items():
+        deliver(warehouse, date.fromisoformat(day), part, kind="uploads")
 
 
 def gate_on_dates(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
@@ -49,9 +62,3 @@ def gate_on_dates(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     typed = accepted.withColumn("data_venda", parse_date_strict("data_venda"))
     warehouse.commit("gate_on_dates", Changes(replace={"date_verdicts": part, "accepted_deliveries": typed}))
     return verdicts
-
-
-@stage("land")
-def _land_uploads(run: Run, uploads: DataFrame) -> Changes:
-    records = ingest_uploads(run.warehouse, uploads)
-    return Changes(replace={"feed": number_rows(records, ["file_id", "record_no"], "seq")})

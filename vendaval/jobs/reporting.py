@@ -1,28 +1,49 @@
 """What leaves the warehouse: the weekly report and the full CSV export.
 
 An export is written to a new folder and replaces the earlier one only when it is complete. `Warehouse.locations` tells
-where the latest is.
+where the latest is. Exports on demand have folders of their own, so they can be made while a load is running.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vendaval.functions.status import DELIVERED, LATE
 from vendaval.plans import lateness, revenue
+from vendaval.plans.history import SALES_HISTORY
 from vendaval.plans.weekly_report import DATASETS, bundle
 from vendaval.schemas import AMOUNT, CUSTOMER_FIELDS, SALE_FIELDS
 from vendaval.session import in_parallel
 from vendaval.sources.csv_files import read_exported_csv, write_sorted_csv
 from vendaval.sources.warehouse import Changes, FileWriter, Warehouse
 
+SALES_TABLES = ("vendas", "vendas_hist")
+REPORT_FOLDER, SALES_FOLDER = "exports/report", "exports/sales"
+
 _EXPORT_SCHEMA = (
     "id_venda bigint, id_cliente bigint, nome string, email string, cidade string, estado string, "
     f"data_venda date, valor_venda {AMOUNT}, status_pedido string"
 )
 
 
+def loaded_sales_table(warehouse: Warehouse) -> str:
+    """Which of `SALES_TABLES` was written last. The plain table wins a tie."""
+    return next((name for step in warehouse.steps() for name in SALES_TABLES if name in step.tables), "vendas")
+
+
+def reported_sales(warehouse: Warehouse, sales_table: str, report_date: date) -> DataFrame:
+    """The sales that the weekly report can show, from the months of its windows only.
+
+    Of the history these are the current versions, so that each sale counts once and as it is now.
+    """
+    first_day = report_date - timedelta(max(lateness.LATE_DAYS, revenue.REVENUE_DAYS))
+    recent = warehouse.read(sales_table, since=first_day).where(F.col("status_pedido").isin(DELIVERED, LATE))
+    return recent if sales_table == "vendas" else SALES_HISTORY.current_among(warehouse.read(sales_table), recent)
+
+
 def weekly_report(output: Warehouse, customers: DataFrame, sales: DataFrame, report_date: date) -> Changes:
     """The report's datasets and its two CSV files. All are made from one ranking and one list of late orders."""
     bases = {
@@ -42,33 +63,52 @@ def weekly_report(output: Warehouse, customers: DataFrame, sales: DataFrame, rep
     return Changes(replace=parts | derived)
 
 
-def export_reports(warehouse: Warehouse, report_date: date, output_folder: str | None = None) -> dict[str, str]:
-    """Build the weekly report from ``clientes`` and ``vendas``, and return the path of each dataset and CSV report.
+def export_reports(
+    warehouse: Warehouse, report_date: date, output_folder: str | None = None, sales_table: str | None = None
+) -> dict[str, str]:
+    """Build the weekly report without loading anything, and return the path of each dataset and CSV report.
 
-    The report goes into the warehouse itself unless it is given a folder of its own.
+    Unless told otherwise it reads the `loaded_sales_table` and writes to `REPORT_FOLDER` in the warehouse.
     """
-    output = Warehouse(warehouse.spark, output_folder) if output_folder else warehouse
-    report = weekly_report(output, warehouse.read("clientes"), warehouse.read("vendas"), report_date)
+    output = _output(warehouse, output_folder, REPORT_FOLDER)
+    sales = reported_sales(warehouse, sales_table or loaded_sales_table(warehouse), report_date)
+    report = weekly_report(output, warehouse.read("clientes"), sales, report_date)
     output.commit("export_reports", report)
     return {name: output.locations(name)[0] for name in report.replace}
 
 
-def latest_report(warehouse: Warehouse, source_ids: bool = True) -> DataFrame:
-    """The latest saved report as one table; see `bundle`."""
-    return bundle({name: warehouse.read(name) for name in DATASETS}, source_ids)
+def latest_report(output: Warehouse, source_ids: bool = True) -> DataFrame:
+    """The latest report that was saved to a folder, as one table; see `bundle`."""
+    return bundle({name: output.read(name) for name in DATASETS}, source_ids)
 
 
-def export_sales(warehouse: Warehouse) -> str:
-    """Export every sale that has a stored customer as sorted CSV files, and return their folder."""
-    sales = warehouse.read("vendas").join(warehouse.read("clientes"), "id_cliente")
+def export_sales(warehouse: Warehouse, output_folder: str | None = None, sales_table: str | None = None) -> str:
+    """Export every current sale that has a stored customer as sorted CSV files, and return their folder.
+
+    Unless told otherwise it reads the `loaded_sales_table` and writes to `SALES_FOLDER` in the warehouse.
+    """
+    output, table = _output(warehouse, output_folder, SALES_FOLDER), sales_table or loaded_sales_table(warehouse)
+    current = warehouse.read(table) if table == "vendas" else SALES_HISTORY.current(warehouse.read(table))
+    sales = current.join(warehouse.read("clientes"), "id_cliente")
     columns = ("id_venda", "id_cliente", *CUSTOMER_FIELDS, *SALE_FIELDS)
-    warehouse.commit("export_sales", Changes(replace={"sales_export": _csv(sales, lateness.contact_order(), columns)}))
-    return warehouse.locations("sales_export")[0]
+    output.commit("export_sales", Changes(replace={"sales_export": _csv(sales, lateness.contact_order(), columns)}))
+    return output.locations("sales_export")[0]
+
 
+def export_from_history(warehouse: Warehouse, report_date: date, output_folder: str) -> dict[str, str]:
+    """Write the weekly report and all current sales from ``vendas_hist`` to one folder, and return their paths."""
+    paths = export_reports(warehouse, report_date, output_folder, "vendas_hist")
+    return paths | {"sales_export": export_sales(warehouse, output_folder, "vendas_hist")}
 
-def read_sales_export(warehouse: Warehouse) -> DataFrame:
+
+def read_sales_export(warehouse: Warehouse, output_folder: str | None = None) -> DataFrame:
     """The rows of the latest `export_sales`."""
-    return read_exported_csv(warehouse.spark, warehouse.locations("sales_export"), _EXPORT_SCHEMA)
+    files = _output(warehouse, output_folder, SALES_FOLDER).locations("sales_export")
+    return read_exported_csv(warehouse.spark, files, _EXPORT_SCHEMA)
+
+
+def _output(warehouse: Warehouse, folder: str | None, default: str) -> Warehouse:
+    return Warehouse(warehouse.spark, folder) if folder else warehouse.child(default)
 
 
 def _csv(rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str]) -> FileWriter:

@@ -1,19 +1,24 @@
 """A run: one pass of a batch through the stages, which can be started again at any point."""
 
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.errors import OvertakenRunError
 from vendaval.session import scratch_scope
-from vendaval.sources.warehouse import Changes, Warehouse
+from vendaval.sources.warehouse import Changes, Step, Warehouse
 
 log = logging.getLogger(__name__)
 
+_STAGE_STEP = re.compile(r"(?P<kind>\w+)/(?P<time>\d{4}-\d\d-\d\dT[^/]+)/(?P<stage>\w+)")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,9 +42,14 @@ class Run:
         return self.warehouse.finished(self.step(stage_name))
 
     def overtaken_at(self, stage_name: str) -> bool:
-        """Whether a later run of this kind has completed a stage."""
-        prefix, suffix, own = f"{self.kind}/", f"/{stage_name}", self.step(stage_name)
-        return any(step.startswith(prefix) and step.endswith(suffix) and step > own for step in self.warehouse.steps())
+        """Whether a stage was completed by any run of a later day, or by a later run of this kind."""
+        others = (done.run for done in finished_stages(self.warehouse) if done.stage == stage_name)
+        return any(run.day > self.day or (run.kind == self.kind and run.time > self.time) for run in others)
+
+    def require_latest_at(self, stage_name: str) -> None:
+        """Refuse to put this run's statuses on top of those of a later one."""
+        if self.overtaken_at(stage_name):
+            raise OvertakenRunError(f"A later run than that of {self.time} has passed the stage '{stage_name}' already")
 
     def saved(self, stage_name: str, table: str) -> DataFrame:
         """The table that a stage of this run saved, even if later runs have saved theirs since."""
@@ -54,6 +64,24 @@ class Run:
         return rows.select(F.lit(self.day).alias("run_date"), "*")
 
 
+class FinishedStage(NamedTuple):
+    """A step of the warehouse that is a stage of a run."""
+
+    run: Run
+    stage: str
+    step: Step
+
+
+def finished_stages(warehouse: Warehouse, *, withdrawn_too: bool = False) -> list[FinishedStage]:
+    """The stages that all runs have finished, in the order in which they did."""
+    matches = ((_STAGE_STEP.fullmatch(step.name), step) for step in warehouse.steps(withdrawn_too=withdrawn_too))
+    return [
+        FinishedStage(Run(warehouse, datetime.fromisoformat(match["time"]), match["kind"]), match["stage"], step)
+        for match, step in matches
+        if match
+    ][::-1]
+
+
 def stage(name: str) -> Callable[[Callable[..., Changes]], Callable[..., None]]:
     """Turn a function from a run to `Changes` into a stage, which commits them once per run."""
 

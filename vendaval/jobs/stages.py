@@ -1,65 +1,54 @@
 """The stages that runs are made of. Each reads what earlier stages saved and commits its own tables together."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.errors import MissingFeedError, OvertakenRunError
-from vendaval.functions.dates import EXTRACT_DAYS, since_days_before, since_instant_before
-from vendaval.functions.parsing import ISO, DateFormat
-from vendaval.functions.status import DELIVERED, LATE, SYNONYMS
-from vendaval.jobs import reporting, suites
-from vendaval.jobs.history import adding_versions
+from vendaval.functions.dates import EXTRACT_DAYS, first_day_within, since_instant_before
+from vendaval.functions.status import SYNONYMS
+from vendaval.jobs import history, reporting, suites
+from vendaval.jobs.customers import inserting_by_email
 from vendaval.jobs.runs import Run, stage
 from vendaval.operators.guards import require_rows, require_values
 from vendaval.plans import cleaning, loading, staging
-from vendaval.plans.feed import parse_feed
-from vendaval.plans.history import SALES_HISTORY, versions_from_staging
-from vendaval.plans.lateness import LATE_DAYS
-from vendaval.plans.revenue import REVENUE_DAYS
-from vendaval.session import materialize
-from vendaval.sources.feed import is_delivered, read_feed
-from vendaval.sources.warehouse import Changes, Part
-
-
-@stage("land")
-def land_feed(run: Run, path: str, encoding: str = "UTF-8", date_formats: Sequence[DateFormat] = (ISO,)) -> Changes:
-    """Parse the CSV files once and save the typed ``feed``, so that a restart no longer depends on them."""
-    spark = run.warehouse.spark
-    if not is_delivered(spark, path):
-        raise MissingFeedError(f"No feed at {path}")
-    return Changes(replace={"feed": parse_feed(read_feed(spark, path, encoding), date_formats)})
-
-
-@stage("land")
-def land_written_feed(run: Run, feed: Part) -> Changes:
-    """Take a typed feed that is already written as this run's ``feed``."""
-    return Changes(replace={"feed": feed})
+from vendaval.plans.history import versions_from_staging
+from vendaval.schemas import VERSION_COLUMNS
+from vendaval.sources.warehouse import Changes
 
 
 @stage("stage")
 def stage_feed(run: Run) -> Changes:
     """Upsert the feed's customers into ``clientes_raw`` and append each of its lines to ``vendas_raw``."""
-    if run.overtaken_at("stage"):
-        raise OvertakenRunError(f"The feed of {run.time} came after a later one; give it a new time to load it")
-    warehouse = run.warehouse
-    lines = staging.number_lines(run.saved("land", "feed"))
-    customers = warehouse.write("clientes_raw", staging.upsert_customers(warehouse.read("clientes_raw"), lines))
-    sales = staging.new_sales(warehouse.read("vendas_raw"), lines, warehouse.read_part(customers))
-    return Changes(replace={"clientes_raw": customers}, append={"vendas_raw": sales})
+    run.require_latest_at("stage")
+    warehouse, feed = run.warehouse, run.saved("land", "feed")
+    lines, stored_sales = staging.number_lines(feed), warehouse.read("vendas_raw")
+    last_id = staging.last_customer_id(warehouse.read("clientes_raw"), stored_sales)
+    matchable, others = warehouse.split("clientes_raw", feed.where(F.col("email").isNotNull()).limit(1))
+    customers = warehouse.write("clientes_raw", staging.upsert_customers(matchable, lines, last_id))
+    sales = staging.new_sales(stored_sales, lines, warehouse.read_part(customers))
+    return Changes(replace={"clientes_raw": customers}, keep={"clientes_raw": others}, append={"vendas_raw": sales})
+
+
+def recently_staged(run: Run, days: int | None = EXTRACT_DAYS) -> DataFrame:
+    """The staged sales of the last ``days``, or of all time for None. Earlier months are not read."""
+    return run.warehouse.read("vendas_raw", since=None if days is None else first_day_within(run.time, days))
 
 
 @stage("extract")
-def extract(run: Run, days: int | None = EXTRACT_DAYS, only_new: bool = False) -> Changes:
-    """Save the staged sales of the last ``days``, or of all time for None, with their customers as the ``extract``.
+def extract(run: Run, days: int | None = EXTRACT_DAYS) -> Changes:
+    """Save the `recently_staged` sales with their customers as the ``extract``.
 
-    Earlier runs' sales are included unless ``only_new``, so one that was rejected can load once its customer is fixed.
+    Earlier runs' sales are included, so one that was rejected can load once its customer is fixed.
     """
-    sales = run.appended("stage", "vendas_raw") if only_new else run.warehouse.read("vendas_raw")
-    if days is not None:
-        sales = sales.where(since_instant_before("data_venda", run.time, days))
-    return Changes(replace={"extract": staging.extract(sales, run.warehouse.read("clientes_raw"))})
+    return Changes(replace={"extract": staging.extract(recently_staged(run, days), run.warehouse.read("clientes_raw"))})
+
+
+@stage("extract")
+def extract_own_sales(run: Run) -> Changes:
+    """Like `extract`, with only the sales that this run has staged."""
+    sales = run.appended("stage", "vendas_raw").where(since_instant_before("data_venda", run.time))
+    return Changes(replace={"extract": staging.extract(sales, run.saved("stage", "clientes_raw"))})
 
 
 @stage("clean")
@@ -102,8 +91,7 @@ def check_suites(run: Run) -> Changes:
 @stage("customers")
 def load_customers(run: Run) -> Changes:
     """Add the cleaned customers with a new email to ``clientes``."""
-    new = loading.customers_with_new_email(run.warehouse.read("clientes"), run.saved("clean", "cleaned_customers"))
-    return Changes(append={"clientes": new})
+    return inserting_by_email(run.warehouse, run.saved("clean", "cleaned_customers"))
 
 
 @stage("sales")
@@ -111,33 +99,28 @@ def append_sales(run: Run) -> Changes:
     """Add every cleaned sale to ``vendas``, under the curated customer that has its email."""
     warehouse, sales = run.warehouse, run.saved("clean", "cleaned_sales")
     require_values(sales, "email", "the cleaned sales")
-    new = loading.sales_to_append(warehouse.read("vendas"), sales, warehouse.read("clientes"))
+    customers, aliases = warehouse.read("clientes"), warehouse.read("customer_aliases")
+    new = loading.sales_to_append(warehouse.read("vendas"), sales, customers, aliases)
     return Changes(append={"vendas": new})
 
 
 @stage("history")
 def load_history(run: Run) -> Changes:
     """Open a version in ``vendas_hist`` for each new sale and status change, and close the one it follows."""
+    run.require_latest_at("history")
     warehouse, sales = run.warehouse, run.saved("clean", "cleaned_sales")
-    opened = versions_from_staging(warehouse.read("vendas_hist"), sales, warehouse.read("clientes"), run.day)
-    return adding_versions(warehouse, opened)
-
-
-@stage("reports")
-def report_on_sales(run: Run) -> Changes:
-    """Build and export the weekly report from the plain sales table."""
-    warehouse = run.warehouse
-    return reporting.weekly_report(warehouse, warehouse.read("clientes"), warehouse.read("vendas"), run.day)
+    known = history.known_versions(warehouse, sales)
+    opened = versions_from_staging(known, sales, run.day, history.last_version_id(warehouse))
+    opened = loading.with_customer_id(opened, warehouse.read("clientes"), warehouse.read("customer_aliases"))
+    return history.adding_versions(warehouse, known, opened.select(*VERSION_COLUMNS, "raw_sale_id"))
 
 
 @stage("reports")
-def report_on_history(run: Run) -> Changes:
-    """Build and export the weekly report from the current versions, so that each sale counts once and as it is now."""
+def report(run: Run, sales_table: str) -> Changes:
+    """Build and export the weekly report from the sales table that the run has loaded."""
     warehouse = run.warehouse
-    recent = since_days_before("data_venda", run.day, max(LATE_DAYS, REVENUE_DAYS))
-    wanted = recent & F.col("status_pedido").isin(DELIVERED, LATE)
-    reported = materialize(SALES_HISTORY.current_where(warehouse.read("vendas_hist"), wanted), "reported")
-    return reporting.weekly_report(warehouse, warehouse.read("clientes"), reported, run.day)
+    sales = reporting.reported_sales(warehouse, sales_table, run.day)
+    return reporting.weekly_report(warehouse, warehouse.read("clientes"), sales, run.day)
 
 
 def _newly_staged_undated(run: Run) -> DataFrame | None:

@@ -1,10 +1,10 @@
 """Forecasting daily late orders per state.
 
-Most states have too few late orders for a series of their own. So the shop's weekly total is extended along its recent
-trend, and then divided among the weekdays and the states by their recent shares.
+Most states have too few late orders for a series of their own. So the shop's weekly total is extended along its trend,
+and then divided among the weekdays and the states by their shares. Every past week counts, the older ones for less.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 from vendaval.plans.lateness import late_customer_days
 from vendaval.session import materialize
 
-_RECENT_WEEKS = 13
 
+def forecast_late_orders(
+    customers: DataFrame, sales: DataFrame, last_known_day: date, days: int = 14, half_life_weeks: float = 8.0
+) -> DataFrame:
+    """For each state with a late order up to ``last_known_day``, each following day's forecast and actual count.
 
-def forecast_late_orders(customers: DataFrame, sales: DataFrame, last_known_day: date, days: int = 14) -> DataFrame:
-    """For each state with a late order up to ``last_known_day``, each following day's forecast and actual count."""
+    A week that lies ``half_life_weeks`` further back weighs half as much in the trend and in the shares.
+    """
     day, orders = F.col("sale_date"), F.col("orders")
     daily = late_customer_days(customers, sales).groupBy("estado", F.col("data_venda").alias("sale_date"))
     daily = materialize(daily.agg(F.sum(orders).alias("orders")), "late-by-state-and-day")
-    known = daily.where(day <= last_known_day)
-
-    recent_days = [last_known_day - timedelta(age) for age in reversed(range(7 * _RECENT_WEEKS))]
-    is_recent = day >= recent_days[0]
-    totals = dict(known.where(is_recent).groupBy(day).agg(F.sum(orders)).collect())
-    factors = _growth_factors(np.array([totals.get(each, 0) for each in recent_days], dtype=float), days)
+    known = daily.where(day <= last_known_day).withColumn("age", F.datediff(F.lit(last_known_day), day))
 
+    decay = 0.5 ** (1 / half_life_weeks)
+    # One row per calendar day.
+    factors = _growth_factors(dict(known.groupBy("age").agg(F.sum(orders)).collect()), decay, days)
+    # A sum of decimals does not depend on the order in which it is added up.
+    weighted = (orders * F.pow(decay, F.floor(F.col("age") / 7))).cast("decimal(38,20)")
     forecasts = (
         known.groupBy("estado")
-        .agg(F.sum(F.when(is_recent, orders).otherwise(0)).alias("recent"))
+        .agg(F.sum(weighted).cast("double").alias("weighted_orders"))
         .select("*", F.posexplode(F.lit(factors)).alias("ahead", "factor"))
         .withColumn("sale_date", F.date_add(F.lit(last_known_day), F.col("ahead") + 1))
     )
@@ -38,16 +41,20 @@ def forecast_late_orders(customers: DataFrame, sales: DataFrame, last_known_day:
         "estado",
         "sale_date",
         F.coalesce(orders, F.lit(0)).alias("actual_count"),
-        (F.col("recent") * F.col("factor")).alias("forecast_count"),
+        (F.col("weighted_orders") * F.col("factor")).alias("forecast_count"),
     )
 
 
-def _growth_factors(daily_totals: np.ndarray, days: int) -> list[float]:
-    """The late orders expected on each coming day for every late order in the recent weeks."""
-    total = daily_totals.sum()
-    if total == 0:
+def _growth_factors(totals_by_age: dict[int, int], decay: float, days: int) -> list[float]:
+    """The late orders expected on each coming day for every weighted late order of the past."""
+    newest_first = np.zeros(7 * (max(totals_by_age, default=0) // 7 + 1))
+    newest_first[list(totals_by_age)] = list(totals_by_age.values())
+    weeks = newest_first[::-1].reshape(-1, 7)
+    weeks_back = np.arange(len(weeks))[::-1]
+    weights = decay**weeks_back
+    by_weekday = weights @ weeks
+    if by_weekday.sum() ** 2 == 0:
         return [0.0] * days
-    weeks = daily_totals.reshape(-1, 7) / total
-    trend = np.polynomial.Polynomial.fit(np.arange(len(weeks)), weeks.sum(axis=1), deg=1)
+    trend = np.polyfit(-weeks_back, weeks.sum(axis=1), deg=min(1, len(weeks) - 1), w=np.sqrt(weights))
     week, weekday = np.divmod(np.arange(days), 7)
-    return (trend(len(weeks) + week).clip(min=0) * weeks.sum(axis=0)[weekday]).tolist()
+    return (np.polyval(trend, week + 1).clip(min=0) * by_weekday[weekday] / by_weekday.sum() ** 2).tolist()

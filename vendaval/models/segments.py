@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.errors import JobError
 from vendaval.plans.revenue import revenue_by_customer
 from vendaval.session import materialize
 
@@ -60,7 +61,7 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         for attempt in range(_ATTEMPTS):
             model = search.setSeed(attempt).setInitSteps(2 + 2 * attempt).fit(points)
             if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-                break
-        return model
+                return model
+        raise JobError(f"k-means left a segment empty in all {_ATTEMPTS} attempts; ask for fewer segments")
     finally:
         points.unpersist()

@@ -84,19 +84,29 @@ class Versioning:
         """The versions that have a key, in order."""
         return Timeline.of(history, self.key, self.order)
 
+    def numbered(self, history: DataFrame) -> DataFrame:
+        """Every version with its ``version_no``, counted from 1 within its key."""
+        in_order = self.timeline(history).with_running_count("version_no", F.lit(True)).rows()
+        alone = history.where(F.col(self.key).isNull()).withColumn("version_no", F.lit(1))
+        return stack(in_order.withColumn("version_no", F.col("version_no").cast("int")), alone)
+
     def current(self, history: DataFrame) -> DataFrame:
         """The active version of each key, by flag."""
         return self._winners(history.where("is_current"))
 
-    def current_where(self, history: DataFrame, wanted: Column) -> DataFrame:
-        """`current`, filtered by ``wanted``, for when few and recent versions are wanted.
+    def about(self, history: DataFrame, batch: DataFrame) -> DataFrame:
+        """The versions of the keys that a batch names. If Spark finds the batch small, the history is not shuffled."""
+        return lookup(history, batch.select(self.key).distinct(), self.key, "left_semi")
+
+    def current_among(self, history: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Those of `current` that are among the ``wanted`` versions, for when these are few or recent.
 
         Filtering first would let a version through that an unwanted one outranks. Only a higher id can do that, so
         older versions are never shuffled, and of the newer ones only the key and id are.
         """
-        flagged, version_id = history.where("is_current"), F.col(self.version_id)
-        candidates = flagged.where(wanted)
-        rivals = self.keyed(flagged).where(version_id >= candidates.agg(F.min(version_id)).scalar())
+        candidates, version_id = wanted.where("is_current"), F.col(self.version_id)
+        newer = version_id >= candidates.agg(F.min(version_id)).scalar()
+        rivals = self.keyed(history).where(F.col("is_current") & newer)
         ranked = lookup(candidates, rivals.groupBy(self.key).agg(F.max(version_id).alias("_winner")), self.key)
         return ranked.where(F.col(self.key).isNull() | (version_id == F.col("_winner"))).select(*history.columns)
 
@@ -157,27 +167,31 @@ class Versioning:
         )
         return closed.select(*history.columns, "just_closed")
 
-    def compact(self, history: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
+    def compact(self, history: DataFrame, position: str) -> DataFrame:
         """Drop versions that never held, and merge touching ones with equal tracked values into ``merged_versions``.
 
-        A merged version has the values of its first part, except for its end and the ``latest`` columns.
+        A merged version has the values of its first part, the end of its last, and the highest ``position`` of all. A
+        key's last version takes the key's highest position, so that `classify` still knows what was loaded before.
         """
         lasting = history.where(ever_valid())
         start = F.struct(*self.tracked, F.col("valid_from").alias("day"))
         end = F.struct(*self.tracked, F.col("valid_to").alias("day"))
         chained = (
             self.timeline(lasting)
+            .join(self.keyed(history).groupBy(self.key).agg(F.max(position).alias("_highest")))
             .with_previous("_previous_end", end)
+            .with_next("_next", F.col("valid_from"))
             .with_running_count("_chain", ~start.eqNullSafe(F.col("_previous_end")))
         )
-        ending = ["valid_to", "is_current", *latest]
+        ending = ["valid_to", "is_current"]
         chains = chained.rows().groupBy(self.key, "_chain").agg(
-            F.min_by(F.struct(*history.drop(*ending).columns), sort_key(self.order)).alias("_first"),
+            F.min_by(F.struct(*history.drop(*ending, position).columns), sort_key(self.order)).alias("_first"),
             F.max_by(F.struct(*ending), sort_key(self.order)).alias("_last"),
+            F.max(F.when(F.col("_next").isNull(), F.col("_highest")).otherwise(F.col(position))).alias(position),
             F.count("*").alias("merged_versions"),
         )
         alone = lasting.where(F.col(self.key).isNull()).withColumn("merged_versions", F.lit(1))
-        return alone.unionByName(chains.select("_first.*", "_last.*", "merged_versions"))
+        return alone.unionByName(chains.select("_first.*", "_last.*", position, "merged_versions"))
 
     def audit(self, history: DataFrame) -> DataFrame:
         """One row per version and ``problem`` that it has. A sound history gives none."""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from vendaval.functions.status import SYNONYMS, map_status, or_unknown
 from vendaval.functions.text import fold, has_text, state_code, strip, title_case
 from vendaval.functions.validity import Checks, customer_checks, passes, reasons, sale_checks
-from vendaval.operators.frames import stack_labelled
+from vendaval.operators.frames import stack, stack_labelled
 from vendaval.operators.keyed import splittable
-from vendaval.schemas import CUSTOMER_FIELDS, SALE_FIELDS
+from vendaval.schemas import CUSTOMER_FIELDS, SALE_FIELDS, TOTAL
 
 # What stands in for a missing name, email and city.
 DEFAULT_NAME = "Nome Desconhecido"
@@ -97,13 +97,28 @@ def rejects(extract: DataFrame, undated: DataFrame | None = None, synonyms: Mapp
 
 
 def reason_summary(rejected: DataFrame) -> DataFrame:
-    """Per reason among `rejects`, how many rows have it, and the rows and money that fixing it alone would let in."""
+    """Per reason among `rejects`: its rows, the sales and money that they keep out, and what fixing it alone lets in.
+
+    A customer's reasons keep out that customer's sales. A sale with several reasons counts towards each of them.
+    """
+    amount = F.col("valor_venda")
+    sales = rejected.where(F.col("entity") == "venda")
+    by_customer = sales.groupBy("id_cliente_raw").agg(
+        F.count("*").alias("sales"),
+        F.sum(amount).alias("amount"),
+        F.sum(F.when(F.col("reasons") == "bad_customer", amount)).alias("otherwise_valid"),
+    )
+    rows = stack(
+        rejected.where(F.col("entity") == "cliente").join(by_customer, "id_cliente_raw", "left"),
+        sales.withColumns({"sales": F.lit(1), "amount": amount, "otherwise_valid": amount}),
+    )
     alone = F.col("reason") == F.col("reasons")
-    listed = rejected.withColumn("reason", F.explode(F.split("reasons", ",")))
-    return listed.groupBy("entity", "reason").agg(
+    return rows.withColumn("reason", F.explode(F.split("reasons", ","))).groupBy("entity", "reason").agg(
         F.count("*").alias("row_count"),
+        F.sum("sales").alias("sale_count"),
+        F.sum("amount").cast(TOTAL).alias("total_amount"),
         F.count_if(alone).alias("only_reason_rows"),
-        F.sum(F.when(alone, F.col("valor_venda"))).alias("only_reason_amount"),
+        F.sum(F.when(alone, F.col("otherwise_valid"))).cast(TOTAL).alias("only_reason_amount"),
     )
 
 

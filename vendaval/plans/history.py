@@ -2,16 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.text import state_code, strip
 from vendaval.operators.keyed import first_per_key, last_per_key, splittable
-from vendaval.operators.numbering import highest_id, offset_from_lowest
+from vendaval.operators.numbering import offset_from_lowest
 from vendaval.operators.timeline import Timeline, find_hot_keys
 from vendaval.operators.versions import Versioning, build_versions, join_as_of
 from vendaval.plans.feed import status_updates
-from vendaval.plans.loading import with_customer_id
 from vendaval.plans.staging import number_lines
 from vendaval.schemas import SALE_COLUMNS, VERSION_COLUMNS
 
@@ -24,7 +23,8 @@ _DELIVERY_ORDER = ("valid_from", "seq")
 
 def classify_sales(history: DataFrame, valid_sales: DataFrame) -> DataFrame:
     """What loading each validated sale would do: ``new``, ``changed``, ``unchanged`` or ``replayed``."""
-    classified = SALES_HISTORY.classify(history, _in_staging_order(valid_sales), "raw_sale_id").rows()
+    known = SALES_HISTORY.about(history, valid_sales)
+    classified = SALES_HISTORY.classify(known, _in_staging_order(valid_sales), "raw_sale_id").rows()
     return classified.select(
         F.col("raw_sale_id").alias("id_venda_raw"),
         "sale_key",
@@ -34,28 +34,26 @@ def classify_sales(history: DataFrame, valid_sales: DataFrame) -> DataFrame:
     )
 
 
-def versions_from_staging(history: DataFrame, valid_sales: DataFrame, customers: DataFrame, day: date) -> DataFrame:
-    """The versions that validated sales open when they are loaded on ``day``.
+def versions_from_staging(known: DataFrame, valid_sales: DataFrame, day: date, last_id: Column) -> DataFrame:
+    """The versions that validated sales open on ``day``, with ids above ``last_id`` and their customer's ``email``.
 
-    Extracts overlap from run to run. Each version remembers the staged sale that opened it, so sales that were loaded
-    before are recognised and open nothing.
+    ``known`` holds at least the stored versions of these sales. Extracts overlap from run to run. Each version
+    remembers the staged sale that opened it, so sales that were loaded before are recognised and open nothing.
     """
     changes = _in_staging_order(valid_sales.withColumn("valid_from", F.lit(day)))
-    opened = SALES_HISTORY.open_versions(history, changes, "raw_sale_id")
+    opened = SALES_HISTORY.open_versions(known, changes, "raw_sale_id")
     staged = valid_sales.select(F.col("id_venda_raw").alias("raw_sale_id"))
-    new_id = highest_id(history, "id_venda") + offset_from_lowest(staged, "raw_sale_id")
-    return with_customer_id(opened, customers).withColumn("id_venda", new_id).select(*VERSION_COLUMNS, "raw_sale_id")
+    return opened.withColumn("id_venda", last_id + offset_from_lowest(staged, "raw_sale_id"))
 
 
-def versions_from_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
+def versions_from_feed(known: DataFrame, feed: DataFrame, last_id: Column) -> DataFrame:
     """The versions that any number of deliveries open, each dated by its delivery, with the opening line's ``seq``."""
     lines = number_lines(feed.select("seq", "run_date", *SALE_COLUMNS))
     changes = status_updates(lines).withColumnsRenamed({"id_venda": "sale_key", "run_date": "valid_from"})
     changes = changes.withColumn("sale_key", F.col("sale_key").cast("string"))
     hot_keys = [str(sale) for sale in find_hot_keys(feed, "id_venda")]
-    opened = SALES_HISTORY.open_versions(history, Timeline.of(changes, "sale_key", _DELIVERY_ORDER, hot_keys))
-    new_id = highest_id(history, "id_venda") + F.col("line_no")
-    return opened.withColumn("id_venda", new_id).select(*VERSION_COLUMNS, "seq")
+    opened = SALES_HISTORY.open_versions(known, Timeline.of(changes, "sale_key", _DELIVERY_ORDER, hot_keys))
+    return opened.withColumn("id_venda", last_id + F.col("line_no")).select(*VERSION_COLUMNS, "seq")
 
 
 def status_changes_between(history: DataFrame, before: date, after: date) -> DataFrame:

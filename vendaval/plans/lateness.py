@@ -9,6 +9,7 @@ from vendaval.functions.dates import days_between, month_start, since_days_befor
 from vendaval.functions.status import DELIVERED, IN_TRANSIT, LATE, or_unknown
 from vendaval.operators.frames import stack
 from vendaval.operators.ranking import top
+from vendaval.plans.history import SALES_HISTORY
 
 LATE_DAYS = 30
 TOP_SIZE = 10
@@ -58,11 +59,11 @@ def late_by_day(orders: DataFrame) -> DataFrame:
     return late_counts(orders, "data_venda")
 
 
-def aging_orders(customers: DataFrame, current: DataFrame, report_date: date, days: int = LATE_DAYS) -> DataFrame:
+def aging_orders(customers: DataFrame, history: DataFrame, report_date: date, days: int = LATE_DAYS) -> DataFrame:
     """The current versions that are still in transit or late, but too old for the `late_orders` window."""
     is_open = F.col("status_pedido").isin(IN_TRANSIT, LATE)
-    overdue = current.where(is_open & ~since_days_before("data_venda", report_date, days))
-    return overdue.join(customers, "id_cliente", "left").select(
+    overdue = history.where(is_open & ~since_days_before("data_venda", report_date, days))
+    return SALES_HISTORY.current_among(history, overdue).join(customers, "id_cliente", "left").select(
         "id_venda",
         "sale_key",
         "id_cliente",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.functions.text import fold
 from vendaval.operators.keyed import last_per_key, lookup, rows_to_insert, upsert
 from vendaval.operators.numbering import highest_id, number_rows, offset_from_lowest
 from vendaval.plans.feed import status_updates
@@ -25,26 +26,40 @@ def upsert_latest_sales(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return upsert(stored, latest.drop("seq"), "id_venda", primary_key=True)
 
 
-def customers_with_new_email(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """The cleaned customers whose email is not stored, with new ids and the ``id_cliente_raw`` they came from.
+def under_surviving_ids(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rows with each ``id_cliente`` that is a ``retired_id`` replaced by its survivor's, and marked ``moved``."""
+    survivors = aliases.select(F.col("retired_id").alias("id_cliente"), F.col("id_cliente").alias("_survivor"))
+    resolved = {"id_cliente": F.coalesce("_survivor", "id_cliente"), "moved": F.col("_survivor").isNotNull()}
+    return rows.join(survivors, "id_cliente", "left").withColumns(resolved).select(*rows.columns, "moved")
 
-    Of several with one email, the one with the earliest sale wins. Ids follow the stored ones in order of email, so a
-    report that breaks ties by id gives the same answer however the customers arrived.
+
+def customers_with_new_email(stored: DataFrame, cleaned: DataFrame, aliases: DataFrame, taken: DataFrame) -> DataFrame:
+    """The cleaned customers whose email is not stored or retired, with new ids and their ``id_cliente_raw``.
+
+    Of several with one email, the one with the earliest sale wins. Ids follow the stored and the ``taken`` ones in
+    order of email, so a report that breaks ties by id gives the same answer however the customers arrived.
     """
-    numbered = number_rows(rows_to_insert(stored, cleaned, "email", "first_sale"), "email", "number")
-    new_id = highest_id(stored, "id_cliente") + F.col("number")
+    unknown = cleaned.join(_retired_emails(aliases), fold("email") == F.col("_retired_email"), "left_anti")
+    numbered = number_rows(rows_to_insert(stored, unknown, "email", "first_sale"), "email", "number")
+    new_id = highest_id(stored.select("id_cliente").union(taken), "id_cliente") + F.col("number")
     return numbered.select(new_id.alias("id_cliente"), *CUSTOMER_FIELDS, "id_cliente_raw")
 
 
-def with_customer_id(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Cleaned sales with the lowest curated ``id_cliente`` that has their email."""
+def with_customer_id(sales: DataFrame, customers: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Cleaned sales with the lowest curated ``id_cliente`` that has their email, or else that has retired it."""
     by_email = customers.groupBy("email").agg(F.min("id_cliente").alias("id_cliente"))
-    return lookup(sales, by_email, "email")
+    matched = lookup(sales, by_email, "email").withColumn("_retired_email", fold("email"))
+    matched = lookup(matched, _retired_emails(aliases), "_retired_email")
+    return matched.select(*sales.columns, F.coalesce("id_cliente", "_survivor").alias("id_cliente"))
 
 
-def sales_to_append(stored: DataFrame, cleaned: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_to_append(stored: DataFrame, cleaned: DataFrame, customers: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every cleaned sale as a new row of the sales table, with the ``id_venda_raw`` it came from."""
     new_id = highest_id(stored, "id_venda") + offset_from_lowest(cleaned, "id_venda_raw")
-    return with_customer_id(cleaned, customers).select(
+    return with_customer_id(cleaned, customers, aliases).select(
         new_id.alias("id_venda"), "id_cliente", *SALE_FIELDS, "id_venda_raw"
     )
+
+
+def _retired_emails(aliases: DataFrame) -> DataFrame:
+    return aliases.groupBy(fold("email").alias("_retired_email")).agg(F.min("id_cliente").alias("_survivor"))

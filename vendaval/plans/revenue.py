@@ -75,14 +75,18 @@ def top_customers_as_known(
 ) -> DataFrame:
     """`top_customers` for each past report date, from the versions that held on it.
 
-    A version is repeated only for the one or two reports whose window it falls in. Which version of a sale held on
-    each date is kept as one map per sale, so the history is never multiplied by the number of reports.
+    Only the delivered versions of the reports' weeks are read in full, and each is repeated only for the one or two
+    reports whose window it falls in. Which version held on each date is kept as one map, for their sales alone.
     """
     dates = sorted(set(report_dates))
+    ends = F.col("valid_to")
+    in_force = history.where((F.col("valid_from") <= dates[-1]) & (ends.isNull() | (ends > dates[0])))
+    delivered = in_force.where((F.col("status_pedido") == DELIVERED) & since_days_before("data_venda", dates[0], days))
     counts_on = (F.when(valid_on(day) & since_days_before("data_venda", day, days), F.lit(day)) for day in dates)
-    candidates = history.withColumn("report_date", F.explode(F.array(*counts_on))).dropna(subset="report_date")
+    candidates = delivered.withColumn("report_date", F.explode(F.array(*counts_on))).dropna(subset="report_date")
     highest = F.array(*(F.max(F.when(valid_on(day), F.col("id_venda"))) for day in dates))
-    held = SALES_HISTORY.keyed(history).groupBy("sale_key").agg(F.map_from_arrays(F.lit(dates), highest).alias("held"))
+    rivals = SALES_HISTORY.about(in_force, delivered)
+    held = rivals.groupBy("sale_key").agg(F.map_from_arrays(F.lit(dates), highest).alias("held"))
     wins = F.col("sale_key").isNull() | (F.col("held")[F.col("report_date")] == F.col("id_venda"))
     known = lookup(candidates, held, "sale_key").where(wins)
     totals = _revenue(known, per=["report_date"]).join(customers, "id_cliente")

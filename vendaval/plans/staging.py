@@ -1,6 +1,6 @@
 """The staging layer: every delivered line is kept, however bad, so that nothing is lost before it can be repaired."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.text import has_text, state_code
@@ -22,15 +22,21 @@ def distinct_customers(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*CUSTOMER_FIELDS).agg(F.min("seq").alias("seq"), F.min("line_no").alias("line_no"))
 
 
-def upsert_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def last_customer_id(customers: DataFrame, sales: DataFrame) -> Column:
+    """The highest staging id of a customer, whether still stored or only referred to by a staged sale."""
+    return highest_id(customers.select("id_cliente_raw").union(sales.select("id_cliente_raw")), "id_cliente_raw")
+
+
+def upsert_customers(stored: DataFrame, lines: DataFrame, last_id: Column) -> DataFrame:
     """The staged customers after a batch, with each row's ``outcome`` and, if inserted, the ``seq`` it came from.
 
     Emails match exactly. An email's newest combination of details wins, where a combination is as old as its first
-    line, so cities A, B, A leave B. Customers without an email cannot be matched and are always inserted.
+    line, so cities A, B, A leave B. Customers without an email cannot be matched and are always inserted. New ids lie
+    above ``last_id``.
     """
     newest = last_per_key(distinct_customers(lines), "email", "seq", null_keys_apart=True)
     batch = newest.withColumns({"estado": state_code("estado"), "flag_valid": email_present("email")})
-    staging_id = F.coalesce("id_cliente_raw", highest_id(stored, "id_cliente_raw") + F.col("line_no"))
+    staging_id = F.coalesce("id_cliente_raw", last_id + F.col("line_no"))
     return upsert(stored, batch, "email").withColumn("id_cliente_raw", staging_id).drop("line_no")
 
 
@@ -43,6 +49,7 @@ def new_sales(stored: DataFrame, lines: DataFrame, customers: DataFrame) -> Data
         *SALE_FIELDS,
         F.col("id_cliente_raw").isNotNull().alias("flag_valid"),
         F.col("id_venda").cast("string").alias("sale_key"),
+        "seq",
     )
 
 

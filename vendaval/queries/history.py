@@ -17,7 +17,7 @@ ROLLBACK_DAY = date(2025, 8, 17)
 
 def scd2_bootstrap(spark: SparkSession, folder: str, day: date = REPORT_DATE) -> DataFrame:
     """The plain sales table migrated to a history in which every sale is current."""
-    return jobs.bootstrap_history(Snapshot(spark, folder).warehouse(), day)
+    return jobs.bootstrap_history(Snapshot(spark, folder).warehouse(["vendas"]), day)
 
 
 def scd2_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,8 @@ def scd2_changes_between(
 
 def scd2_compact(spark: SparkSession, folder: str) -> DataFrame:
     """The history without versions that never held, and with touching versions of one status merged."""
-    return jobs.compact_history(Snapshot(spark, folder).warehouse()).drop("raw_sale_id")
+    compacted = jobs.compact_history(Snapshot(spark, folder).warehouse())
+    return compacted.select(*VERSION_COLUMNS, "merged_versions", "raw_sale_id")
 
 
 def scd2_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,7 @@ def scd2_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_rollback(spark: SparkSession, folder: str, day: date = ROLLBACK_DAY) -> DataFrame:
-    """The history with every load after a day undone, as after a bad delivery."""
+    """The history with every load after a day undone."""
     return jobs.roll_back_history(Snapshot(spark, folder).warehouse(), day).drop("raw_sale_id")
 
 

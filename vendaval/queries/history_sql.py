@@ -77,8 +77,10 @@ WITH marked AS (
     FROM vendas_hist WHERE valid_to IS NULL OR valid_to > valid_from),
 chained AS (SELECT *, count(*) FILTER (starts) OVER {_IN_ORDER} AS chain_no FROM marked)
 SELECT {_VERSION}, last(valid_to) OVER whole AS valid_to, last(is_current) OVER whole AS is_current,
-    count(*) OVER whole AS merged_versions
-FROM chained
+    count(*) OVER whole AS merged_versions,
+    CASE WHEN sale_key IS NOT NULL AND chain_no = max(chain_no) OVER (PARTITION BY sale_key) THEN highest
+        ELSE max(raw_sale_id) OVER whole END AS raw_sale_id
+FROM chained LEFT JOIN (SELECT sale_key, max(raw_sale_id) AS highest FROM vendas_hist GROUP BY ALL) USING (sale_key)
 WINDOW whole AS (
     PARTITION BY sale_key, chain_no ORDER BY valid_from, id_venda
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)

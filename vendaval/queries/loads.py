@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.functions.dates import run_time
-from vendaval.jobs import deliveries, direct, intake, reporting, stages, weekly
+from vendaval.jobs import deliveries, direct, intake, reporting, stages, tracing, transfer, weekly
+from vendaval.jobs.customers import inserting_by_email
+from vendaval.jobs.landing import Feed
 from vendaval.operators.frames import stack_labelled
 from vendaval.operators.keyed import first_per_key
-from vendaval.plans import cleaning, feed_audits, loading, staging
+from vendaval.plans import cleaning, feed_audits, staging
 from vendaval.queries.snapshot import LAST_DELIVERY, STAGED_RUN_DATE, Snapshot
 from vendaval.queries.staging import reprocessing
-from vendaval.schemas import CUSTOMER_COLUMNS, SALE_FIELDS, STORED_TABLES
-from vendaval.sources.warehouse import Changes, Warehouse
+from vendaval.schemas import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, SALE_FIELDS, STORED_TABLES
+from vendaval.sources.database import Database
+from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming.ingest import ingest_deliveries
 
 
-def direct_load(spark: SparkSession, folder: str) -> DataFrame:
+def direct_load(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """The customers and sales after the feed's absent ones have been inserted under the source's ids."""
     tables = Snapshot(spark, folder)
-    inserted = direct.load(tables.warehouse(), tables.inbox().path)
+    inserted = direct.load(tables.warehouse(), tables.inbox().path, run_date)
 
     def afterwards(table: str, key: str) -> DataFrame:
         return stack_labelled("is_new", {False: tables[table], True: inserted[table]}).withColumn("id", F.col(key))
@@ -34,7 +37,7 @@ def direct_load_and_report(spark: SparkSession, folder: str, report_date: date =
     tables = Snapshot(spark, folder)
     warehouse = tables.warehouse()
     direct.load_and_report(warehouse, tables.inbox().path, report_date)
-    return reporting.latest_report(warehouse)
+    return reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
 
 
 def direct_load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +62,7 @@ def insert_new_by_email(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
     warehouse, first_sales = tables.warehouse(), first_per_key(tables["vendas_raw"], "id_cliente_raw", "id_venda_raw")
     valid = cleaning.clean_strict(staging.extract(first_sales, tables["clientes_raw"])).customers
-    new = loading.customers_with_new_email(warehouse.read("clientes"), valid)
-    warehouse.commit("insert_new_by_email", Changes(append={"clientes": new}))
+    warehouse.commit("insert_new_by_email", inserting_by_email(warehouse, valid))
     customers = warehouse.read("clientes", f"{STORED_TABLES['clientes']}, id_cliente_raw bigint")
     return customers.select(*tables.origin("clientes", "id_cliente", "id_cliente_raw"), *CUSTOMER_COLUMNS)
 
@@ -78,7 +80,7 @@ def load_append(spark: SparkSession, folder: str) -> DataFrame:
 def lenient_run(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """The plain sales table after the lenient job has staged, cleaned, checked and appended the feed."""
     tables = Snapshot(spark, folder)
-    run = weekly.run_lenient(tables.warehouse(), weekly.Feed(tables.inbox().path), run_time(run_date))
+    run = weekly.run_lenient(tables.warehouse(), Feed(tables.inbox().path), run_time(run_date))
     return _sales_afterwards(tables, run.warehouse)
 
 
@@ -95,15 +97,53 @@ def load_history(spark: SparkSession, folder: str, run_date: date = STAGED_RUN_D
 def weekly_run(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """The main job, from the feed through staging, validation and the history. Returns its weekly report."""
     tables = Snapshot(spark, folder)
-    run = weekly.run_weekly(tables.warehouse(), weekly.Feed(tables.inbox().path), run_time(run_date))
+    run = weekly.run_weekly(tables.warehouse(), Feed(tables.inbox().path), run_time(run_date))
     return reporting.latest_report(run.warehouse, source_ids=False)
 
 
 def run_metrics(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """What the main job logs about the rows that it read, staged, rejected and loaded."""
     tables = Snapshot(spark, folder)
-    run = weekly.run_weekly(tables.warehouse(), weekly.Feed(tables.inbox().path), run_time(run_date), "metrics")
-    return run.warehouse.read("run_log").drop("run_date")
+    run = weekly.run_weekly(tables.warehouse(), Feed(tables.inbox().path), run_time(run_date), "metrics")
+    return run.warehouse.read("run_log").select("metric", "row_count")
+
+
+def load_run_log(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
+    """The run log after a direct load, the same load again, and the lenient job in their place, to compare them."""
+    tables = Snapshot(spark, folder)
+    plain, staged, feed = tables.warehouse(), tables.warehouse(), tables.inbox().path
+    direct.load(plain, feed, run_date)
+    direct.load(plain, feed, run_date)
+    staged.save("run_log", plain.read("run_log"))
+    weekly.run_lenient(staged, Feed(feed), run_time(run_date))
+    return staged.read("run_log")
+
+
+def publish_run_to_database(
+    spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY, database: Database | None = None
+) -> DataFrame:
+    """The staged customers and the versions of a SQL database that is kept up to date across a weekly run.
+
+    The run is published twice, to show that repeating it is harmless. Without a ``database`` an embedded one is used,
+    which only a local session can reach.
+    """
+    tables, database = Snapshot(spark, folder), database or Database.embedded(spark)
+    warehouse, published = tables.warehouse(), ("clientes_raw", "vendas_raw", "clientes", "vendas_hist")
+    transfer.publish_tables(warehouse, database, published)
+    run = weekly.run_weekly(warehouse, Feed(tables.inbox().path), run_time(run_date))
+    for _ in range(2):
+        transfer.publish_tables(warehouse, database, published)
+
+    first_lines = run.saved("stage", "clientes_raw").select("id_cliente_raw", "seq")
+    customers = database.read("clientes_raw", "id_cliente_raw").join(first_lines, "id_cliente_raw", "left").select(
+        *tables.origin("clientes_raw", "id_cliente_raw", "seq"), F.col("id_cliente_raw").alias("id"), "*"
+    )
+    history, curated = database.read("vendas_hist", "id_venda"), database.read("clientes", "id_cliente")
+    versions = tables.versions_afterwards(history, curated).withColumnRenamed("id_venda", "id")
+    return stack_labelled("entity", {"cliente_raw": customers, "versao": versions}).select(
+        *("entity", "origin", "origin_id", "id", "id_cliente", *CUSTOMER_FIELDS, "flag_valid", *SALE_FIELDS),
+        *("sale_key", "valid_from", "valid_to", "is_current"),
+    )
 
 
 def weekly_run_restart(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
@@ -112,7 +152,7 @@ def weekly_run_restart(spark: SparkSession, folder: str, run_date: date = LAST_D
     Each start opens the warehouse anew and so knows only what the ones before it committed.
     """
     tables = Snapshot(spark, folder)
-    root, feed = tables.warehouse().root.path, weekly.Feed(tables.inbox().path)
+    root, feed = tables.warehouse().root.path, Feed(tables.inbox().path)
     for last_stage in ("stage", "customers", "reports", "reports"):
         weekly.run_weekly(Warehouse(spark, root), feed, run_time(run_date), stop_after=last_stage)
     return _history_afterwards(tables, Warehouse(spark, root))
@@ -121,7 +161,15 @@ def weekly_run_restart(spark: SparkSession, folder: str, run_date: date = LAST_D
 def backfill_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on all deliveries in date order, and return the ledger of what each one's run did."""
     tables = Snapshot(spark, folder)
-    return deliveries.backfill(tables.warehouse(), tables.inbox())
+    return deliveries.backfill(tables.warehouse(), tables.inbox()).drop("lines_set_aside")
+
+
+def trace_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every feed line, whether and when it reached the sales history, and otherwise why not."""
+    tables = Snapshot(spark, folder)
+    warehouse = tables.warehouse()
+    deliveries.backfill(warehouse, tables.inbox())
+    return tracing.trace_lines(warehouse)
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,11 +178,12 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _history_afterwards(tables, tables.replay(ingest_deliveries))
 
 
-def load_branch_uploads(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
-    """The sales history after the branches' uploads have gone through staging and validation as one delivery."""
+def load_branch_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales history after each day's branch uploads have gone through staging and validation, oldest day first."""
     tables = Snapshot(spark, folder)
-    run = intake.load_uploads(tables.warehouse(), tables["feed_files"], run_time(run_date))
-    return _history_afterwards(tables, run.warehouse)
+    warehouse = tables.warehouse()
+    intake.load_uploads(warehouse, tables["feed_files"])
+    return _history_afterwards(tables, warehouse)
 
 
 def _sales_afterwards(tables: Snapshot, warehouse: Warehouse) -> DataFrame:
@@ -145,9 +194,4 @@ def _sales_afterwards(tables: Snapshot, warehouse: Warehouse) -> DataFrame:
 
 
 def _history_afterwards(tables: Snapshot, warehouse: Warehouse) -> DataFrame:
-    versions = warehouse.read("vendas_hist").join(warehouse.read("clientes"), "id_cliente", "left")
-    return versions.select(
-        *tables.origin("vendas_hist", "id_venda", "raw_sale_id"),
-        *("id_venda", "id_cliente", "nome", "email", *SALE_FIELDS),
-        *("sale_key", "valid_from", "valid_to", "is_current"),
-    )
+    return tables.versions_afterwards(warehouse.read("vendas_hist"), warehouse.read("clientes"))

@@ -24,10 +24,11 @@ _DIRECTLY_LOADED = f"""
         WHERE id_venda IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY id_venda))"""
 
 _CUSTOMERS_LOADED = """
+    taken_ids AS (FROM clientes UNION ALL BY NAME FROM vendas UNION ALL BY NAME FROM vendas_hist),
     all_customers AS (
         SELECT 'stored' AS origin, id_cliente AS origin_id, * FROM clientes
         UNION ALL SELECT 'loaded', id_cliente_raw,
-            (SELECT coalesce(max(id_cliente), 0) FROM clientes) + row_number() OVER (ORDER BY email),
+            (SELECT coalesce(max(id_cliente), 0) FROM taken_ids) + row_number() OVER (ORDER BY email),
             nome, email, cidade, estado
         FROM (FROM cleaned_customers QUALIFY first_sale = min(first_sale) OVER (PARTITION BY email))
         ANTI JOIN clientes USING (email)),
@@ -123,6 +124,15 @@ UNION ALL SELECT 'sales_rejected', count(*) FROM extracted ANTI JOIN cleaned_sal
 UNION ALL SELECT 'customers_inserted', count(*) FROM all_customers WHERE origin = 'loaded'
 UNION ALL SELECT 'versions_opened', count(*) FROM opened"""
 
+PUBLISH_RUN_TO_DATABASE = f"""{_WEEKLY_RUN}
+SELECT entity, origin, origin_id, id, id_cliente, nome, email, cidade, estado, flag_valid,
+    data_venda, valor_venda, status_pedido, sale_key, valid_from, valid_to, is_current
+FROM (
+    SELECT 'versao' AS entity, id_venda AS id, * FROM ({_ALL_VERSIONS})
+    UNION ALL BY NAME
+    SELECT 'cliente_raw' AS entity, if(outcome = 'inserted', 'loaded', 'stored') AS origin, id_cliente_raw AS id, *
+    FROM upserted)"""
+
 REMOVE_APPEND_DUPLICATES = """
 SELECT min(id_venda) AS id_venda, id_cliente, data_venda, valor_venda, status_pedido, count(*) AS copies
 FROM vendas GROUP BY ALL"""

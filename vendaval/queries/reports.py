@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vendaval.functions.dates import weekly
 from vendaval.jobs import reporting, transfer
 from vendaval.plans import identity, lateness, revenue
-from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries.snapshot import REPORT_DATE, Snapshot
 from vendaval.sources.database import Database
 
@@ -74,7 +73,7 @@ def late_by_day(spark: SparkSession, folder: str, report_date: date = REPORT_DAT
 def open_order_aging(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The orders that are still in transit or late but have dropped out of the 30-day report."""
     tables = Snapshot(spark, folder)
-    return lateness.aging_orders(tables["clientes"], SALES_HISTORY.current(tables["vendas_hist"]), report_date)
+    return lateness.aging_orders(tables["clientes"], tables["vendas_hist"], report_date)
 
 
 def late_rate_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,24 +102,31 @@ def approx_late_customers(spark: SparkSession, folder: str) -> DataFrame:
 def report_bundle(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Export the weekly report, and return its five datasets as one table."""
     warehouse = Snapshot(spark, folder).warehouse()
-    reporting.export_reports(warehouse, report_date)
-    return reporting.latest_report(warehouse)
+    reporting.export_reports(warehouse, report_date, sales_table="vendas")
+    return reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
+
+
+def report_from_history(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Export the weekly report and all sales from the history's current versions, and return the report's datasets."""
+    warehouse = Snapshot(spark, folder).warehouse()
+    reporting.export_from_history(warehouse, report_date, warehouse.root.child(reporting.REPORT_FOLDER))
+    return reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
 
 
 def export_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export all sales with their customers as sorted CSV files, and return what the files read back as."""
     warehouse = Snapshot(spark, folder).warehouse()
-    reporting.export_sales(warehouse)
+    reporting.export_sales(warehouse, sales_table="vendas")
     return reporting.read_sales_export(warehouse)
 
 
 def database_round_trip(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Publish the curated tables to a SQL database, and return its sales with their customers.
+    """Append the curated tables to a SQL database, and return its sales with their customers.
 
     Without a ``database`` an embedded one is used, which only a local session can reach.
     """
     database = database or Database.embedded(spark)
-    transfer.publish_tables(Snapshot(spark, folder).warehouse(), database)
+    transfer.append_curated(Snapshot(spark, folder).warehouse(), database)
     return transfer.read_published_sales(database)
 
 

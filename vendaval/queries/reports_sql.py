@@ -48,6 +48,9 @@ TOP_LATE_CUSTOMERS = f"{_REPORT} SELECT * FROM late_names"
 LATE_BY_STATE = f"{_REPORT} SELECT * FROM late_states"
 LATE_BY_DAY = f"{_REPORT} SELECT * FROM late_days"
 REPORT_BUNDLE = _REPORT + bundled()
+REPORT_FROM_HISTORY = f"""
+WITH current_versions AS ({winning("FROM vendas_hist WHERE is_current")}),
+{report_datasets("clientes", "current_versions", "2025-08-31")} {bundled()}"""
 
 REVENUE_CHART_SERIES = f"""{_REPORT}
 SELECT nome, sum(total_vendas)::DOUBLE / count(total_vendas) AS mean_total, count(*) AS customer_count,

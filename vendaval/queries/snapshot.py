@@ -1,7 +1,7 @@
 """A snapshot of the shop's tables, and what it takes to rehearse a job on one."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from vendaval import schemas
 from vendaval.plans.feed import parse_feed
 from vendaval.plans.staging import extract
 from vendaval.session import scratch_path
-from vendaval.sources.feed import Inbox
+from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
 from vendaval.sources.files import Folder
 from vendaval.sources.warehouse import Warehouse
 
@@ -44,22 +44,23 @@ class Snapshot:
         """Every staged sale with its customer's details."""
         return extract(self["vendas_raw"], self["clientes_raw"])
 
-    def warehouse(self) -> Warehouse:
-        """A new scratch warehouse whose tables start as the snapshot's, without copying them."""
+    def warehouse(self, tables: Iterable[str] = schemas.STORED_TABLES) -> Warehouse:
+        """A new scratch warehouse whose ``tables`` start as the snapshot's, without copying them."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
         present = Folder(self.spark, str(self.folder)).names()
-        warehouse.attach({table: self._path(table) for table in schemas.STORED_TABLES if f"{table}.parquet" in present})
+        warehouse.attach({table: self._path(table) for table in tables if f"{table}.parquet" in present})
         return warehouse
 
     def inbox(self) -> Inbox:
         """A new scratch inbox that holds the archived feed as the CSV deliveries it came in."""
-        inbox = Inbox(self.spark, scratch_path(self.spark, "inbox"))
+        inbox = Inbox(self.spark, scratch_path(self.spark, "inbox"), columns=NUMBERED_COLUMNS)
         inbox.fill(self["novas_vendas"])
         return inbox
 
     def replay(self, start: Callable[[Warehouse, Inbox], StreamingQuery]) -> Warehouse:
         """Rehearse a stream: start it on the earlier half of the deliveries, stop it, and restart it on the rest."""
-        archive, inbox = self.inbox(), Inbox(self.spark, scratch_path(self.spark, "inbox"))
+        archive = self.inbox()
+        inbox = replace(archive, path=scratch_path(self.spark, "inbox"))
         root, days = self.warehouse().root.path, archive.days()
         middle = len(days) // 2
         for arrived in filter(None, (days[:middle], days[middle:])):
@@ -78,5 +79,13 @@ class Snapshot:
             F.when(stored, F.col(row_id)).otherwise(F.col(source_id)).alias("origin_id"),
         ]
 
+    def versions_afterwards(self, history: DataFrame, customers: DataFrame) -> DataFrame:
+        """A history after loads on this snapshot, with each version's `origin` and its customer's name and email."""
+        return history.join(customers, "id_cliente", "left").select(
+            *self.origin("vendas_hist", "id_venda", "raw_sale_id"),
+            *("id_venda", "id_cliente", "nome", "email", *schemas.SALE_FIELDS),
+            *("sale_key", "valid_from", "valid_to", "is_current"),
+        )
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

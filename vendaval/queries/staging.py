@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.dates import run_time
 from vendaval.jobs import stages, suites, weekly
+from vendaval.jobs.landing import Feed
 from vendaval.jobs.runs import Run
 from vendaval.operators.frames import stack_labelled
 from vendaval.plans import cleaning, staging
@@ -19,7 +20,8 @@ def upsert_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The staged customers after the feed has overwritten or joined them by email, with what happened to each."""
     tables = Snapshot(spark, folder)
     warehouse, lines = tables.warehouse(), staging.number_lines(tables.feed())
-    customers = warehouse.save("clientes_raw", staging.upsert_customers(warehouse.read("clientes_raw"), lines))
+    last_id = staging.last_customer_id(warehouse.read("clientes_raw"), warehouse.read("vendas_raw"))
+    customers = warehouse.save("clientes_raw", staging.upsert_customers(warehouse.read("clientes_raw"), lines, last_id))
     origin_id = F.coalesce("seq", "id_cliente_raw").alias("origin_id")
     return customers.select("outcome", origin_id, "id_cliente_raw", *CUSTOMER_FIELDS, "flag_valid")
 
@@ -36,7 +38,7 @@ def append_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stage_raw(spark: SparkSession, folder: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """Stage the feed, bad lines included, and return the last 30 days of staged sales with their customers."""
     tables = Snapshot(spark, folder)
-    extract = weekly.run_staging(tables.warehouse(), weekly.Feed(tables.inbox().path), run_time(run_date))
+    extract = weekly.run_staging(tables.warehouse(), Feed(tables.inbox().path), run_time(run_date))
     return extract.select(*staging.EXTRACT_COLUMNS)
 
 

@@ -28,7 +28,8 @@ _UPSERTED_CUSTOMERS = f"""
         SELECT 'updated', id_cliente_raw, id_cliente_raw, i.nome, email, i.cidade, state, i.flag_valid
         FROM clientes_raw JOIN incoming i USING (email)
         UNION ALL
-        SELECT 'inserted', first_seq, (SELECT coalesce(max(id_cliente_raw), 0) FROM clientes_raw) + first_line,
+        SELECT 'inserted', first_seq, first_line + (
+                SELECT coalesce(max(id_cliente_raw), 0) FROM (FROM clientes_raw UNION ALL BY NAME FROM vendas_raw)),
             nome, email, cidade, state, flag_valid
         FROM incoming ANTI JOIN clientes_raw USING (email))"""
 
@@ -102,10 +103,15 @@ SELECT 'venda', id_venda_raw, concat_ws(',',
 FROM vendas_raw LEFT JOIN cleaned_customers USING (id_cliente_raw) ANTI JOIN cleaned_sales USING (id_venda_raw)"""
 
 REJECT_REASON_SUMMARY = f"""
-SELECT entity, reason, count(*) AS row_count, count(*) FILTER (reason = reasons) AS only_reason_rows,
-    (sum(valor_venda) FILTER (reason = reasons))::DECIMAL(28, 2) AS only_reason_amount
-FROM (SELECT *, unnest(string_split(reasons, ',')) AS reason FROM ({QUARANTINE_REJECTS}))
-LEFT JOIN (SELECT 'venda' AS entity, id_venda_raw AS id, valor_venda FROM vendas_raw) USING (entity, id)
+WITH rejected AS ({QUARANTINE_REJECTS}),
+sales AS (FROM rejected JOIN vendas_raw ON id = id_venda_raw WHERE entity = 'venda'),
+kept_out AS (
+    SELECT entity, id, valor_venda, true AS otherwise_valid FROM sales
+    UNION ALL SELECT 'cliente', id_cliente_raw, valor_venda, reasons = 'bad_customer' FROM sales)
+SELECT entity, reason, count(DISTINCT id) AS row_count, count(*) AS sale_count,
+    sum(valor_venda)::DECIMAL(28, 2) AS total_amount, count(DISTINCT id) FILTER (reason = reasons) AS only_reason_rows,
+    (sum(valor_venda) FILTER (reason = reasons AND otherwise_valid))::DECIMAL(28, 2) AS only_reason_amount
+FROM (SELECT *, unnest(string_split(reasons, ',')) AS reason FROM rejected) JOIN kept_out USING (entity, id)
 GROUP BY entity, reason"""
 
 EXPECTATION_SUITE = f"""

@@ -1,12 +1,16 @@
 """What the streams leave behind once the whole feed has passed through them, with a restart half way."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.operators.frames import stack_labelled
 from vendaval.queries.snapshot import Snapshot
 from vendaval.schemas import SALE_FIELDS, STORED_TABLES
+from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming import ingest, live_reports, settlement
+from vendaval.streaming.follow import output_of
 
 
 def stream_first_seen_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,14 +22,12 @@ def stream_first_seen_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """One event for each change of a sale's status, for those who notify customers."""
-    warehouse = Snapshot(spark, folder).replay(live_reports.emit_status_changes)
-    return warehouse.read("status_events")
+    return _replayed(spark, folder, live_reports.emit_status_changes).read("status_events")
 
 
 def stream_late_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per sale date, the number of sales and of those that are late by their latest line."""
-    warehouse = Snapshot(spark, folder).replay(live_reports.count_late_by_day)
-    return warehouse.read("daily_counts")
+    return _replayed(spark, folder, live_reports.count_late_by_day).read("daily_counts")
 
 
 def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,15 +37,19 @@ def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_settled_days(spark: SparkSession, folder: str) -> DataFrame:
     """The final sales and money per status of each sale date that is too old for any delivery to change it."""
-    return Snapshot(spark, folder).replay(settlement.settle_days).read("settled_days")
+    return _replayed(spark, folder, settlement.settle_days).read("settled_days")
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Where each feed line was routed, accepted or quarantined, and for what reasons."""
-    warehouse = Snapshot(spark, folder).replay(ingest.route_lines)
+    warehouse = _replayed(spark, folder, ingest.route_lines)
     schema = "seq bigint, run_date date, id_venda bigint, reasons string"
     routes = {
         "accepted": warehouse.read("accepted_lines", schema),
         "quarantine": warehouse.read("rejected_lines", schema),
     }
     return stack_labelled("route", routes).select("seq", "run_date", "id_venda", "route", "reasons")
+
+
+def _replayed(spark: SparkSession, folder: str, stream: Callable) -> Warehouse:
+    return output_of(Snapshot(spark, folder).replay(stream), stream)

@@ -30,10 +30,12 @@ SELECT week_start, id_cliente, nome, sum(valor_venda)::DECIMAL(28, 2) AS total_v
 FROM counted LEFT JOIN clientes USING (id_cliente) GROUP BY ALL"""
 
 STREAM_SETTLED_DAYS = f"""
-WITH lines AS (FROM ({STATUS_UPDATES}) WHERE data_venda > run_date - 30 AND data_venda <= run_date)
+WITH lasting AS (
+    FROM ({STATUS_UPDATES}) WHERE data_venda > run_date - 30
+    QUALIFY coalesce(lead(run_date) OVER (PARTITION BY id_venda ORDER BY run_date, seq) >= data_venda + 30, true))
 SELECT data_venda, status_pedido, count(*) AS sale_count, sum(valor_venda)::DECIMAL(28, 2) AS total_vendas
-FROM (FROM lines QUALIFY row_number() OVER (PARTITION BY data_venda, id_venda ORDER BY run_date DESC, seq DESC) = 1)
-WHERE data_venda < (SELECT max(data_venda) - 30 FROM lines) GROUP BY ALL"""
+FROM (FROM lasting QUALIFY row_number() OVER (PARTITION BY id_venda ORDER BY run_date, seq) = 1)
+WHERE data_venda <= (SELECT max(run_date) - 30 FROM novas_vendas) GROUP BY ALL"""
 
 STREAM_QUARANTINE = f"""
 SELECT seq, run_date, id_venda, CASE WHEN faults = '' THEN 'accepted' ELSE 'quarantine' END AS route,

@@ -41,13 +41,21 @@ STORED_TABLES = {
 DERIVED_TABLES = {
     "ledger": (
         "run_date date, rows_staged bigint, rows_extracted bigint, sales_valid bigint, customers_inserted bigint, "
-        "versions_opened bigint, versions_closed bigint, history_rows bigint"
+        "versions_opened bigint, versions_closed bigint, history_rows bigint, lines_set_aside bigint"
     ),
+    "run_log": "run_no int, job string, run_date date, metric string, row_count bigint",
+    "feed_trace": (
+        "seq bigint, run_date date, id_venda bigint, id_venda_raw bigint, fate string, decided_on date, reasons string"
+    ),
+    "customer_aliases": f"retired_id bigint, id_cliente bigint, {_CUSTOMER}",
     "status_events": "seq bigint, id_venda bigint, run_date date, old_status string, new_status string, change_no int",
     "sale_states": "id_venda bigint, seq bigint, state struct<data_venda: date, late: boolean>",
     "daily_counts": "data_venda date, sale_count bigint, qtd_atrasos bigint",
     "counted_sales": f"id_venda bigint, id_cliente bigint, week_start date, valor_venda {AMOUNT}",
     "weekly_revenue": f"week_start date, id_cliente bigint, total_vendas {TOTAL}, qtd_compras bigint",
+    "booked_sales": f"id_venda bigint, run_date date, seq bigint, {_SALE}",
+    "latest_delivery": "run_date date",
+    "open_days": f"data_venda date, status_pedido string, sale_count bigint, priced_count bigint, total_vendas {TOTAL}",
     "settled_days": f"data_venda date, status_pedido string, sale_count bigint, total_vendas {TOTAL}",
 }
 DECLARED_TABLES = STORED_TABLES | DERIVED_TABLES

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 # Left at its default, the last of these options makes NUL an escape character.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark binds a declared schema by position. Not enforcing it makes Spark check each file's header against it.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+# With columns pruned, it would not notice that a line has too many or too few fields.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 # Spark's writer trims padding unless told not to. Empty text is written like null, as an empty field.
 WRITE_OPTIONS = {
     **_DIALECT,
@@ -37,4 +38,4 @@ def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[Column | str],
 
 def read_exported_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read back what `write_sorted_csv` wrote. A header or value that does not fit the schema is an error."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, lineSep="\n", mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS, lineSep="\n").csv(path)

@@ -4,11 +4,11 @@ The readers give the feed as delivered: ``seq`` and the two ids as numbers and e
 line's arrival position and decides "first" and "last". Files may carry it as a column; otherwise it follows from the
 order of the file names and of the lines in each file.
 
-Spark cannot split a file that may have quoted line breaks. So a large feed should come as many files, or else the
-session should promise, through `QUOTED_LINE_BREAKS`, that its source never writes any.
+A line with more or fewer fields than its header fails the read, since no one can tell which of its fields have moved.
 """
 
-from collections.abc import Iterable, Sequence
+import csv
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,21 +18,23 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vendaval import schemas
 from vendaval.functions.parsing import parse_integer
-from vendaval.operators.frames import empty_table
+from vendaval.operators.frames import empty_table, stack
 from vendaval.operators.guards import require_columns
 from vendaval.operators.keyed import lookup
-from vendaval.session import materialize
+from vendaval.session import materialize, shuffle_tasks
 from vendaval.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, charset
 from vendaval.sources.files import Folder
 
 NUMBERED_COLUMNS = ("seq", *schemas.FEED_COLUMNS)
 
-# Session setting: "false" lets many tasks read one feed file.
+# Session setting: "false" promises that the source writes no quoted line breaks, so that streams can split its files.
 QUOTED_LINE_BREAKS = "spark.vendaval.quotedLineBreaks"
 
 _LINES_PER_FILE = 1_000_000
 # The room that each day has in a derived seq, so that later deliveries sort after earlier ones.
 _POSITIONS_PER_DAY = 10**12
+# Every usable header names this column, and hardly any other line does.
+_HEADER_MARK = "status_pedido"
 
 
 def is_delivered(spark: SparkSession, path: str) -> bool:
@@ -41,46 +43,60 @@ def is_delivered(spark: SparkSession, path: str) -> bool:
 
 
 def read_feed(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", required: Sequence[str] = schemas.TEXT_FIELDS
+    spark: SparkSession,
+    path: str,
+    encoding: str = "UTF-8",
+    required: Sequence[str] = schemas.TEXT_FIELDS,
+    traced: bool = False,
 ) -> DataFrame:
-    """The feed in a file or under a folder, bound by header name. A missing feed is empty; any other fault fails.
+    """The feed in a file or under a folder; see `as_delivered`. A missing feed is empty; any other fault fails.
 
-    Columns may come in any order and extra ones are ignored, but all files of one feed must have the same header.
+    Each file is bound by the names in its own header, so columns may come in any order, and extra ones are ignored.
     """
     if not is_delivered(spark, path):
         return empty_table(spark, schemas.FEED).select(*NUMBERED_COLUMNS)
-    reader = spark.read.options(**_read_options(spark, encoding), recursiveFileLookup=True)
-    header = reader.csv(path).columns
-    require_columns(header, required, f"the feed at {path}")
-    return as_delivered(_with_split(reader.schema(_all_text(header)).csv(path)))
+    return as_delivered(stack(*_scans_by_header(spark, path, encoding, required)), traced=traced)
 
 
-def as_delivered(lines: DataFrame, dated: bool = False) -> DataFrame:
-    """The feed's columns from CSV lines read as text, with ``run_date`` if they are ``dated`` lines of an inbox."""
+def as_delivered(lines: DataFrame, dated: bool = False, traced: bool = False) -> DataFrame:
+    """The feed's columns from CSV lines read as text, with ``run_date`` if they are ``dated`` lines of an inbox.
+
+    ``traced`` lines also have their ``source_file`` and a ``line_hash``, by which `file_digests` recognises a file.
+    """
+    written = (F.coalesce(name, F.lit("")) for name in NUMBERED_COLUMNS if name in lines.columns)
+    more = {"source_file": F.col("_split.file_path"), "line_hash": F.xxhash64(*written)} if traced else {}
     if "seq" in lines.columns:
-        unplaced = F.raise_error("A feed line has no readable seq")
-        lines = lines.withColumn("seq", F.coalesce(F.col("seq").try_cast("bigint"), unplaced))
+        seq = F.coalesce(F.col("seq").try_cast("bigint"), F.raise_error("A feed line has no readable seq"))
     else:
-        lines = _number(lines, dated)
+        lines, seq = _placed(lines, dated), F.col("_place") + F.col("_offset")
     ids = {
         name: parse_integer(name) if name in lines.columns else F.lit(None).cast("bigint")
         for name in schemas.SOURCE_IDS
     }
-    return lines.withColumns(ids).select("seq", *(["run_date"] if dated else []), *schemas.FEED_COLUMNS)
+    columns = ("seq", *(["run_date"] if dated else []), *schemas.FEED_COLUMNS, *more)
+    return lines.withColumns({"seq": seq, **ids, **more}).select(*columns)
+
+
+def file_digests(traced: DataFrame) -> DataFrame:
+    """Each ``source_file`` with a ``digest`` of its lines and their order, whatever its name, quoting or column order."""
+    line, seq = F.col("line_hash").cast("decimal(19,0)"), F.col("seq").cast("decimal(19,0)")
+    weight = F.shiftright("line_hash", 44).cast("decimal(6,0)")
+    order = F.sum(weight * seq) - F.sum(weight) * F.min(seq)
+    return traced.groupBy("source_file").agg(F.concat_ws("/", F.count("*"), F.sum(line), order).alias("digest"))
 
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder that receives each delivery as a folder ``run_date=yyyy-MM-dd`` of CSV files.
 
-    A delivery has to appear whole: write it elsewhere and move it in. ``columns`` declares the files' header for
-    `stream`, which cannot look before it starts.
+    A file has to appear whole: write it elsewhere and move it in. ``columns`` declares the files' header for `stream`,
+    which cannot look before it starts.
     """
 
     spark: SparkSession
     path: str
     encoding: str = "UTF-8"
-    columns: Sequence[str] = NUMBERED_COLUMNS
+    columns: Sequence[str] = schemas.FEED_COLUMNS
 
     def days(self) -> list[date]:
         """The days that have a delivery, oldest first."""
@@ -98,7 +114,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The lines of present and future deliveries. Pass each micro-batch through `as_delivered`."""
-        reader = self.spark.readStream.options(**_read_options(self.spark, self.encoding))
+        reader = self.spark.readStream.options(**_read_options(self.spark, self.encoding, open_quotes=True))
         return _with_split(reader.schema(_all_text(self.columns).add("run_date", "date")).csv(self.path))
 
     def fill(self, feed: DataFrame) -> None:
@@ -112,8 +128,51 @@ class Inbox:
             Folder(self.spark, self.path).move_in(sender.folder(day), f"run_date={day}")
 
 
-def _read_options(spark: SparkSession, encoding: str) -> dict:
-    return {**READ_OPTIONS, "encoding": charset(encoding), "multiLine": spark.conf.get(QUOTED_LINE_BREAKS, "true")}
+def _scans_by_header(spark: SparkSession, path: str, encoding: str, required: Sequence[str]) -> Iterator[DataFrame]:
+    """One scan for each distinct header. Files are named one by one only if their header is not the commonest."""
+    files = _survey(spark, path)
+    layouts = files.groupBy("header").agg(F.bool_or("open_quotes"), F.count("*").alias("files")).collect()
+    layouts.sort(key=lambda layout: layout.files)
+    named: list[str] = []
+    for number, (header, open_quotes, _) in enumerate(layouts, 1):
+        text = bytes(header or b"").decode(encoding, "ignore").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        names = next(csv.reader([text]))
+        require_columns(names, required if header else [_HEADER_MARK], f"the feed at {path}")
+        places = {name: names.index(name) for name in NUMBERED_COLUMNS if name in names}
+        fields = [name if places.get(name) == place else f"_extra_{place}" for place, name in enumerate(names)]
+        options = _read_options(spark, encoding, open_quotes) | {"enforceSchema": True, "recursiveFileLookup": True}
+        scan, file = spark.read.options(**options).schema(_all_text(fields)).csv(path), F.col("_metadata.file_path")
+        if number < len(layouts):
+            own = [row.file for row in files.where(F.col("header") == header).collect()]
+            scan, named = scan.where(file.isin(own)), named + own
+        elif named:
+            scan = scan.where(~file.isin(named))
+        yield _with_split(scan).select(*places, "_split")
+
+
+def _survey(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its ``header``, and whether a line of it ends inside ``open_quotes``.
+
+    This reads the files as plain lines, which many tasks can do for one file. If no quote is left open, so can the CSV
+    reader.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path, recursiveFileLookup=True).where(line != "")
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(line.contains(_HEADER_MARK), line.cast("binary")).alias("header"),
+        F.monotonically_increasing_id().alias("place"),
+        (quotes % 2 == 1).alias("open_quotes"),
+    )
+    any_open = F.bool_or("open_quotes").alias("open_quotes")
+    kinds = lines.groupBy("file", "header").agg(F.min("place").alias("place"), any_open)
+    return kinds.groupBy("file").agg(F.min_by("header", "place").alias("header"), any_open)
+
+
+def _read_options(spark: SparkSession, encoding: str, open_quotes: bool) -> dict:
+    multi_line = open_quotes and spark.conf.get(QUOTED_LINE_BREAKS, "true").lower() == "true"
+    return {**READ_OPTIONS, "encoding": charset(encoding), "multiLine": multi_line}
 
 
 def _all_text(header: Sequence[str]) -> StructType:
@@ -121,13 +180,17 @@ def _all_text(header: Sequence[str]) -> StructType:
 
 
 def _with_split(lines: DataFrame) -> DataFrame:
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return lines if "seq" in lines.columns else lines.withColumn("_split", split)
+    return lines.withColumn("_split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
-def _number(lines: DataFrame, dated: bool) -> DataFrame:
-    """Derive ``seq``. One task reads a split of a file from top to bottom, so its row counter follows the lines."""
-    lines = materialize(lines.withColumn("_place", F.monotonically_increasing_id()), "feed-lines")
+def _placed(lines: DataFrame, dated: bool) -> DataFrame:
+    """Add ``_place`` and ``_offset``, whose sum is ``seq``.
+
+    One task reads a split of a file from top to bottom, so its row counter follows the lines. They are dealt out at
+    once, so that a file that cannot be split keeps its one task busy with nothing but reading.
+    """
+    counted = lines.withColumn("_place", F.monotonically_increasing_id())
+    lines = materialize(counted.repartition(shuffle_tasks(lines.sparkSession), "_place"), "feed-lines")
     per = ["run_date"] if dated else []
     splits = lines.groupBy(*per, "_split").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
     # One row per split, which is no more than the list of tasks that Spark itself keeps in one place.
@@ -135,4 +198,4 @@ def _number(lines: DataFrame, dated: bool) -> DataFrame:
     if dated:
         last_seq += F.unix_date("run_date") * _POSITIONS_PER_DAY
     offsets = materialize(splits.select("_split", (last_seq - F.col("last_place")).alias("_offset")), "feed-splits")
-    return lookup(lines, offsets, "_split").withColumn("seq", F.col("_place") + F.col("_offset"))
+    return lookup(lines, offsets, "_split")

@@ -1,18 +1,12 @@
 """Folders on any file system that Spark can read: local, HDFS or an object store."""
 
+import hashlib
 import uuid
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
-def path_of_uri(uri: str) -> str:
-    """A file's URI as Spark reports it, in the form that `Folder.qualified` gives."""
-    scheme, host, path, *_ = urlsplit(uri)
-    return f"{scheme}://{host}{unquote(path)}" if host else f"{scheme}:{unquote(path)}"
-
-
 @dataclass(frozen=True)
 class Folder:
     """A folder, for the little that DataFrames cannot do: listing, moving and small text files."""
@@ -37,6 +31,18 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def stamp(self) -> str:
+        """A digest of the names, sizes and times of the files here and below, which changes when they do."""
+        system, top = self._resolve(self.path)
+        files, waiting = [], [top]
+        while waiting:
+            for status in system.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         system, file = self._resolve(self.child(name))

@@ -1,35 +1,55 @@
 """Parquet tables that a job changes together or not at all.
 
 Plain Parquet has no transactions, so nothing is written in place. A step of a job writes to new folders and then adds
-one small commit file that lists the paths of every table. Readers go by the latest commit and so never see half a
-write. The commit also names the steps that have finished, which is what lets a job be started again.
+one small commit file, which names the step and lists the folders of every table. Readers go by the latest commit and
+so never see half a write, and a job that is started again finds out from the commits which steps have finished.
+
+The large tables are Spark's own partitioned Parquet. A step that changes some of their rows swaps whole partitions.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
-from typing import Self
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.errors import ConcurrentWriteError, JobError
+from vendaval.functions.dates import month_number
 from vendaval.operators.frames import empty_table, stack
 from vendaval.schemas import DECLARED_TABLES
 from vendaval.session import in_parallel
-from vendaval.sources.files import Folder, path_of_uri
+from vendaval.sources.files import Folder
 
-Transform = Callable[[DataFrame], DataFrame]
 # Writes files that are not a Parquet table, such as an export, to the new folder that it is given.
 FileWriter = Callable[[Folder], None]
 
-# Session setting: a table of at most this many files is rewritten whole, which also keeps small files from piling up.
-WHOLE_REWRITE_FILES = "spark.vendaval.wholeRewriteFiles"
-_DEFAULT_WHOLE_REWRITE_FILES = 64
-_PART_NAME = re.compile(r"(?P<version>[0-9]{8})-[0-9a-f]{8}")
+_PART_NAME = re.compile(r"part=(?P<version>[0-9]{8})-[0-9a-f]{8}")
+
+
+class Partitioning(NamedTuple):
+    """A table's integer partition column, and how its value is derived from the ``source`` column."""
+
+    column: str
+    source: str
+    derive: Callable[[Column], Column]
+
+    def value(self) -> Column:
+        """Each row's partition."""
+        return self.derive(F.col(self.source)).cast("int").alias(self.column)
+
+
+PARTITIONINGS = {
+    **dict.fromkeys(["vendas_raw", "vendas", "vendas_hist"], Partitioning("sale_month", "data_venda", month_number)),
+    "weekly_revenue": Partitioning("week_month", "week_start", month_number),
+    # Staged customers without an email never change, so they are only ever added to.
+    "clientes_raw": Partitioning("has_email", "email", F.isnotnull),
+}
 
 
 @dataclass(frozen=True)
@@ -47,11 +67,34 @@ class Part:
 
 @dataclass(frozen=True)
 class Changes:
-    """What one step does, by table: what replaces its contents, the paths that outlast that, and what is added."""
+    """What one step does, by table: what replaces its contents, the folders that it keeps, and what is added.
+
+    ``note`` is any small JSON value that the step wants to find again. The steps with the versions in ``withdraw`` no
+    longer count as finished.
+    """
 
     replace: Mapping[str, DataFrame | Part | FileWriter] = field(default_factory=dict)
     keep: Mapping[str, Sequence[str]] = field(default_factory=dict)
     append: Mapping[str, DataFrame | Part] = field(default_factory=dict)
+    note: Any = None
+    withdraw: Sequence[int] = ()
+
+
+@dataclass(frozen=True)
+class Step:
+    """`Changes` as they were committed."""
+
+    name: str
+    version: int
+    replace: Mapping[str, Part]
+    append: Mapping[str, Part]
+    note: Any
+    withdraw: Sequence[int]
+
+    @property
+    def tables(self) -> set[str]:
+        """The tables that the step wrote to."""
+        return {*self.replace, *self.append}
 
 
 class Warehouse:
@@ -61,83 +104,129 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, Folder(spark, root).qualified())
         self._commits = Folder(spark, self.root.child("commits"))
-        names = [_commit_name(version)] if version else self._commits.names()
-        latest = json.loads(self._commits.read_text(names[-1])) if names else {}
-        self._version: int = latest.get("version", 0)
-        self._tables: dict[str, dict] = latest.get("tables", {})
-        self._steps: dict[str, dict] = latest.get("steps", {})
+        self._version = version or int(max(self._commits.names(), default="0").removesuffix(".json"))
+        self._tables: dict[str, dict] = self._read_commit(self._version)["tables"] if self._version else {}
+        self._steps: dict[int, Step] = {}
+
+    def child(self, name: str) -> Self:
+        """A warehouse of its own in a folder of this one, for a job that runs beside the loads."""
+        return type(self)(self.spark, self.root.child(name))
+
+    def at(self, version: int) -> Self:
+        """The tables as an earlier commit left them."""
+        return type(self)(self.spark, self.root.path, version)
 
     def tables(self) -> list[str]:
         """The names of all tables and exports."""
         return sorted(self._tables)
 
     def locations(self, name: str) -> list[str]:
-        """The paths that make up a table or export."""
+        """The folders that make up a table or export."""
         return self._tables.get(name, {}).get("paths", [])
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table. One with a declared or given schema is empty until something is written to it."""
-        schema = self._schema(name, schema)
-        return stack(*self._scans(name, self.locations(name), schema) or [empty_table(self.spark, schema)])
+    def read(self, name: str, schema: str | None = None, since: date | None = None) -> DataFrame:
+        """A table. One with a declared or given schema is empty until something is written to it.
+
+        Of a table that is partitioned by date, ``since`` selects the rows from that day on, and skips earlier months.
+        """
+        return self._scan(name, self.locations(name), self._schema(name, schema), since)
 
     def read_part(self, part: Part) -> DataFrame:
         """Rows that were written, whether or not they are committed yet."""
-        return self.spark.read.schema(part.schema).parquet(part.path)
+        partition_columns = {each.column for each in PARTITIONINGS.values() if f"`{each.column}`" not in part.schema}
+        return self.spark.read.schema(part.schema).parquet(part.path).drop(*partition_columns)
+
+    def split(self, name: str, affected: DataFrame) -> tuple[DataFrame, list[str]]:
+        """All rows of the partitions that the ``affected`` rows belong to, and the folders of the other partitions.
+
+        Attached data counts as affected, so the first change to a table lays it out in partitions.
+        """
+        partitioning, own = PARTITIONINGS[name], [path for path in self.locations(name) if self._is_own(path)]
+        values = affected.select(partitioning.value()).distinct().collect() if own else []
+        wanted = tuple(f"/{partitioning.column}={value}" for (value,) in values)
+        touched, kept = [path for path in self.locations(name) if path not in own], []
+        for path in own:
+            partitions = self._partitions(path)
+            hit = [partition for partition in partitions if partition.endswith(wanted)]
+            touched += hit
+            kept += [partition for partition in partitions if partition not in hit] if hit or not partitions else [path]
+        return self._scan(name, touched, self._schema(name)), kept
 
     def unused_paths(self) -> list[str]:
-        """The parts that later commits have replaced or that were never committed.
+        """The folders that later commits have replaced or that were never committed.
 
-        Nothing here deletes them: they serve earlier versions and unfinished runs, so when to drop them is a policy.
+        Nothing here deletes them: they serve unfinished runs and redoing past ones, so when to drop them is a policy.
         """
-        used = {_part_folder(path, self.root.path) for name in self._tables for path in self.locations(name)}
+        used = {path for name in self._tables for path in self.locations(name)}
+        partly_used = {path.rpartition("/")[0] for path in used}
         folders = [Folder(self.spark, self.root.child(name)) for name in self.root.names()]
         parts = ((folder, _PART_NAME.fullmatch(entry)) for folder in folders for entry in folder.names())
         settled = (folder.child(part[0]) for folder, part in parts if part and int(part["version"]) <= self._version)
-        return [path for path in settled if path not in used]
-
-    def steps(self) -> list[str]:
-        """The names of the steps that have been committed."""
-        return list(self._steps)
+        paths = (each for path in settled for each in (self._partitions(path) if path in partly_used else [path]))
+        return [path for path in paths if path not in used]
+
+    def steps(self, *, withdrawn_too: bool = False) -> Iterator[Step]:
+        """The finished steps, newest first."""
+        withdrawn: set[int] = set()
+        for version in range(self._version, 0, -1):
+            if version not in self._steps:
+                self._steps[version] = _as_step(self._read_commit(version)["step"])
+            if withdrawn_too or version not in withdrawn:
+                yield self._steps[version]
+            withdrawn.update(self._steps[version].withdraw)
+
+    def step(self, name: str) -> Step | None:
+        """The latest finished step of this name."""
+        return next((step for step in self.steps() if step.name == name), None)
 
     def finished(self, step: str) -> bool:
         """Whether a step has been committed."""
-        return step in self._steps
+        return self.step(step) is not None
 
-    def progress(self, step: str) -> int | None:
-        """The number that a recurring step gave with its last commit."""
-        return self._steps.get(step, {}).get("progress")
+    def note(self, step: str) -> Any:
+        """What a step noted with its latest commit, or None."""
+        found = self.step(step)
+        return found and found.note
 
     def after(self, step: str) -> Self:
         """The tables as a finished step left them."""
-        return type(self)(self.spark, self.root.path, self._steps[step]["version"])
+        return self.at(self.step(step).version)
 
     def replaced_by(self, step: str, name: str) -> DataFrame:
         """The rows with which a finished step replaced a table, with any extra columns that it wrote."""
-        return self.read_part(Part(**self._steps[step]["replace"][name]))
+        return self.read_part(self.step(step).replace[name])
 
     def appended_by(self, step: str, name: str) -> DataFrame:
         """The rows that a finished step added to a table, with any extra columns that it wrote."""
-        return self.read_part(Part(**self._steps[step]["append"][name]))
+        return self.read_part(self.step(step).append[name])
 
     def attach(self, locations: Mapping[str, str]) -> None:
         """Start tables from existing Parquet, which is read in place and never changed. Known tables are skipped."""
-        tables = dict(self._tables)
-        for name in locations.keys() - tables.keys():
-            source = Folder(self.spark, locations[name])
-            entries, path = source.names(), source.qualified()
-            if not entries:
-                raise JobError(f"Nothing to attach at {path}")
-            partitioned = any("=" in entry for entry in entries)
-            tables[name] = {"paths": [path], "schema": self._schema(name), "base_path": path if partitioned else None}
-        self._publish(tables, self._steps)
-
-    def write(self, name: str, rows: DataFrame | FileWriter) -> Part:
-        """Write rows for a table without committing them, for a step that needs to read them back first."""
+        sources = {name: Folder(self.spark, path) for name, path in locations.items() if name not in self._tables}
+        for source in sources.values():
+            if not source.names():
+                raise JobError(f"Nothing to attach at {source.path}")
+        parts = {name: Part(source.qualified(), self._schema(name)) for name, source in sources.items()}
+        self.commit("attach", Changes(replace=parts))
+
+    def write(self, name: str, rows: DataFrame | FileWriter, *, gather: bool = False) -> Part:
+        """Write rows for a table without committing them, for a step that needs to read them back first.
+
+        ``gather`` shuffles the rows of each partition together first, so that stray dates do not leave a tiny file in
+        every task.
+        """
         path = self._new_path(name)
         if not isinstance(rows, DataFrame):
             rows(Folder(self.spark, path))
             return Part(path)
-        rows.write.parquet(path)
+        if partitioning := PARTITIONINGS.get(name):
+            if partitioning.source not in rows.columns:
+                rows = stack(rows, empty_table(self.spark, self._schema(name)))
+            placed = rows.select("*", partitioning.value())
+            placed = placed.hint("rebalance", partitioning.column) if gather else placed
+            placed.write.partitionBy(partitioning.column).parquet(path)
+        else:
+            rows.write.parquet(path)
         return Part.of(path, rows)
 
     def write_by(self, name: str, rows: DataFrame, column: str) -> dict[str, Part]:
@@ -152,45 +241,42 @@ class Warehouse:
         self.commit(f"save/{name}", Changes(replace={name: part}))
         return self.read_part(part)
 
-    def rewriting(self, name: str, affected: Transform, change: Transform, age: Sequence[str]) -> Changes:
-        """The changes that apply ``change`` to a table, given that it alters only rows which ``affected`` selects.
-
-        Of a large table, only the files with such a row are read and rewritten. They are laid out by the ``age``
-        columns, so that old rows settle in files that later steps leave alone.
-        """
-        table = self.read(name)
-        if len(table.inputFiles()) <= int(self.spark.conf.get(WHOLE_REWRITE_FILES, str(_DEFAULT_WHOLE_REWRITE_FILES))):
-            return Changes(replace={name: change(table)})
-        touched, kept = self._split(name, affected)
-        return Changes(replace={name: change(touched).repartitionByRange(*age)}, keep={name: kept})
-
-    def commit(self, step: str, changes: Changes, progress: int | None = None) -> None:
+    def commit(self, step: str, changes: Changes) -> None:
         """Write whatever is not written yet, then publish all changes and mark the step finished, in one move."""
-        entries = {("replace", name): rows for name, rows in changes.replace.items()}
-        entries |= {("append", name): rows for name, rows in changes.append.items()}
-        writes = {key: partial(self.write, key[1], rows) for key, rows in entries.items() if not isinstance(rows, Part)}
+        entries = {(name, False): rows for name, rows in changes.replace.items()}
+        entries |= {(name, True): rows for name, rows in changes.append.items()}
+        unwritten = ((key, rows) for key, rows in entries.items() if not isinstance(rows, Part))
+        writes = {(name, added): partial(self.write, name, rows, gather=added) for (name, added), rows in unwritten}
         entries |= in_parallel(self.spark, writes)
 
         tables = dict(self._tables)
-        record = {"version": self._version + 1, "progress": progress, "replace": {}, "append": {}}
-        for (action, name), part in entries.items():
-            before = tables.get(name, {"paths": []})
-            kept = before["paths"] if action == "append" else changes.keep.get(name, [])
-            tables[name] = {**before, "paths": [*kept, part.path], "schema": part.schema}
-            record[action][name] = asdict(part)
-        self._publish(tables, {**self._steps, step: record})
-
-    def _new_path(self, name: str) -> str:
-        return self.root.child(f"{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:8]}")
-
-    def _publish(self, tables: dict, steps: dict) -> None:
-        version = self._version + 1
-        text = json.dumps({"version": version, "tables": tables, "steps": steps}, indent=1)
+        for name, kept in (dict.fromkeys(changes.replace, ()) | dict(changes.keep)).items():
+            tables[name] = {**tables.get(name, {}), "paths": list(kept)}
+        for (name, _), part in entries.items():
+            tables[name] = {"paths": [*tables.get(name, {}).get("paths", []), part.path], "schema": part.schema}
+
+        replaced = {name: entries[name, False] for name in changes.replace}
+        appended = {name: entries[name, True] for name in changes.append}
+        record = Step(step, self._version + 1, replaced, appended, changes.note, list(changes.withdraw))
+        text = json.dumps({"step": asdict(record), "tables": tables}, indent=1)
         try:
-            self._commits.create_text(_commit_name(version), text)
+            self._commits.create_text(_commit_name(record.version), text)
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root.path} has changed since it was opened") from taken
-        self._version, self._tables, self._steps = version, tables, steps
+        self._version, self._tables, self._steps[record.version] = record.version, tables, record
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._commits.read_text(_commit_name(version)))
+
+    def _new_path(self, name: str) -> str:
+        return self.root.child(f"{name}/part={self._version + 1:08d}-{uuid.uuid4().hex[:8]}")
+
+    def _is_own(self, path: str) -> bool:
+        return path.startswith(self.root.child("")) and _PART_NAME.search(path) is not None
+
+    def _partitions(self, path: str) -> list[str]:
+        folder = Folder(self.spark, path)
+        return list(map(folder.child, folder.names())) if _PART_NAME.fullmatch(path.rpartition("/")[2]) else [path]
 
     def _schema(self, name: str, given: str | None = None) -> str:
         schema = given or DECLARED_TABLES.get(name) or self._tables.get(name, {}).get("schema")
@@ -198,38 +284,25 @@ class Warehouse:
             raise JobError(f"{self.root.path} knows no Parquet table named {name}")
         return schema
 
-    def _split(self, name: str, affected: Transform) -> tuple[DataFrame, list[str]]:
-        """All rows of the files that hold an affected row, and the paths of the rest of the table."""
-        locations, schema = set(self.locations(name)), self._schema(name)
-        scans = self._scans(name, sorted(locations), schema)
-        table = stack(*(scan.withColumn("_file", F.col("_metadata.file_path")) for scan in scans))
-        touched = {path_of_uri(file) for (file,) in affected(table).select("_file").distinct().collect()}
-        location_of = {file: _enclosing(file, locations) for file in map(path_of_uri, table.inputFiles())}
-        broken_up = {location_of[file] for file in touched}
-        spared = (file for file, location in location_of.items() if location in broken_up and file not in touched)
-        rows = stack(*self._scans(name, sorted(touched), schema) or [empty_table(self.spark, schema)])
-        return rows, sorted([*(locations - broken_up), *spared])
-
-    def _scans(self, name: str, paths: Sequence[str], schema: str) -> list[DataFrame]:
-        """Spark cannot scan a partitioned folder together with other folders, so an attached one is scanned apart."""
-        base = self._tables.get(name, {}).get("base_path")
-        partitioned = {path for path in paths if base and f"{path}/".startswith(f"{base}/")}
-        groups = [({"basePath": base}, sorted(partitioned)), ({}, [path for path in paths if path not in partitioned])]
-        return [self.spark.read.schema(schema).options(**options).parquet(*group) for options, group in groups if group]
+    def _scan(self, name: str, paths: Sequence[str], schema: str, since: date | None = None) -> DataFrame:
+        """Attached data has a layout of its own, so it is scanned apart from the folders that were written here."""
+        partitioning, own = PARTITIONINGS.get(name), [path for path in paths if self._is_own(path)]
+        nothing = empty_table(self.spark, schema)
+        scans = [self.spark.read.schema(schema).parquet(path) for path in paths if path not in own]
+        if own and partitioning:
+            reader = self.spark.read.schema(f"{schema}, part string, {partitioning.column} int")
+            scan = reader.option("basePath", self.root.child(name)).parquet(*own)
+            scans.append(scan.where(F.col(partitioning.column) >= partitioning.derive(F.lit(since))) if since else scan)
+        elif own:
+            scans.append(self.spark.read.schema(schema).parquet(*own))
+        rows = stack(*(scan.select(*nothing.columns) for scan in scans)) if scans else nothing
+        return rows.where(F.col(partitioning.source) >= since) if since else rows
 
 
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _part_folder(path: str, root: str) -> str:
-    return "/".join(path.split("/")[: root.count("/") + 3])
-
-
-def _enclosing(file: str, locations: set[str]) -> str:
-    path = file
-    while path not in locations:
-        path, found, _ = path.rpartition("/")
-        if not found:
-            raise ValueError(f"{file} lies outside its table")
-    return path
+def _as_step(record: dict) -> Step:
+    parts = {action: {name: Part(**part) for name, part in record[action].items()} for action in ("replace", "append")}
+    return Step(**record | parts)

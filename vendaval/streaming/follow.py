@@ -6,19 +6,25 @@ checkpoint lives inside the warehouse, because each is meaningless without the o
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vendaval.errors import JobError
-from vendaval.operators.keyed import lookup, splittable
 from vendaval.session import scratch_scope
 from vendaval.sources.feed import Inbox, as_delivered
 from vendaval.sources.warehouse import Changes, Warehouse
+from vendaval.streaming.memory import COMPACT_ABOVE_PARTS, compact_memories
 
 Handler = Callable[[DataFrame, int], None]
 
 
+def output_of(warehouse: Warehouse, stream: Callable[..., StreamingQuery]) -> Warehouse:
+    """The folder of its own that a stream writes to if it loads no stored table, so that many can run side by side."""
+    return warehouse.child(f"streams/{stream.__name__}")
+
+
 def start(warehouse: Warehouse, stream: DataFrame, name: str, handle: Handler, every: str | None) -> StreamingQuery:
     """Start handing each micro-batch of a stream, and its number, to ``handle``.
 
@@ -29,39 +35,23 @@ def start(warehouse: Warehouse, stream: DataFrame, name: str, handle: Handler, e
         with scratch_scope(warehouse.spark):
             handle(rows, number)
 
-    writer = stream.writeStream.option("checkpointLocation", warehouse.root.child(f"streams/{name}"))
+    writer = stream.writeStream.option("checkpointLocation", warehouse.root.child(f"checkpoints/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle_and_tidy).start()
 
 
-def committing_once(warehouse: Warehouse, name: str, changes: Callable[[DataFrame], Changes]) -> Handler:
-    """A handler that commits the ``changes`` of each micro-batch that it has not committed before."""
-    step = f"streams/{name}"
-
-    def handle(rows: DataFrame, number: int) -> None:
-        committed = warehouse.progress(step)
-        if committed is None or number > committed:
-            warehouse.commit(step, changes(rows), progress=number)
-        elif number == committed:
-            # A stateful stream saves its state only while its rows are being read.
-            rows.count()
-        else:
-            raise JobError(f"The checkpoint of {name} is older than its tables; restore it before going on")
-
-    return handle
-
-
 def follow(
     warehouse: Warehouse, inbox: Inbox, name: str, changes: Callable[[DataFrame], Changes], every: str | None
 ) -> StreamingQuery:
     """`start` a stream that commits the ``changes`` of each micro-batch of delivered lines once."""
-    handle = committing_once(warehouse, name, lambda lines: changes(as_delivered(lines, dated=True)))
-    return start(warehouse, inbox.stream(), name, handle, every)
-
+    step = f"streams/{name}"
 
-def recall(memory: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a large table about the sales of a materialized micro-batch.
+    def handle(lines: DataFrame, number: int) -> None:
+        committed = warehouse.note(step)
+        if committed is None or number > committed:
+            warehouse.commit(step, replace(changes(as_delivered(lines, dated=True)), note=number))
+            compact_memories(warehouse, COMPACT_ABOVE_PARTS)
+        elif number < committed:
+            raise JobError(f"The checkpoint of {name} is older than its tables; restore it before going on")
 
-    Spark knows the size of such a batch. If it is small it is broadcast, and the table is scanned but not shuffled.
-    """
-    return splittable(lookup(memory, batch.select("id_venda").distinct(), "id_venda", "left_semi"), "id_venda")
+    return start(warehouse, inbox.stream(), name, handle, every)

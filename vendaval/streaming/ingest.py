@@ -1,6 +1,5 @@
 """Streams that take deliveries in: into the history, into the plain sales table, or through a row-by-row check."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,36 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vendaval.functions.parsing import typed_fields
 from vendaval.functions.validity import customer_checks, reasons, sale_checks
-from vendaval.jobs.deliveries import apply_landed, delivery_run
-from vendaval.jobs.stages import land_written_feed
+from vendaval.jobs.deliveries import deliver
 from vendaval.operators.frames import with_columns_once
 from vendaval.operators.keyed import rows_to_insert
 from vendaval.plans.feed import parse_feed
+from vendaval.plans.loading import under_surviving_ids
 from vendaval.schemas import SALE_COLUMNS, TEXT_FIELDS
 from vendaval.session import materialize
 from vendaval.sources.feed import Inbox, as_delivered
 from vendaval.sources.warehouse import Changes, Warehouse
-from vendaval.streaming.follow import follow, recall, start
-
-log = logging.getLogger(__name__)
-
-ARRIVAL_ORDER = ("run_date", "seq")
+from vendaval.streaming.follow import follow, output_of, start
+from vendaval.streaming.memory import ARRIVAL_ORDER, recall
 
 
 def ingest_deliveries(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Stage, validate and version each new delivery as a run at noon on its day, oldest first.
 
-    A day has one run, whose stages each finish once. So neither a repeated micro-batch nor a delivery that is uploaded
-    again is applied twice, and this stream can take over from a backfill.
+    Files are recognised by their content, so neither a repeated micro-batch nor a file that is uploaded again is
+    applied twice, and this stream can take over from a backfill. A further file for a day becomes a further run.
     """
 
     def handle(lines: DataFrame, _: int) -> None:
-        for day, feed in warehouse.write_by("feed", parse_feed(as_delivered(lines, dated=True)), "run_date").items():
-            with delivery_run(warehouse, date.fromisoformat(day)) as run:
-                if run.finished("land"):
-                    log.warning("The delivery of %s was received before; its repeat stays in %s", day, feed.path)
-                land_written_feed(run, feed)
-                apply_landed(run)
+        typed = parse_feed(as_delivered(lines, dated=True, traced=True))
+        for day, feed in warehouse.write_by("feed", typed, "run_date").items():
+            deliver(warehouse, date.fromisoformat(day), feed)
 
     return start(warehouse, inbox.stream(), "ingest_deliveries", handle, every)
 
@@ -52,13 +45,15 @@ def insert_first_seen(warehouse: Warehouse, inbox: Inbox, every: str | None = No
     def changes(delivered: DataFrame) -> Changes:
         lines = materialize(parse_feed(delivered).select(*SALE_COLUMNS, *ARRIVAL_ORDER), "sale-lines")
         stored = recall(warehouse.read("vendas"), lines)
-        return Changes(append={"vendas": rows_to_insert(stored, lines, "id_venda", ARRIVAL_ORDER)})
+        new = rows_to_insert(stored, lines, "id_venda", ARRIVAL_ORDER)
+        return Changes(append={"vendas": under_surviving_ids(new, warehouse.read("customer_aliases")).drop("moved")})
 
     return follow(warehouse, inbox, "insert_first_seen", changes, every)
 
 
 def route_lines(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Append each typed line to ``accepted_lines``, or with its ``reasons`` and ``original`` to ``rejected_lines``."""
+    output = output_of(warehouse, route_lines)
 
     def changes(delivered: DataFrame) -> Changes:
         typed = with_columns_once(delivered.withColumn("original", F.struct(*TEXT_FIELDS)), typed_fields())
@@ -69,6 +64,6 @@ def route_lines(warehouse: Warehouse, inbox: Inbox, every: str | None = None) ->
                 "route": F.when(rejected, "rejected_lines").otherwise("accepted_lines"),
             }
         )
-        return Changes(append=warehouse.write_by("routed_lines", judged, "route"))
+        return Changes(append=output.write_by("routed_lines", judged, "route"))
 
-    return follow(warehouse, inbox, "route_lines", changes, every)
+    return follow(output, inbox, "route_lines", changes, every)

@@ -1,12 +1,9 @@
 """Streams that keep events and totals up to date as deliveries arrive.
 
-A sale can be sent again at any time, so no watermark could ever retire what is remembered about it. That memory is
-therefore an append-only table and not Spark's state store. A micro-batch writes only what it changes, runs the same
+Each writes to a folder of its own, `output_of` the warehouse. A micro-batch writes only what it changes, runs the same
 skew-proof operators as a batch job, and commits its memory together with its output.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,17 +20,18 @@ from vendaval.plans.lateness import is_late
 from vendaval.session import materialize
 from vendaval.sources.feed import Inbox
 from vendaval.sources.warehouse import Changes, Warehouse
-from vendaval.streaming.follow import follow, recall
-from vendaval.streaming.ingest import ARRIVAL_ORDER
+from vendaval.streaming.follow import follow, output_of
+from vendaval.streaming.memory import ARRIVAL_ORDER, add_up, recall, remember
 
 
 def emit_status_changes(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Append to ``status_events`` each line that is its sale's first or changes its mapped status."""
+    output = output_of(warehouse, emit_status_changes)
 
     def changes(delivered: DataFrame) -> Changes:
         updates = status_updates(delivered).withColumnRenamed("status_pedido", "new_status")
         updates = materialize(updates.select("id_venda", *ARRIVAL_ORDER, "new_status"), "status-updates")
-        remembered = recall(warehouse.read("status_events"), updates).groupBy("id_venda").agg(
+        remembered = recall(output.read("status_events"), updates).groupBy("id_venda").agg(
             F.max_by("new_status", "change_no").alias("last_status"), F.max("change_no").alias("earlier_changes")
         )
         events = (
@@ -46,9 +44,9 @@ def emit_status_changes(warehouse: Warehouse, inbox: Inbox, every: str | None =
             .with_column("change_no", (F.col("change_no") + F.coalesce("earlier_changes", F.lit(0))).cast("int"))
         )
         columns = ("seq", "id_venda", "run_date", "old_status", "new_status", "change_no")
-        return Changes(append={"status_events": events.rows().select(*columns)})
+        return Changes(append={"status_events": remember(output, "status_events", events.rows().select(*columns))})
 
-    return follow(warehouse, inbox, "emit_status_changes", changes, every)
+    return follow(output, inbox, "emit_status_changes", changes, every)
 
 
 def count_late_by_day(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
@@ -57,6 +55,7 @@ def count_late_by_day(warehouse: Warehouse, inbox: Inbox, every: str | None = No
     A sale's state is its line with the highest ``seq`` that came in time. When the state moves, the sale is taken out
     of the count it was in and put into the new one, so deliveries may come in any order.
     """
+    output = output_of(warehouse, count_late_by_day)
 
     def entry(state: str, sign: int) -> Column:
         late = F.when(F.col(f"{state}.late"), sign).otherwise(0)
@@ -66,19 +65,20 @@ def count_late_by_day(warehouse: Warehouse, inbox: Inbox, every: str | None = No
         state = F.struct("data_venda", is_late().alias("late"))
         states = _in_time(delivered).select("id_venda", "seq", state.alias("state"))
         latest = materialize(last_per_key(states, "id_venda", "seq"), "sale-states")
-        known = last_per_key(recall(warehouse.read("sale_states"), latest), "id_venda", "seq")
+        known = last_per_key(recall(output.read("sale_states"), latest), "id_venda", "seq")
         paired = latest.join(known.toDF("id_venda", "known_seq", "previous"), "id_venda", "left")
         newer = F.col("known_seq").isNull() | (F.col("seq") > F.col("known_seq"))
-        moved = warehouse.write("sale_states", paired.where(newer).drop("known_seq"))
-        entries = warehouse.read_part(moved).select(F.inline(F.array(entry("state", 1), entry("previous", -1))))
-        counts = _add_up(warehouse.read("daily_counts"), entries.dropna(), ["data_venda"])
+        moved = remember(output, "sale_states", paired.where(newer).drop("known_seq"))
+        entries = output.read_part(moved).select(F.inline(F.array(entry("state", 1), entry("previous", -1))))
+        counts = add_up(output.read("daily_counts"), entries.dropna(), ["data_venda"])
         return Changes(replace={"daily_counts": counts.where(F.col("sale_count") > 0)}, append={"sale_states": moved})
 
-    return follow(warehouse, inbox, "count_late_by_day", changes, every)
+    return follow(output, inbox, "count_late_by_day", changes, every)
 
 
 def total_weekly_revenue(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep ``weekly_revenue`` per customer and week. A sale counts once, as on its first usable delivered line."""
+    output = output_of(warehouse, total_weekly_revenue)
 
     def changes(delivered: DataFrame) -> Changes:
         counts = (F.col("status_pedido") == DELIVERED) & F.col("id_cliente").isNotNull() & amount_valid("valor_venda")
@@ -87,35 +87,29 @@ def total_weekly_revenue(warehouse: Warehouse, inbox: Inbox, every: str | None =
             "id_venda", "id_cliente", week_start("data_venda").alias("week_start"), "valor_venda", *ARRIVAL_ORDER
         )
         lines = materialize(lines, "delivered-lines")
-        known = recall(warehouse.read("counted_sales"), lines)
+        known = recall(output.read("counted_sales"), lines)
         new = rows_to_insert(known, lines, "id_venda", ARRIVAL_ORDER)
-        counted = warehouse.write("counted_sales", new.drop(*ARRIVAL_ORDER))
-        entries = warehouse.read_part(counted).select(
+        counted = remember(output, "counted_sales", new.drop(*ARRIVAL_ORDER))
+        entries = output.read_part(counted).select(
             "week_start", "id_cliente", F.col("valor_venda").alias("total_vendas"), F.lit(1).alias("qtd_compras")
         )
-        keys = ["week_start", "id_cliente"]
-        totals = warehouse.rewriting(
-            "weekly_revenue",
-            affected=lambda stored: stored.join(entries.select(*keys).distinct(), keys, "left_semi"),
-            change=lambda stored: _add_up(stored, entries, keys),
-            age=keys,
+        months, others = output.split("weekly_revenue", entries)
+        return Changes(
+            replace={"weekly_revenue": add_up(months, entries, ["week_start", "id_cliente"])},
+            keep={"weekly_revenue": others},
+            append={"counted_sales": counted},
         )
-        return Changes(totals.replace, totals.keep, append={"counted_sales": counted})
 
-    return follow(warehouse, inbox, "total_weekly_revenue", changes, every)
+    return follow(output, inbox, "total_weekly_revenue", changes, every)
 
 
 def named_weekly_revenue(warehouse: Warehouse) -> DataFrame:
     """``weekly_revenue`` with the customers' present names, null for those who are not stored."""
-    totals = warehouse.read("weekly_revenue").join(warehouse.read("clientes"), "id_cliente", "left")
-    return totals.select("week_start", "id_cliente", "nome", "total_vendas", "qtd_compras")
+    totals = output_of(warehouse, total_weekly_revenue).read("weekly_revenue")
+    named = totals.join(warehouse.read("clientes"), "id_cliente", "left")
+    return named.select("week_start", "id_cliente", "nome", "total_vendas", "qtd_compras")
 
 
 def _in_time(delivered: DataFrame) -> DataFrame:
     dated = with_columns_once(status_updates(delivered), {"data_venda": parse_date("data_venda")})
     return dated.where(arrived_in_time("data_venda", "run_date"))
-
-
-def _add_up(totals: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in keys)
-    return totals.unionByName(entries).groupBy(*keys).agg(*sums)

@@ -1,47 +1,85 @@
 """Closing the books on each sale date once no delivery can change it any more.
 
-A line counts only if it arrives within 30 days of its sale. That rule is a watermark: Spark keeps the latest line of
-each sale of the open days in its state store, and emits and forgets a day when the watermark has passed it.
+A line counts only if it arrives within 30 days of its sale, so a day is settled as soon as a delivery arrives that is
+30 days younger. Each sale is booked once, by its latest line. While its day is open, a re-send moves it to another
+status or day. After that it stays where it was settled, and re-sends go to ``late_corrections`` for someone to look at.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vendaval.functions.dates import EXTRACT_DAYS, arrived_in_time
-from vendaval.operators.guards import require_columns
-from vendaval.operators.keyed import sort_key
+from vendaval.functions.dates import arrived_in_time
+from vendaval.operators.frames import stack_labelled
+from vendaval.operators.keyed import last_per_key
 from vendaval.plans.feed import parse_feed, status_updates
-from vendaval.sources.feed import Inbox, as_delivered
+from vendaval.schemas import SALE_FIELDS
+from vendaval.session import materialize
+from vendaval.sources.feed import Inbox
 from vendaval.sources.warehouse import Changes, Warehouse
-from vendaval.streaming.follow import committing_once, start
-from vendaval.streaming.ingest import ARRIVAL_ORDER
+from vendaval.streaming.follow import follow, output_of
+from vendaval.streaming.memory import ARRIVAL_ORDER, add_up, recall, remember
 
-_DAY_SECONDS = 86_400
+_LINE = ("id_venda", *ARRIVAL_ORDER, *SALE_FIELDS)
 
 
 def settle_days(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-    """Append to ``settled_days`` each closed day's sales and money by final status. The files must carry ``seq``."""
-    require_columns(inbox.columns, ["seq"], f"the deliveries in {inbox.path}")
-    settled = _settled(parse_feed(as_delivered(inbox.stream(), dated=True)))
-    handle = committing_once(warehouse, "settle_days", lambda days: Changes(append={"settled_days": days}))
-    return start(warehouse, settled, "settle_days", handle, every)
-
-
-def _settled(feed: DataFrame) -> DataFrame:
-    # One sale dated a year ahead would move the watermark past every open day.
-    plausible = arrived_in_time("data_venda", "run_date") & (F.col("data_venda") <= F.col("run_date"))
-    # Windows are aligned to UTC, so days are converted by number and not through the session's time zone.
-    sold_at = F.timestamp_seconds(F.unix_date("data_venda").cast("bigint") * _DAY_SECONDS)
-    day = F.date_from_unix_date((F.unix_seconds("window.start") / _DAY_SECONDS).cast("int"))
-    return (
-        status_updates(feed)
-        .where(plausible)
-        .withColumn("sold_at", sold_at)
-        .withWatermark("sold_at", f"{EXTRACT_DAYS} days")
-        .groupBy(F.window("sold_at", "1 day"), "id_venda")
-        .agg(F.max_by(F.struct("status_pedido", "valor_venda"), sort_key(ARRIVAL_ORDER)).alias("latest"))
-        .groupBy(F.window("window", "1 day"), "latest.status_pedido")
-        .agg(F.count("*").alias("sale_count"), F.sum("latest.valor_venda").alias("total_vendas"))
-        .select(day.alias("data_venda"), "status_pedido", "sale_count", "total_vendas")
-    )
+    """Keep the sales and money per day and status in ``open_days``, and move each closed day to ``settled_days``."""
+    books = output_of(warehouse, settle_days)
+
+    def changes(delivered: DataFrame) -> Changes:
+        lines = materialize(parse_feed(delivered).select(*_LINE), "typed-lines")
+        (before,) = books.read("latest_delivery").agg(F.max("run_date")).first()
+        latest = lines.agg(F.greatest(F.max("run_date"), F.lit(before)).alias("run_date"))
+
+        judged = materialize(_judge(books.read("booked_sales"), lines, before), "judged-lines")
+        entered, left = judged.where("stands AND NOT booked"), judged.where("booked AND NOT stands")
+        entries = entered.select(*_entry(1)).union(left.select(*_entry(-1)))
+        days = materialize(add_up(books.read("open_days"), entries, ["data_venda", "status_pedido"]), "days")
+        days, is_open = days.where("sale_count > 0"), arrived_in_time("data_venda", latest.scalar())
+        total = F.when(F.col("priced_count") > 0, F.col("total_vendas"))
+        return Changes(
+            replace={"open_days": days.where(is_open), "latest_delivery": latest},
+            append={
+                "settled_days": days.where(~is_open).withColumn("total_vendas", total).drop("priced_count"),
+                "booked_sales": remember(books, "booked_sales", entered.select(*_LINE)),
+                "late_corrections": judged.where("too_late AND NOT booked").select(*_LINE),
+            },
+        )
+
+    return follow(books, inbox, "settle_days", changes, every)
+
+
+def _judge(booked: DataFrame, lines: DataFrame, latest_delivery: date | None) -> DataFrame:
+    """A sale's ``booked`` line and its last line of each delivery: which one ``stands``, and which are ``too_late``.
+
+    One line per delivery is all that a sale brings to the windows, however often it is sent.
+    """
+    in_time = status_updates(lines).where(arrived_in_time("data_venda", "run_date"))
+    both = {
+        True: last_per_key(recall(booked, lines), "id_venda", ARRIVAL_ORDER),
+        False: last_per_key(in_time, ["id_venda", "run_date"], "seq"),
+    }
+    sale, is_booked, arrival = Window.partitionBy("id_venda"), F.col("booked"), F.struct(*ARRIVAL_ORDER)
+    # A delivery that turns up after a later one may speak of settled days, or be older than what is booked.
+    settled = F.coalesce(~arrived_in_time("data_venda", F.lit(latest_delivery)), F.lit(False))
+    barred = ~is_booked & (settled | F.bool_or(is_booked & settled).over(sale))
+    stale = F.coalesce(arrival < F.max(F.when(is_booked, arrival)).over(sale), F.lit(False))
+    marked = stack_labelled("booked", both).withColumns({"barred": barred, "stale": stale}).where("NOT stale")
+
+    in_order = Window.partitionBy("id_venda", "barred").orderBy(*ARRIVAL_ORDER, "booked")
+    marked = marked.withColumn("after_close", ~arrived_in_time(F.lag("data_venda").over(in_order), "run_date"))
+    marked = marked.withColumn("too_late", F.col("barred") | (F.count_if("after_close").over(in_order) > 0))
+    return marked.withColumn("stands", ~F.col("too_late") & F.lead("too_late", default=True).over(in_order))
+
+
+def _entry(sign: int) -> list[Column]:
+    return [
+        F.col("data_venda"),
+        F.col("status_pedido"),
+        F.lit(sign).alias("sale_count"),
+        (F.col("valor_venda").isNotNull().cast("int") * sign).alias("priced_count"),
+        (F.col("valor_venda") * sign).alias("total_vendas"),
+    ]
