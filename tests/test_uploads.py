@@ -3,12 +3,15 @@
 import csv
 import io
 import re
+from datetime import date, datetime
 
 import pytest
 
 from tests.line_by_line import DETAILS, STATUSES, Shop, fold, strip, typed
 from tests.support import assert_same_rows, line, read_table, rows_of, write_csv
-from vendaval.jobs.intake import ingest_uploads
+from vendaval.jobs.intake import ingest_uploads, load_upload_folder
+from vendaval.jobs.landing import Feed
+from vendaval.jobs.weekly import run_weekly
 from vendaval.queries import feeds, loads
 from vendaval.schemas import FEED_COLUMNS, SOURCE_IDS, TEXT_FIELDS
 from vendaval.sources.uploads import check_headers, read_upload_folder
@@ -85,6 +88,24 @@ def test_a_folder_of_mixed_files_is_sorted_into_three_tables(spark, warehouse, t
     assert rows_of(warehouse.read("refused_files")) == [(f"file:{folder}/no_email.csv", "email")]
 
 
+def test_large_files_go_through_the_csv_reader(warehouse, tmp_path):
+    write_csv(tmp_path / "in" / "small.csv", [line()])
+    write_csv(tmp_path / "in" / "large one.csv", [line(id_venda=2, email="ines@x", nome="Inês")] * 9, "latin1")
+    load_upload_folder(warehouse, str(tmp_path / "in"), date(2025, 10, 26), large_bytes=400)
+    assert rows_of(warehouse.read("uploaded_feed"), "id_venda") == [(1,)]
+    assert rows_of(warehouse.read("ledger"), "rows_staged") == [(1,), (9,)]
+    assert rows_of(warehouse.read("clientes"), "nome") == [("Ana Lima",), ("Inês",)]
+
+
+def test_uploads_dated_before_a_finished_run_leave_the_history_alone(warehouse, tmp_path):
+    delivered = Feed(write_csv(tmp_path / "feed.csv", [line(status_pedido="concluído")]))
+    run_weekly(warehouse, delivered, datetime(2025, 10, 27, 12), stop_after="history")
+    write_csv(tmp_path / "in" / "branch.csv", [line(status_pedido="atrasado")])
+    load_upload_folder(warehouse, str(tmp_path / "in"), date(2025, 10, 21))
+    assert rows_of(warehouse.read("vendas_hist"), "status_pedido", "is_current") == [("entregue", True)]
+    assert rows_of(warehouse.read("ledger"), "run_date", "lines_set_aside") == [(date(2025, 10, 21), 1), (date(2025, 10, 27), 0)]
+
+
 def test_huge_fields_and_broken_quotes_do_not_fail_the_job(spark, warehouse, tmp_path):
     name = 'a""\n,' * 200_000
     write_csv(tmp_path / "in" / "long.csv", [line(nome=name)])

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from vendaval.errors import JobError
 from vendaval.functions.parsing import KNOWN_DATE_FORMATS
@@ -19,7 +18,6 @@ from vendaval.schemas import FEED_COLUMNS, STORED_TABLES
 from vendaval.session import build_session, remove_scratch
 from vendaval.sources.database import Database
 from vendaval.sources.feed import Inbox
-from vendaval.sources.uploads import read_upload_folder
 from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming import ingest, live_reports, settlement
 
@@ -131,8 +129,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
             inbox = Inbox(spark, args.inbox, args.encoding, args.header.split(","))
             STREAMS[args.name](warehouse, inbox, args.every).awaitTermination()
         case "uploads":
-            files = read_upload_folder(spark, args.feed, args.encoding)
-            intake.load_uploads(warehouse, files.withColumn("run_date", F.lit(args.date)))
+            intake.load_upload_folder(warehouse, args.feed, args.date, args.encoding)
         case "report":
             _print_paths(reporting.export_reports(warehouse, args.date, args.output, args.sales_table))
         case "export":

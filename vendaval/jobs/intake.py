@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.parsing import parse_date_strict
 from vendaval.jobs.deliveries import deliver
+from vendaval.jobs.landing import Feed
 from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_rows
 from vendaval.plans.feed_audits import date_verdicts
 from vendaval.schemas import FEED_COLUMNS
 from vendaval.session import materialize, scratch_scope
-from vendaval.sources.uploads import malformed_records, refused_files, split_records, typed_records
+from vendaval.sources.uploads import (
+    detect_encoding,
+    malformed_records,
+    read_upload_folder,
+    refused_files,
+    split_records,
+    typed_records,
+)
 from vendaval.sources.warehouse import Changes, Warehouse
 
 
@@ -52,6 +60,24 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
         deliver(warehouse, date.fromisoformat(day), part, kind="uploads")
 
 
+def load_upload_folder(
+    warehouse: Warehouse, path: str, day: date, encoding: str | None = None, large_bytes: int = 64 << 20
+) -> None:
+    """Load the CSV files under a folder as the uploads of a day.
+
+    A file above ``large_bytes`` is never held in one cell. It is read as a feed is, after the others and as a run of its
+    own, so a fault in it stops the job instead of being listed.
+    """
+    spark = warehouse.spark
+    files, is_large = read_upload_folder(spark, path, encoding), F.col("file_size") > large_bytes
+    load_uploads(warehouse, files.where(~is_large).withColumn("run_date", F.lit(day)))
+    for file in sorted(row.file_id for row in files.where(is_large).select("file_id").collect()):
+        feed = Feed(file, encoding or detect_encoding(spark, file))
+        with scratch_scope(spark):
+            lines = warehouse.write("feed", feed.lines(spark))
+        deliver(warehouse, day, lines, kind="uploads")
+
+
 def gate_on_dates(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Save the deliveries without an unreadable sale date as ``accepted_deliveries``, and return each one's verdict."""
     part = warehouse.write("date_verdicts", date_verdicts(delivered))

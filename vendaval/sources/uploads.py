@@ -23,7 +23,7 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def read_upload_folder(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
-    """The CSV files under a folder as an uploads table, with each file's path as its id.
+    """The CSV files under a folder as an uploads table, with each file's path as its id, and its ``file_size``.
 
     Without an ``encoding``, a file is taken as UTF-8 if it is valid as such, and as Latin-1 otherwise.
     """
@@ -33,9 +33,15 @@ def read_upload_folder(spark: SparkSession, path: str, encoding: str | None = No
         F.col("path").alias("file_id"),
         (F.lit(encoding) if encoding else detected).alias("file_encoding"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("file_size"),
     )
 
 
+def detect_encoding(spark: SparkSession, path: str) -> str:
+    """The encoding that `read_upload_folder` would assume for a file, found without holding the file in one piece."""
+    return "UTF-8" if spark.read.text(path).where(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
+
+
 def check_headers(uploads: DataFrame) -> DataFrame:
     """One ``verdict`` per file on whether it has all nine feed columns and any records."""
     missing, records = F.col("missing"), F.col("records")

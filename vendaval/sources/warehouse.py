@@ -18,6 +18,7 @@ from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vendaval.errors import ConcurrentWriteError, JobError
 from vendaval.functions.dates import month_number
@@ -287,7 +288,6 @@ class Warehouse:
     def _scan(self, name: str, paths: Sequence[str], schema: str, since: date | None = None) -> DataFrame:
         """Attached data has a layout of its own, so it is scanned apart from the folders that were written here."""
         partitioning, own = PARTITIONINGS.get(name), [path for path in paths if self._is_own(path)]
-        nothing = empty_table(self.spark, schema)
         scans = [self.spark.read.schema(schema).parquet(path) for path in paths if path not in own]
         if own and partitioning:
             reader = self.spark.read.schema(f"{schema}, part string, {partitioning.column} int")
@@ -295,7 +295,8 @@ class Warehouse:
             scans.append(scan.where(F.col(partitioning.column) >= partitioning.derive(F.lit(since))) if since else scan)
         elif own:
             scans.append(self.spark.read.schema(schema).parquet(*own))
-        rows = stack(*(scan.select(*nothing.columns) for scan in scans)) if scans else nothing
+        columns = StructType.fromDDL(schema).names
+        rows = stack(*[scan.select(*columns) for scan in scans] or [empty_table(self.spark, schema)])
         return rows.where(F.col(partitioning.source) >= since) if since else rows
 
 
