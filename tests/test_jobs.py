@@ -73,6 +73,11 @@ def test_a_late_sale_leaves_the_report_once_it_is_delivered(warehouse, feed):
     delivered_twice = feed(line(status_pedido="concluído"), line(status_pedido="finalizado", valor_venda="99"))
     run_weekly(warehouse, delivered_twice, MONDAY)
     assert rows_of(reporting.latest_report(warehouse)) == [("top_customers", "1", "Ana Lima", Decimal(10), 1)]
+    reporting.export_reports(warehouse, MONDAY.date())
+    on_demand = reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
+    assert rows_of(on_demand) == rows_of(reporting.latest_report(warehouse))
+    reporting.export_sales(warehouse)
+    assert rows_of(reporting.read_sales_export(warehouse), "status_pedido") == [("entregue",)]
 
     run_weekly(warehouse, feed(line(id_venda=2, data_venda="ontem")), TUESDAY)
     assert rows_of(warehouse.read("vendas_hist"), "id_cliente", "status_pedido", "valid_from", "valid_to") == [
@@ -83,12 +88,6 @@ def test_a_late_sale_leaves_the_report_once_it_is_delivered(warehouse, feed):
     assert quarantined == [(TUESDAY.date(), "2", "bad_date")]
     assert warehouse.read("run_log").count() == 3 * 11
 
-    reporting.export_reports(warehouse, TUESDAY.date())
-    on_demand = reporting.latest_report(warehouse.child(reporting.REPORT_FOLDER))
-    assert rows_of(on_demand) == rows_of(reporting.latest_report(warehouse)) != []
-    reporting.export_sales(warehouse)
-    assert rows_of(reporting.read_sales_export(warehouse), "status_pedido") == [("entregue",)]
-
 
 def test_no_run_puts_its_statuses_on_top_of_a_later_one(warehouse, feed):
     paused = feed(line(status_pedido="atrasado"))
@@ -151,7 +150,8 @@ def test_lenient_runs_append_only_their_own_sales_and_go_on_after_a_failed_rule(
         "sales_unlinked": 1,
         "extract_rows": 3,
         "rules_failed": 1,
-        "customers_inserted": 0,
+        # The line without an email brings in the placeholder customer.
+        "customers_inserted": 1,
         "sales_inserted": 1,
         "sales_not_loaded": 1,
     }

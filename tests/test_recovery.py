@@ -36,7 +36,8 @@ def test_a_redo_leaves_only_the_corrected_values_and_keeps_later_deliveries(spar
 
     assert rows_of(backfill(warehouse, inbox), "run_date", "rows_staged") == [(FIRST, 1), (SECOND, 1)]
     assert rows_of(warehouse.read("vendas_raw"), "id_venda_raw", "valor_venda") == [(1, 10), (2, 10)]
-    assert rows_of(warehouse.read("clientes"), "nome") == rows_of(warehouse.read("clientes_raw"), "nome") == [("Ana Lima",)]
+    for customers in ("clientes_raw", "clientes"):
+        assert rows_of(warehouse.read(customers), "nome") == [("Ana Lima",)]
     assert rows_of(warehouse.read("vendas_hist"), "status_pedido", "valor_venda", "valid_from", "valid_to") == [
         ("em transporte", Decimal(10), FIRST, SECOND),
         ("entregue", Decimal(10), SECOND, None),

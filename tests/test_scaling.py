@@ -66,7 +66,7 @@ def test_a_history_load_shuffles_as_much_whatever_the_size_of_the_history(spark,
 
     def shuffled_by_a_load(versions: int) -> int:
         warehouse = Warehouse(spark, str(tmp_path / str(versions)))
-        stored = spark.range(versions).selectExpr("id AS id_venda", "string(id) AS sale_key", "DATE '2025-10-20' data_venda")
+        stored = spark.range(versions).selectExpr("id id_venda", "string(id) sale_key", "DATE '2025-10-20' data_venda")
         warehouse.save("vendas_hist", SALES_HISTORY.bootstrap(stored, date(2025, 10, 21)))
         feed = Feed(write_csv(tmp_path / "feed.csv", [line(id_venda=sale) for sale in range(50)]))
         run = run_weekly(warehouse, feed, datetime(2025, 10, 26, 12), stop_after="customers")

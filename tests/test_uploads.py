@@ -103,7 +103,8 @@ def test_uploads_dated_before_a_finished_run_leave_the_history_alone(warehouse,
     write_csv(tmp_path / "in" / "branch.csv", [line(status_pedido="atrasado")])
     load_upload_folder(warehouse, str(tmp_path / "in"), date(2025, 10, 21))
     assert rows_of(warehouse.read("vendas_hist"), "status_pedido", "is_current") == [("entregue", True)]
-    assert rows_of(warehouse.read("ledger"), "run_date", "lines_set_aside") == [(date(2025, 10, 21), 1), (date(2025, 10, 27), 0)]
+    ledger = rows_of(warehouse.read("ledger"), "run_date", "lines_set_aside")
+    assert ledger == [(date(2025, 10, 21), 1), (date(2025, 10, 27), 0)]
 
 
 def test_huge_fields_and_broken_quotes_do_not_fail_the_job(spark, warehouse, tmp_path):

@@ -97,7 +97,8 @@ def test_a_load_swaps_only_the_months_with_a_version_to_close(spark, tmp_path):
     assert history.count() == 88 and SALES_HISTORY.audit(history).isEmpty()
     *kept, closed, added = warehouse.locations("vendas_hist")
     assert kept == [f"{stored}/sale_month={month}" for month in (0, 202410, 202411)]
-    assert f"{stored}/sale_month=202412" in warehouse.unused_paths() and not {closed, added} & {*warehouse.unused_paths()}
+    assert f"{stored}/sale_month=202412" in warehouse.unused_paths()
+    assert not {closed, added} & {*warehouse.unused_paths()}
 
 
 def test_a_commit_file_grows_neither_with_files_nor_with_earlier_steps(spark, warehouse):

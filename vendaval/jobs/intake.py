@@ -65,8 +65,8 @@ def load_upload_folder(
 ) -> None:
     """Load the CSV files under a folder as the uploads of a day.
 
-    A file above ``large_bytes`` is never held in one cell. It is read as a feed is, after the others and as a run of its
-    own, so a fault in it stops the job instead of being listed.
+    A file above ``large_bytes`` is never held in one cell. It is read as a feed is, after the others and as a run of
+    its own, so a fault in it stops the job instead of being listed.
     """
     spark = warehouse.spark
     files, is_large = read_upload_folder(spark, path, encoding), F.col("file_size") > large_bytes

@@ -54,4 +54,5 @@ def _going_back(warehouse: Warehouse, day: date) -> Changes:
         if foreign and step.tables & _LOADED_TABLES:
             raise JobError(f"Going back to {day} would lose the changes of {step.name}, which cannot be applied again")
     before = warehouse.at(first - 1)
-    return Changes(keep={name: before.locations(name) for name in _LOADED_TABLES & {*warehouse.tables()}}, withdraw=undone)
+    restored = {name: before.locations(name) for name in _LOADED_TABLES.intersection(warehouse.tables())}
+    return Changes(keep=restored, withdraw=undone)

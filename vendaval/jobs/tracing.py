@@ -43,9 +43,11 @@ def trace_lines(warehouse: Warehouse) -> DataFrame:
 def _decisions(run: Run) -> DataFrame:
     """The staged sales that a run versioned, found valid or rejected, with its date in the column of that name."""
     day, order = F.lit(run.day), F.lit(run.warehouse.step(run.step("clean")).version)
-    rejected = run.appended("clean", "quarantine").where("entity = 'venda' AND data_venda IS NOT NULL")
+    opened = run.appended("history", "vendas_hist").withColumnRenamed("raw_sale_id", "id_venda_raw")
+    quarantined = run.appended("clean", "quarantine").withColumnRenamed("id", "id_venda_raw")
+    rejected = quarantined.where("entity = 'venda' AND data_venda IS NOT NULL")
     return stack(
-        run.appended("history", "vendas_hist").select(F.col("raw_sale_id").alias("id_venda_raw"), day.alias("versioned")),
+        opened.select("id_venda_raw", day.alias("versioned")),
         run.saved("clean", "cleaned_sales").select("id_venda_raw", day.alias("no_change")),
-        rejected.select(F.col("id").alias("id_venda_raw"), day.alias("rejected"), order.alias("rejected_at"), "reasons"),
+        rejected.select("id_venda_raw", day.alias("rejected"), order.alias("rejected_at"), "reasons"),
     )

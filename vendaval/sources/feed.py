@@ -78,7 +78,7 @@ def as_delivered(lines: DataFrame, dated: bool = False, traced: bool = False) ->
 
 
 def file_digests(traced: DataFrame) -> DataFrame:
-    """Each ``source_file`` with a ``digest`` of its lines and their order, whatever its name, quoting or column order."""
+    """Each ``source_file`` with a ``digest`` of its lines and their order, whatever its name or layout."""
     line, seq = F.col("line_hash").cast("decimal(19,0)"), F.col("seq").cast("decimal(19,0)")
     weight = F.shiftright("line_hash", 44).cast("decimal(6,0)")
     order = F.sum(weight * seq) - F.sum(weight) * F.min(seq)
