@@ -130,7 +130,7 @@ class Inbox:
 
 def _scans_by_header(spark: SparkSession, path: str, encoding: str, required: Sequence[str]) -> Iterator[DataFrame]:
     """One scan for each distinct header. Files are named one by one only if their header is not the commonest."""
-    files = _survey(spark, path)
+    files = _inspect_files(spark, path)
     layouts = files.groupBy("header").agg(F.bool_or("open_quotes"), F.count("*").alias("files")).collect()
     layouts.sort(key=lambda layout: layout.files)
     named: list[str] = []
@@ -150,7 +150,7 @@ def _scans_by_header(spark: SparkSession, path: str, encoding: str, required: Se
         yield _with_split(scan).select(*places, "_split")
 
 
-def _survey(spark: SparkSession, path: str) -> DataFrame:
+def _inspect_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file`` with its ``header``, and whether a line of it ends inside ``open_quotes``.
 
     This reads the files as plain lines, which many tasks can do for one file. If no quote is left open, so can the CSV
