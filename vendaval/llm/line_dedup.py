@@ -125,8 +125,14 @@ def _confirmed(pairs: DataFrame, spellings: DataFrame, likeness: Likeness) -> Da
     def within(bound: Column) -> Column:
         return F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), bound) >= 0
 
+    def rewriting(word: Column, other: Column) -> Column:
+        return F.when(word == other, 0).otherwise(F.greatest(F.length(word), F.length(other)) + 1)
+
+    # Rewriting every word that differs from the one in its place is one way to edit, and takes linear time to price.
+    costs = F.zip_with(F.split("spelling", " "), F.split("other_spelling", " "), rewriting)
+    plainly_alike = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost) <= allowed
     bounds = F.array_distinct(F.array(*(F.least(allowed, F.lit(bound)) for bound in _EDIT_BOUNDS), allowed))
-    return materialize(spelled.where(F.exists(bounds, within)).select("line", "other_line"), "confirmed")
+    return materialize(spelled.where(plainly_alike | F.exists(bounds, within)).select("line", "other_line"), "confirmed")
 
 
 def _words(line: str) -> Column:
