@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.llm.columns import broadcast_if_few, let, positions, working_name
-from vendaval.llm.simhash import is_close, shared_buckets, simhashes
+from vendaval.llm.simhash import feature_hashes, is_close, shared_buckets, simhashes
 from vendaval.operators.components import connected_components
 from vendaval.operators.frames import stack, with_columns_once
 from vendaval.operators.keyed import lookup
@@ -53,7 +53,7 @@ def drop_repeated_lines(
     surplus = materialize_steps(docs.sparkSession, lambda: _surplus_lines(texts, likeness), "surplus-lines")
     owner, numbers = working_name("owner"), working_name("numbers")
     per_document = surplus.groupBy(F.struct("doc_id", "version").alias(owner))
-    per_document = per_document.agg(F.sort_array(F.collect_list("line_no")).alias(numbers))
+    per_document = per_document.agg(F.sort_array(F.collect_set("line_no")).alias(numbers))
     own_key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"))
     joined = docs.join(broadcast_if_few(per_document, surplus.count()), own_key == F.col(owner), "left")
 
@@ -71,10 +71,10 @@ def _surplus_lines(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
     described = let(
         _words("written"),
-        lambda words: F.struct(F.xxhash64(words).alias("digest"), F.array_distinct(words).alias("vocabulary")),
+        lambda words: F.struct(F.xxhash64(words).alias("digest"), feature_hashes(words).alias("hashes")),
     )
     described = numbered.select(*_PLACE, F.inline(F.array(described)))
-    occurrences = materialize(simhashes(described, [*_PLACE, "digest"], F.col("vocabulary")), "occurrences")
+    occurrences = materialize(simhashes(described, [*_PLACE, "digest"], "hashes"), "occurrences")
     occurrences = occurrences.select(F.struct("simhash", "digest").alias("content"), F.struct(*_PLACE).alias("place"))
     lines = occurrences.groupBy("content").agg(F.min("place").alias("line"), F.count("*").alias("copies"))
     lines = materialize(lines, "lines")

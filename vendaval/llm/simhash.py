@@ -6,35 +6,50 @@ d + 1 blocks of bits (Manku et al., "Detecting Near-Duplicates for Web Crawling"
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.llm.columns import broadcast_if_few
+from vendaval.llm.columns import broadcast_if_few, let, positions
 from vendaval.operators.frames import stack
 from vendaval.session import materialize
 
 _BITS = 64
-# One sum counts two bits, in the two halves of a long. No array is long enough to overflow a half.
-_HALF = _BITS // 2
-_BOTH_HALVES = 1 << _HALF | 1
+# One sum counts four bits at once, in four lanes of a long. The counts stay below bit 14 of their lanes.
+_LANE_BITS, _CARRY_BIT = 16, 14
+_EACH_LANE = 0x0001_0001_0001_0001
 
 
-def simhashes(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """The ``simhash`` of each key's array of features. A key without features gets no row."""
-    hashed = rows.select(*keys, F.explode(features).alias("feature")).select(*keys, F.xxhash64("feature").alias("hash"))
-    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(_BOTH_HALVES)).alias(f"ones_{bit}") for bit in range(_HALF)]
-    counted = hashed.groupBy(*keys).agg(F.count("*").alias("features"), *sums)
+def feature_hashes(features: Column) -> Column:
+    """The hashes of an array's distinct features, for `simhashes`.
 
-    def majority(bit: int) -> Column:
-        ones = F.shiftright(f"ones_{bit % _HALF}", bit // _HALF * _HALF).bitwiseAND((1 << _HALF) - 1)
-        return F.shiftleft((ones > F.shiftright("features", 1)).cast("bigint"), bit)
-
-    def assembled(first: int, width: int) -> Column:
-        half = width // 2
-        return assembled(first, half).bitwiseOR(assembled(first + half, half)) if half else majority(first)
+    More than its counters hold are folded here, one bit at a time, into the single hash that has their signature.
+    """
 
-    return counted.select(*keys, assembled(0, _BITS).alias("simhash"))
+    def fitting(hashes: Column) -> Column:
+        def with_next_bit(signature: Column, bit: Column) -> Column:
+            ones = F.size(F.filter(hashes, lambda value: F.bit_get(value, _BITS - 1 - bit) == 1))
+            return F.shiftleft(signature, 1).bitwiseOR((ones > F.size(hashes) - ones).cast("bigint"))
+
+        folded = F.aggregate(positions(F.lit(_BITS)), F.lit(0).cast("bigint"), with_next_bit)
+        return F.when(F.size(hashes) < 1 << _CARRY_BIT, hashes).otherwise(F.array(folded))
+
+    return let(F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature))), fitting)
+
+
+def simhashes(rows: DataFrame, keys: Sequence[str], hashes: str) -> DataFrame:
+    """Each row's ``keys`` with the ``simhash`` of its `feature_hashes`. A row without features is left out."""
+    exploded = rows.withColumn("row", F.monotonically_increasing_id()).select(*keys, "row", F.explode(hashes).alias("hash"))
+    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(_EACH_LANE)).alias(f"ones_{bit}") for bit in range(_LANE_BITS)]
+    counted = exploded.groupBy(*keys, "row").agg(F.count("*").alias("features"), *sums)
+    # With this added, a lane reaches its carry bit just if it counts more than half of the features.
+    counted = counted.withColumn("lead", ((1 << _CARRY_BIT) - 1 - F.shiftright("features", 1)) * _EACH_LANE)
+    majorities = (
+        F.shiftleft(F.shiftright(F.col(f"ones_{bit}") + F.col("lead"), _CARRY_BIT).bitwiseAND(_EACH_LANE), bit)
+        for bit in range(_LANE_BITS)
+    )
+    return counted.select(*keys, reduce(lambda some, more: some.bitwiseOR(more), majorities).alias("simhash"))
 
 
 def is_close(one: str, other: str, max_distance: int) -> Column:
