@@ -2,14 +2,16 @@ import random
 import re
 from functools import cache
 from itertools import combinations
+from os.path import commonprefix
 
 import duckdb
+import pytest
 import xxhash
 
 from tests.llm.prose import assert_clashing_columns_kept, assert_runs_no_python, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, configured, read_table, table
 from vendaval.llm import queries
-from vendaval.llm.line_dedup import drop_repeated_lines
+from vendaval.llm.line_dedup import Likeness, drop_repeated_lines
 from vendaval.llm.simhash import shared_buckets
 
 SPARK_HASH_SEED = 42
@@ -32,7 +34,8 @@ def brute_force(rows):
     roots, links = list(range(len(lines))), 0
     for (one, left), (other, right) in combinations(enumerate(lines), 2):
         if (simhash(left) ^ simhash(right)).bit_count() <= 3:
-            (distance,) = duckdb.execute("SELECT levenshtein(?, ?)", [left, right]).fetchone()
+            same = len(commonprefix([left, right]))
+            (distance,) = duckdb.execute("SELECT levenshtein(?, ?)", [left[same:], right[same:]]).fetchone()
             if 5 * distance <= max(len(left), len(right)):
                 low, high = sorted([roots[one], roots[other]])
                 roots, links = [low if root == high else root for root in roots], links + 1
@@ -44,7 +47,8 @@ def brute_force(rows):
     return [(doc_id, remaining(doc_id, text)) for doc_id, text in rows], links
 
 
-def test_matches_brute_force_on_variants_and_odd_rows(spark):
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(bucket_load=20_000)], ids=["in rows", "by joins"])
+def test_matches_brute_force_on_variants_and_odd_rows(spark, likeness):
     notice, mixed_up = prose(120, 1), prose(30, 2).split()
     rows = [(n, f"{prose(20, 10 + n)}\n\n{edited(notice, n % 3, n)}\n---\nAll rights reserved.") for n in range(45)]
     rows += [
@@ -54,6 +58,7 @@ def test_matches_brute_force_on_variants_and_odd_rows(spark):
         (53, " ".join([*reversed(mixed_up), mixed_up[0]])),
         *[(54, "Said twice.\nOwn words")] * 2,
         (55, prose(40_000, 3)),
+        (59, f"{prose(40_000, 3)} The end."),
         (56, "\n".join(["Again."] * 20_000)),
         (None, "Own words."),
         (57, None),
@@ -62,7 +67,7 @@ def test_matches_brute_force_on_variants_and_odd_rows(spark):
     expected, links = brute_force(rows)
     assert links > 20
     with configured(spark, {"spark.vendaval.broadcastKeys": "0"}):
-        result = drop_repeated_lines(with_clashing_columns(documents(spark, rows))).collect()
+        result = drop_repeated_lines(with_clashing_columns(documents(spark, rows)), likeness).collect()
     assert_same_rows([(row.doc_id, row.text) for row in result], expected)
     assert {row.doc_id: row.removed_lines for row in result if row.doc_id in (50, 52, 53, 57)} == {
         50: [0, 1, 2],

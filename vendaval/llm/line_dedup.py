@@ -21,6 +21,8 @@ from vendaval.session import materialize, materialize_steps
 _PLACE = ("doc_id", "version", "line_no")
 # An edit distance costs its bound times the length of the lines, so low bounds are tried first.
 _EDIT_BOUNDS = (16, 256)
+# What a line adds to a bucket's load besides its bytes, for its comparisons with the others.
+_LINE_LOAD = 8192
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,16 @@ class Likeness:
     """When two normalised lines are linked.
 
     Their signatures differ in at most ``max_distance`` of 64 bits, and one minus their edit distance over the greater
-    length is at least ``min_similarity``. ``bucket_size`` trades comparisons for shuffled rows and changes no result.
+    length is at least ``min_similarity``.
+
+    ``bucket_size`` bounds the signatures that are compared with each other, and ``bucket_load`` the lines that are
+    gathered in one row, by default to 2,048 lines or 16 MB. Neither changes the result.
     """
 
     max_distance: int = 3
     min_similarity: float = 0.8
     bucket_size: int = 512
+    bucket_load: int = 1 << 24
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_distance < 32 or not 0 <= self.min_similarity <= 1 or self.bucket_size < 1:
@@ -85,11 +91,7 @@ def _surplus_lines(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _links(numbered: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Enough links between distinct lines, each named by its first occurrence, to connect all that are linked.
-
-    Every line is first tried against the most frequent line of its bucket. That settles a group of variants of one
-    line with one comparison each. Afterwards only lines that are not yet known to be connected are compared.
-    """
+    """Enough links between distinct lines, each named by its first occurrence, to connect all that are linked."""
     signatures = materialize(lines.groupBy("simhash").count(), "signatures")
     twins = signatures.where("count > 1").select(F.col("simhash").alias("bucket"), "simhash")
     buckets = stack(shared_buckets(signatures, likeness.max_distance, likeness.bucket_size), twins)
@@ -98,41 +100,79 @@ def _links(numbered: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFra
     wanted = broadcast_if_few(members.select("line").distinct(), members.count())
     needed = numbered.select(F.struct(*_PLACE).alias("line"), "written").join(wanted, "line", "left_semi")
     spellings = needed.select("line", F.array_join(_words("written"), " ").alias("spelling")).distinct()
-    spellings = materialize(spellings, "spellings")
-
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("copies"), "line", "simhash")).alias("hub"))
-    members = lookup(members, hubs, "bucket")
-    spokes = members.where(is_close("simhash", "hub.simhash", likeness.max_distance) & F.expr("line != hub.line"))
-    spokes = _confirmed(spokes.select("line", F.col("hub.line").alias("other_line")), spellings, likeness)
-
-    centres = spokes.groupBy("line").agg(F.min("other_line").alias("centre"))
-    members = members.join(centres, "line", "left").withColumn("centre", F.coalesce("centre", "line"))
-    members = members.select("bucket", "line", "simhash", "centre", F.expr("centre != hub.line").alias("stray"))
-    members = materialize(members, "members")
-    others = members.toDF("bucket", *(f"other_{name}" for name in members.columns[1:]))
-    untried = members.where("stray").join(others, "bucket").where(
-        is_close("simhash", "other_simhash", likeness.max_distance)
-        & F.expr("centre != other_centre AND (NOT other_stray OR line < other_line)")
+    members = materialize(members.join(spellings, "line"), "spelled-members")
+
+    loads = members.groupBy("bucket").agg(
+        F.sum(F.octet_length("spelling") + _LINE_LOAD).alias("load"),
+        F.min(F.struct(-F.col("copies"), "line", "simhash", "spelling")).alias("hub"),
     )
-    return stack(spokes, _confirmed(untried.select("line", "other_line"), spellings, likeness))
+    hubs = materialize(loads.where(F.col("load") > likeness.bucket_load).drop("load"), "hubs")
+    if hubs.isEmpty():
+        return _forests(members, likeness)
+    light, heavy = members.join(hubs, "bucket", "left_anti"), members.join(hubs, "bucket")
+    return stack(_forests(light, likeness), _links_around_hubs(heavy, likeness))
+
+
+def _forests(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Link each line to the first of its group within a bucket that fits in one row. No pair is ever listed.
+
+    The lines join one by one. A newcomer is tried against the close lines of each group until one of them is alike.
+    """
+    lines, nothing = F.col("lines"), F.array().cast("array<int>")
+
+    def admit(groups: Column, newcomer: Column) -> Column:
+        def meet(joined: Column, earlier: Column) -> Column:
+            other, group = F.get(lines, earlier), F.get(groups, earlier)
+            untried = is_close(other["simhash"], newcomer["simhash"], likeness.max_distance)
+            untried &= ~F.array_contains(joined, group)
+            linked = untried & _is_alike(other["spelling"], newcomer["spelling"], likeness)
+            return F.when(linked, F.array_append(joined, group)).otherwise(joined)
 
+        def merge(joined: Column) -> Column:
+            first = F.coalesce(F.array_min(joined), F.size(groups))
+            renamed = F.transform(groups, lambda group: F.when(F.array_contains(joined, group), first).otherwise(group))
+            return F.array_append(renamed, first)
+
+        return F.aggregate(positions(F.size(groups)), nothing, meet, merge)
+
+    def link(own: Column, first: Column) -> Column:
+        return F.struct(own["line"].alias("line"), F.get(lines, first)["line"].alias("other_line"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("line", "simhash", "spelling"))).alias("lines")
+    links = F.zip_with(lines, F.aggregate(lines, nothing, admit), link)
+    return members.groupBy("bucket").agg(in_order).select(F.inline(links))
+
+
+def _links_around_hubs(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links within buckets of any size, by joins that Spark can split.
+
+    Every line is first tried against the bucket's most frequent line, its ``hub``, which settles the variants of one
+    line with one comparison each. Only the strays that are left are compared with the rest of their bucket.
+    """
+    attached = is_close("simhash", "hub.simhash", likeness.max_distance)
+    attached &= _is_alike(F.col("spelling"), F.col("hub.spelling"), likeness)
+    judged = members.select("bucket", "line", "simhash", "spelling", F.when(attached, F.col("hub.line")).alias("hub"))
+    judged = materialize(judged, "judged")
+    others = judged.toDF("bucket", *(f"other_{name}" for name in judged.columns[1:]))
+    pairs = judged.where("hub IS NULL").join(others, "bucket").where(
+        is_close("simhash", "other_simhash", likeness.max_distance)
+        & F.expr("other_hub IS NOT NULL OR line < other_line")
+        & _is_alike(F.col("spelling"), F.col("other_spelling"), likeness)
+    )
+    return pairs.select("line", "other_line").union(judged.where("hub IS NOT NULL").select("line", "hub"))
 
-def _confirmed(pairs: DataFrame, spellings: DataFrame, likeness: Likeness) -> DataFrame:
-    spelled = pairs.distinct().join(spellings, "line").join(spellings.toDF("other_line", "other_spelling"), "other_line")
-    longer = F.greatest(F.length("spelling"), F.length("other_spelling"))
-    allowed = F.floor(longer * (1 - likeness.min_similarity) + 1e-9).cast("int")
 
-    def within(bound: Column) -> Column:
-        return F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), bound) >= 0
+def _is_alike(one: Column, other: Column, likeness: Likeness) -> Column:
+    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - likeness.min_similarity) + 1e-9).cast("int")
 
-    def rewriting(word: Column, other: Column) -> Column:
-        return F.when(word == other, 0).otherwise(F.greatest(F.length(word), F.length(other)) + 1)
+    def rewriting(word: Column, counterpart: Column) -> Column:
+        return F.when(word == counterpart, 0).otherwise(F.greatest(F.length(word), F.length(counterpart)) + 1)
 
     # Rewriting every word that differs from the one in its place is one way to edit, and takes linear time to price.
-    costs = F.zip_with(F.split("spelling", " "), F.split("other_spelling", " "), rewriting)
+    costs = F.zip_with(F.split(one, " "), F.split(other, " "), rewriting)
     plainly_alike = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost) <= allowed
     bounds = F.array_distinct(F.array(*(F.least(allowed, F.lit(bound)) for bound in _EDIT_BOUNDS), allowed))
-    return materialize(spelled.where(plainly_alike | F.exists(bounds, within)).select("line", "other_line"), "confirmed")
+    return plainly_alike | F.exists(bounds, lambda bound: F.call_function("levenshtein", one, other, bound) >= 0)
 
 
 def _words(line: str) -> Column:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.functions.text import as_column
 from vendaval.llm.columns import broadcast_if_few, let, positions
 from vendaval.operators.frames import stack
 from vendaval.session import materialize
@@ -52,9 +53,9 @@ def simhashes(rows: DataFrame, keys: Sequence[str], hashes: str) -> DataFrame:
     return counted.select(*keys, reduce(lambda some, more: some.bitwiseOR(more), majorities).alias("simhash"))
 
 
-def is_close(one: str, other: str, max_distance: int) -> Column:
+def is_close(one: Column | str, other: Column | str, max_distance: int) -> Column:
     """Whether two signatures differ in at most so many bits."""
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= max_distance
+    return F.bit_count(as_column(one).bitwiseXOR(as_column(other))) <= max_distance
 
 
 def shared_buckets(signatures: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
