@@ -95,6 +95,7 @@ def neighbourhoods(texts: DataFrame, census: Census, sets: DataFrame, width: int
         "doc_id bigint, holders bigint, leader bigint, shingles bigint",
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("leader"))
+    shared = shared.repartition("doc_id").groupBy("doc_id", "holders", "leader").agg(F.sum("shingles").alias("shingles"))
     ranked = shared.withColumn("as_common", F.sum("shingles").over(commonest_first)).join(sets, "doc_id")
     # The rarest shingle of a large enough overlap has that many shingles at least as common as itself.
     could_start_overlap = F.col("as_common") * similarity.denominator >= F.col("size") * similarity.numerator
