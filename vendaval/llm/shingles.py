@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendaval.llm.words import Words, cut_bytes, list_column, mixed, offsets_of, run_offsets, spans
+from vendaval.llm.words import Words, cut_bytes, list_column, mixed, offsets_of, run_offsets, spans, text_bytes
 from vendaval.llm.workers import text_chunks
 from vendaval.session import materialize
 
@@ -29,7 +29,7 @@ from vendaval.session import materialize
 # ahead and broadcast (6 MB); any others are counted with the rare ones, so the bound loses nothing.
 _COMMON_IN_CHUNK = 4
 _MAX_COMMON = 1 << 18
-_POSTINGS_PER_BUCKET = 1_500_000
+_POSTINGS_PER_BUCKET = 4_000_000
 
 
 class _Sets(NamedTuple):
@@ -134,8 +134,10 @@ def _distinct_postings(sets: _Sets, doc_ids: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def _tally(shingles: np.ndarray, ids: np.ndarray) -> tuple[_Tally, np.ndarray]:
-    """The tally of postings, and their ids in its order."""
+    """The tally of the shingles that have two or more postings, and the ids of those postings in its order."""
     order = np.argsort(shingles)
+    same = np.diff(shingles[order]) == 0
+    order = order[(np.append(same, False) | np.append(False, same))[: len(order)]]
     shingles, ids = shingles[order], ids[order]
     runs = run_offsets(shingles)
     return _Tally(shingles[runs[:-1]], np.diff(runs), np.minimum.reduceat(ids, runs[:-1])), ids
@@ -156,7 +158,8 @@ def _post(width: int, buckets: int, common: Broadcast, batches: Iterator[pa.Reco
     """Deal the postings into buckets, packed into one row per chunk and bucket.
 
     A rare shingle goes by its hash and carries 32 more bits of it; two that collide only look less rare than they are.
-    A common one is spread by its document over negative buckets, and carries its place in the common list.
+    A common one is spread by its document over negative buckets, and carries its place in the common list. Ids rise
+    within a row, and travel as their differences, which the shuffle compresses to next to nothing.
     """
     listed = common.value.shingles
     for chunk in text_chunks(batches):
@@ -169,19 +172,23 @@ def _post(width: int, buckets: int, common: Broadcast, batches: Iterator[pa.Reco
             keys[is_common] = places[is_common]
         order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
         runs = run_offsets(bucket[order])
-        packed = (cut_bytes(column[order], runs, pa.large_binary()).cast(pa.binary()) for column in (keys, ids))
+        steps = np.diff(ids[order], prepend=0)
+        steps[runs[:-1]] = ids[order[runs[:-1]]]
+        packed = (cut_bytes(column, runs, pa.large_binary()).cast(pa.binary()) for column in (keys[order], steps))
         yield pa.record_batch([bucket[order[runs[:-1]]], *packed], ["bucket", "keys", "ids"])
 
 
 def _shared_shingles(is_common: bool, packed: pa.Table, common: _Tally) -> pa.Table:
     """Per document, how many of a bucket's shingles it shares with so many holders under which leader."""
-    keys = np.frombuffer(b"".join(packed["keys"].to_pylist()), np.uint32)
-    ids = np.frombuffer(b"".join(packed["ids"].to_pylist()), np.int64)
+    keys, offsets = text_bytes(packed["keys"].combine_chunks())
+    keys, offsets = keys.view(np.uint32), offsets // 4
+    ids = np.cumsum(text_bytes(packed["ids"].combine_chunks())[0].view(np.int64))
+    ids -= np.repeat(np.append(0, ids[offsets[1:-1] - 1]), np.diff(offsets))
     if is_common:
         holders, leaders = common.holders[keys], common.leaders[keys]
     else:
         tally, ids = _tally(keys, ids)
         holders, leaders = np.repeat(tally.holders, tally.holders), np.repeat(tally.leaders, tally.holders)
-    shared = pa.table({"doc_id": ids, "holders": holders, "leader": leaders}).filter(holders > 1)
+    shared = pa.table({"doc_id": ids, "holders": holders, "leader": leaders})
     counted = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shingles"})
+    return counted.rename_columns({"count_all": "shingles"}).sort_by("doc_id")
