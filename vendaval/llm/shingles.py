@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vendaval.llm.words import Words, cut_bytes, list_column, mixed, offsets_of, run_offsets, spans, text_bytes
 from vendaval.llm.workers import text_chunks
+from vendaval.operators.keyed import lookup
 from vendaval.session import materialize
 
 # A shingle that this many sets of one chunk hold may be too common for one task. The commonest of these are counted
@@ -99,7 +100,10 @@ def neighbourhoods(texts: DataFrame, census: Census, sets: DataFrame, width: int
     ranked = shared.withColumn("as_common", F.sum("shingles").over(commonest_first)).join(sets, "doc_id")
     # The rarest shingle of a large enough overlap has that many shingles at least as common as itself.
     could_start_overlap = F.col("as_common") * similarity.denominator >= F.col("size") * similarity.numerator
-    return ranked.where(could_start_overlap).select(*sets.columns, "leader").distinct()
+    members = materialize(ranked.where(could_start_overlap).select(*sets.columns, "leader").distinct(), "members")
+    # Merging neighbourhoods loses nothing. Each follows its leader's first one, so few sets are needed in several.
+    firsts = members.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("first"))
+    return lookup(members, firsts, "leader").select(*sets.columns, F.least("leader", "first").alias("leader")).distinct()
 
 
 def _shingle(texts: pa.Array, width: int) -> _Sets:
