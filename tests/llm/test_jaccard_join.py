@@ -72,7 +72,8 @@ def test_query_matches_brute_force_on_the_sample(spark, sample_data):
 
 
 def test_pivots_alone_separate_clusters_and_count_each_pair_once(spark):
-    sets = [list(range(1000 * cluster + shift, 1000 * cluster + shift + 50)) for cluster in range(6) for shift in range(12)]
+    starts = [1000 * cluster + shift for cluster in range(6) for shift in range(12)]
+    sets = [list(range(start, start + 50)) for start in starts]
     regions = spark.createDataFrame(list(enumerate(sets)), "doc_id bigint, shingles array<bigint>").withColumns(
         {
             "region": F.lit(0).cast("bigint"),

@@ -8,7 +8,14 @@ import duckdb
 import pytest
 import xxhash
 
-from tests.llm.prose import assert_clashing_columns_kept, assert_runs_no_python, documents, edited, prose, with_clashing_columns
+from tests.llm.prose import (
+    assert_clashing_columns_kept,
+    assert_runs_no_python,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, configured, read_table, table
 from vendaval.llm import queries
 from vendaval.llm.line_dedup import Likeness, drop_repeated_lines
@@ -42,7 +49,7 @@ def brute_force(rows):
     surplus = {place for n, line in enumerate(lines) for place in places[line][roots[n] == n :]}
 
     def remaining(doc_id, text):
-        return text and "\n".join(line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in surplus)
+        return text and "\n".join(line for n, line in enumerate(text.split("\n")) if (doc_id, n) not in surplus)
 
     return [(doc_id, remaining(doc_id, text)) for doc_id, text in rows], links
 
@@ -81,7 +88,7 @@ def test_matches_brute_force_on_variants_and_odd_rows(spark, likeness):
 def test_splitting_crowded_buckets_loses_no_close_pair(spark):
     draw = random.Random(1)
     centres = [draw.getrandbits(48) << 16 for _ in range(60)]
-    values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), flips)) for centre in centres for flips in range(5)}
+    values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), n)) for centre in centres for n in range(5)}
     signed = [(value - (value >> 63 << 64),) for value in values]
     buckets = {}
     for row in shared_buckets(table(spark, "simhash bigint", *signed), max_distance=3, bucket_size=12).collect():

@@ -40,7 +40,8 @@ def test_query_takes_each_source_to_its_exact_target(spark, sample_data):
 
 
 def test_a_mix_that_asks_for_too_much_stops_at_the_epochs(spark):
-    sources = table(spark, "source string, source_size bigint, weight bigint", ("a", 10, 1), ("b", 0, 5), ("c", 7, None))
+    schema = "source string, source_size bigint, weight bigint"
+    sources = table(spark, schema, ("a", 10, 1), ("b", 0, 5), ("c", 7, None))
     assert rows_of(source_targets(sources, 9, 3), "source", "target") == [("a", 30.0), ("b", 0.0), ("c", 0.0)]
 
 

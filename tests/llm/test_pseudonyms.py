@@ -69,9 +69,9 @@ def test_texts_without_valid_values_stay_as_they_are(rewritten):
 
 
 def test_the_network_permutes_a_whole_format_and_depends_on_the_key(spark):
-    symbols, radices = F.array(F.col("id") % 7, F.floor(F.col("id") / 7) % 10, F.floor(F.col("id") / 70)), F.lit([7, 10, 13])
-    rows = spark.range(910).select(symbols, *(permute(symbols, radices, F.lit(key)).alias(key) for key in "ab")).collect()
-    plain, one, other = zip(*rows)
+    symbols = F.expr("array(id % 7, id div 7 % 10, id div 70)")
+    enciphered = (permute(symbols, F.lit([7, 10, 13]), F.lit(key)).alias(key) for key in "ab")
+    plain, one, other = zip(*spark.range(910).select(symbols, *enciphered).collect())
     assert sorted(plain) == sorted(one) == sorted(other)
     assert sum(map(list.__eq__, one, other)) < 10 and sum(map(list.__eq__, plain, one)) < 10
 

@@ -32,7 +32,8 @@ def test_rows_move_only_into_the_subtrees_that_became_heavier(spark):
 
 
 def test_slots_are_gapless_and_do_not_depend_on_the_partitioning(spark):
-    rows = [*((n, "a", "hot" if n % 3 else f"s{n}") for n in range(300)), (None, None), (7, "a", "hot"), (-1, prose(50_000, 1))]
+    rows = [(n, "a", "hot" if n % 3 else f"s{n}") for n in range(300)]
+    rows += [(None, None), (7, "a", "hot"), (-1, prose(50_000, 1))]
     docs = with_clashing_columns(documents(spark, rows))
     sharded = shard_rows(docs, even_layout(4), key="source", identity=["doc_id"])
     found = sharded.collect()

@@ -31,7 +31,8 @@ def test_anchors_follow_the_definition_and_leave_no_wide_gap(spark, syncmers, sp
 
 def test_fingerprints_of_odd_rows_and_their_likeness(spark):
     first, second, third = (prose(20_000, seed) for seed in (1, 2, 3))
-    texts = [f"{first} {second}", f"{first}\n{second}", f"{third} {first}", prose(500, 4), "two words", "other", None, " "]
+    texts = [f"{first} {second}", f"{first}\n{second}", f"{third} {first}", prose(500, 4)]
+    texts += ["two words", "other", None, " "]
     result = with_fingerprint(with_clashing_columns(documents(spark, list(enumerate(texts)))))
     rows = sorted(result.collect(), key=lambda row: row.doc_id)
     assert_clashing_columns_kept(rows)

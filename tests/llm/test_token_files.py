@@ -31,7 +31,9 @@ def expected_documents(rows):
     return expected
 
 
-@pytest.mark.parametrize("name, special_as_text", [(DEFAULT_FILE, True), (DEFAULT_FILE, False), ("word_bpe_49k.json", True)])
+@pytest.mark.parametrize(
+    "name, special_as_text", [(DEFAULT_FILE, True), (DEFAULT_FILE, False), ("word_bpe_49k.json", True)]
+)
 def test_cached_pieces_give_the_ids_of_the_whole_text(name, special_as_text):
     encoder = Encoder(definition(name), special_as_text)
 

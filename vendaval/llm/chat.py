@@ -95,7 +95,9 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     return split.unionByName(rows.join(long, "key", "left_anti").withColumns({"part": F.lit(0), "n_parts": F.lit(1)}))
 
 
-def _assemble(vocabulary: Vocabulary, trained: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    vocabulary: Vocabulary, trained: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encode = vocabulary.encoder().encode
     for chunk in _conversation_chunks(batches):
         turns = chunk["turns"].flatten()
@@ -138,7 +140,8 @@ def _take_apart(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         for first in range(0, len(batch), _PARTS_PER_STEP):
             chunk = batch.slice(first, _PARTS_PER_STEP)
-            ids, rows = chunk["input_ids"].flatten().to_numpy(), offsets_of(chunk["input_ids"].value_lengths().to_numpy())
+            ids = chunk["input_ids"].flatten().to_numpy()
+            rows = offsets_of(chunk["input_ids"].value_lengths().to_numpy())
             starts, ends = (np.flatnonzero(ids == mark) for mark in reserved_ids(vocabulary).values())
             bodies, gaps = decode(ids, starts + 1, ends), decode(ids, ends + 1, np.append(starts[1:], len(ids)))
             halves = pc.split_pattern(bodies, "\n", max_splits=1)

@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vendaval.llm.words import Words, cut_bytes, offsets_of, run_offsets, spans, text_bytes
 from vendaval.llm.workers import text_chunks

@@ -14,7 +14,6 @@ from vendaval.llm.columns import broadcast_if_few, let, positions, working_name
 from vendaval.llm.simhash import feature_hashes, is_close, shared_buckets, simhashes
 from vendaval.operators.components import connected_components
 from vendaval.operators.frames import stack, with_columns_once
-from vendaval.operators.keyed import lookup
 from vendaval.session import materialize, materialize_steps
 
 # ``version``, a hash of the whole text, tells apart the rows that share an id.

@@ -33,7 +33,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and return each one's place, length and checksum as read back from them."""
     path, vocabulary = scratch_path(spark, "tokens"), Vocabulary.load(spark, special_as_text=False)
-    token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary, token_files.Layout(end_id=2))
+    docs = read_table(spark, folder, "documents")
+    token_files.write_token_files(docs, path, vocabulary, token_files.Layout(end_id=2))
     return token_files.read_documents(spark, path)
 
 

@@ -72,8 +72,8 @@ def take_census(texts: DataFrame, width: int) -> Census:
     """Measure every set and note the common shingles, in one pass over ``doc_id`` and ``text``."""
     schema = "doc_id bigint, size bigint, digest binary, shingle bigint"
     rows = materialize(texts.mapInArrow(partial(_count_sets, width), schema), "census")
-    linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    documents = rows.where("shingle IS NULL").select("doc_id", "size", F.when(linkable, F.col("digest")).alias("digest"))
+    digest = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest")).alias("digest")
+    documents = rows.where("shingle IS NULL").select("doc_id", "size", digest)
     common = rows.where("shingle IS NOT NULL").groupBy("shingle")
     return Census(documents, common.agg(F.sum("size").alias("holders"), F.min("doc_id").alias("leader")))
 
@@ -96,14 +96,16 @@ def neighbourhoods(texts: DataFrame, census: Census, sets: DataFrame, width: int
         "doc_id bigint, holders bigint, leader bigint, shingles bigint",
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("leader"))
-    shared = shared.repartition("doc_id").groupBy("doc_id", "holders", "leader").agg(F.sum("shingles").alias("shingles"))
+    alike = shared.repartition("doc_id").groupBy("doc_id", "holders", "leader")
+    shared = alike.agg(F.sum("shingles").alias("shingles"))
     ranked = shared.withColumn("as_common", F.sum("shingles").over(commonest_first)).join(sets, "doc_id")
     # The rarest shingle of a large enough overlap has that many shingles at least as common as itself.
     could_start_overlap = F.col("as_common") * similarity.denominator >= F.col("size") * similarity.numerator
     members = materialize(ranked.where(could_start_overlap).select(*sets.columns, "leader").distinct(), "members")
     # Merging neighbourhoods loses nothing. Each follows its leader's first one, so few sets are needed in several.
     firsts = members.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("first"))
-    return lookup(members, firsts, "leader").select(*sets.columns, F.least("leader", "first").alias("leader")).distinct()
+    merged = lookup(members, firsts, "leader").select(*sets.columns, F.least("leader", "first").alias("leader"))
+    return merged.distinct()
 
 
 def _shingle(texts: pa.Array, width: int) -> _Sets:

@@ -41,7 +41,8 @@ def feature_hashes(features: Column) -> Column:
 
 def simhashes(rows: DataFrame, keys: Sequence[str], hashes: str) -> DataFrame:
     """Each row's ``keys`` with the ``simhash`` of its `feature_hashes`. A row without features is left out."""
-    exploded = rows.withColumn("row", F.monotonically_increasing_id()).select(*keys, "row", F.explode(hashes).alias("hash"))
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    exploded = numbered.select(*keys, "row", F.explode(hashes).alias("hash"))
     sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(_EACH_LANE)).alias(f"ones_{bit}") for bit in range(_LANE_BITS)]
     counted = exploded.groupBy(*keys, "row").agg(F.count("*").alias("features"), *sums)
     # With this added, a lane reaches its carry bit just if it counts more than half of the features.

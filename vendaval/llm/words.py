@@ -25,7 +25,8 @@ class Words:
         """Split at ASCII white space. A null text has no words."""
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
         encoded = pieces.flatten().dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), pieces.offsets.to_numpy()).spelled(encoded.dictionary)
+        with_empty = cls(encoded.dictionary, encoded.indices.to_numpy(), pieces.offsets.to_numpy())
+        return with_empty.spelled(encoded.dictionary)
 
     def spelled(self, vocabulary: pa.Array) -> "Words":
         """The same words in another spelling. Those that become empty are left out."""
