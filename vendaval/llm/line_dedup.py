@@ -18,8 +18,8 @@ from vendaval.session import materialize, materialize_steps
 
 # ``version``, a hash of the whole text, tells apart the rows that share an id.
 _PLACE = ("doc_id", "version", "line_no")
-# An edit distance costs its bound times the length of the lines, so low bounds are tried first.
-_EDIT_BOUNDS = (16, 256)
+# The sizes, in words, of the pieces in which two lines are compared before they are compared whole.
+_PIECE_WORDS = (16, 64, 256)
 # What a line adds to a bucket's load besides its bytes, for its comparisons with the others.
 _LINE_LOAD = 8192
 
@@ -162,16 +162,35 @@ def _links_around_hubs(members: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _is_alike(one: Column, other: Column, likeness: Likeness) -> Column:
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - likeness.min_similarity) + 1e-9).cast("int")
+    """An edit distance takes quadratic time, so two ways to edit that can be priced in linear time are tried first.
+
+    One rewrites every word that differs from the word in its place. The other edits the lines piece by piece.
+    """
+    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - likeness.min_similarity) + 1e-9)
 
     def rewriting(word: Column, counterpart: Column) -> Column:
         return F.when(word == counterpart, 0).otherwise(F.greatest(F.length(word), F.length(counterpart)) + 1)
 
-    # Rewriting every word that differs from the one in its place is one way to edit, and takes linear time to price.
-    costs = F.zip_with(F.split(one, " "), F.split(other, " "), rewriting)
-    plainly_alike = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost) <= allowed
-    bounds = F.array_distinct(F.array(*(F.least(allowed, F.lit(bound)) for bound in _EDIT_BOUNDS), allowed))
-    return plainly_alike | F.exists(bounds, lambda bound: F.call_function("levenshtein", one, other, bound) >= 0)
+    def compare(sides: Column) -> Column:
+        def edits_in(pieces: Column) -> Column:
+            def add_piece(total: Column, number: Column) -> Column:
+                both = F.transform(sides, lambda words: _piece(words, number, pieces))
+                edits = let(both, lambda two: F.when(two[0] == two[1], 0).otherwise(F.levenshtein(two[0], two[1])))
+                return total + edits
+
+            return F.aggregate(positions(pieces), F.lit(0), add_piece)
+
+        rewritten = F.aggregate(F.zip_with(sides[0], sides[1], rewriting), F.lit(0), lambda total, cost: total + cost)
+        fewer_words = F.least(F.size(sides[0]), F.size(sides[1]))
+        cuts = F.array(*(F.ceil(fewer_words / size).cast("int") for size in _PIECE_WORDS), F.lit(1))
+        return (rewritten <= allowed) | F.exists(F.array_distinct(cuts), lambda pieces: edits_in(pieces) <= allowed)
+
+    return let(F.array(F.split(one, " "), F.split(other, " ")), compare)
+
+
+def _piece(words: Column, number: Column, pieces: Column) -> Column:
+    start, end = (F.floor(F.size(words).cast("bigint") * edge / pieces).cast("int") for edge in (number, number + 1))
+    return F.array_join(F.slice(words, start + 1, end - start), " ")
 
 
 def _words(line: str) -> Column:
