@@ -85,6 +85,20 @@ def test_matches_brute_force_on_variants_and_odd_rows(spark, likeness):
     assert_clashing_columns_kept(result)
 
 
+def test_a_heavy_bucket_with_several_families_a_chain_and_unlike_lines(spark):
+    # All these lines have the same words, and so the same signature.
+    draw, vocabulary = random.Random(2), [f"{letter}{letter}{letter}{letter}" for letter in "abcdefghijklmnopqrstuvwx"]
+    first, second, *others = (draw.sample(vocabulary, len(vocabulary)) for _ in range(22))
+    families = [[*stem, word] for stem in (first, second) for word in vocabulary]
+    chain = [first + vocabulary[:length] for length in (5, 11, 18)]
+    couples = [stem + extra for stem in others for extra in ([], vocabulary[:1])]
+    rows = list(enumerate(map(" ".join, [*families, *chain, *couples])))
+    expected, _ = brute_force(rows)
+    assert sum(bool(text) for _, text in expected) == 22
+    result = drop_repeated_lines(documents(spark, rows), Likeness(bucket_load=100_000))
+    assert_same_rows(result.select("doc_id", "text").collect(), expected)
+
+
 def test_splitting_crowded_buckets_loses_no_close_pair(spark):
     draw = random.Random(1)
     centres = [draw.getrandbits(48) << 16 for _ in range(60)]

@@ -5,6 +5,7 @@ distinct words are close and their edit similarity confirms it. Of each connecte
 Only signatures are shuffled, and the text of those lines that have a close signature.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ _PLACE = ("doc_id", "version", "line_no")
 _PIECE_WORDS = (16, 64, 256)
 # What a line adds to a bucket's load besides its bytes, for its comparisons with the others.
 _LINE_LOAD = 8192
+# A heavy bucket gets another hub if the last one settled at least this share of its load.
+_WORTHWHILE = 0.125
 
 
 @dataclass(frozen=True)
@@ -99,17 +102,42 @@ def _links(numbered: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFra
     wanted = broadcast_if_few(members.select("line").distinct(), members.count())
     needed = numbered.select(F.struct(*_PLACE).alias("line"), "written").join(wanted, "line", "left_semi")
     spellings = needed.select("line", F.array_join(_words("written"), " ").alias("spelling")).distinct()
-    members = materialize(members.join(spellings, "line"), "spelled-members")
+    return stack(*_bucket_links(materialize(members.join(spellings, "line"), "spelled-members"), likeness))
 
-    loads = members.groupBy("bucket").agg(
-        F.sum(F.octet_length("spelling") + _LINE_LOAD).alias("load"),
-        F.min(F.struct(-F.col("copies"), "line", "simhash", "spelling")).alias("hub"),
-    )
-    hubs = materialize(loads.where(F.col("load") > likeness.bucket_load).drop("load"), "hubs")
-    if hubs.isEmpty():
-        return _forests(members, likeness)
-    light, heavy = members.join(hubs, "bucket", "left_anti"), members.join(hubs, "bucket")
-    return stack(_forests(light, likeness), _links_around_hubs(heavy, likeness))
+
+def _bucket_links(members: DataFrame, likeness: Likeness) -> Iterator[DataFrame]:
+    """The links within buckets of any size.
+
+    In a bucket that is too heavy for one row, every line is tried against the most frequent one, its ``hub``. That
+    settles the variants of one line with one comparison each. The strays that are left then take the bucket's place,
+    until they fit. Where a hub settles too little for that to end soon, they are joined in tiles.
+    """
+    load = F.octet_length("spelling") + _LINE_LOAD
+    while True:
+        loads = members.groupBy("bucket").agg(
+            F.sum(load).alias("load"), F.min(F.struct(-F.col("copies"), "line", "simhash", "spelling")).alias("hub")
+        )
+        hubs = materialize(loads.where(F.col("load") > likeness.bucket_load).drop("load"), "hubs")
+        if hubs.isEmpty():
+            yield _forests(members, likeness)
+            return
+        yield _forests(members.join(hubs, "bucket", "left_anti"), likeness)
+
+        verdict = _is_linked_to("hub", likeness).alias("settled")
+        judged = members.join(hubs, "bucket").select(*members.columns, F.col("hub.line").alias("other_line"), verdict)
+        judged = materialize(judged, "judged")
+        outcome = judged.groupBy("bucket").agg(
+            F.sum(F.when(F.col("settled"), load).otherwise(0)).alias("settled_load"),
+            F.sum(F.when(F.col("settled"), 0).otherwise(load)).alias("stray_load"),
+        )
+        judged = judged.join(materialize(outcome, "hub-loads"), "bucket")
+        settled, strays = judged.where("settled"), judged.where("NOT settled")
+        yield settled.select("line", "other_line")
+        yield _touching(strays, settled, likeness).select("line", "other_line")
+
+        thinned = F.col("settled_load") >= _WORTHWHILE * (F.col("settled_load") + F.col("stray_load"))
+        yield _forests(_tiles(strays.where(~thinned), likeness), likeness)
+        members = strays.where(thinned).select(*members.columns)
 
 
 def _forests(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -142,23 +170,31 @@ def _forests(members: DataFrame, likeness: Likeness) -> DataFrame:
     return members.groupBy("bucket").agg(in_order).select(F.inline(links))
 
 
-def _links_around_hubs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links within buckets of any size, by joins that Spark can split.
-
-    Every line is first tried against the bucket's most frequent line, its ``hub``, which settles the variants of one
-    line with one comparison each. Only the strays that are left are compared with the rest of their bucket.
-    """
-    attached = is_close("simhash", "hub.simhash", likeness.max_distance)
-    attached &= _is_alike(F.col("spelling"), F.col("hub.spelling"), likeness)
-    judged = members.select("bucket", "line", "simhash", "spelling", F.when(attached, F.col("hub.line")).alias("hub"))
-    judged = materialize(judged, "judged")
-    others = judged.toDF("bucket", *(f"other_{name}" for name in judged.columns[1:]))
-    pairs = judged.where("hub IS NULL").join(others, "bucket").where(
-        is_close("simhash", "other_simhash", likeness.max_distance)
-        & F.expr("other_hub IS NOT NULL OR line < other_line")
-        & _is_alike(F.col("spelling"), F.col("other_spelling"), likeness)
+def _touching(strays: DataFrame, settled: DataFrame, likeness: Likeness) -> DataFrame:
+    """The strays that are linked to a settled line of their bucket. In each tile, the search ends at the first one."""
+    partners = _dealt(settled, "settled_load", "stray_load", likeness).select(
+        F.xxhash64("bucket", "other", "own").alias("tile"), F.struct("bucket", "simhash", "spelling").alias("partner")
     )
-    return pairs.select("line", "other_line").union(judged.where("hub IS NOT NULL").select("line", "hub"))
+    meets = (F.xxhash64("bucket", "own", "other") == F.col("tile")) & (F.col("bucket") == F.col("partner.bucket"))
+    seekers = _dealt(strays, "stray_load", "settled_load", likeness)
+    return seekers.join(partners, meets & _is_linked_to("partner", likeness), "left_semi")
+
+
+def _tiles(strays: DataFrame, likeness: Likeness) -> DataFrame:
+    """Make a bucket of every two blocks of a bucket's strays."""
+    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return _dealt(strays, "stray_load", "stray_load", likeness).withColumn("bucket", tile)
+
+
+def _dealt(lines: DataFrame, own_load: str, other_load: str, likeness: Likeness) -> DataFrame:
+    """Put each line in its ``own`` block of half a bucket's load, and repeat it for every ``other`` block to meet."""
+    own, others = (F.ceil(2 * F.col(load) / likeness.bucket_load).cast("int") for load in (own_load, other_load))
+    return lines.select("*", F.pmod(F.hash("line"), own).alias("own"), F.explode(positions(others)).alias("other"))
+
+
+def _is_linked_to(other: str, likeness: Likeness) -> Column:
+    close = is_close("simhash", f"{other}.simhash", likeness.max_distance)
+    return close & _is_alike(F.col("spelling"), F.col(f"{other}.spelling"), likeness)
 
 
 def _is_alike(one: Column, other: Column, likeness: Likeness) -> Column:
