@@ -14,14 +14,17 @@ from vendaval.llm.pseudonyms import pseudonymize
 NOTATIONS = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
     "phone": ["+1 (202) 555-0143", "(202) 555-0143", "202.555.0143", "+12025550143"],
+    "bank_account": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+    "taxpayer": ["123.456.789-09"],
     "social_security": ["219-09-9999"],
     "date": ["2020-02-29", "29.02.2020", "29/02/2020", "02/29/2020"],
     "ip_address": ["192.0.2.44"],
     "email": ["ana.lima7@loja.example", "ANA.LIMA7@LOJA.EXAMPLE"],
 }
 INVALID = "4111111111111112, 666-09-9999, 2021-02-29, 300.1.2.3, 1.2.3.4.5, x4111111111111111, v3.11, 2020, a@b"
+WRONG_CHECKS = "GB83 WEST 1234 5698 7654 32, 123.456.789-10, February 30, 2020, 3 Marches 2020, 31/4/2020, May 2020"
 VALUES = [(kind, value) for kind, values in NOTATIONS.items() for value in values]
-CLEAN = [None, "", " \n", INVALID, prose(50_000, 1), "9" * 100_000, "a." * 100_000]
+CLEAN = [None, "", " \n", INVALID, WRONG_CHECKS, prose(50_000, 1), "9" * 100_000, "a." * 100_000]
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +66,33 @@ def test_notations_of_one_value_stay_linked_and_valid(rewritten):
     assert max(map(int, address.split("."))) <= 255 and rewritten[-1].text == f"{address} and " * 2000
 
 
+def test_account_and_taxpayer_pseudonyms_have_right_check_digits(rewritten):
+    (account,) = {value.replace(" ", "") for value in pseudonyms(rewritten, "bank_account")}
+    assert (account[:2], account[4:8]) == ("GB", "WEST")
+    assert int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97 == 1
+    digits = [int(digit) for digit in re.findall(r"\d", *pseudonyms(rewritten, "taxpayer"))]
+    for length in (9, 10):
+        rest = sum(digit * weight for digit, weight in zip(digits, range(length + 1, 1, -1))) % 11
+        assert digits[length] == (0 if rest < 2 else 11 - rest)
+
+
+def test_dates_in_words_and_without_zeros_stay_linked(spark):
+    def notations(day):
+        short = [f"{day.day}{mark}{day.month}{mark}{day.year}" for mark in "./-"]
+        return "; ".join([day.isoformat(), *short, f"{day.day} {day:%B %Y}", f"{day:%b} {day.day}, {day.year}"])
+
+    (row,) = pseudonymize(documents(spark, [(1, notations(date(1990, 3, 7)))]), "test key").collect()
+    pseudonym = date.fromisoformat(row.text[:10])
+    assert pseudonym != date(1990, 3, 7) and (row.text, row.n_replaced) == (notations(pseudonym), 6)
+
+
+def test_neighbouring_words_hide_no_value(spark):
+    text = "Paid 3 May 4111 1111 1111 1111 into ES91 2100 0418 4502 0005 1332 EUR 20"
+    (row,) = pseudonymize(documents(spark, [(1, text)]), "test key").collect()
+    assert row.kinds == ["bank_account", "card"]
+    assert row.text.startswith("Paid 3 May 4") and row.text.endswith(" EUR 20")
+
+
 def test_texts_without_valid_values_stay_as_they_are(rewritten):
     found = [(row.text, row.n_replaced, row.kinds) for row in rewritten[len(VALUES) : -1]]
     assert found == [(text, 0, []) for text in CLEAN]

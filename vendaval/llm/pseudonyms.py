@@ -21,7 +21,30 @@ from vendaval.llm.feistel import permute
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADIX = 270
 # The accepted notations. A date with slashes is read month first only if it is impossible day first.
-_DATE_NOTATIONS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
+_DATE_NOTATIONS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy"),
+    *("d.M.yyyy", "d-M-yyyy", "d/M/yyyy", "M/d/yyyy"),
+    *("d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy"),
+)
+# The beginnings of the English names of the months.
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+# The lengths of international bank account numbers, each with the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
 # A character of a mailbox name stays within its alphabet. Any other character stays as it is.
 _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 
@@ -48,6 +71,36 @@ def _card(found: Column, key: Column) -> Column:
     return let(_digits(found), replace)
 
 
+def _bank_account(found: Column, key: Column) -> Column:
+    """An IBAN keeps its country and its letters. Its two check digits are computed anew."""
+    country, own = F.left(found, F.lit(2)), F.substr(found, F.lit(5))
+
+    def checked(account: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+        values = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+        rest = F.aggregate(values, F.lit(0), lambda so_far, n: (so_far * F.when(n < 10, 10).otherwise(100) + n) % 97)
+        return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+    renumbered = _with_digits(own, let(_digits(own), lambda digits: _permute_digits(digits, F.concat(key, country))))
+    return F.when(checked(own) == found, let(renumbered, checked))
+
+
+def _taxpayer(found: Column, key: Column) -> Column:
+    """A Brazilian CPF has nine digits and two check digits modulo 11."""
+
+    def with_check_digit(digits: Column) -> Column:
+        weighted = F.transform(F.reverse(digits), lambda digit, from_right: digit * (from_right + 2))
+        return F.array_append(digits, _total(weighted) * 10 % 11 % 10)
+
+    def written(body: Column) -> Column:
+        return _with_digits(found, let(let(body, with_check_digit), with_check_digit))
+
+    def replace(body: Column) -> Column:
+        return F.when(written(body) == found, written(_permute_digits(body, key)))
+
+    return let(F.slice(_digits(found), 1, 9), replace)
+
+
 def _phone(found: Column, key: Column) -> Column:
     """Enciphers the last ten digits, so that a number stays linked with and without its country code."""
 
@@ -86,6 +139,8 @@ def _ip_address(found: Column, key: Column) -> Column:
 
 
 def _date(found: Column, key: Column) -> Column:
+    """Keeps the notation. A date with a month's name or without leading zeros may change its length."""
+
     def read(notation: str) -> Column:
         day = F.datediff(F.try_to_date(found, notation), F.lit(_FIRST_DAY))
         return F.when(day.between(0, _DAY_RADIX**2 - 1), F.struct(day.alias("day"), F.lit(notation).alias("notation")))
@@ -122,6 +177,15 @@ def _number(shape: str) -> str:
     return rf"(?=[\d+(])(?<![\p{{L}}\d_])(?<!\d[.-])(?:{shape})(?![.-]\d)(?!(?!T\d\d:)[\p{{L}}\d_])"
 
 
+def _from_capital(shape: str) -> str:
+    """A shape that starts with a capital letter, where it is not part of a word."""
+    return rf"(?=[A-Z])(?<![\p{{L}}\d_])(?:{shape})(?![\p{{L}}\d_])"
+
+
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+_DIGITS_FIRST = rf"\d{{4}}[-/]\d\d[-/]\d\d|\d\d?(?:[./-]\d\d?[./-]| {_MONTH} )(?:19|20)\d\d"
+_MONTH_FIRST = rf"{_MONTH} \d\d?, (?:19|20)\d\d(?![./-]\d)"
+
 FORMATS = (
     Format(
         "email",
@@ -129,8 +193,10 @@ FORMATS = (
         _email,
     ),
     Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
+    Format("bank_account", _from_capital(_IBAN), _bank_account),
+    Format("taxpayer", _number(r"\d{3}\.\d{3}\.\d{3}-\d\d"), _taxpayer),
     Format("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Format("date", _number(r"\d{4}[-/]\d\d[-/]\d\d|\d\d[./-]\d\d[./-]\d{4}"), _date),
+    Format("date", f"{_number(_DIGITS_FIRST)}|{_from_capital(_MONTH_FIRST)}", _date),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format(
         "phone",
@@ -202,4 +268,8 @@ def _luhn_sum(digits: Column) -> Column:
     def weighted(digit: Column, from_right: Column) -> Column:
         return F.when(from_right % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
 
-    return F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0), lambda total, value: total + value)
+    return _total(F.transform(F.reverse(digits), weighted))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, value: total + value)
