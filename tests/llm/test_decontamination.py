@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.prose import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
 from tests.support import read_table, rows_of, table
-from vendaval.llm import queries
+from vendaval.llm import decontamination, queries
 from vendaval.llm.decontamination import (
     Search,
     common_subsequence,
@@ -17,7 +17,7 @@ from vendaval.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from vendaval.llm.latent_space import Passages, Terms, count_terms, randomized_svd
+from vendaval.llm.latent_space import TERMS, LatentSpace, Passages, Terms, count_terms, randomized_svd
 from vendaval.llm.workers import ship_library
 from vendaval.session import materialize
 
@@ -67,6 +67,32 @@ def test_finds_copies_and_paraphrases_and_nothing_else(spark, search):
     assert np.mean([(n, n) in found for n in range(2, len(items), 3)]) >= 0.9
 
 
+@pytest.mark.parametrize("batch", [1, 500, 1 << 18])
+def test_the_shortlist_keeps_every_candidate_that_an_alignment_accepts(monkeypatch, batch):
+    monkeypatch.setattr(decontamination, "_BATCH", batch)
+    questions = [prose(length, length) for length in (3, 12, 13, 40, 90)]
+    texts = [
+        f"{prose(before, 100 + before)} {edited(question, len(question.split()) * tenths // 10, tenths)} {ending}"
+        for question in questions
+        for tenths in range(0, 8)
+        for before, ending in ((0, ""), (30, "Seven ducats."))
+    ]
+    items, terms = Terms.of(pa.array(questions)), Terms.of(pa.array([None, *texts, ""]))
+    answers, probes = Terms.of(pa.array([None, "seven ducats", None, "seven ducats", ""])), Passages(items)
+    space = LatentSpace(np.ones(TERMS + 1, np.float32), items.values[:1], np.ones((1, 1), np.float32))
+    index = decontamination._Index(space, [], items, answers, np.ones((1, len(probes))), probes.owners, probes.starts)
+    search = Search(min_cosine=0)
+
+    def leaks(candidates):
+        verify = decontamination._verify
+        return {(row, n, at) for row, n, at, _ in candidates if verify(search, terms.of_text(row), at, index, n)}
+
+    every_pair = np.concatenate(list(decontamination._candidates(index, Passages(terms), 0))).tolist()
+    shortlist = list(decontamination._shortlist(search, index, terms))
+    assert len(every_pair) == len(Passages(terms)) * len(probes) > 2 * len(shortlist)
+    assert leaks(shortlist) == leaks(every_pair) != set()
+
+
 def test_answers_excerpts_and_odd_rows(spark):
     question, long_item = prose(40, 1), prose(300, 2)
     half = " ".join(word if place % 10 < 5 else "else" + str(place) for place, word in enumerate(question.split()))
