@@ -50,7 +50,10 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëì
 
 
 class Format(NamedTuple):
-    """A kind of personal data. ``replace`` takes a match and a key, and gives null if the match is not valid."""
+    """A kind of personal data. Its ``pattern`` is tried wherever no letter, digit or underscore goes before.
+
+    ``replace`` takes a match and a key, and gives null if the match is not valid.
+    """
 
     kind: str
     pattern: str
@@ -218,7 +221,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", formats: Sequenc
     """
     if not key:
         raise ValueError("Pseudonyms need a key")
-    anything, original = "|".join(f"(?:{each.pattern})" for each in formats), F.col(text)
+    shapes = "|".join(f"(?:{each.pattern})" for each in formats)
+    # Most places lie inside a word, where this one look back saves trying every format.
+    anything, original = rf"(?<![\p{{L}}\d_])(?:{shapes})", F.col(text)
 
     def judge(found: Column) -> Column:
         def as_kind(each: Format) -> Column:
