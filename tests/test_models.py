@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, read_table, rows_of, run_sql, table, write_snapshot
+from vendaval.errors import JobError
 from vendaval.models import amounts, forecast, late_risk
 from vendaval.queries import predictions
 from vendaval.queries.predictions import FIRST_HOLDOUT_DAY, FORECAST_DAY
@@ -165,3 +167,11 @@ def test_segments_are_all_used_if_there_are_enough_distinct_customers(spark, tmp
     ]
     segmented = predictions.customer_segments(spark, write_snapshot(tmp_path, {"clientes": rows, "vendas": rows}))
     assert {row.segment for row in segmented.collect()} == set(range(len(set(totals))))
+
+
+def test_a_segment_that_stays_empty_fails_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [2, 0])
+    sale = {"data_venda": REPORT_DATE, "status_pedido": "entregue"}
+    rows = [sale | {"id_venda": key, "id_cliente": key, "valor_venda": Decimal(key)} for key in (1, 2)]
+    with pytest.raises(JobError, match="left a segment empty"):
+        predictions.customer_segments(spark, write_snapshot(tmp_path, {"clientes": rows, "vendas": rows}))
