@@ -1,12 +1,10 @@
 import random
 import re
-from functools import cache
+from collections import Counter, defaultdict
 from itertools import combinations
 from os.path import commonprefix
 
-import duckdb
 import pytest
-import xxhash
 
 from tests.llm.prose import (
     assert_clashing_columns_kept,
@@ -21,13 +19,40 @@ from vendaval.llm import queries
 from vendaval.llm.line_dedup import Likeness, drop_repeated_lines
 from vendaval.llm.simhash import shared_buckets
 
-SPARK_HASH_SEED = 42
 
-
-@cache
-def simhash(line):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in set(line.split())]
-    return sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(64))
+def spelling(line):
+    return " ".join(re.findall(r"[^\W_]+", line.lower()))
+
+
+def is_within(left, right, edits):
+    """Levenshtein's table, with the rises and falls of a column in the bits of two integers (Myers, 1999)."""
+    places, everything = defaultdict(int), (1 << len(left)) - 1
+    for place, letter in enumerate(left):
+        places[letter] |= 1 << place
+    rises, falls = everything, 0
+    for column, letter in enumerate(right, 1):
+        level = (((places[letter] & rises) + rises) ^ rises) | places[letter] | falls
+        more, less = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (less | ~(level | more)) & everything, more & level & everything
+        # The distance never falls along the diagonal that ends in the table's last cell.
+        if (row := column + len(left) - len(right)) >= 0:
+            above = (1 << row) - 1
+            if column + (rises & above).bit_count() - (falls & above).bit_count() > edits:
+                return False
+    return len(left) - len(right) <= edits
+
+
+def alike_pairs(lines):
+    """The positions of all pairs with an edit similarity of 0.8. An edit spoils at most four of a line's 4-grams."""
+    counts = (Counter(line[at : at + 4] for at in range(len(line))) for line in lines)
+    grams = [{hash((gram, repeat)) for gram, count in own.items() for repeat in range(count)} for own in counts]
+    for (one, left), (other, right) in combinations(enumerate(lines), 2):
+        longer = max(len(left), len(right))
+        edits = longer // 5
+        if abs(len(left) - len(right)) <= edits and longer - len(grams[one] & grams[other]) <= 4 * edits:
+            same = len(commonprefix([left, right]))
+            if is_within(left[same:], right[same:], edits):
+                yield one, other
 
 
 def brute_force(rows):
@@ -35,17 +60,13 @@ def brute_force(rows):
     places = {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
         for number, line in enumerate((text or "").split("\n")):
-            places.setdefault(" ".join(re.findall(r"[^\W_]+", line.lower())), []).append((doc_id, number))
+            places.setdefault(spelling(line), []).append((doc_id, number))
     places.pop("", None)
     lines = list(places)
     roots, links = list(range(len(lines))), 0
-    for (one, left), (other, right) in combinations(enumerate(lines), 2):
-        if (simhash(left) ^ simhash(right)).bit_count() <= 3:
-            same = len(commonprefix([left, right]))
-            (distance,) = duckdb.execute("SELECT levenshtein(?, ?)", [left[same:], right[same:]]).fetchone()
-            if 5 * distance <= max(len(left), len(right)):
-                low, high = sorted([roots[one], roots[other]])
-                roots, links = [low if root == high else root for root in roots], links + 1
+    for one, other in alike_pairs(lines):
+        low, high = sorted([roots[one], roots[other]])
+        roots, links = [low if root == high else root for root in roots], links + 1
     surplus = {place for n, line in enumerate(lines) for place in places[line][roots[n] == n :]}
 
     def remaining(doc_id, text):
@@ -86,7 +107,7 @@ def test_matches_brute_force_on_variants_and_odd_rows(spark, likeness):
 
 
 def test_a_heavy_bucket_with_several_families_a_chain_and_unlike_lines(spark):
-    # All these lines have the same words, and so the same signature.
+    # All these lines have the same words, so only their order tells them apart.
     draw, vocabulary = random.Random(2), [f"{letter}{letter}{letter}{letter}" for letter in "abcdefghijklmnopqrstuvwx"]
     first, second, *others = (draw.sample(vocabulary, len(vocabulary)) for _ in range(22))
     families = [[*stem, word] for stem in (first, second) for word in vocabulary]
@@ -99,17 +120,42 @@ def test_a_heavy_bucket_with_several_families_a_chain_and_unlike_lines(spark):
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
 
-def test_splitting_crowded_buckets_loses_no_close_pair(spark):
+def test_finds_nine_in_ten_variants_of_each_kind(spark):
+    def mistyped(text, every):
+        return "".join("q" if place % every == every // 2 else letter for place, letter in enumerate(text))
+
+    # Lines and their corrupted copies, made up for the test.
+    kinds = [
+        (lambda seed: prose(10, seed), lambda text: edited(text, 1, len(text))),
+        (lambda seed: prose(60, seed), lambda text: edited(text, 7, len(text))),
+        (lambda seed: prose(30, seed), lambda text: mistyped(text, 25)),
+        (lambda seed: prose(3, seed), lambda text: mistyped(text, 20)),
+        (lambda seed: re.sub(r"\W", "", prose(20, seed)), lambda text: mistyped(text, 40)),
+    ]
+    rows = []
+    for number, (original, variant) in enumerate(kinds):
+        texts = [original(1000 * number + seed) for seed in range(60)]
+        rows += enumerate([*texts, *map(variant, texts)], 1000 * number)
+    expected = {doc_id for doc_id, text in brute_force(rows)[0] if not text}
+    removed = {row.doc_id for row in drop_repeated_lines(documents(spark, rows)).collect() if not row.text}
+    assert removed <= expected
+    for number in range(len(kinds)):
+        own = {doc_id for doc_id in expected if doc_id // 1000 == number}
+        assert len(own) >= 40 and len(own & removed) >= 0.9 * len(own)
+
+
+def test_merging_equal_buckets_loses_no_close_pair(spark):
     draw = random.Random(1)
     centres = [draw.getrandbits(48) << 16 for _ in range(60)]
     values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), n)) for centre in centres for n in range(5)}
     signed = [(value - (value >> 63 << 64),) for value in values]
     buckets = {}
-    for row in shared_buckets(table(spark, "simhash bigint", *signed), max_distance=3, bucket_size=12).collect():
+    crowd = table(spark, "simhash bigint", *signed).selectExpr("simhash", "array(1, 2, 3, 4, 5) AS lowest")
+    for row in shared_buckets(crowd, max_distance=3).collect():
         buckets.setdefault(row.simhash % 2**64, set()).add(row.bucket)
     close = [(one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= 3]
     assert set(buckets) == {value for pair in close for value in pair}
-    assert all(buckets[one] & buckets[other] for one, other in close)
+    assert all(len(buckets[one] & buckets[other]) == 1 for one, other in close)
 
 
 def test_query_matches_brute_force_on_the_sample(spark, sample_data):

@@ -1,24 +1,28 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes.
 
-A line is normalised to its runs of letters and digits in lower case. Two lines are linked if the SimHashes of their
-distinct words are close and their edit similarity confirms it. Of each connected group the first occurrence stays.
-Only signatures are shuffled, and the text of those lines that have a close signature.
+A line is normalised to its runs of letters and digits in lower case. Two lines are linked if samples of their n-grams
+bring them into one bucket with close SimHashes, and their edit similarity confirms it. Of each connected group the
+first occurrence stays. No link is false, but a pair can be missed, most easily if its edits are many and scattered.
+Only hashes are shuffled, and the text of those lines that meet a close signature.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.llm.columns import broadcast_if_few, let, positions, working_name
-from vendaval.llm.simhash import feature_hashes, is_close, shared_buckets, simhashes
+from vendaval.llm.simhash import gram_sample, is_close, sample_start, shared_buckets, with_simhash
 from vendaval.operators.components import connected_components
 from vendaval.operators.frames import stack, with_columns_once
 from vendaval.session import materialize, materialize_steps
 
 # ``version``, a hash of the whole text, tells apart the rows that share an id.
 _PLACE = ("doc_id", "version", "line_no")
+# The size of the n-grams for lines above each length. One edit would spoil most of a short line's long n-grams.
+_GRAM_SIZES = {0: 2, 16: 4, 48: 8}
 # The sizes, in words, of the pieces in which two lines are compared before they are compared whole.
 _PIECE_WORDS = (16, 64, 256)
 # What a line adds to a bucket's load besides its bytes, for its comparisons with the others.
@@ -34,18 +38,18 @@ class Likeness:
     Their signatures differ in at most ``max_distance`` of 64 bits, and one minus their edit distance over the greater
     length is at least ``min_similarity``.
 
-    ``bucket_size`` bounds the signatures that are compared with each other, and ``bucket_load`` the lines that are
-    gathered in one row, by default to 2,048 lines or 16 MB. Neither changes the result.
+    Each line looks for others in ``probes`` buckets: more of them miss fewer pairs, and shuffle more. ``bucket_load``
+    bounds the lines that are gathered in one row, by default to 2,048 lines or 16 MB, and does not change the result.
     """
 
-    max_distance: int = 3
+    max_distance: int = 24
     min_similarity: float = 0.8
-    bucket_size: int = 512
+    probes: int = 24
     bucket_load: int = 1 << 24
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_distance < 32 or not 0 <= self.min_similarity <= 1 or self.bucket_size < 1:
-            raise ValueError("max_distance must be from 0 to 31, min_similarity from 0 to 1 and bucket_size positive")
+        if not 0 <= self.max_distance <= 64 or not 0 <= self.min_similarity <= 1 or self.probes < 1:
+            raise ValueError("max_distance must be from 0 to 64, min_similarity from 0 to 1 and probes positive")
 
 
 def drop_repeated_lines(
@@ -77,31 +81,40 @@ def _surplus_lines(texts: DataFrame, likeness: Likeness) -> DataFrame:
     numbered = with_columns_once(texts, {"version": F.xxhash64("text")}).select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "written")
     )
-    described = let(
-        _words("written"),
-        lambda words: F.struct(F.xxhash64(words).alias("digest"), feature_hashes(words).alias("hashes")),
+    occurrences = materialize(_described(numbered, likeness), "occurrences").withColumn("place", F.struct(*_PLACE))
+    lines = occurrences.groupBy("digest", "simhash").agg(
+        F.min("place").alias("line"), F.count("*").alias("copies"), F.first("lowest").alias("lowest")
     )
-    described = numbered.select(*_PLACE, F.inline(F.array(described)))
-    occurrences = materialize(simhashes(described, [*_PLACE, "digest"], "hashes"), "occurrences")
-    occurrences = occurrences.select(F.struct("simhash", "digest").alias("content"), F.struct(*_PLACE).alias("place"))
-    lines = occurrences.groupBy("content").agg(F.min("place").alias("line"), F.count("*").alias("copies"))
     lines = materialize(lines, "lines")
 
-    copies = occurrences.join(lines.where("copies > 1"), "content").where("place != line").select("place.*")
-    links = _links(numbered, lines.select("content.simhash", "line", "copies"), likeness)
+    copies = occurrences.join(lines.where("copies > 1"), ["digest", "simhash"]).where("place != line").select("place.*")
+    links = _links(numbered, lines, likeness)
     return stack(copies, connected_components(links, "line", "other_line").select("node.*"))
 
 
+def _described(numbered: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each line's hashes for its own size of n-grams, and for that of any longer line that it could be alike to."""
+    length = F.col("length")
+    sizes = (
+        F.when((length > above * likeness.min_similarity) & (length <= up_to), _GRAM_SIZES[above])
+        for above, up_to in pairwise([*_GRAM_SIZES, float("inf")])
+    )
+    spelled = numbered.select(*_PLACE, _spelling("written").alias("spelling"))
+    sized = spelled.withColumn("length", F.length("spelling")).withColumn("size", F.explode(F.array(*sizes)))
+    sampled = sized.where("size IS NOT NULL").withColumn("sample", gram_sample(F.col("spelling"), F.col("size")))
+    digest, lowest = F.xxhash64("spelling", "size"), sample_start("sample", likeness.probes)
+    return with_simhash(sampled, "sample").select(*_PLACE, digest.alias("digest"), "simhash", lowest.alias("lowest"))
+
+
 def _links(numbered: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough links between distinct lines, each named by its first occurrence, to connect all that are linked."""
-    signatures = materialize(lines.groupBy("simhash").count(), "signatures")
-    twins = signatures.where("count > 1").select(F.col("simhash").alias("bucket"), "simhash")
-    buckets = stack(shared_buckets(signatures, likeness.max_distance, likeness.bucket_size), twins)
-    members = materialize(lines.join(buckets, "simhash"), "members")
+    twins = lines.groupBy("simhash").count().where("count > 1").select(F.col("simhash").alias("bucket"), "simhash")
+    buckets = stack(shared_buckets(lines, likeness.max_distance), twins)
+    members = materialize(lines.select("simhash", "line", "copies").join(buckets, "simhash"), "members")
 
     wanted = broadcast_if_few(members.select("line").distinct(), members.count())
     needed = numbered.select(F.struct(*_PLACE).alias("line"), "written").join(wanted, "line", "left_semi")
-    spellings = needed.select("line", F.array_join(_words("written"), " ").alias("spelling")).distinct()
+    spellings = needed.select("line", _spelling("written").alias("spelling")).distinct()
     return stack(*_bucket_links(materialize(members.join(spellings, "line"), "spelled-members"), likeness))
 
 
@@ -198,11 +211,15 @@ def _is_linked_to(other: str, likeness: Likeness) -> Column:
 
 
 def _is_alike(one: Column, other: Column, likeness: Likeness) -> Column:
+    edits = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - likeness.min_similarity) + 1e-9)
+    return let(edits, lambda allowed: _is_within(one, other, allowed))
+
+
+def _is_within(one: Column, other: Column, allowed: Column) -> Column:
     """An edit distance takes quadratic time, so two ways to edit that can be priced in linear time are tried first.
 
     One rewrites every word that differs from the word in its place. The other edits the lines piece by piece.
     """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - likeness.min_similarity) + 1e-9)
 
     def rewriting(word: Column, counterpart: Column) -> Column:
         return F.when(word == counterpart, 0).otherwise(F.greatest(F.length(word), F.length(counterpart)) + 1)
@@ -210,18 +227,23 @@ def _is_alike(one: Column, other: Column, likeness: Likeness) -> Column:
     def compare(sides: Column) -> Column:
         def edits_in(pieces: Column) -> Column:
             def add_piece(total: Column, number: Column) -> Column:
-                both = F.transform(sides, lambda words: _piece(words, number, pieces))
-                edits = let(both, lambda two: F.when(two[0] == two[1], 0).otherwise(F.levenshtein(two[0], two[1])))
-                return total + edits
+                def distance(two: Column) -> Column:
+                    # With a limit, the search gives up as soon as it is exceeded, and returns -1.
+                    limited = F.call_function("levenshtein", two[0], two[1], (allowed - total).cast("int"))
+                    return F.when(two[0] == two[1], 0).otherwise(limited)
+
+                edits = let(F.transform(sides, lambda words: _piece(words, number, pieces)), distance)
+                return F.when(total.isNotNull(), let(edits, lambda count: F.when(count >= 0, total + count)))
 
             return F.aggregate(positions(pieces), F.lit(0), add_piece)
 
         rewritten = F.aggregate(F.zip_with(sides[0], sides[1], rewriting), F.lit(0), lambda total, cost: total + cost)
         fewer_words = F.least(F.size(sides[0]), F.size(sides[1]))
         cuts = F.array(*(F.ceil(fewer_words / size).cast("int") for size in _PIECE_WORDS), F.lit(1))
-        return (rewritten <= allowed) | F.exists(F.array_distinct(cuts), lambda pieces: edits_in(pieces) <= allowed)
+        return (rewritten <= allowed) | F.exists(F.array_distinct(cuts), lambda pieces: edits_in(pieces).isNotNull())
 
-    return let(F.array(F.split(one, " "), F.split(other, " ")), compare)
+    within_reach = F.abs(F.length(one) - F.length(other)) <= allowed
+    return within_reach & let(F.array(F.split(one, " "), F.split(other, " ")), compare)
 
 
 def _piece(words: Column, number: Column, pieces: Column) -> Column:
@@ -229,5 +251,5 @@ def _piece(words: Column, number: Column, pieces: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, end - start), " ")
 
 
-def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _spelling(line: str) -> Column:
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), " ")

@@ -1,57 +1,66 @@
-"""SimHash signatures, and the buckets in which all close signatures meet, in Spark's own functions.
+"""SimHash signatures of a text's n-grams, and the buckets in which similar texts meet, in Spark's own functions.
 
-Each bit of a signature is the majority of that bit over the hashes of a row's features (Charikar, "Similarity
-Estimation Techniques from Rounding Algorithms", 2002). Two signatures that differ in at most d bits agree in one of any
-d + 1 blocks of bits (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007).
+The lowest hashes of its n-grams are a sample of a text that similar texts largely share (Broder, "On the Resemblance
+and Containment of Documents", 1997). Each bit of a signature is the majority of that bit over the sample (Charikar,
+"Similarity Estimation Techniques from Rounding Algorithms", 2002).
+
+Editing a fifth of a text changes about 20 of the 64 bits. That is too many to look signatures up by blocks of equal
+bits, so the buckets are named by neighbours in the sample instead.
 """
 
-from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.text import as_column
-from vendaval.llm.columns import broadcast_if_few, let, positions
-from vendaval.operators.frames import stack
+from vendaval.llm.columns import let
 from vendaval.session import materialize
 
-_BITS = 64
-# One sum counts four bits at once, in four lanes of a long. The counts stay below bit 14 of their lanes.
-_LANE_BITS, _CARRY_BIT = 16, 14
-_EACH_LANE = 0x0001_0001_0001_0001
+# One sum counts eight bits at once, in eight lanes of a long. The counts stay below bit 6 of their lanes.
+_LANE_BITS, _CARRY_BIT = 8, 6
+_EACH_LANE = 0x0101_0101_0101_0101
+_SAMPLE_SIZE = (1 << _CARRY_BIT) - 1
+# So many neighbours name a bucket. Unrelated texts often have two common n-grams side by side, and seldom three.
+_NEIGHBOURS = 3
 
 
-def feature_hashes(features: Column) -> Column:
-    """The hashes of an array's distinct features, for `simhashes`.
+def gram_sample(text: Column, size: Column) -> Column:
+    """The lowest distinct hashes, in order, of a text's runs of ``size`` bytes. Blanks pad the text at both ends.
 
-    More than its counters hold are folded here, one bit at a time, into the single hash that has their signature.
+    Use it in a plain projection: inside a lambda or a generator, Spark interprets the sort instead of compiling it.
     """
 
-    def fitting(hashes: Column) -> Column:
-        def with_next_bit(signature: Column, bit: Column) -> Column:
-            ones = F.size(F.filter(hashes, lambda value: F.bit_get(value, _BITS - 1 - bit) == 1))
-            return F.shiftleft(signature, 1).bitwiseOR((ones > F.size(hashes) - ones).cast("bigint"))
+    def hashes(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(data) - size + 1)
+        return F.transform(starts, lambda start: F.hash(F.substring(data, start, size)))
+
+    padding = F.repeat(F.lit(" "), F.shiftright(size, 1))
+    every = let(F.concat(padding, text, padding).cast("binary"), hashes)
+    return F.slice(F.sort_array(F.array_distinct(every)), 1, _SAMPLE_SIZE)
+
+
+def with_simhash(rows: DataFrame, sample: str) -> DataFrame:
+    """Add the ``simhash`` of a `gram_sample`. The sums are written out, because Spark would interpret a loop."""
 
-        folded = F.aggregate(positions(F.lit(_BITS)), F.lit(0).cast("bigint"), with_next_bit)
-        return F.when(F.size(hashes) < 1 << _CARRY_BIT, hashes).otherwise(F.array(folded))
+    def majorities(bit: int) -> Column:
+        terms = [f"(shiftright(hashes[{place}], {bit}) & {_EACH_LANE})" for place in range(_SAMPLE_SIZE)]
+        while len(terms) > 1:
+            terms = [f"({' + '.join(terms[first : first + 2])})" for first in range(0, len(terms), 2)]
+        return F.shiftleft(F.shiftright(F.expr(terms[0]) + lead, _CARRY_BIT).bitwiseAND(_EACH_LANE), bit)
 
-    return let(F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature))), fitting)
+    # With this added, a lane reaches its carry bit just if it counts more than half of the sample.
+    lead = (_SAMPLE_SIZE - F.shiftright(F.size(sample), 1)) * _EACH_LANE
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), _SAMPLE_SIZE - F.size(sample))
+    hashed = rows.withColumn("hashes", F.concat(F.transform(sample, lambda value: F.xxhash64(value)), zeros))
+    signature = reduce(lambda some, more: some.bitwiseOR(more), map(majorities, range(_LANE_BITS)))
+    return hashed.withColumn("simhash", signature).drop("hashes")
 
 
-def simhashes(rows: DataFrame, keys: Sequence[str], hashes: str) -> DataFrame:
-    """Each row's ``keys`` with the ``simhash`` of its `feature_hashes`. A row without features is left out."""
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    exploded = numbered.select(*keys, "row", F.explode(hashes).alias("hash"))
-    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(_EACH_LANE)).alias(f"ones_{bit}") for bit in range(_LANE_BITS)]
-    counted = exploded.groupBy(*keys, "row").agg(F.count("*").alias("features"), *sums)
-    # With this added, a lane reaches its carry bit just if it counts more than half of the features.
-    counted = counted.withColumn("lead", ((1 << _CARRY_BIT) - 1 - F.shiftright("features", 1)) * _EACH_LANE)
-    majorities = (
-        F.shiftleft(F.shiftright(F.col(f"ones_{bit}") + F.col("lead"), _CARRY_BIT).bitwiseAND(_EACH_LANE), bit)
-        for bit in range(_LANE_BITS)
-    )
-    return counted.select(*keys, reduce(lambda some, more: some.bitwiseOR(more), majorities).alias("simhash"))
+def sample_start(sample: str, probes: int) -> Column:
+    """As much of a `gram_sample` as names so many buckets, in 15 bits a hash."""
+    start = F.slice(sample, 1, probes + _NEIGHBOURS - 1)
+    return F.transform(start, lambda value: value.bitwiseAND(0x7FFF).cast("smallint"))
 
 
 def is_close(one: Column | str, other: Column | str, max_distance: int) -> Column:
@@ -59,41 +68,17 @@ def is_close(one: Column | str, other: Column | str, max_distance: int) -> Colum
     return F.bit_count(as_column(one).bitwiseXOR(as_column(other))) <= max_distance
 
 
-def shared_buckets(signatures: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Each distinct ``simhash`` with every ``bucket`` in which it meets a close one. Any two close ones meet.
+def shared_buckets(signatures: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``simhash`` with every ``bucket`` in which it meets a close one.
 
-    A bucket with more than ``bucket_size`` signatures is split by blocks of the bits that they do not share yet, for
-    which the same argument holds. So a signature is compared with a bounded number of others, and no pair is lost.
+    Two close ones meet if the same three hashes are neighbours in the ``lowest`` of both, their `sample_start`.
+    Very similar texts do so many times over, so buckets with the same members become one.
     """
-    entries = stack(*_small_buckets(signatures, max_distance + 1, bucket_size)).select("bucket", "simhash")
-    others = entries.toDF("other_bucket", "other")
+    placed = signatures.select("simhash", "lowest", F.posexplode("lowest").alias("place", "hash"))
+    bucket = F.xxhash64(*(F.get("lowest", F.col("place") - back) for back in range(_NEIGHBOURS)))
+    entries = placed.where(F.col("place") >= _NEIGHBOURS - 1).select(bucket.alias("bucket"), "simhash")
+    others = entries.toDF("other_bucket", "other").hint("merge")
     meets = (F.col("bucket") == F.col("other_bucket")) & is_close("simhash", "other", max_distance)
-    return entries.join(others, meets & (F.col("simhash") != F.col("other")), "left_semi")
-
-
-def _small_buckets(signatures: DataFrame, blocks: int, bucket_size: int) -> Iterator[DataFrame]:
-    entries, free_bits = signatures.select("simhash", F.lit(0).alias("bucket"), F.col("simhash").alias("rest")), _BITS
-    while True:
-        width = free_bits // blocks
-        entries = entries.select("simhash", F.inline(F.array(*(_by_block(block, width) for block in range(blocks)))))
-        free_bits -= width
-        if free_bits < blocks:
-            yield entries
-            return
-        sizes = entries.groupBy("bucket").count()
-        large = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"), "large-buckets")
-        if not (count := large.count()):
-            yield entries
-            return
-        large = broadcast_if_few(large, count)
-        yield entries.join(large, "bucket", "left_anti")
-        entries = materialize(entries.join(large, "bucket", "left_semi"), "bucket-entries")
-
-
-def _by_block(block: int, width: int) -> Column:
-    """The narrower bucket that one block of the remaining bits leads to, and the bits that remain after it."""
-    rest, below = F.col("rest"), block * width
-    value = F.shiftleft(F.shiftrightunsigned(rest, below), _BITS - width)
-    above = F.shiftrightunsigned(F.shiftrightunsigned(rest, below + width - 1), 1)
-    remaining = F.shiftleft(above, below).bitwiseOR(rest.bitwiseAND((1 << below) - 1))
-    return F.struct(F.xxhash64("bucket", F.lit(block), value).alias("bucket"), remaining.alias("rest"))
+    met = materialize(entries.join(others, meets & (F.col("simhash") != F.col("other")), "left_semi"), "bucket-entries")
+    names = met.distinct().groupBy("bucket").agg(F.bit_xor(F.xxhash64("simhash")).alias("members"))
+    return met.join(names, "bucket").select(F.col("members").alias("bucket"), "simhash").distinct()
