@@ -14,7 +14,7 @@ from vendaval.jobs.landing import Feed
 from vendaval.jobs.weekly import run_weekly
 from vendaval.queries import feeds, loads
 from vendaval.schemas import FEED_COLUMNS, SOURCE_IDS, TEXT_FIELDS
-from vendaval.sources.uploads import check_headers, read_upload_folder
+from vendaval.sources.uploads import check_headers, read_large_uploads, read_upload_folder
 
 
 @pytest.fixture
@@ -92,11 +92,40 @@ def test_large_files_go_through_the_csv_reader(warehouse, tmp_path):
     write_csv(tmp_path / "in" / "small.csv", [line()])
     write_csv(tmp_path / "in" / "large one.csv", [line(id_venda=2, email="ines@x", nome="Inês")] * 9, "latin1")
     load_upload_folder(warehouse, str(tmp_path / "in"), date(2025, 10, 26), large_bytes=400)
-    assert rows_of(warehouse.read("uploaded_feed"), "id_venda") == [(1,)]
-    assert rows_of(warehouse.read("ledger"), "rows_staged") == [(1,), (9,)]
+    assert rows_of(warehouse.read("uploaded_feed"), "id_venda") == [(1,), *[(2,)] * 9]
+    assert rows_of(warehouse.read("ledger"), "rows_staged") == [(10,)]
     assert rows_of(warehouse.read("clientes"), "nome") == [("Ana Lima",), ("Inês",)]
 
 
+def test_a_large_file_keeps_its_place_and_has_its_ragged_records_listed(warehouse, tmp_path):
+    write_csv(tmp_path / "in" / "a.csv", [line(status_pedido="atrasado")] * 9)
+    write_csv(tmp_path / "in" / "b.csv", [line(status_pedido="concluído")])
+    with (tmp_path / "in" / "a.csv").open("a", encoding="utf-8") as stream:
+        stream.write("só,dois\n")  # A ragged record, made up for the test.
+    load_upload_folder(warehouse, str(tmp_path / "in"), date(2025, 10, 26), large_bytes=400)
+    assert rows_of(warehouse.read("malformed_records"), "record_no", "fields") == [(10, ["só", "dois"])]
+    assert rows_of(warehouse.read("vendas_hist").where("is_current"), "status_pedido") == [("entregue",)]
+
+
+def test_both_readers_give_the_same_tables(spark, warehouse, tmp_path, files):
+    header, whole = ",".join(FEED_COLUMNS).encode(), b'1,"a""\r\nb",3,4,5,6,7,8,"9"'
+    # Damaged files, made up for the test.
+    contents = [
+        b"\xef\xbb\xbf\r\n" + b"\r\n".join([header, whole, b"", b"alone", b'"a,b"', b" ", whole + b",x", b'1,"cut']),
+        b"\n".join([header, b"#1,2", b'""', b'5" disk,"a"b', whole, b'1,"open', b"1,2,3,4,5,6,7,8,9"]),
+        b"\n\n",
+        *(upload["file_bytes"] for upload in files.values()),
+    ]
+    (folder := tmp_path / "in").mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"{number} a+b.csv").write_bytes(content)
+    uploads, other = read_upload_folder(spark, str(folder)), warehouse.child("large")
+    ingest_uploads(warehouse, uploads)
+    ingest_uploads(other, uploads.limit(0), read_large_uploads(spark, str(folder), above=0))
+    for name in ("uploaded_feed", "refused_files", "malformed_records"):
+        assert rows_of(other.read(name)) == rows_of(warehouse.read(name))
+
+
 def test_uploads_dated_before_a_finished_run_leave_the_history_alone(warehouse, tmp_path):
     delivered = Feed(write_csv(tmp_path / "feed.csv", [line(status_pedido="concluído")]))
     run_weekly(warehouse, delivered, datetime(2025, 10, 27, 12), stop_after="history")

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.parsing import parse_date_strict
 from vendaval.jobs.deliveries import deliver
-from vendaval.jobs.landing import Feed
+from vendaval.operators.frames import stack
 from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_rows
 from vendaval.plans.feed_audits import date_verdicts
 from vendaval.schemas import FEED_COLUMNS
 from vendaval.session import materialize, scratch_scope
 from vendaval.sources.uploads import (
-    detect_encoding,
+    LargeUploads,
     malformed_records,
+    read_large_uploads,
     read_upload_folder,
     refused_files,
     split_records,
@@ -24,13 +25,16 @@ from vendaval.sources.uploads import (
 from vendaval.sources.warehouse import Changes, Warehouse
 
 
-def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, large: LargeUploads | None = None) -> DataFrame:
     """Read branch uploads into the typed table ``uploaded_feed`` and return it.
 
     Records with the wrong number of fields go to ``malformed_records``, and files whose header lacks a needed column
     are listed in ``refused_files``. For a folder of files, pass `read_upload_folder`.
     """
-    records = materialize(split_records(uploads), "records")
+    records = split_records(uploads)
+    if large:
+        records, uploads = stack(records, large.records), stack(uploads, large.headers)
+    records = materialize(records, "records")
     tables = {
         "uploaded_feed": typed_records(records),
         "malformed_records": malformed_records(records),
@@ -40,14 +44,15 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     return warehouse.read("uploaded_feed")
 
 
-def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
+def load_uploads(warehouse: Warehouse, uploads: DataFrame, large: LargeUploads | None = None) -> None:
     """`ingest_uploads`, then stage, validate and version them: one run per ``run_date``, oldest first.
 
     Within a day the records are in order of file id. A file that its day has had before is not loaded again.
     """
     with scratch_scope(warehouse.spark):
-        days = uploads.groupBy("file_id").agg(F.min("run_date").alias("run_date"))
-        records = lookup(ingest_uploads(warehouse, uploads), days, "file_id")
+        files = stack(uploads, large.headers) if large else uploads
+        days = files.groupBy("file_id").agg(F.min("run_date").alias("run_date"))
+        records = lookup(ingest_uploads(warehouse, uploads, large), days, "file_id")
         lines = number_rows(records, ["run_date", "file_id", "record_no"], "seq").select(
             "seq",
             "run_date",
@@ -65,17 +70,13 @@ def load_upload_folder(
 ) -> None:
     """Load the CSV files under a folder as the uploads of a day.
 
-    A file above ``large_bytes`` is never held in one cell. It is read as a feed is, after the others and as a run of
-    its own, so a fault in it stops the job instead of being listed.
+    A file above ``large_bytes`` is read record by record instead of into one cell, and then treated like the others.
     """
-    spark = warehouse.spark
-    files, is_large = read_upload_folder(spark, path, encoding), F.col("file_size") > large_bytes
-    load_uploads(warehouse, files.where(~is_large).withColumn("run_date", F.lit(day)))
-    for file in sorted(row.file_id for row in files.where(is_large).select("file_id").collect()):
-        feed = Feed(file, encoding or detect_encoding(spark, file))
-        with scratch_scope(spark):
-            lines = warehouse.write("feed", feed.lines(spark))
-        deliver(warehouse, day, lines, kind="uploads")
+    spark, run_date = warehouse.spark, {"run_date": F.lit(day)}
+    small = read_upload_folder(spark, path, encoding).where(F.col("file_size") <= large_bytes)
+    with scratch_scope(spark):
+        headers, records = read_large_uploads(spark, path, large_bytes, encoding)
+        load_uploads(warehouse, small.withColumns(run_date), LargeUploads(headers.withColumns(run_date), records))
 
 
 def gate_on_dates(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:

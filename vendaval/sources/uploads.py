@@ -8,6 +8,7 @@ An uploads table has ``file_id``, ``file_encoding`` and ``file_bytes``. A retrie
 """
 
 from codecs import BOM_UTF8
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,20 @@ from vendaval.functions.parsing import parse_id, typed_fields
 from vendaval.functions.status import map_status
 from vendaval.operators.frames import with_columns_once
 from vendaval.schemas import CUSTOMER_FIELDS, FEED_COLUMNS, SOURCE_IDS, TEXT_FIELDS
+from vendaval.session import materialize, shuffle_tasks
+from vendaval.sources.csv_files import READ_OPTIONS
 
 # Possessive quantifiers keep the matching linear, and off the stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+
+
+class LargeUploads(NamedTuple):
+    """Files too large for one cell: an uploads table of just their ``headers``, and their `split_records`."""
+
+    headers: DataFrame
+    records: DataFrame
 
 
 def read_upload_folder(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
@@ -27,19 +38,40 @@ def read_upload_folder(spark: SparkSession, path: str, encoding: str | None = No
 
     Without an ``encoding``, a file is taken as UTF-8 if it is valid as such, and as Latin-1 otherwise.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
-    detected = F.when(F.is_valid_utf8(F.col("content").cast("string")), "UTF-8").otherwise("ISO-8859-1")
+    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(path)
     return files.select(
         F.col("path").alias("file_id"),
-        (F.lit(encoding) if encoding else detected).alias("file_encoding"),
+        _file_encoding(encoding, F.is_valid_utf8(F.col("content").cast("string"))),
         F.col("content").alias("file_bytes"),
         F.col("length").alias("file_size"),
     )
 
 
-def detect_encoding(spark: SparkSession, path: str) -> str:
-    """The encoding that `read_upload_folder` would assume for a file, found without holding the file in one piece."""
-    return "UTF-8" if spark.read.text(path).where(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
+def read_large_uploads(spark: SparkSession, path: str, above: int, encoding: str | None = None) -> LargeUploads:
+    """The files of `read_upload_folder` with more than ``above`` bytes, read record by record."""
+    # Only a lone truth value or empty field fits the schema, so the reader hands all other records over as written.
+    options = {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "text", "enforceSchema": True}
+    reader = spark.read.options(**READ_OPTIONS | _CSV_FILES | options, encoding="ISO-8859-1", lineSep="\n")
+    scan = reader.schema("field boolean, text string").csv(path).where(F.col("_metadata.file_size") > above)
+    file_id = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_id")
+    written = F.coalesce("text", F.col("field").cast("string"), F.lit('""'))
+    record = F.explode(F.regexp_extract_all(written, F.lit(_RECORD), 1)).alias("record")
+    # One task reads a file from top to bottom, so its row counter follows the records.
+    placed = scan.select(file_id, record).withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(placed.repartition(shuffle_tasks(spark), "place"), "large-uploads")
+
+    content = F.encode("record", "ISO-8859-1")
+    starts = placed.groupBy("file_id").agg(
+        F.min(F.when(content != BOM_UTF8, F.struct("place", content.alias("content")))).alias("start"),
+        _file_encoding(encoding, F.bool_and(F.is_valid_utf8(content.cast("string")))),
+    )
+    starts = materialize(starts, "upload-starts")
+    listed = read_upload_folder(spark, path).where(F.col("file_size") > above).select("file_id")
+    header = F.coalesce("start.content", F.lit(b"")).alias("file_bytes")
+    headers = listed.join(starts, "file_id", "left").select("file_id", "file_encoding", header)
+    files = _with_layout(headers).drop("text").join(starts.select("file_id", "start"), "file_id")
+    records = placed.join(F.broadcast(files), "file_id").withColumn("record_no", F.col("place") - F.col("start.place"))
+    return LargeUploads(headers, records.where(F.col("record_no") > 0).drop("place", "start"))
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -69,10 +101,7 @@ def split_records(uploads: DataFrame) -> DataFrame:
 
     The one shuffle both drops the second listing of a file and spreads a large file's records over all tasks.
     """
-    positions = F.array(*(F.array_position("header", name).cast("int") for name in FEED_COLUMNS))
-    usable = _with_header(uploads).where(F.size(_missing(TEXT_FIELDS)) == 0)
-    layout = F.size("header").alias("width"), positions.alias("positions")
-    files = usable.select("file_id", "file_encoding", "text", *layout)
+    files = _with_layout(uploads)
     numbered = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 1)).alias("record_no", "record")
     records = files.select("*", numbered).drop("text").where(F.col("record_no") > 0).distinct()
     return records.withColumn("record_no", F.col("record_no").cast("bigint"))
@@ -106,6 +135,17 @@ def latin1_damage(records: DataFrame) -> DataFrame:
     )
 
 
+def _file_encoding(declared: str | None, is_utf8: Column) -> Column:
+    return (F.lit(declared) if declared else F.when(is_utf8, "UTF-8").otherwise("ISO-8859-1")).alias("file_encoding")
+
+
+def _with_layout(uploads: DataFrame) -> DataFrame:
+    positions = F.array(*(F.array_position("header", name).cast("int") for name in FEED_COLUMNS))
+    usable = _with_header(uploads).where(F.size(_missing(TEXT_FIELDS)) == 0)
+    layout = F.size("header").alias("width"), positions.alias("positions")
+    return usable.select("file_id", "file_encoding", "text", *layout)
+
+
 def _with_header(uploads: DataFrame) -> DataFrame:
     content, skipped = F.col("file_bytes"), len(BOM_UTF8)
     start = F.when(F.substring(content, 1, skipped) == BOM_UTF8, skipped + 1).otherwise(1)
