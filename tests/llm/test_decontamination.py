@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -122,6 +123,23 @@ def test_answers_excerpts_and_odd_rows(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_finds_heavy_paraphrases_that_give_the_answer(spark, sample_data):
+    folder, draw = str(sample_data / "sf0.01"), random.Random(1)
+    items = [(row["item_id"], row["text"], None) for row in read_table(folder, "benchmark")]
+    # Paraphrases made up for the test: as few words stay as a leak needs, the closing four too. The rest are unseen.
+    planted = {}
+    for n in range(1, 201):
+        item_id, text, _ = items[n % len(items)]
+        own = re.findall(r"\w+", text)
+        replaced = draw.sample(range(len(own) - 4), min(3 * len(own) // 5, len(own) - Search().min_words))
+        planted[-n, item_id] = " ".join(f"new{n}x{at}" if at in replaced else word for at, word in enumerate(own))
+    rows = [(row["doc_id"], row["text"]) for row in read_table(folder, "documents")]
+    rows += [(doc_id, text) for (doc_id, _), text in planted.items()]
+    leaks = find_leaks(documents(spark, rows), table(spark, BENCHMARK, *items))
+    found = planted.keys() & set(rows_of(leaks, "doc_id", "item_id"))
+    assert len(found) >= 0.95 * len(planted)
+
+
 def test_query_matches_a_plain_search_on_the_sample(spark, sample_data):
     folder = str(sample_data / "sf0.01")
 
