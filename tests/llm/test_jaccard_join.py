@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.prose import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, configured, read_table, rows_of
-from vendaval.llm import queries
+from vendaval.llm import jaccard_join, queries
 from vendaval.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from vendaval.llm.voronoi import SET_LOAD, VoronoiJoin
 from vendaval.llm.workers import ship_library
@@ -89,6 +89,46 @@ def test_pivots_alone_separate_clusters_and_count_each_pair_once(spark):
     assert rows_of(links) == expected
 
 
+def test_a_crowd_of_near_copies_matches_brute_force_across_tiles(spark):
+    base = prose(300, 1)
+    texts = [edited(base, 1 + seed % 7, seed) for seed in range(400)]
+    texts += [*texts[:40], *(edited(texts[6], 1, seed) for seed in range(30))]
+    rows = list(enumerate(texts))
+    result = jaccard_components(documents(spark, rows), 4, 0.85, capacity=16 * SET_LOAD)
+    assert_same_rows(result.collect(), brute_force(rows, 4, 85))
+
+
+def test_a_group_of_near_copies_is_joined_once_however_many_texts_quote_it(spark, monkeypatch):
+    places, first_regions = [], jaccard_join._first_regions
+
+    def counting(texts, members, width):
+        places.append(members.groupBy("doc_id").count().agg(F.max("count")).first()[0])
+        return first_regions(texts, members, width)
+
+    monkeypatch.setattr(jaccard_join, "_first_regions", counting)
+    base = words(300, 1)
+    quotes = [" ".join([*base[start : start + 28], *words(30, start + 2)]) for start in range(0, 300, 25)]
+    rows = list(enumerate([*quotes, *(edited(" ".join(base), 2, seed) for seed in range(100))]))
+    assert_same_rows(jaccard_components(documents(spark, rows), 4, 0.85).collect(), brute_force(rows, 4, 85))
+    assert places[0] <= 3
+
+
+def test_near_copies_travel_to_their_tiles_in_less_than_their_own_size(spark):
+    sets, size = 6000, 200
+    regions = spark.range(sets).selectExpr(
+        "0L AS region",
+        f"{sets * (size + SET_LOAD)}L AS load",
+        "id AS doc_id",
+        "binary(string(id)) AS digest",
+        "1L AS copies",
+        f"transform(sequence(1L, {size}L), n -> if(n = id % {size} + 1, -id, n)) AS shingles",
+        "CAST(array() AS array<bigint>) AS marks",
+    )
+    _, (tiles,) = VoronoiJoin(Fraction(85, 100))._task_sized(regions)
+    rows, shingles = tiles.agg(F.count("*"), F.sum(F.size("differences"))).first()
+    assert rows == sets and shingles < sets * size / 20
+
+
 def test_recursion_inside_a_task_keeps_all_close_pairs_together():
     sets = np.fromiter((np.arange(start, start + 100) for start in range(0, 1500, 3)), object)
     leaves = list(VoronoiJoin(Fraction(85, 100), leaf_sets=4)._leaves(sets, np.arange(len(sets))))

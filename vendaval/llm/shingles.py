@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vendaval.llm.words import Words, cut_bytes, list_column, mixed, offsets_of, run_offsets, spans, text_bytes
 from vendaval.llm.workers import text_chunks
+from vendaval.operators.components import connected_components
 from vendaval.operators.keyed import lookup
 from vendaval.session import materialize
 
@@ -31,6 +32,8 @@ from vendaval.session import materialize
 _COMMON_IN_CHUNK = 4
 _MAX_COMMON = 1 << 18
 _POSTINGS_PER_BUCKET = 4_000_000
+# A set is copied into each of its neighbourhoods. If it has more than so many, they become one.
+_MOST_PLACES = 3
 
 
 class _Sets(NamedTuple):
@@ -105,7 +108,15 @@ def neighbourhoods(texts: DataFrame, census: Census, sets: DataFrame, width: int
     # Merging neighbourhoods loses nothing. Each follows its leader's first one, so few sets are needed in several.
     firsts = members.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("first"))
     merged = lookup(members, firsts, "leader").select(*sets.columns, F.least("leader", "first").alias("leader"))
-    return merged.distinct()
+    return _merged_where_many(materialize(merged.distinct(), "merged-members"))
+
+
+def _merged_where_many(members: DataFrame) -> DataFrame:
+    """Unite the neighbourhoods of each set that has many, as every set of a large group of near copies does."""
+    places = members.groupBy("doc_id", "digest").agg(F.count("*").alias("places"), F.min("leader").alias("first"))
+    ties = members.join(places.where(F.col("places") > _MOST_PLACES), ["doc_id", "digest"])
+    united = lookup(members, connected_components(ties, "leader", "first").toDF("leader", "root"), "leader")
+    return united.withColumn("leader", F.coalesce("root", "leader")).select(*members.columns).distinct()
 
 
 def _shingle(texts: pa.Array, width: int) -> _Sets:

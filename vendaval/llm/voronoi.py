@@ -4,7 +4,7 @@ A region picks some of its sets as pivots, and every set is at home in the cell
 within the join's radius, the triangle inequality puts each within twice that radius of being at home with the other.
 So a set is also copied into each lower-numbered cell whose window of that width it is in, and the cells are joined on
 their own, in the same way (Jacox and Samet, "Metric Space Similarity Joins", 2008). Spark carries the recursion until
-a region fits into a task, which carries it on. A region that pivots cannot thin out is joined in tiles.
+a region fits into a task, which carries it on. A region that pivots cannot thin out is joined in `tiles`.
 
 Rows carry ``marks`` so that every pair is counted once: two rows that share a mark also meet in another region.
 """
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaval.llm.columns import let
+from vendaval.llm.tiles import LINKS, cut_into_tiles, join_tiles, link_rows
 from vendaval.llm.words import run_offsets
 from vendaval.operators.frames import stack
 from vendaval.operators.keyed import lookup
@@ -58,18 +60,22 @@ class VoronoiJoin:
         Returns a row per linked set and final region: the number of documents it ``links`` to there, and the set
         (``root_id``, ``root_digest``) that stands for its component there. Pairs are never listed.
         """
-        schema = "doc_id bigint, digest binary, root_id bigint, root_digest binary, links bigint"
-        final = stack(*(rows.select("region", *_ROW, "marks") for rows in self._task_sized(regions)))
-        return final.groupBy("region").applyInArrow(lambda region: self._join_in_task(region), schema)
-
-    def _task_sized(self, regions: DataFrame) -> Iterator[DataFrame]:
+        small, tiles = self._task_sized(regions)
+        final = stack(*(rows.select("region", *_ROW, "marks") for rows in small))
+        links = final.groupBy("region").applyInArrow(lambda region: self._join_in_task(region), LINKS)
+        return stack(links, join_tiles(stack(*tiles), self.similarity)) if tiles else links
+
+    def _task_sized(self, regions: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+        """For each depth of the recursion, the regions that fit into a task, and the tiles of those that never will."""
+        small, tiles = [], []
         for depth in count():
             regions = materialize(regions, "regions")
-            yield regions.where(F.col("load") <= self.capacity)
+            small.append(regions.where(F.col("load") <= self.capacity))
             crowded = regions.where(F.col("load") > self.capacity)
             if crowded.isEmpty():
-                return
-            assigned = materialize(self._assign(crowded), "cells")
+                return small, tiles
+            pivots = materialize(self._pivots(crowded), "pivots")
+            assigned = materialize(self._assign(crowded, pivots.drop("centre")), "cells")
             loads = assigned.select("region", "load", "shingles", F.explode("cells").alias("cell"))
             loads = loads.groupBy("region", "load", "cell").agg(F.sum(F.size("shingles") + SET_LOAD).alias("cell_load"))
             outcome = loads.groupBy("region").agg(
@@ -77,7 +83,8 @@ class VoronoiJoin:
                 (F.sum(F.pow(F.col("cell_load") / F.col("load"), 2)) <= _WORTHWHILE).alias("thinned"),
             )
             assigned = assigned.join(materialize(outcome, "cell-loads"), "region")
-            yield self._tiles(assigned.where(~F.col("thinned")))
+            dense = lookup(assigned.where(~F.col("thinned")), pivots.drop("pivots"), "region")
+            tiles.append(cut_into_tiles(dense, self.capacity))
             regions = assigned.where("thinned").withColumn("cell", F.explode("cells"))
             regions = regions.select(
                 F.xxhash64("region", "cell").alias("region"),
@@ -86,12 +93,21 @@ class VoronoiJoin:
                 _marked(F.col("cell") != F.col("home"), F.lit("guest"), F.lit(depth)),
             )
 
-    def _assign(self, regions: DataFrame) -> DataFrame:
-        """Add each set's ``home`` cell and all the ``cells`` it goes to."""
+    def _pivots(self, regions: DataFrame) -> DataFrame:
+        """Each region's ``pivots``, and as its ``centre`` the shingles that more than half of them hold."""
         luck = F.xxhash64("region", "digest")
         drawn = regions.groupBy("region", F.pmod(luck, F.lit(self.pivots)).alias("lot"))
         pivots = drawn.agg(F.min_by("shingles", luck).alias("pivot")).groupBy("region")
         pivots = pivots.agg(F.sort_array(F.collect_list(F.struct("lot", "pivot")))["pivot"].alias("pivots"))
+        half = F.shiftright(F.size("pivots"), 1)
+
+        def majority(held: Column) -> Column:
+            return F.array_distinct(F.filter(held, lambda shingle, place: shingle == F.get(held, place + half)))
+
+        return pivots.withColumn("centre", let(F.sort_array(F.flatten("pivots")), majority))
+
+    def _assign(self, regions: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Add each set's ``home`` cell and all the ``cells`` it goes to."""
 
         def distance(pivot: Column, overlap: Column) -> Column:
             return 1 - overlap / (F.size("shingles") + F.size(pivot) - overlap)
@@ -103,14 +119,6 @@ class VoronoiJoin:
         cells = F.filter(F.sequence(F.lit(0), home), lambda cell: F.get("distances", cell) <= nearest + self.window)
         return measured.withColumns({"home": home, "cells": cells}).drop("pivots", "distances")
 
-    def _tiles(self, regions: DataFrame) -> DataFrame:
-        """Cut a region into blocks of half a task's capacity, and make a region of every two blocks."""
-        blocks = F.ceil(2 * F.col("load") / self.capacity)
-        own, other = F.pmod(F.xxhash64("digest"), blocks), F.col("other")
-        paired = regions.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        tile = F.xxhash64("region", F.least(own, other), F.greatest(own, other))
-        return paired.select(tile.alias("region"), *_ROW, _marked(own != other, F.lit("block"), own))
-
     def _join_in_task(self, region: pa.Table) -> pa.Table:
         region = region.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
         sets, everyone = region["shingles"].to_numpy(), np.arange(len(region))
@@ -121,10 +129,7 @@ class VoronoiJoin:
         np.fill_diagonal(linked, False)
         if linked.any():
             linked &= _overlaps_and_unions(region["marks"].to_numpy(), everyone)[0] == 0
-        roots, links = _roots(linked), linked @ region["copies"].to_numpy()
-        ids, digests = region["doc_id"], region["digest"]
-        columns = [ids, digests, ids.take(roots), digests.take(roots), links]
-        return pa.table(columns, ["doc_id", "digest", "root_id", "root_digest", "links"]).filter(links > 0)
+        return link_rows(region, _roots(linked), linked @ region["copies"].to_numpy())
 
     def _leaves(self, sets: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
         """Small groups of the members, such that any two similar ones are together in a group."""
