@@ -1,5 +1,6 @@
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.prose import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
 from tests.support import read_table, rows_of, table
-from vendaval.llm import decontamination, queries
+from vendaval.llm import decontamination, latent_space, queries
 from vendaval.llm.decontamination import (
     Search,
     common_subsequence,
@@ -53,6 +54,46 @@ def test_the_distributed_svd_captures_what_the_exact_one_does(spark):
     assert np.linalg.norm(projected, axis=0) == pytest.approx(np.linalg.svd(matrix).S[:12], rel=0.01)
 
 
+def test_the_space_is_fitted_on_every_text_of_a_large_corpus(spark, monkeypatch):
+    fitted = []
+
+    def counting(texts, *settings):
+        fitted.append(texts.count())
+        return randomized_svd(texts, *settings)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", counting)
+    rows = [(n, prose(12, n % 25_000)) for n in range(30_000)]
+    leaks = find_leaks(documents(spark, rows), table(spark, BENCHMARK, (1, prose(12, 7), None)))
+    assert fitted == [len(rows) + 1]
+    assert rows_of(leaks, "doc_id", "item_id") == [(7, 1), (25_007, 1)]
+
+
+@pytest.mark.parametrize("stripe_cells, pass_cells", [(50, 9000), (4000, 20_000), (1 << 19, 1 << 24)])
+def test_term_products_add_up_to_the_weighted_gram_matrix(monkeypatch, stripe_cells, pass_cells):
+    monkeypatch.setattr(latent_space, "_STRIPE_CELLS", stripe_cells)
+    monkeypatch.setattr(latent_space, "_PASS_CELLS", pass_cells)
+    texts = [None, "", "the", *(prose(5 * seed, seed) for seed in range(17))]
+    chunk = pa.record_batch({"text": texts, "weight": [1.0, 0.25] * 10})
+    passages, idf = Passages(Terms.of(chunk["text"])), np.append(1 + np.arange(TERMS) % 7, 0).astype(np.float32)
+    rows, terms, times = passages.frequencies
+    space = LatentSpace(idf, np.unique(terms[terms % 4 > 0]), np.empty(0))
+    size = len(space.vocabulary)
+    matrix = np.zeros((len(passages), size + 1))
+    matrix[rows, space.row_of_term[terms]] = times * idf[terms] / passages.norms(idf)[rows]
+    expected = (matrix.T * chunk["weight"].to_numpy()[passages.owners] @ matrix)[:-1, :-1]
+
+    parts = [
+        row
+        for stripes in latent_space._passes(size)
+        for task in (chunk[:2], chunk[2:11], chunk[11:])
+        for row in latent_space._partial_gram(SimpleNamespace(value=space), stripes, [task])
+    ]
+    gram = latent_space._add_stripes(sorted(parts, key=lambda row: row["stripe"][0].as_py()))
+    slabs = latent_space._partial_product(SimpleNamespace(value=np.eye(size, dtype=np.float32)), gram)
+    found = np.frombuffer(b"".join(slab["cells"][0].as_py() for slab in slabs), np.float32)
+    assert np.allclose(found.reshape(size, size), expected, atol=1e-5)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(rank=48, block_bytes=20_000)], ids=["one block", "two blocks"])
 def test_finds_copies_and_paraphrases_and_nothing_else(spark, search):
     items = [prose(15 + 5 * (n % 20), n) for n in range(80)]

@@ -28,6 +28,7 @@ from vendaval.llm.latent_space import (
     Passages,
     TermCounts,
     Terms,
+    as_terms,
     count_terms,
     randomized_svd,
 )
@@ -50,7 +51,6 @@ _LEAK = pa.schema(
 _CORPUS_TERMS = 4096
 # Where an item has no answer of its own, its closing words stand for it.
 _CLOSING_WORDS = 4
-_FIT_TASKS = 6
 # The verdict that no further candidate can better.
 _WHOLE_ITEM = (1.0, True)
 # A close pair of passages: the text, the item, the word at which the item would start, and the cosine.
@@ -69,7 +69,7 @@ class Search:
     ``min_cosine`` lies well below the shares, because rare words in place of the item's own outweigh those that stay.
 
     The latent space has ``rank`` dimensions. It is fitted on ``block_bytes`` of the benchmark at a time, together with
-    a sample of about ``sample_passages`` passages of the corpus, which weighs as much as the block does.
+    every passage of the corpus. The corpus as a whole weighs at most as much as the block does.
     """
 
     min_cosine: float = 0.2
@@ -78,7 +78,6 @@ class Search:
     verbatim_words: int = 13
     min_words: int = 10
     rank: int = 128
-    sample_passages: int = 20_000
     block_bytes: int = 1 << 19
 
     def __post_init__(self) -> None:
@@ -130,16 +129,14 @@ def find_leaks(
     ship_library(spark)
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     items = materialize(_in_blocks(benchmark, answer, search.block_bytes), "benchmark")
+    texts = materialize(as_terms(texts), "terms")
     counts = count_terms(texts)
-    share = min(1.0, search.sample_passages / max(counts.passages, 1))
-    drawn = texts.where(F.shiftrightunsigned(F.xxhash64("text"), 11) < share * 2**53)
-    sample = materialize(drawn.select("text").distinct(), "sample")
 
     found = [spark.createDataFrame(_LEAK.empty_table())]
     for (block,) in items.select("block").distinct().collect():
         own = items.where(F.col("block") == block)
         with scratch_scope(spark):
-            index = _build_index(own, sample, share * counts.passages, counts, search.rank)
+            index = _build_index(own, texts, counts, search.rank)
         if index:
             # The leaks are stored so that the index can go: only one is in memory, however large the benchmark.
             shared = spark.sparkContext.broadcast(index)
@@ -195,7 +192,7 @@ def _in_blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Da
     return placed.withColumn("block", F.floor(F.col("before") / block_bytes))
 
 
-def _build_index(block: DataFrame, sample: DataFrame, sampled: float, counts: TermCounts, rank: int) -> _Index | None:
+def _build_index(block: DataFrame, texts: DataFrame, counts: TermCounts, rank: int) -> _Index | None:
     rows = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
     items, answers = (Terms.of(rows[name].combine_chunks()) for name in ("text", "answer"))
     passages = Passages(items)
@@ -204,10 +201,9 @@ def _build_index(block: DataFrame, sample: DataFrame, sampled: float, counts: Te
     commonest = np.argsort(-counts.holders, kind="stable")[:_CORPUS_TERMS]
     vocabulary = np.union1d(items.values, commonest[counts.holders[commonest] > 0])
     training = stack(
-        block.select("text", F.lit(1.0).alias("weight")),
-        sample.withColumn("weight", F.lit(min(1.0, len(passages) / max(sampled, 1)))),
+        materialize(as_terms(block.select("text")), "item-terms").withColumn("weight", F.lit(1.0)),
+        texts.select("text", F.lit(min(1.0, len(passages) / max(counts.passages, 1))).alias("weight")),
     )
-    training = materialize(training.repartition(_FIT_TASKS), "training")
     space = randomized_svd(training, counts.idf, vocabulary, rank)
     vectors = np.vstack([slab for _, slab in space.project(passages)])
     # The projection shortens a passage. Dividing by what is left makes the product an estimate of the full cosine.

@@ -2,13 +2,15 @@
 
 A text is cut into passages of 24 words, one every 12 words. Words are compared without case and punctuation, as hashed
 terms. The singular vectors come from randomised subspace iteration (Halko, Martinsson and Tropp, "Finding Structure
-with Randomness", 2011): tasks multiply their own passages with a thin matrix, and Spark adds the products up.
+with Randomness", 2011). One pass over all passages sums up how strongly every two terms go together. In each step of
+the iteration, tasks multiply their part of that sparse matrix with a thin one, and Spark adds the products up.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vendaval.llm.words import Words, cut_bytes, offsets_of, run_offsets, spans, text_bytes
 from vendaval.llm.workers import text_chunks
+from vendaval.operators.frames import stack
+from vendaval.session import materialize
 
 STRIDE = 12
 TERMS = 1 << 20
@@ -29,6 +34,13 @@ _PUNCTUATION_AS_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _OVERSAMPLING, _POWER_STEPS = 16, 2
 _SLAB_ROWS = 512
 
+# The upper triangle of AᵀA, for the matrix A of all passages, is kept in stripes of rows. A stripe is named by its
+# first row and has the columns from that one on. Only its filled cells are stored: their places in it, and their sums.
+_GRAM = "stripe bigint, places binary, sums binary"
+_STRIPE_CELLS = 1 << 19
+# A task sums up about so many cells. A vocabulary with more of them takes further passes over the texts.
+_PASS_CELLS = 24 << 20
+
 
 class Terms(NamedTuple):
     """The hashed terms of several texts in a row, and their offsets."""
@@ -38,8 +50,10 @@ class Terms(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Terms":
-        """A null text has no terms."""
+        """The terms of strings, or those that `as_terms` has stored. A null text has no terms."""
         data, offsets = text_bytes(texts)
+        if texts.type in (pa.binary(), pa.large_binary()):
+            return cls(data.view(np.int32), offsets // 4)
         words = Words.of(cut_bytes(np.frombuffer(data.tobytes().translate(_PUNCTUATION_AS_BLANK), np.uint8), offsets))
         folded = pc.utf8_lower(words.vocabulary)
         is_mixed = pc.invert(pc.utf8_is_alnum(folded))
@@ -127,6 +141,18 @@ class TermCounts(NamedTuple):
         return np.append(1 + np.log((1 + self.passages) / (1 + self.holders)), 0).astype(np.float32)
 
 
+def as_terms(texts: DataFrame) -> DataFrame:
+    """The rows with each ``text`` as the bytes of its `Terms`, so that several passes split it into words only once."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            stored = cut_bytes(*Terms.of(chunk["text"]), pa.large_binary()).cast(pa.binary())
+            yield chunk.set_column(chunk.schema.get_field_index("text"), "text", stored)
+
+    written, stored = (texts.withColumn("text", F.col("text").cast(kind)) for kind in ("string", "binary"))
+    return written.mapInArrow(encode, stored.schema)
+
+
 def count_terms(texts: DataFrame) -> TermCounts:
     """Count over every passage of every ``text``. At most `TERMS` counts leave a task, or reach the caller."""
 
@@ -151,41 +177,109 @@ def randomized_svd(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, ra
 
     The passages of each ``text`` count ``weight`` times, and only the columns of the ``vocabulary`` are used.
     """
+    gram = _gram(texts, LatentSpace(idf, vocabulary, np.empty((len(vocabulary), 0), np.float32)))
     width = min(rank + _OVERSAMPLING, len(vocabulary))
     image = np.random.default_rng(seed).standard_normal((len(vocabulary), width))
     for _ in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(image).Q
-        image = _gram_times_basis(texts, LatentSpace(idf, vocabulary, basis.astype(np.float32)))
+        image = _gram_times_basis(gram, basis.astype(np.float32))
     rotation = np.linalg.eigh(basis.T @ image).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(idf, vocabulary, (basis @ rotation).astype(np.float32))
 
 
-def _gram_times_basis(texts: DataFrame, space: LatentSpace) -> np.ndarray:
-    """AᵀA times the basis, for the matrix A of all passages, which is never held anywhere."""
+def _stripe_height(terms: int) -> int:
+    return max(1, min(terms, _STRIPE_CELLS // terms))
+
+
+def _passes(terms: int) -> list[range]:
+    """The stripes of AᵀA for so many terms, by the pass that sums them up."""
+    stripes = range(0, terms, _stripe_height(terms))
+    cells_so_far = np.cumsum((terms - np.array(stripes)) * stripes.step)
+    return [stripes[first:end] for first, end in pairwise(run_offsets(cells_so_far // _PASS_CELLS))]
+
+
+def _gram(texts: DataFrame, space: LatentSpace) -> DataFrame:
+    """The table `_GRAM` of every passage of every text, with one row per stripe."""
     shared = texts.sparkSession.sparkContext.broadcast(space)
+    parts = (texts.mapInArrow(partial(_partial_gram, shared, own), _GRAM) for own in _passes(len(space.vocabulary)))
+    in_order = stack(*parts).repartition("stripe").sortWithinPartitions("stripe")
+    gram = materialize(in_order.mapInArrow(_add_stripes, _GRAM), "gram")
+    shared.destroy()
+    return gram
+
+
+def _partial_gram(shared: Broadcast, stripes: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    space, firsts = shared.value, np.array(stripes)
+    widths = len(space.vocabulary) - firsts
+    edges = offsets_of(widths * stripes.step)
+    row_starts = ((edges[:-1] - firsts)[:, None] + widths[:, None] * np.arange(stripes.step)).ravel()
+    cells = np.zeros(edges[-1], np.float32)
+    for chunk in text_chunks(batches):
+        for terms, entries in _known_entries(chunk, space):
+            for place, rows in enumerate(terms - stripes.start):
+                own = np.flatnonzero((rows >= 0) & (rows < len(row_starts)))
+                columns, factors = terms[place:].take(own, axis=1), entries[place:].take(own, axis=1)
+                np.add.at(cells, (row_starts[rows[own]] + columns).ravel(), (factors * factors[0]).ravel())
+    for first, stripe in zip(stripes, np.split(cells, edges[1:-1])):
+        yield _stripe_row(first, stripe)
+
+
+def _known_entries(chunk: pa.RecordBatch, space: LatentSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A column per passage with its known terms in order, and one with their entries in A, by the number of terms."""
+    passages = Passages(Terms.of(chunk["text"]))
+    known = space.row_of_term[passages.frequencies[1]] < len(space.vocabulary)
+    rows, terms, counts = (column[known] for column in passages.frequencies)
+    scale = (np.sqrt(chunk["weight"].to_numpy())[passages.owners] / passages.norms(space.idf)).astype(np.float32)
+    entries, terms = counts * space.idf[terms] * scale[rows], space.row_of_term[terms]
+    starts = run_offsets(rows)
+    lengths = np.diff(starts)
+    for length in np.unique(lengths):
+        places = starts[:-1][lengths == length] + np.arange(length)[:, None]
+        yield terms[places], entries[places]
+
+
+def _stripe_row(first: int, cells: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(cells != 0).astype(np.int32)
+    sums = cells[places].astype(np.float32)
+    return pa.record_batch({"stripe": [first], "places": [places.tobytes()], "sums": [sums.tobytes()]})
+
+
+def _stored_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for first, places, sums in zip(*batch.columns):
+            yield first.as_py(), np.frombuffer(places.as_py(), np.int32), np.frombuffer(sums.as_py(), np.float32)
+
+
+def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first, parts in groupby(_stored_stripes(batches), key=lambda part: part[0]):
+        cells = np.zeros(max(_STRIPE_CELLS, TERMS))
+        for _, places, sums in parts:
+            cells[places] += sums
+        yield _stripe_row(first, cells)
+
+
+def _gram_times_basis(gram: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """AᵀA times the basis. Neither A nor AᵀA is ever held in one place."""
+    shared = gram.sparkSession.sparkContext.broadcast(basis)
     schema = "slab bigint, cells binary"
-    slabs = texts.mapInArrow(partial(_partial_product, shared), schema).groupBy("slab").applyInArrow(_add_up, schema)
+    slabs = gram.mapInArrow(partial(_partial_product, shared), schema).groupBy("slab").applyInArrow(_add_up, schema)
     cells = b"".join(slabs.toArrow().sort_by("slab")["cells"].to_pylist())
     shared.destroy()
-    return np.frombuffer(cells, np.float32).reshape(space.basis.shape).astype(np.float64)
+    return np.frombuffer(cells, np.float32).reshape(basis.shape).astype(np.float64)
 
 
 def _partial_product(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    space = shared.value
-    product = np.zeros((len(space.vocabulary) + 1, space.basis.shape[1]), np.float32)
-    for chunk in text_chunks(batches):
-        passages = Passages(Terms.of(chunk["text"]))
-        rows, terms, counts = passages.frequencies
-        scale = (chunk["weight"].to_numpy()[passages.owners] / passages.norms(space.idf)).astype(np.float32)
-        entries, targets = counts * space.idf[terms] * scale[rows], space.row_of_term[terms]
-        for first, vectors in space.project(passages):
-            own = slice(*np.searchsorted(rows, [first, first + len(vectors)]))
-            by_term = own.start + np.argsort(targets[own])
-            runs = run_offsets(targets[by_term])[:-1]
-            contributions = vectors.T.take(rows[by_term] - first, axis=1) * entries[by_term]
-            product[targets[by_term[runs]]] += np.add.reduceat(contributions, runs, axis=1).T
+    basis = shared.value
+    product, size = np.zeros(basis.shape, np.float32), len(basis)
+    for first, places, sums in _stored_stripes(batches):
+        own = basis[first : first + _stripe_height(size)]
+        stripe = np.zeros((len(own), size - first), np.float32)
+        stripe.reshape(-1)[places] = sums
+        product[first : first + len(own)] += stripe @ basis[first:]
+        np.fill_diagonal(stripe, 0)
+        product[first:] += stripe.T @ own
     if product.any():
-        for slab, cells in enumerate(np.split(product[:-1], range(_SLAB_ROWS, len(product) - 1, _SLAB_ROWS))):
+        for slab, cells in enumerate(np.split(product, range(_SLAB_ROWS, size, _SLAB_ROWS))):
             yield pa.record_batch({"slab": [slab], "cells": [cells.tobytes()]})
 
 
