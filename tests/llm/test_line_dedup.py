@@ -15,7 +15,7 @@ from tests.llm.prose import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows, configured, read_table, table
-from vendaval.llm import queries
+from vendaval.llm import line_dedup, queries
 from vendaval.llm.line_dedup import Likeness, drop_repeated_lines
 from vendaval.llm.simhash import shared_buckets
 
@@ -120,6 +120,24 @@ def test_a_heavy_bucket_with_several_families_a_chain_and_unlike_lines(spark):
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
 
+def test_variants_are_settled_once_and_not_in_each_of_their_buckets(spark, monkeypatch):
+    gathered, bucket_links = [], line_dedup._bucket_links
+
+    def counting(members, likeness):
+        gathered.append(members.count())
+        return bucket_links(members, likeness)
+
+    monkeypatch.setattr(line_dedup, "_bucket_links", counting)
+    notice = prose(60, 1)
+    longer = f"{notice} {prose(11, 2)}"
+    # The last line is too far from the notice, and is linked only through the one before it.
+    texts = [notice, notice, *(edited(notice, 2, seed) for seed in range(150)), longer, f"{longer} {prose(11, 3)}"]
+    assert not list(alike_pairs([spelling(notice), spelling(texts[-1])]))
+    result = drop_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert [row.doc_id for row in result.collect() if row.text] == [0]
+    assert sum(gathered) < len(texts)
+
+
 def test_finds_nine_in_ten_variants_of_each_kind(spark):
     def mistyped(text, every):
         return "".join("q" if place % every == every // 2 else letter for place, letter in enumerate(text))

@@ -76,7 +76,9 @@ def shared_buckets(signatures: DataFrame, max_distance: int) -> DataFrame:
     """
     placed = signatures.select("simhash", "lowest", F.posexplode("lowest").alias("place", "hash"))
     bucket = F.xxhash64(*(F.get("lowest", F.col("place") - back) for back in range(_NEIGHBOURS)))
-    entries = placed.where(F.col("place") >= _NEIGHBOURS - 1).select(bucket.alias("bucket"), "simhash")
+    # With no null to filter out on one side alone, both sides of the join read the same shuffle.
+    simhash = F.coalesce("simhash", F.lit(0)).alias("simhash")
+    entries = placed.where(F.col("place") >= _NEIGHBOURS - 1).select(bucket.alias("bucket"), simhash)
     others = entries.toDF("other_bucket", "other").hint("merge")
     meets = (F.col("bucket") == F.col("other_bucket")) & is_close("simhash", "other", max_distance)
     met = materialize(entries.join(others, meets & (F.col("simhash") != F.col("other")), "left_semi"), "bucket-entries")
