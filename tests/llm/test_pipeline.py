@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.prose import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
+from vendaval.llm import decontamination
 from vendaval.session import materialize
 
 ITEM = prose(40, 9000)
@@ -44,6 +45,19 @@ def test_each_stage_removes_its_own_faults_only(spark, folder):
     assert_clashing_columns_kept(rows)
 
 
+def test_decontamination_learns_from_every_document(spark, folder, monkeypatch):
+    fitted, fit = [], decontamination.randomized_svd
+
+    def counting(texts, *settings):
+        fitted.append(texts.count())
+        return fit(texts, *settings)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", counting)
+    rows = [*((n, prose(12_000, n)) for n in range(40)), (40, ITEM)]
+    kept = corpus_pipeline.decontaminate(spark, documents(spark, rows), folder)
+    assert fitted == [len(rows) + 1] and kept.count() == 40
+
+
 def test_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
