@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -32,10 +32,15 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches with about `CHUNK_BYTES` in their column ``text``."""
+    """The rows again, in batches with about `CHUNK_BYTES` in their column ``text``.
+
+    A worker outlives its task, so after each batch the memory that the allocators hold in reserve is handed back.
+    """
     for batch in batches:
         for rows in chunk_slices(byte_lengths(batch["text"])):
             yield batch[rows]
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 @cache
