@@ -77,6 +77,15 @@ def test_a_history_load_shuffles_as_much_whatever_the_size_of_the_history(spark,
     assert 0 < shuffled_by_a_load(200_000) < 1.2 * shuffled_by_a_load(10_000)
 
 
+def test_only_versions_that_can_close_are_shuffled_to_close_them(spark, odd_snapshot):
+    stored = Snapshot(spark, odd_snapshot)["vendas_hist"]
+    opened = spark.range(50).selectExpr("string(id) sale_key", "DATE '2025-10-26' valid_from")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        closed = SALES_HISTORY.close_versions(stored, opened)
+        assert re.search(r"Exchange hashpartitioning\(sale_key.*\n.*Filter .*is_current", plan_of(closed))
+        assert closed.count() == stored.count()
+
+
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, odd_snapshot):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.top_customers_by_state(spark, odd_snapshot)))
 

@@ -158,14 +158,17 @@ class Versioning:
         """The stored versions. Current ones that ``opened`` follows are closed and marked ``just_closed``."""
         successors = opened.groupBy(self.key).agg(F.min("valid_from").alias("_closed_on"))
         closes = F.col("is_current") & F.col("_closed_on").isNotNull()
-        closed = lookup(history, successors, self.key).withColumns(
+        # Versions that are closed already, or have no key, need not go through the join's shuffle.
+        final = F.col("is_current").eqNullSafe(False) | F.col(self.key).isNull()
+        closed = lookup(history.where(~final), successors, self.key).withColumns(
             {
                 "valid_to": F.when(closes, F.col("_closed_on")).otherwise(F.col("valid_to")),
                 "is_current": F.col("is_current") & ~closes,
                 "just_closed": closes,
             }
         )
-        return closed.select(*history.columns, "just_closed")
+        untouched = history.where(final).withColumn("just_closed", F.lit(False))
+        return closed.select(*history.columns, "just_closed").unionByName(untouched)
 
     def compact(self, history: DataFrame, position: str) -> DataFrame:
         """Drop versions that never held, and merge touching ones with equal tracked values into ``merged_versions``.
