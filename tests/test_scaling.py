@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +87,14 @@ def test_only_versions_that_can_close_are_shuffled_to_close_them(spark, odd_snap
         assert closed.count() == stored.count()
 
 
+def test_tables_are_written_packed(spark, odd_snapshot, warehouse, tmp_path):
+    tables = Snapshot(spark, odd_snapshot)
+    for name in ("clientes", "vendas_hist"):
+        warehouse.save(name, tables[name])
+    files = (pq.read_metadata(path) for path in tmp_path.rglob("*.parquet"))
+    assert {each.row_group(0).column(0).compression for each in files if each.num_rows} == {"ZSTD"}
+
+
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, odd_snapshot):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.top_customers_by_state(spark, odd_snapshot)))
 

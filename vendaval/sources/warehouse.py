@@ -30,6 +30,8 @@ from vendaval.sources.files import Folder
 # Writes files that are not a Parquet table, such as an export, to the new folder that it is given.
 FileWriter = Callable[[Folder], None]
 
+# Each run writes its tables anew, so their size counts for more than the time it takes to pack them.
+_CODEC = "zstd"
 _PART_NAME = re.compile(r"part=(?P<version>[0-9]{8})-[0-9a-f]{8}")
 
 
@@ -225,15 +227,15 @@ class Warehouse:
                 rows = stack(rows, empty_table(self.spark, self._schema(name)))
             placed = rows.select("*", partitioning.value())
             placed = placed.hint("rebalance", partitioning.column) if gather else placed
-            placed.write.partitionBy(partitioning.column).parquet(path)
+            placed.write.partitionBy(partitioning.column).parquet(path, compression=_CODEC)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=_CODEC)
         return Part.of(path, rows)
 
     def write_by(self, name: str, rows: DataFrame, column: str) -> dict[str, Part]:
         """Like `write`, but in one pass one part for each of a column's few values, by value as text and in order."""
         folder = Folder(self.spark, self._new_path(name))
-        rows.write.partitionBy(column).parquet(folder.path)
+        rows.write.partitionBy(column).parquet(folder.path, compression=_CODEC)
         return {entry.partition("=")[2]: Part.of(folder.child(entry), rows.drop(column)) for entry in folder.names()}
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
