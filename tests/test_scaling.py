@@ -20,6 +20,7 @@ from vendaval.operators.numbering import number_by_position
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries import audits, history, reports
 from vendaval.queries.snapshot import Snapshot
+from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
 from vendaval.sources.warehouse import Warehouse
 from vendaval.streaming.memory import recall
 
@@ -95,6 +96,15 @@ def test_tables_are_written_packed(spark, odd_snapshot, warehouse, tmp_path):
     assert {each.row_group(0).column(0).compression for each in files if each.num_rows} == {"ZSTD"}
 
 
+def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
+    tables = Snapshot(spark, odd_snapshot)
+    inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)
+    inbox.fill(tables["novas_vendas"])
+    assert {path.suffix for path in (tmp_path / "inbox").rglob("part-*")} == {".gz"}
+    day = inbox.days()[0]
+    assert inbox.read(day).count() == tables["novas_vendas"].where(F.col("run_date") == day).count()
+
+
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, odd_snapshot):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.top_customers_by_state(spark, odd_snapshot)))
 
