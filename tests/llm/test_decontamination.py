@@ -94,6 +94,28 @@ def test_term_products_add_up_to_the_weighted_gram_matrix(monkeypatch, stripe_ce
     assert np.allclose(found.reshape(size, size), expected, atol=1e-5)
 
 
+def test_the_fit_sums_up_most_products_in_the_first_rows(spark, monkeypatch):
+    seen, gram = [], latent_space._gram
+    monkeypatch.setattr(latent_space, "_gram", lambda texts, space: seen.append(space) or gram(texts, space))
+    # Texts made up for the test: every other word is one of five common ones.
+    texts = [" ".join(f"common{at % 5} rare{n}x{at}" for at in range(12)) for n in range(20)]
+    docs = documents(spark, list(enumerate(texts))).select("text", F.lit(1.0).alias("weight"))
+    ship_library(spark)
+    counts = count_terms(docs)
+    randomized_svd(docs, counts.idf, np.flatnonzero(counts.holders), rank=2)
+    assert counts.holders[seen[0].vocabulary[:5]].tolist() == [len(texts)] * 5
+
+
+def test_an_item_longer_than_an_integer_is_sifted_whole():
+    draw = np.random.default_rng(1)
+    sought, windows, bits = draw.integers(1, 90, 150), draw.integers(0, 120, (40, 160)), np.zeros(120, np.uint64)
+    there = decontamination._occurring(sought, windows, bits)
+    assert there.T.tolist() == [np.isin(sought, window).tolist() for window in windows] and not bits.any()
+    for length in (1, 13, 151):
+        expected = [b"\1" * length in column.tobytes() for column in there.T]
+        assert decontamination._has_run(there, length).tolist() == expected
+
+
 @pytest.mark.parametrize("search", [Search(), Search(rank=48, block_bytes=20_000)], ids=["one block", "two blocks"])
 def test_finds_copies_and_paraphrases_and_nothing_else(spark, search):
     items = [prose(15 + 5 * (n % 20), n) for n in range(80)]

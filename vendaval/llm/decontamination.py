@@ -9,7 +9,7 @@ blocks of a bounded size.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -57,6 +57,8 @@ _WHOLE_ITEM = (1.0, True)
 _CANDIDATE = np.dtype([("row", np.int64), ("item", np.int64), ("start", np.int64), ("cosine", np.float32)])
 # About so many candidates are held at a time, and so many of the words around them.
 _BATCH = 1 << 18
+# One pass over the words around the candidates looks for as many terms as an integer has bits.
+_BITS = 1 << np.arange(64, dtype=np.uint64)
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,13 @@ class _Index:
     probe_items: np.ndarray
     probe_starts: np.ndarray
 
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """Small numbers for the terms of the items and answers, so that a table of them fits a cache. Others have 0."""
+        own, codes = np.union1d(self.items.values, self.answers.values), np.zeros(TERMS + 1, np.int32)
+        codes[own] = np.arange(1, len(own) + 1)
+        return codes
+
     def sought(self, number: int) -> tuple[np.ndarray, np.ndarray, range]:
         """An item's terms, those of its answer, and the places around its start at which they are looked for."""
         item, given = self.items.of_text(number), self.answers.of_text(number)
@@ -249,36 +258,47 @@ def _shortlist(search: Search, index: _Index, terms: Terms) -> Iterator[tuple[in
 
     Few are, so the candidates of an item are sifted together, and only those that remain are aligned one by one.
     """
-    column_of_term = np.zeros(TERMS, np.int32)
-    for candidates in _candidates(index, Passages(terms), search.min_cosine):
-        candidates = candidates[np.argsort(candidates["item"], kind="stable")]
+    passages, bits_of_code = Passages(terms), np.zeros(TERMS + 1, np.uint64)
+    halves = index.codes.take(passages.halves).astype(np.intp)
+    for candidates in _candidates(index, passages, search.min_cosine):
+        candidates = candidates.take(np.argsort(candidates["item"], kind="stable"))
         for first, end in pairwise(run_offsets(candidates["item"])):
             item, answer, reach = index.sought(candidates["item"][first])
-            wanted = np.union1d(item, answer)
-            column_of_term[wanted] = np.arange(1, len(wanted) + 1)
-            step = max(_BATCH // len(reach), 1)
-            for some in np.split(candidates[first:end], range(step, end - first, step)):
-                there = np.zeros((len(some), len(wanted) + 1), bool)
-                np.put_along_axis(there, column_of_term.take(_windows(terms, some, reach)), True, axis=1)
-                shared, answered = there[:, column_of_term[item]], there[:, column_of_term[answer]].all(axis=1)
+            sought, step = index.codes.take(np.concatenate([item, answer])), max(_BATCH // len(reach), 1)
+            for some in (candidates[at : min(at + step, end)] for at in range(first, end, step)):
+                there = _occurring(sought, _windows(halves, passages.half_offsets, some, reach), bits_of_code)
+                shared, answered = there[: len(item)], there[len(item) :].all(axis=0)
                 verbatim = _has_run(shared, search.verbatim_words)
-                yield from some[search.is_leak(len(item), shared.sum(axis=1), answered, verbatim)].tolist()
-            column_of_term[wanted] = 0
+                yield from some[search.is_leak(len(item), shared.sum(axis=0), answered, verbatim)].tolist()
+
 
+def _windows(halves: np.ndarray, offsets: np.ndarray, candidates: np.ndarray, reach: range) -> np.ndarray:
+    """A row per candidate with those ``halves`` of its text's passages that the reach touches."""
+    first, end = (offsets.take(candidates["row"] + edge)[:, None] for edge in (0, 1))
+    touched = np.arange(reach.start // STRIDE, (reach.stop - 1) // STRIDE + 1)
+    rows = (first + candidates["start"][:, None] // STRIDE + touched).clip(first, end - 1)
+    return halves.take(rows, axis=0).reshape(len(candidates), -1)
 
-def _windows(terms: Terms, candidates: np.ndarray, reach: range) -> np.ndarray:
-    """A row of terms per candidate. Where the reach goes beyond its text, the text's first or last term is repeated."""
-    first, end = (terms.offsets[candidates["row"] + edge, None] for edge in (0, 1))
-    places = first + candidates["start"][:, None] + np.arange(reach.start, reach.stop)
-    return terms.values.take(places.clip(first, end - 1, out=places))
+
+def _occurring(sought: np.ndarray, windows: np.ndarray, bits_of_code: np.ndarray) -> np.ndarray:
+    """A row per sought code that tells which windows hold it. ``bits_of_code`` is zero before and afterwards."""
+    found = []
+    for first in range(0, len(sought), len(_BITS)):
+        some = sought[first : first + len(_BITS)]
+        np.bitwise_or.at(bits_of_code, some, _BITS[: len(some)])
+        held = np.bitwise_or.reduce(bits_of_code.take(windows), axis=1)
+        bits_of_code[some] = 0
+        found.append((held & _BITS[: len(some), None]) != 0)
+    return np.concatenate(found)
 
 
 def _has_run(flags: np.ndarray, length: int) -> np.ndarray:
-    """Per row, whether so many neighbouring flags are set."""
-    before = np.zeros((len(flags), flags.shape[1] + 1), np.int32)
-    np.cumsum(flags, axis=1, out=before[:, 1:])
-    after = before[:, length:]
-    return (after - before[:, : after.shape[1]] == length).any(axis=1)
+    """Per column, whether so many neighbouring flags are set."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        flags, covered = flags[step:] & flags[:-step], covered + step
+    return flags.any(axis=0)
 
 
 def _verify(search: Search, document: np.ndarray, start: int, index: _Index, number: int) -> tuple[float, bool] | None:
@@ -286,9 +306,14 @@ def _verify(search: Search, document: np.ndarray, start: int, index: _Index, num
     *sought, reach = index.sought(number)
     item, answer = (terms.tolist() for terms in sought)
     window = document[max(start + reach.start, 0) : start + reach.stop].tolist()
-    common, answered = common_subsequence(item, window), tuple(answer) in _runs(window, len(answer))
-    verbatim = not _runs(item, search.verbatim_words).isdisjoint(_runs(window, search.verbatim_words))
-    return (common / len(item), answered) if search.is_leak(len(item), common, answered, verbatim) else None
+    common, piece = common_subsequence(item, window), search.verbatim_words
+    if common < min(search.min_words, len(item)):
+        return None
+    answered = set(answer).issubset(window) and tuple(answer) in _runs(window, len(answer))
+    leaks = partial(search.is_leak, len(item), common, answered)
+    if leaks(False) or (common >= piece and leaks(not _runs(item, piece).isdisjoint(_runs(window, piece)))):
+        return common / len(item), answered
+    return None
 
 
 def _runs(terms: list[int], length: int) -> set[tuple[int, ...]]:

@@ -37,9 +37,12 @@ _SLAB_ROWS = 512
 # The upper triangle of AᵀA, for the matrix A of all passages, is kept in stripes of rows. A stripe is named by its
 # first row and has the columns from that one on. Only its filled cells are stored: their places in it, and their sums.
 _GRAM = "stripe bigint, places binary, sums binary"
-_STRIPE_CELLS = 1 << 19
+# The rows of the commonest terms are full, so the stripes are low enough to spread those over many tasks.
+_STRIPE_CELLS = 1 << 17
 # A task sums up about so many cells. A vocabulary with more of them takes further passes over the texts.
 _PASS_CELLS = 24 << 20
+# A passage has about a hundred pairs of terms, so those of a chunk fit a cache only if the chunk is small.
+_GRAM_CHUNK_BYTES = 1 << 17
 
 
 class Terms(NamedTuple):
@@ -67,12 +70,15 @@ class Terms(NamedTuple):
 
 
 class Passages:
-    """Passage i covers the terms of text ``owners[i]`` from ``starts[i]``: two neighbouring rows of ``halves``."""
+    """Passage i covers the terms of text ``owners[i]`` from ``starts[i]``: two neighbouring rows of ``halves``.
+
+    ``half_offsets`` tells where each text's rows begin.
+    """
 
     def __init__(self, terms: Terms) -> None:
         sizes = np.diff(terms.offsets)
         counts = np.maximum(-(-sizes // STRIDE) - 1, sizes > 0)
-        rows = offsets_of(counts + (counts > 0))
+        self.half_offsets = rows = offsets_of(counts + (counts > 0))
         self.halves = np.full((rows[-1], STRIDE), _PADDING, np.int32)
         self.halves.ravel()[spans(rows[:-1] * STRIDE, sizes)] = terms.values
         self.first_half = spans(rows[:-1], counts)
@@ -90,17 +96,17 @@ class Passages:
         is_new[1:-1] = cells[1:] != cells[:-1]
         is_new[:: 2 * STRIDE] = True
         runs = np.flatnonzero(is_new)
-        return runs[:-1] // (2 * STRIDE), cells[runs[:-1]], np.diff(runs).astype(np.float32)
+        return runs[:-1] // (2 * STRIDE), cells.take(runs[:-1]), np.diff(runs).astype(np.float32)
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
         passages, terms, counts = self.frequencies
-        return np.sqrt(np.bincount(passages, np.square(counts * idf[terms]), len(self))).astype(np.float32)
+        return np.sqrt(np.add.reduceat(np.square(counts * idf.take(terms)), run_offsets(passages)[:-1]))
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``basis`` has a row for each term of the sorted ``vocabulary``, and orthonormal columns."""
+    """``basis`` has a row for each term of the ``vocabulary``, and orthonormal columns."""
 
     idf: np.ndarray
     vocabulary: np.ndarray
@@ -115,7 +121,7 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
         """The passages' unit TF-IDF vectors in this space, in slabs that fit a cache, each with its first passage."""
-        rows, norms = self.row_of_term[passages.halves], passages.norms(self.idf)
+        rows, norms = self.row_of_term.take(passages.halves), passages.norms(self.idf)
         for first in range(0, len(passages), _SLAB_ROWS):
             own = passages.first_half[first : first + _SLAB_ROWS]
             halves = np.zeros((own[-1] + 2 - own[0], self.basis.shape[1]), np.float32)
@@ -177,9 +183,12 @@ def randomized_svd(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, ra
 
     The passages of each ``text`` count ``weight`` times, and only the columns of the ``vocabulary`` are used.
     """
+    # With the commonest terms first, most products fall into the first rows of AᵀA, which stay in the cache.
+    order = np.argsort(idf[vocabulary], kind="stable")
+    vocabulary = vocabulary[order]
     gram = _gram(texts, LatentSpace(idf, vocabulary, np.empty((len(vocabulary), 0), np.float32)))
     width = min(rank + _OVERSAMPLING, len(vocabulary))
-    image = np.random.default_rng(seed).standard_normal((len(vocabulary), width))
+    image = np.random.default_rng(seed).standard_normal((len(vocabulary), width))[order]
     for _ in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(image).Q
         image = _gram_times_basis(gram, basis.astype(np.float32))
@@ -214,28 +223,33 @@ def _partial_gram(shared: Broadcast, stripes: range, batches: Iterator[pa.Record
     edges = offsets_of(widths * stripes.step)
     row_starts = ((edges[:-1] - firsts)[:, None] + widths[:, None] * np.arange(stripes.step)).ravel()
     cells = np.zeros(edges[-1], np.float32)
-    for chunk in text_chunks(batches):
-        for terms, entries in _known_entries(chunk, space):
-            for place, rows in enumerate(terms - stripes.start):
-                own = np.flatnonzero((rows >= 0) & (rows < len(row_starts)))
-                columns, factors = terms[place:].take(own, axis=1), entries[place:].take(own, axis=1)
-                np.add.at(cells, (row_starts[rows[own]] + columns).ravel(), (factors * factors[0]).ravel())
+    for terms, entries in _known_entries(batches, space):
+        for place, rows in enumerate(terms - stripes.start, 1):
+            own = np.flatnonzero((rows >= 0) & (rows < len(row_starts)))
+            columns, factors = terms[:place].take(own, axis=1), entries[:place].take(own, axis=1)
+            columns += row_starts.take(rows.take(own))
+            np.add.at(cells, columns.ravel(), (factors * factors[-1]).ravel())
     for first, stripe in zip(stripes, np.split(cells, edges[1:-1])):
         yield _stripe_row(first, stripe)
 
 
-def _known_entries(chunk: pa.RecordBatch, space: LatentSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A column per passage with its known terms in order, and one with their entries in A, by the number of terms."""
-    passages = Passages(Terms.of(chunk["text"]))
-    known = space.row_of_term[passages.frequencies[1]] < len(space.vocabulary)
-    rows, terms, counts = (column[known] for column in passages.frequencies)
-    scale = (np.sqrt(chunk["weight"].to_numpy())[passages.owners] / passages.norms(space.idf)).astype(np.float32)
-    entries, terms = counts * space.idf[terms] * scale[rows], space.row_of_term[terms]
-    starts = run_offsets(rows)
-    lengths = np.diff(starts)
-    for length in np.unique(lengths):
-        places = starts[:-1][lengths == length] + np.arange(length)[:, None]
-        yield terms[places], entries[places]
+def _known_entries(batches: Iterator[pa.RecordBatch], space: LatentSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per chunk, a column per passage with the rows of its known terms, falling and then -1, and their entries in A."""
+    # The known terms are numbered by their rows and the others after them, so that one sort serves both.
+    order = np.argsort(space.row_of_term, kind="stable")
+    numbers, idf = np.empty(len(order), np.int32), space.idf[order]
+    numbers[order] = np.arange(len(order))
+    for chunk in text_chunks(batches, _GRAM_CHUNK_BYTES):
+        values, offsets = Terms.of(chunk["text"])
+        passages = Passages(Terms(numbers.take(values), offsets))
+        known = np.flatnonzero(passages.frequencies[1] < len(space.vocabulary))
+        owners, rows, counts = (column.take(known) for column in passages.frequencies)
+        scale = (np.sqrt(chunk["weight"].to_numpy())[passages.owners] / passages.norms(idf)).astype(np.float32)
+        starts = run_offsets(owners)
+        places = (np.repeat(starts[1:] - 1, np.diff(starts)) - np.arange(len(owners))) * len(passages) + owners
+        terms, entries = np.full((2 * STRIDE, len(passages)), -1), np.zeros((2 * STRIDE, len(passages)), np.float32)
+        terms.ravel()[places], entries.ravel()[places] = rows, counts * idf.take(rows) * scale.take(owners)
+        yield terms, entries
 
 
 def _stripe_row(first: int, cells: np.ndarray) -> pa.RecordBatch:

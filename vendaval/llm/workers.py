@@ -20,9 +20,9 @@ def ship_library(spark: SparkSession) -> None:
     _ship(spark.sparkContext)
 
 
-def chunk_slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Cut rows of the given sizes in bytes into runs of about `CHUNK_BYTES`. A row is never cut."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)) + 1
+def chunk_slices(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut rows of the given sizes in bytes into runs of about ``chunk_bytes``. A row is never cut."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // chunk_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]) if start < end)
 
 
@@ -31,13 +31,13 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches with about `CHUNK_BYTES` in their column ``text``.
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches with about ``chunk_bytes`` in their column ``text``.
 
     A worker outlives its task, so after each batch the memory that the allocators hold in reserve is handed back.
     """
     for batch in batches:
-        for rows in chunk_slices(byte_lengths(batch["text"])):
+        for rows in chunk_slices(byte_lengths(batch["text"]), chunk_bytes):
             yield batch[rows]
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
