@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, configured, line, write_csv
+from tests.support import AS_IF_LARGE, configured, line, rows_of, table, write_csv
 from vendaval.jobs import reporting, stages
+from vendaval.jobs.history import known_versions
 from vendaval.jobs.landing import Feed
 from vendaval.jobs.runs import Run
 from vendaval.jobs.weekly import run_weekly
@@ -96,6 +97,14 @@ def test_tables_are_written_packed(spark, odd_snapshot, warehouse, tmp_path):
     assert {each.row_group(0).column(0).compression for each in files if each.num_rows} == {"ZSTD"}
 
 
+def test_a_load_leaves_the_closed_versions_from_before_its_batch_alone(spark, warehouse):
+    columns = "id id_venda", "id raw_sale_id", "string(id % 2) sale_key", "id IN (1, 8) is_current"
+    warehouse.save("vendas_hist", spark.range(9).selectExpr(*columns))
+    batch = table(spark, "sale_key string, id_venda_raw bigint", ("0", 6), ("1", 20))
+    assert rows_of(known_versions(warehouse, batch), "id_venda") == [(1,), (6,), (7,), (8,)]
+    assert rows_of(known_versions(warehouse, batch.select("sale_key")), "id_venda") == [(1,), (8,)]
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

@@ -15,9 +15,16 @@ from vendaval.sources.warehouse import Changes, Warehouse
 
 
 def known_versions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """What a load needs to know of the stored versions of a batch's sale keys. All its further work is on these."""
+    """What a load needs to know of the stored versions of a batch's sale keys. All its further work is on these.
+
+    A closed version only tells up to which staged sale its key is loaded, so those from before the batch are left out.
+    """
     needed = ("sale_key", "id_venda", "data_venda", "status_pedido", "is_current", "raw_sale_id")
-    return materialize(SALES_HISTORY.about(warehouse.read("vendas_hist").select(*needed), batch), "known-versions")
+    telling = F.col("is_current")
+    if "id_venda_raw" in batch.columns:
+        telling |= F.col("raw_sale_id") >= batch.agg(F.min("id_venda_raw")).scalar()
+    versions = warehouse.read("vendas_hist").where(telling).select(*needed)
+    return materialize(SALES_HISTORY.about(versions, batch), "known-versions")
 
 
 def last_version_id(warehouse: Warehouse) -> Column:
