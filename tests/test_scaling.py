@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from vendaval.jobs.runs import Run
 from vendaval.jobs.weekly import run_weekly
 from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_by_position
+from vendaval.plans import staging
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries import audits, history, reports
 from vendaval.queries.snapshot import Snapshot
@@ -33,6 +35,14 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@pytest.fixture
+def many_customers(spark, warehouse) -> Warehouse:
+    # Customers made up for the test.
+    columns = "id id_cliente_raw", "'Ana' nome", "concat(id, '@example.com') email", "true flag_valid"
+    warehouse.save("clientes_raw", spark.range(1, 501).selectExpr(*columns))
+    return warehouse
+
+
 def test_report_filters_and_columns_reach_the_scan(spark, odd_snapshot):
     plan = plan_of(reports.top_customers(spark, odd_snapshot))
     assert "GreaterThanOrEqual(data_venda,2025-08-24)" in plan
@@ -105,6 +115,14 @@ def test_a_load_leaves_the_closed_versions_from_before_its_batch_alone(spark, wa
     assert rows_of(known_versions(warehouse, batch.select("sale_key")), "id_venda") == [(1,), (8,)]
 
 
+def test_lines_are_linked_among_the_customers_that_their_feed_names(many_customers, tmp_path):
+    feed = Feed(write_csv(tmp_path / "feed.csv", [line(email="7@example.com"), line(email="new@example.com")]))
+    with patch.object(staging, "new_sales", wraps=staging.new_sales) as linking:
+        run_weekly(many_customers, feed, datetime(2025, 10, 26, 12), stop_after="stage")
+    assert linking.call_args.args[2].count() == 2
+    assert rows_of(many_customers.read("vendas_raw"), "id_venda_raw", "id_cliente_raw") == [(1, 7), (2, 502)]
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

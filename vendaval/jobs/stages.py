@@ -11,6 +11,7 @@ from vendaval.jobs import history, reporting, suites
 from vendaval.jobs.customers import inserting_by_email
 from vendaval.jobs.runs import Run, stage
 from vendaval.operators.guards import require_rows, require_values
+from vendaval.operators.keyed import UNTOUCHED
 from vendaval.plans import cleaning, loading, staging
 from vendaval.plans.history import versions_from_staging
 from vendaval.schemas import VERSION_COLUMNS
@@ -26,7 +27,8 @@ def stage_feed(run: Run) -> Changes:
     last_id = staging.last_customer_id(warehouse.read("clientes_raw"), stored_sales)
     matchable, others = warehouse.split("clientes_raw", feed.where(F.col("email").isNotNull()).limit(1))
     customers = warehouse.write("clientes_raw", staging.upsert_customers(matchable, lines, last_id))
-    sales = staging.new_sales(stored_sales, lines, warehouse.read_part(customers))
+    named = warehouse.read_part(customers).where(F.col("outcome") != UNTOUCHED)
+    sales = staging.new_sales(stored_sales, lines, named)
     return Changes(replace={"clientes_raw": customers}, keep={"clientes_raw": others}, append={"vendas_raw": sales})
 
 
