@@ -123,6 +123,17 @@ def test_lines_are_linked_among_the_customers_that_their_feed_names(many_custome
     assert rows_of(many_customers.read("vendas_raw"), "id_venda_raw", "id_cliente_raw") == [(1, 7), (2, 502)]
 
 
+def test_undated_sales_are_joined_to_their_own_customers_only(many_customers, tmp_path):
+    lines = [line(email="7@example.com", data_venda=""), line(email="8@example.com")]
+    feed = Feed(write_csv(tmp_path / "feed.csv", lines))
+    run = run_weekly(many_customers, feed, datetime(2025, 10, 26, 12), stop_after="extract")
+    joined, extract = [], staging.extract
+    with patch.object(staging, "extract", lambda sales, own: joined.append(own.count()) or extract(sales, own)):
+        stages.clean_strictly(run)
+    assert joined == [1]
+    assert rows_of(many_customers.read("quarantine"), "email", "reasons") == [("7@example.com", "bad_date")]
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

@@ -15,6 +15,7 @@ from vendaval.operators.keyed import UNTOUCHED
 from vendaval.plans import cleaning, loading, staging
 from vendaval.plans.history import versions_from_staging
 from vendaval.schemas import VERSION_COLUMNS
+from vendaval.session import materialize
 from vendaval.sources.warehouse import Changes
 
 
@@ -129,4 +130,6 @@ def _newly_staged_undated(run: Run) -> DataFrame | None:
     if not run.finished("stage"):
         return None
     undated = run.appended("stage", "vendas_raw").where(F.col("data_venda").isNull())
-    return staging.extract(undated, run.saved("stage", "clientes_raw"))
+    # Once their ids are written Spark knows how few they are, and need not shuffle all customers to find them.
+    buyers = materialize(undated.select("id_cliente_raw").distinct(), "undated-buyers")
+    return staging.extract(undated, run.saved("stage", "clientes_raw").join(buyers, "id_cliente_raw", "left_semi"))
