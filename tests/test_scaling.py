@@ -134,6 +134,14 @@ def test_undated_sales_are_joined_to_their_own_customers_only(many_customers, tm
     assert rows_of(many_customers.read("quarantine"), "email", "reasons") == [("7@example.com", "bad_date")]
 
 
+def test_only_stray_dates_are_gathered_before_they_are_written(spark, warehouse, tmp_path):
+    day = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN DATE '2020-01-05' ELSE DATE '2025-10-20' END data_venda"
+    sales = spark.range(0, 400, 1, 4).selectExpr("id id_venda", day)
+    part = warehouse.write("vendas", sales, gather=F.year("data_venda") < 2025)
+    assert rows_of(warehouse.read_part(part), *sales.columns) == rows_of(sales, *sales.columns)
+    assert [len(list(tmp_path.rglob(f"sale_month={month}/*.parquet"))) for month in (202001, 202510)] == [1, 4]
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendaval.functions.dates import EXTRACT_DAYS, first_day_within, since_instant_before
+from vendaval.functions.dates import EXTRACT_DAYS, first_day_within, month_number, since_instant_before
 from vendaval.functions.status import SYNONYMS
 from vendaval.jobs import history, reporting, suites
 from vendaval.jobs.customers import inserting_by_email
@@ -14,7 +14,7 @@ from vendaval.operators.guards import require_rows, require_values
 from vendaval.operators.keyed import UNTOUCHED
 from vendaval.plans import cleaning, loading, staging
 from vendaval.plans.history import versions_from_staging
-from vendaval.schemas import VERSION_COLUMNS
+from vendaval.schemas import SALE_COLUMNS, VERSION_COLUMNS
 from vendaval.session import materialize
 from vendaval.sources.warehouse import Changes
 
@@ -29,7 +29,7 @@ def stage_feed(run: Run) -> Changes:
     matchable, others = warehouse.split("clientes_raw", feed.where(F.col("email").isNotNull()).limit(1))
     customers = warehouse.write("clientes_raw", staging.upsert_customers(matchable, lines, last_id))
     named = warehouse.read_part(customers).where(F.col("outcome") != UNTOUCHED)
-    sales = staging.new_sales(stored_sales, lines, named)
+    sales = warehouse.write("vendas_raw", staging.new_sales(stored_sales, lines, named), gather=_has_stray_date(run))
     return Changes(replace={"clientes_raw": customers}, keep={"clientes_raw": others}, append={"vendas_raw": sales})
 
 
@@ -123,9 +123,18 @@ def report(run: Run, sales_table: str) -> Changes:
     """Build and export the weekly report from the sales table that the run has loaded."""
     warehouse = run.warehouse
     sales = reporting.reported_sales(warehouse, sales_table, run.day)
+    if sales_table == "vendas_hist":
+        # Picking the current versions takes shuffles, which the ranking and the late orders would each repeat.
+        sales = materialize(sales.select(*SALE_COLUMNS, "sale_key"), "reported-sales")
     return reporting.weekly_report(warehouse, warehouse.read("clientes"), sales, run.day)
 
 
+def _has_stray_date(run: Run) -> Column:
+    """Whether a sale lies outside the months of the run's last 30 days, which fill a file in any task."""
+    first, last = (month_number(F.lit(day)) for day in (first_day_within(run.time, EXTRACT_DAYS), run.day))
+    return F.col("data_venda").isNull() | ~month_number(F.col("data_venda")).between(first, last)
+
+
 def _newly_staged_undated(run: Run) -> DataFrame | None:
     if not run.finished("stage"):
         return None

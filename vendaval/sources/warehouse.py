@@ -212,11 +212,11 @@ class Warehouse:
         parts = {name: Part(source.qualified(), self._schema(name)) for name, source in sources.items()}
         self.commit("attach", Changes(replace=parts))
 
-    def write(self, name: str, rows: DataFrame | FileWriter, *, gather: bool = False) -> Part:
+    def write(self, name: str, rows: DataFrame | FileWriter, *, gather: bool | Column = False) -> Part:
         """Write rows for a table without committing them, for a step that needs to read them back first.
 
         ``gather`` shuffles the rows of each partition together first, so that stray dates do not leave a tiny file in
-        every task.
+        every task. Given a condition, it does so only with the rows that meet it, and the others stay where they are.
         """
         path = self._new_path(name)
         if not isinstance(rows, DataFrame):
@@ -226,7 +226,11 @@ class Warehouse:
             if partitioning.source not in rows.columns:
                 rows = stack(rows, empty_table(self.spark, self._schema(name)))
             placed = rows.select("*", partitioning.value())
-            placed = placed.hint("rebalance", partitioning.column) if gather else placed
+            if isinstance(gather, Column):
+                strays = placed.where(gather).hint("rebalance", partitioning.column)
+                placed = stack(placed.where(~gather.eqNullSafe(True)), strays)
+            elif gather:
+                placed = placed.hint("rebalance", partitioning.column)
             placed.write.partitionBy(partitioning.column).parquet(path, compression=_CODEC)
         else:
             rows.write.parquet(path, compression=_CODEC)
