@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, configured, line, rows_of, table, write_csv
-from vendaval.jobs import reporting, stages
+from vendaval.jobs import direct, reporting, stages
 from vendaval.jobs.history import known_versions
 from vendaval.jobs.landing import Feed
 from vendaval.jobs.runs import Run
@@ -142,6 +143,19 @@ def test_only_stray_dates_are_gathered_before_they_are_written(spark, warehouse,
     assert [len(list(tmp_path.rglob(f"sale_month={month}/*.parquet"))) for month in (202001, 202510)] == [1, 4]
 
 
+def test_a_direct_load_keeps_its_copy_of_the_feed_packed(warehouse, tmp_path):
+    codecs, log_entries = set(), direct.log_entries
+
+    def inspecting(*arguments):
+        files = (pq.read_metadata(urlparse(path).path) for path in arguments[-1]["feed_rows"].inputFiles())
+        codecs.update(each.row_group(0).column(0).compression for each in files if each.num_rows)
+        return log_entries(*arguments)
+
+    with patch.object(direct, "log_entries", inspecting):
+        direct.load(warehouse, write_csv(tmp_path / "feed.csv", [line()]))
+    assert codecs == {"ZSTD"}
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

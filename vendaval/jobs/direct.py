@@ -32,7 +32,7 @@ def load(warehouse: Warehouse, feed_path: str, run_date: date | None = None) ->
         log.warning("No feed at %s; the tables stay as they are", feed_path)
         return {table: warehouse.read(table).limit(0) for table in _ABSENT_ROWS}
     with scratch_scope(spark):
-        feed = materialize(parse_feed(read_feed(spark, feed_path, required=FEED_COLUMNS)), "typed-feed")
+        feed = materialize(parse_feed(read_feed(spark, feed_path, required=FEED_COLUMNS)), "typed-feed", packed=True)
         lines = loading.under_surviving_ids(feed, warehouse.read("customer_aliases"))
         writes = {
             table: partial(warehouse.write, table, absent(warehouse.read(table), lines), gather=True)
