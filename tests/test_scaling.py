@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import date, datetime
+from functools import partial
 from unittest.mock import patch
 from urllib.parse import urlparse
 
@@ -17,7 +18,7 @@ from vendaval.jobs import direct, reporting, stages
 from vendaval.jobs.history import known_versions
 from vendaval.jobs.landing import Feed
 from vendaval.jobs.runs import Run
-from vendaval.jobs.weekly import run_weekly
+from vendaval.jobs.weekly import run_lenient, run_weekly
 from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_by_position
 from vendaval.plans import staging
@@ -36,6 +37,13 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def gathered_tables(job, warehouse: Warehouse, feed: Feed) -> set[str]:
+    """The tables for which a job shuffles all new rows just to write them."""
+    with patch.object(warehouse, "write", wraps=warehouse.write) as write:
+        job(warehouse, feed, datetime(2025, 10, 26, 12))
+    return {call.args[0] for call in write.call_args_list if call.kwargs.get("gather") is True}
+
+
 @pytest.fixture
 def many_customers(spark, warehouse) -> Warehouse:
     # Customers made up for the test.
@@ -156,6 +164,17 @@ def test_a_direct_load_keeps_its_copy_of_the_feed_packed(warehouse, tmp_path):
     assert codecs == {"ZSTD"}
 
 
+def test_recent_versions_are_appended_without_being_gathered(warehouse, tmp_path):
+    feed = Feed(write_csv(tmp_path / "feed.csv", [line(), line(id_venda=2, data_venda="2026-10-20")]))
+    assert "vendas_hist" not in gathered_tables(partial(run_weekly, stop_after="history"), warehouse, feed)
+    assert rows_of(warehouse.read("vendas_hist"), "sale_key") == [("1",), ("2",)]
+
+
+def test_rising_ids_take_next_to_no_room(spark, warehouse, tmp_path):
+    warehouse.save("ids", spark.range(0, 200_000, 1, 1))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20_000
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

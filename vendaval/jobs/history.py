@@ -32,12 +32,12 @@ def last_version_id(warehouse: Warehouse) -> Column:
     return highest_id(warehouse.read("vendas_hist"), "id_venda")
 
 
-def adding_versions(warehouse: Warehouse, known: DataFrame, opened: DataFrame) -> Changes:
+def adding_versions(warehouse: Warehouse, known: DataFrame, opened: DataFrame, gather: bool | Column = True) -> Changes:
     """The changes that append ``opened`` to ``vendas_hist`` and close the ``known`` versions that they follow.
 
-    Only the sale months that hold such a version are written again.
+    Only the sale months that hold such a version are written again. For ``gather``, see `Warehouse.write`.
     """
-    part = warehouse.write("vendas_hist", opened, gather=True)
+    part = warehouse.write("vendas_hist", opened, gather=gather)
     opened = warehouse.read_part(part)
     months, others = warehouse.split("vendas_hist", SALES_HISTORY.superseded(known, opened))
     return Changes(

@@ -115,7 +115,8 @@ def load_history(run: Run) -> Changes:
     known = history.known_versions(warehouse, sales)
     opened = versions_from_staging(known, sales, run.day, history.last_version_id(warehouse))
     opened = loading.with_customer_id(opened, warehouse.read("clientes"), warehouse.read("customer_aliases"))
-    return history.adding_versions(warehouse, known, opened.select(*VERSION_COLUMNS, "raw_sale_id"))
+    opened = opened.select(*VERSION_COLUMNS, "raw_sale_id")
+    return history.adding_versions(warehouse, known, opened, gather=_has_stray_date(run))
 
 
 @stage("reports")

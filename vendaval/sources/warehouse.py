@@ -24,14 +24,12 @@ from vendaval.errors import ConcurrentWriteError, JobError
 from vendaval.functions.dates import month_number
 from vendaval.operators.frames import empty_table, stack
 from vendaval.schemas import DECLARED_TABLES
-from vendaval.session import in_parallel
+from vendaval.session import PACKED, in_parallel
 from vendaval.sources.files import Folder
 
 # Writes files that are not a Parquet table, such as an export, to the new folder that it is given.
 FileWriter = Callable[[Folder], None]
 
-# Each run writes its tables anew, so their size counts for more than the time it takes to pack them.
-_CODEC = "zstd"
 _PART_NAME = re.compile(r"part=(?P<version>[0-9]{8})-[0-9a-f]{8}")
 
 
@@ -231,15 +229,15 @@ class Warehouse:
                 placed = stack(placed.where(~gather.eqNullSafe(True)), strays)
             elif gather:
                 placed = placed.hint("rebalance", partitioning.column)
-            placed.write.partitionBy(partitioning.column).parquet(path, compression=_CODEC)
+            placed.write.options(**PACKED).partitionBy(partitioning.column).parquet(path)
         else:
-            rows.write.parquet(path, compression=_CODEC)
+            rows.write.options(**PACKED).parquet(path)
         return Part.of(path, rows)
 
     def write_by(self, name: str, rows: DataFrame, column: str) -> dict[str, Part]:
         """Like `write`, but in one pass one part for each of a column's few values, by value as text and in order."""
         folder = Folder(self.spark, self._new_path(name))
-        rows.write.partitionBy(column).parquet(folder.path, compression=_CODEC)
+        rows.write.options(**PACKED).partitionBy(column).parquet(folder.path)
         return {entry.partition("=")[2]: Part.of(folder.child(entry), rows.drop(column)) for entry in folder.names()}
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
