@@ -175,6 +175,12 @@ def test_rising_ids_take_next_to_no_room(spark, warehouse, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20_000
 
 
+def test_recent_sales_are_appended_without_being_gathered(warehouse, tmp_path):
+    feed = Feed(write_csv(tmp_path / "feed.csv", [line(), line(data_venda="2026-10-20")]))
+    assert gathered_tables(run_lenient, warehouse, feed).isdisjoint({"vendas_raw", "vendas"})
+    assert warehouse.read("vendas").count() == 2
+
+
 def test_archived_deliveries_are_written_packed(spark, odd_snapshot, tmp_path):
     tables = Snapshot(spark, odd_snapshot)
     inbox = Inbox(spark, str(tmp_path / "inbox"), columns=NUMBERED_COLUMNS)

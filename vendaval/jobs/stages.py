@@ -104,7 +104,7 @@ def append_sales(run: Run) -> Changes:
     require_values(sales, "email", "the cleaned sales")
     customers, aliases = warehouse.read("clientes"), warehouse.read("customer_aliases")
     new = loading.sales_to_append(warehouse.read("vendas"), sales, customers, aliases)
-    return Changes(append={"vendas": new})
+    return Changes(append={"vendas": warehouse.write("vendas", new, gather=_has_stray_date(run))})
 
 
 @stage("history")
