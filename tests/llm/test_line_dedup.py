@@ -5,6 +5,7 @@ from itertools import combinations
 from os.path import commonprefix
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.prose import (
     assert_clashing_columns_kept,
@@ -17,7 +18,7 @@ from tests.llm.prose import (
 from tests.support import assert_same_rows, configured, read_table, table
 from vendaval.llm import line_dedup, queries
 from vendaval.llm.line_dedup import Likeness, drop_repeated_lines
-from vendaval.llm.simhash import shared_buckets
+from vendaval.llm.simhash import shared_buckets, with_gram_sample
 
 
 def spelling(line):
@@ -138,6 +139,25 @@ def test_variants_are_settled_once_and_not_in_each_of_their_buckets(spark, monke
     assert sum(gathered) < len(texts)
 
 
+def test_two_lines_are_compared_in_just_one_of_their_common_buckets(spark):
+    members = [
+        (origin, origin, list(origins), 2 * pair + side, pair * side, f"{spelling(prose(30, pair))} {side}")
+        for pair in range(20)
+        for side in (0, 1)
+        for origins in [range(10 * pair + side, 10 * pair + side + 6)]
+        for origin in origins
+    ]
+    schema = "bucket bigint, origin bigint, origins array<bigint>, line bigint, simhash bigint, spelling string"
+    links = line_dedup._forests(spark.createDataFrame(members, schema), Likeness()).where("line != other_line")
+    assert_same_rows(links.collect(), [(2 * pair + 1, 2 * pair) for pair in range(20)])
+
+
+def test_the_sample_is_whole_however_often_a_text_repeats_itself(spark):
+    texts = documents(spark, [(times, f"{prose(40, 1)} " * times) for times in (2, 3, 500)])
+    samples = [row.sample for row in with_gram_sample(texts, F.col("text"), F.lit(8)).collect()]
+    assert samples == [sorted(set(samples[0]))] * 3 and len(samples[0]) == 63
+
+
 def test_finds_nine_in_ten_variants_of_each_kind(spark):
     def mistyped(text, every):
         return "".join("q" if place % every == every // 2 else letter for place, letter in enumerate(text))

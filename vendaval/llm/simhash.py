@@ -21,14 +21,16 @@ from vendaval.session import materialize
 _LANE_BITS, _CARRY_BIT = 8, 6
 _EACH_LANE = 0x0101_0101_0101_0101
 _SAMPLE_SIZE = (1 << _CARRY_BIT) - 1
+# Dropping repeats costs more than sorting. So many of the lowest hashes nearly always hold a whole sample.
+_HEAD_SIZE = 80
 # So many neighbours name a bucket. Unrelated texts often have two common n-grams side by side, and seldom three.
 _NEIGHBOURS = 3
 
 
-def gram_sample(text: Column, size: Column) -> Column:
-    """The lowest distinct hashes, in order, of a text's runs of ``size`` bytes. Blanks pad the text at both ends.
+def with_gram_sample(rows: DataFrame, text: Column, size: Column) -> DataFrame:
+    """Add the ``sample``: the lowest distinct hashes, in order, of a text's runs of ``size`` bytes.
 
-    Use it in a plain projection: inside a lambda or a generator, Spark interprets the sort instead of compiling it.
+    Blanks pad the text at both ends. Each step is a projection, because inside a lambda Spark would interpret it.
     """
 
     def hashes(data: Column) -> Column:
@@ -37,11 +39,15 @@ def gram_sample(text: Column, size: Column) -> Column:
 
     padding = F.repeat(F.lit(" "), F.shiftright(size, 1))
     every = let(F.concat(padding, text, padding).cast("binary"), hashes)
-    return F.slice(F.sort_array(F.array_distinct(every)), 1, _SAMPLE_SIZE)
+    rows = rows.withColumn("grams", F.sort_array(every))
+    rows = rows.withColumn("head", F.array_distinct(F.slice("grams", 1, _HEAD_SIZE)))
+    enough = (F.size("head") >= _SAMPLE_SIZE) | (F.size("grams") <= _HEAD_SIZE)
+    distinct = F.when(enough, F.col("head")).otherwise(F.array_distinct("grams"))
+    return rows.withColumn("sample", F.slice(distinct, 1, _SAMPLE_SIZE)).drop("grams", "head")
 
 
 def with_simhash(rows: DataFrame, sample: str) -> DataFrame:
-    """Add the ``simhash`` of a `gram_sample`. The sums are written out, because Spark would interpret a loop."""
+    """Add the ``simhash`` of an n-gram sample. The sums are written out, because Spark would interpret a loop."""
 
     def majorities(bit: int) -> Column:
         terms = [f"(shiftright(hashes[{place}], {bit}) & {_EACH_LANE})" for place in range(_SAMPLE_SIZE)]
@@ -58,7 +64,7 @@ def with_simhash(rows: DataFrame, sample: str) -> DataFrame:
 
 
 def sample_start(sample: str, probes: int) -> Column:
-    """As much of a `gram_sample` as names so many buckets, in 15 bits a hash."""
+    """As much of an n-gram sample as names so many buckets, in 15 bits a hash."""
     start = F.slice(sample, 1, probes + _NEIGHBOURS - 1)
     return F.transform(start, lambda value: value.bitwiseAND(0x7FFF).cast("smallint"))
 
