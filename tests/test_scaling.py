@@ -17,16 +17,17 @@ from tests.support import AS_IF_LARGE, configured, line, rows_of, table, write_c
 from vendaval.jobs import direct, reporting, stages
 from vendaval.jobs.history import known_versions
 from vendaval.jobs.landing import Feed
-from vendaval.jobs.runs import Run
+from vendaval.jobs.runs import Run, stage
 from vendaval.jobs.weekly import run_lenient, run_weekly
 from vendaval.operators.keyed import lookup
 from vendaval.operators.numbering import number_by_position
+from vendaval.operators.timeline import Timeline
 from vendaval.plans import staging
 from vendaval.plans.history import SALES_HISTORY
 from vendaval.queries import audits, history, reports
 from vendaval.queries.snapshot import Snapshot
 from vendaval.sources.feed import NUMBERED_COLUMNS, Inbox
-from vendaval.sources.warehouse import Warehouse
+from vendaval.sources.warehouse import Changes, Warehouse
 from vendaval.streaming.memory import recall
 
 
@@ -170,6 +171,39 @@ def test_recent_versions_are_appended_without_being_gathered(warehouse, tmp_path
     assert rows_of(warehouse.read("vendas_hist"), "sale_key") == [("1",), ("2",)]
 
 
+def test_a_stage_spreads_large_files_over_its_tasks_however_many_tiny_ones_there_are(spark, warehouse, tmp_path):
+    folder, loads = str(tmp_path / "files"), []
+    for rows, files in ((1_200_000, 4), (60, 60)):
+        spark.range(rows, numPartitions=files).select(F.xxhash64("id").alias("value")).write.parquet(folder, "append")
+
+    @stage("scan")
+    def scan(run: Run) -> Changes:
+        tasks = spark.read.parquet(folder).groupBy(F.spark_partition_id()).count()
+        loads.extend(row["count"] for row in tasks.collect())
+        return Changes()
+
+    with configured(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        before = spark.conf.getAll
+        scan(Run(warehouse, datetime(2025, 10, 26, 12)))
+        assert spark.conf.getAll == before
+    assert sum(loads) == 1_200_060 and max(loads) < 400_000
+
+
+def test_replayed_sales_are_dropped_before_the_windows(spark, odd_snapshot):
+    known = Snapshot(spark, odd_snapshot)["vendas_hist"]
+    changes = Timeline.of(known.drop("valid_to", "is_current"), "sale_key", "raw_sale_id", hot_keys=[])
+    below_the_windows = plan_of(SALES_HISTORY.open_versions(known, changes, "raw_sale_id")).rpartition("Window")[2]
+    assert re.search(r"Filter .*_loaded_through", below_the_windows)
+
+
+def test_new_versions_are_found_once_for_recent_and_stray_dates(warehouse, tmp_path):
+    feed = Feed(write_csv(tmp_path / "feed.csv", [line()]))
+    with patch.object(warehouse, "write", wraps=warehouse.write) as write:
+        run_weekly(warehouse, feed, datetime(2025, 10, 26, 12), stop_after="history")
+    opened = next(call.args[1] for call in write.call_args_list if call.args[0] == "vendas_hist")
+    assert "Window" not in plan_of(opened)
+
+
 def test_rising_ids_take_next_to_no_room(spark, warehouse, tmp_path):
     warehouse.save("ids", spark.range(0, 200_000, 1, 1))
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20_000

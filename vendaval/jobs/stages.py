@@ -114,6 +114,8 @@ def load_history(run: Run) -> Changes:
     warehouse, sales = run.warehouse, run.saved("clean", "cleaned_sales")
     known = history.known_versions(warehouse, sales)
     opened = versions_from_staging(known, sales, run.day, history.last_version_id(warehouse))
+    # Recent and stray dates are written apart, and each would go through the windows that find the versions.
+    opened = materialize(opened.drop("id_cliente_raw"), "opened-versions", packed=True)
     opened = loading.with_customer_id(opened, warehouse.read("clientes"), warehouse.read("customer_aliases"))
     opened = opened.select(*VERSION_COLUMNS, "raw_sale_id")
     return history.adding_versions(warehouse, known, opened, gather=_has_stray_date(run))

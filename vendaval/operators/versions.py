@@ -124,12 +124,15 @@ class Versioning:
         kind = F.when(earlier.isNull(), "added").when(later.isNull(), "removed").otherwise(CHANGED)
         return states.where(~earlier.eqNullSafe(later)).withColumn("change_kind", kind)
 
-    def classify(self, history: DataFrame, changes: Timeline, position: str | None = None) -> Timeline:
+    def classify(
+        self, history: DataFrame, changes: Timeline, position: str | None = None, *, replayed_too: bool = True
+    ) -> Timeline:
         """Give each change its ``outcome``, and as ``previous`` the tracked values that it follows.
 
         A change follows the one before it in the batch, or else the stored current version, so A, B, A is three
         changes. ``position`` names a column of both tables that rises as changes arrive. A change at or below its
-        key's highest stored position was loaded before; it is replayed and nothing follows it.
+        key's highest stored position was loaded before; it is replayed and nothing follows it. Unless ``replayed_too``,
+        such changes are dropped before the others are put in order.
         """
         heads = self.keyed(history if position else history.where("is_current")).groupBy(self.key).agg(
             self._winning_state(F.col("is_current")).alias("_stored"),
@@ -140,6 +143,7 @@ class Versioning:
         outcome = F.when(replayed, REPLAYED).when(previous.isNull(), NEW).when(previous.eqNullSafe(state), UNCHANGED)
         return (
             changes.join(heads)
+            .where(F.lit(replayed_too) | ~replayed)
             .with_previous("previous", F.when(~replayed, state))
             .with_column("previous", F.when(~replayed, F.coalesce(previous, "_stored")))
             .with_column("outcome", outcome.otherwise(CHANGED))
@@ -147,7 +151,8 @@ class Versioning:
 
     def open_versions(self, history: DataFrame, changes: Timeline, position: str | None = None) -> DataFrame:
         """The versions that ``changes``, each with its ``valid_from``, add to the history. They have no ids yet."""
-        effective = self.classify(history, changes, position).where(F.col("outcome").isin(NEW, CHANGED))
+        classified = self.classify(history, changes, position, replayed_too=False)
+        effective = classified.where(F.col("outcome").isin(NEW, CHANGED))
         return _chain(effective).rows().drop("_stored", "_loaded_through", "previous", "outcome")
 
     def superseded(self, history: DataFrame, opened: DataFrame) -> DataFrame:
