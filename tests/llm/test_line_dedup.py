@@ -152,6 +152,14 @@ def test_two_lines_are_compared_in_just_one_of_their_common_buckets(spark):
     assert_same_rows(links.collect(), [(2 * pair + 1, 2 * pair) for pair in range(20)])
 
 
+def test_two_lines_of_very_different_lengths_do_not_meet(spark):
+    lengths = {1: [100, 70], 2: [100, 80], 3: [100, 70, 69]}
+    rows = [(bucket, 1000 * bucket + length, 0, 1, length) for bucket, own in lengths.items() for length in own]
+    members = table(spark, "bucket bigint, line bigint, simhash bigint, copies bigint, length bigint", *rows)
+    meetings = line_dedup._meetings(members, Likeness()).collect()
+    assert sorted(row.line for row in meetings) == [2080, 2100, 3069, 3070, 3100]
+
+
 def test_the_sample_is_whole_however_often_a_text_repeats_itself(spark):
     texts = documents(spark, [(times, f"{prose(40, 1)} " * times) for times in (2, 3, 500)])
     samples = [row.sample for row in with_gram_sample(texts, F.col("text"), F.lit(8)).collect()]

@@ -1,4 +1,4 @@
-"""SimHash signatures of a text's n-grams, and the buckets in which similar texts meet, in Spark's own functions.
+"""SimHash signatures of a text's n-grams, and the buckets in which similar texts meet.
 
 The lowest hashes of its n-grams are a sample of a text that similar texts largely share (Broder, "On the Resemblance
 and Containment of Documents", 1997). Each bit of a signature is the majority of that bit over the sample (Charikar,
@@ -8,65 +8,63 @@ Editing a fifth of a text changes about 20 of the 64 bits. That is too many to l
 bits, so the buckets are named by neighbours in the sample instead.
 """
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.text import as_column
-from vendaval.llm.columns import let
-from vendaval.session import materialize
+from vendaval.llm.hashes import murmur3_of_runs, xxhash64_of_ints
+from vendaval.llm.words import cut_bytes, list_column, mixed, offsets_of, run_offsets, spans, text_bytes
+from vendaval.llm.workers import byte_lengths, chunk_slices, ship_library
+from vendaval.session import shuffle_tasks
 
 # One sum counts eight bits at once, in eight lanes of a long. The counts stay below bit 6 of their lanes.
 _LANE_BITS, _CARRY_BIT = 8, 6
 _EACH_LANE = 0x0101_0101_0101_0101
 _SAMPLE_SIZE = (1 << _CARRY_BIT) - 1
-# Dropping repeats costs more than sorting. So many of the lowest hashes nearly always hold a whole sample.
-_HEAD_SIZE = 80
+# About so many of a text's lowest hashes are sorted. They nearly always hold a whole sample; if not, all are sorted.
+_HEAD_SIZE = 104
 # So many neighbours name a bucket. Unrelated texts often have two common n-grams side by side, and seldom three.
 _NEIGHBOURS = 3
+# The hashes of so many bytes stay in the processor's cache.
+_CACHED_BYTES = 1 << 17
+# The buckets are dealt into as many shares as leave each the entries of about so many signatures.
+_SIGNATURES_PER_SHARE = 1 << 14
 
 
-def with_gram_sample(rows: DataFrame, text: Column, size: Column) -> DataFrame:
-    """Add the ``sample``: the lowest distinct hashes, in order, of a text's runs of ``size`` bytes.
-
-    Blanks pad the text at both ends. Each step is a projection, because inside a lambda Spark would interpret it.
-    """
-
-    def hashes(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(data) - size + 1)
-        return F.transform(starts, lambda start: F.hash(F.substring(data, start, size)))
-
-    padding = F.repeat(F.lit(" "), F.shiftright(size, 1))
-    every = let(F.concat(padding, text, padding).cast("binary"), hashes)
-    rows = rows.withColumn("grams", F.sort_array(every))
-    rows = rows.withColumn("head", F.array_distinct(F.slice("grams", 1, _HEAD_SIZE)))
-    enough = (F.size("head") >= _SAMPLE_SIZE) | (F.size("grams") <= _HEAD_SIZE)
-    distinct = F.when(enough, F.col("head")).otherwise(F.array_distinct("grams"))
-    return rows.withColumn("sample", F.slice(distinct, 1, _SAMPLE_SIZE)).drop("grams", "head")
+def gram_samples(texts: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """The lowest distinct hashes, in order, of each text's runs of so many bytes. Blanks pad a text at both ends."""
+    parts = []
+    for size in np.unique(sizes).tolist():
+        own, padding = texts.filter(sizes == size), pa.scalar(" " * (size // 2), texts.type)
+        own = pc.binary_join_element_wise(padding, own, padding, pa.scalar("", texts.type))
+        parts += [_lowest_hashes(own[some], size) for some in chunk_slices(byte_lengths(own), _CACHED_BYTES)]
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(sizes, kind="stable")))
 
 
-def with_simhash(rows: DataFrame, sample: str) -> DataFrame:
-    """Add the ``simhash`` of an n-gram sample. The sums are written out, because Spark would interpret a loop."""
+def with_gram_sample(rows: DataFrame, text: Column, size: Column) -> DataFrame:
+    """Add a text's `gram_samples` as ``sample``."""
+    ship_library(rows.sparkSession)
+    sample = F.arrow_udf(lambda texts, sizes: gram_samples(texts, sizes.to_numpy()), "array<int>")
+    return rows.withColumn("sample", sample(text, size))
 
-    def majorities(bit: int) -> Column:
-        terms = [f"(shiftright(hashes[{place}], {bit}) & {_EACH_LANE})" for place in range(_SAMPLE_SIZE)]
-        while len(terms) > 1:
-            terms = [f"({' + '.join(terms[first : first + 2])})" for first in range(0, len(terms), 2)]
-        return F.shiftleft(F.shiftright(F.expr(terms[0]) + lead, _CARRY_BIT).bitwiseAND(_EACH_LANE), bit)
 
-    # With this added, a lane reaches its carry bit just if it counts more than half of the sample.
-    lead = (_SAMPLE_SIZE - F.shiftright(F.size(sample), 1)) * _EACH_LANE
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), _SAMPLE_SIZE - F.size(sample))
-    hashed = rows.withColumn("hashes", F.concat(F.transform(sample, lambda value: F.xxhash64(value)), zeros))
-    signature = reduce(lambda some, more: some.bitwiseOR(more), map(majorities, range(_LANE_BITS)))
-    return hashed.withColumn("simhash", signature).drop("hashes")
+def simhashes_of(samples: pa.ListArray) -> np.ndarray:
+    """The signature of each n-gram sample, none of which is empty."""
+    sizes = 2 * samples.value_lengths().to_numpy()
+    return np.concatenate([_majorities(samples[some]) for some in chunk_slices(sizes, _CACHED_BYTES)])
 
 
-def sample_start(sample: str, probes: int) -> Column:
-    """As much of an n-gram sample as names so many buckets, in 15 bits a hash."""
-    start = F.slice(sample, 1, probes + _NEIGHBOURS - 1)
-    return F.transform(start, lambda value: value.bitwiseAND(0x7FFF).cast("smallint"))
+def sample_starts(samples: pa.ListArray, probes: int) -> pa.Array:
+    """As much of each n-gram sample as names so many buckets, as bytes: two for 15 bits of a hash."""
+    counts = samples.value_lengths().to_numpy()
+    kept = np.minimum(counts, probes + _NEIGHBOURS - 1)
+    lowest = samples.flatten().to_numpy()[spans(offsets_of(counts)[:-1], kept)] & 0x7FFF
+    return cut_bytes(lowest.astype(np.uint16), offsets_of(kept), pa.large_binary()).cast(pa.binary())
 
 
 def is_close(one: Column | str, other: Column | str, max_distance: int) -> Column:
@@ -77,16 +75,101 @@ def is_close(one: Column | str, other: Column | str, max_distance: int) -> Colum
 def shared_buckets(signatures: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``simhash`` with every ``bucket`` in which it meets a close one.
 
-    Two close ones meet if the same three hashes are neighbours in the ``lowest`` of both, their `sample_start`.
-    Very similar texts do so many times over, so buckets with the same members become one.
+    Two close ones meet if the same three hashes are neighbours in the ``lowest`` of both: their `sample_starts`, or
+    arrays of the same numbers. Very similar texts do so many times over, so buckets with the same members become one.
+
+    An entry is smaller than what a row costs to shuffle, so a batch's entries for one share travel in one row.
     """
-    placed = signatures.select("simhash", "lowest", F.posexplode("lowest").alias("place", "hash"))
-    bucket = F.xxhash64(*(F.get("lowest", F.col("place") - back) for back in range(_NEIGHBOURS)))
-    # With no null to filter out on one side alone, both sides of the join read the same shuffle.
-    simhash = F.coalesce("simhash", F.lit(0)).alias("simhash")
-    entries = placed.where(F.col("place") >= _NEIGHBOURS - 1).select(bucket.alias("bucket"), simhash)
-    others = entries.toDF("other_bucket", "other").hint("merge")
-    meets = (F.col("bucket") == F.col("other_bucket")) & is_close("simhash", "other", max_distance)
-    met = materialize(entries.join(others, meets & (F.col("simhash") != F.col("other")), "left_semi"), "bucket-entries")
-    names = met.distinct().groupBy("bucket").agg(F.bit_xor(F.xxhash64("simhash")).alias("members"))
-    return met.join(names, "bucket").select(F.col("members").alias("bucket"), "simhash").distinct()
+    ship_library(signatures.sparkSession)
+    shares = max(shuffle_tasks(signatures.sparkSession), signatures.count() // _SIGNATURES_PER_SHARE)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in map(_entries, batches):
+            share = ((entries[:, 0] >> 32) * shares >> 32).astype(np.min_scalar_type(shares))
+            order = np.argsort(share, kind="stable")
+            offsets = run_offsets(share[order])
+            packed = cut_bytes(entries.take(order, axis=0).ravel(), 2 * offsets, pa.large_binary()).cast(pa.binary())
+            yield pa.record_batch({"share": share[order[offsets[:-1]]].astype(np.int32), "entries": packed})
+
+    def meet(share: pa.Table) -> pa.Table:
+        entries = text_bytes(share["entries"].combine_chunks())[0].view(np.uint64).reshape(-1, 2)
+        buckets, simhashes = _with_close_company(*_with_company(*entries.T), max_distance)
+        offsets = run_offsets(buckets)
+        names = np.repeat(np.bitwise_xor.reduceat(mixed(mixed(simhashes, 1), 2), offsets[:-1]), np.diff(offsets))
+        return pa.table({"bucket": names.view(np.int64), "simhash": simhashes.view(np.int64)})
+
+    dealt = signatures.select("simhash", "lowest").mapInArrow(deal, "share int, entries binary")
+    return dealt.groupBy("share").applyInArrow(meet, "bucket bigint, simhash bigint").distinct()
+
+
+def _lowest_hashes(texts: pa.Array, size: int) -> pa.ListArray:
+    data, offsets = text_bytes(texts)
+    hashes, lengths = murmur3_of_runs(data, size), np.diff(offsets)
+    overhang = np.minimum(lengths, size - 1)
+    unfinished = spans(offsets[1:] - overhang, overhang)
+    # A text's number stands above each of its hashes, so that one sort serves all texts.
+    floors = np.arange(len(offsets)) << 32
+    top = np.iinfo(np.int32).max
+    ceilings = np.minimum((_HEAD_SIZE << 32) // np.maximum(lengths - overhang, 1) - top, top).astype(np.int32)
+    while True:
+        is_low = hashes <= np.repeat(ceilings, lengths)
+        is_low[unfinished] = False
+        low = np.flatnonzero(is_low)
+        keys = np.repeat(floors[:-1], np.diff(np.searchsorted(low, offsets)))
+        keys += hashes.take(low)
+        keys.sort()
+        keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
+        starts = np.searchsorted(keys, floors - top - 1)
+        counts = np.minimum(np.diff(starts), _SAMPLE_SIZE)
+        lacking = (counts < _SAMPLE_SIZE) & (ceilings < top)
+        if not lacking.any():
+            return list_column(keys.astype(np.int32).take(spans(starts[:-1], counts)), offsets_of(counts))
+        ceilings[lacking] = top
+
+
+def _majorities(samples: pa.ListArray) -> np.ndarray:
+    counts, hashes = samples.value_lengths().to_numpy(), xxhash64_of_ints(samples.flatten().to_numpy())
+    # With this added, a lane reaches its carry bit just if it counts more than half of the sample.
+    lead = (_SAMPLE_SIZE - counts // 2).astype(np.uint64) * _EACH_LANE
+    starts, signatures = offsets_of(counts)[:-1], np.zeros(len(counts), np.uint64)
+    for bit in range(_LANE_BITS):
+        signatures |= (np.add.reduceat(hashes >> bit & _EACH_LANE, starts) + lead >> _CARRY_BIT & _EACH_LANE) << bit
+    return signatures.view(np.int64)
+
+
+def _entries(signatures: pa.RecordBatch) -> np.ndarray:
+    """A row of a bucket and a signature for every run of neighbours."""
+    starts = signatures["lowest"]
+    if pa.types.is_list(starts.type):
+        lowest, lengths = starts.flatten().to_numpy(), starts.value_lengths().to_numpy()
+    else:
+        lowest, lengths = text_bytes(starts)[0].view(np.uint16), byte_lengths(starts) // 2
+    counts = np.maximum(lengths - _NEIGHBOURS + 1, 0)
+    firsts = spans(offsets_of(lengths)[:-1], counts)
+    buckets = mixed(sum(lowest[step:].take(firsts).astype(np.uint64) << 16 * step for step in range(_NEIGHBOURS)), 0)
+    return np.column_stack([buckets, np.repeat(signatures["simhash"].to_numpy().view(np.uint64), counts)])
+
+
+def _with_company(buckets: np.ndarray, simhashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct entries, in order, of the buckets that hold different signatures."""
+    order = np.argsort(buckets)
+    buckets, simhashes = buckets[order], simhashes[order]
+    varied = np.unique(buckets[1:][(buckets[1:] == buckets[:-1]) & (simhashes[1:] != simhashes[:-1])])
+    starts = np.searchsorted(buckets, varied)
+    kept = spans(starts, np.searchsorted(buckets, varied, "right") - starts)
+    kept = kept[np.lexsort([simhashes[kept], buckets[kept]])]
+    repeats = np.flatnonzero((np.diff(buckets[kept]) == 0) & (np.diff(simhashes[kept]) == 0))
+    kept = np.delete(kept, repeats)
+    return buckets[kept], simhashes[kept]
+
+
+def _with_close_company(buckets: np.ndarray, simhashes: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ordered entries that have a close one in their bucket. Each goes round it until it finds one."""
+    offsets = run_offsets(buckets)
+    starts, sizes = (np.repeat(values, np.diff(offsets)) for values in (offsets[:-1], np.diff(offsets)))
+    found, seeking, step = np.zeros(len(buckets), bool), np.arange(len(buckets)), 1
+    while len(seeking := seeking[~found[seeking] & (sizes[seeking] > step)]):
+        others = starts[seeking] + (seeking - starts[seeking] + step) % sizes[seeking]
+        found[seeking] = np.bitwise_count(simhashes[seeking] ^ simhashes[others]) <= max_distance
+        step += 1
+    return buckets[found], simhashes[found]
